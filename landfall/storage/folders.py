@@ -1,0 +1,61 @@
+"""Small files and listings on whatever file system Spark is set up for."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Folder:
+    """A folder reached through the session's Hadoop configuration."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        context = spark.sparkContext
+        self._to_path = context._jvm.org.apache.hadoop.fs.Path
+        self._path = self._to_path(path)
+        self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
+
+    def last_match(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob; None if none does or the folder is missing."""
+        matches = self._fs.globStatus(self._child(pattern))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._fs.open(self._child(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Make a small file appear whole or not at all. An existing file is never replaced."""
+        draft = f".draft-{uuid4().hex}"
+        stream = self._fs.create(self._child(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a new name below this folder, which must be free."""
+        target = self._child(new_name)
+        if self._fs.exists(target):
+            raise FileExistsError(target.toString())
+        if not self._fs.rename(self._child(name), target):
+            raise OSError(f"cannot rename {name} to {target.toString()}")
+
+    @contextmanager
+    def temporary_subfolder(self, purpose: str) -> Iterator[str]:
+        """Make a subfolder with a name of its own, and remove just that one afterwards."""
+        made = self._child(f"{purpose}-{uuid4().hex}")
+        self._fs.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._fs.delete(made, True)
+
+    def _child(self, name: str):
+        return self._to_path(self._path, name)

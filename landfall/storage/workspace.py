@@ -1,0 +1,42 @@
+"""Working space in the shared folder that ``spark.checkpoint.dir`` names.
+
+Everything a job keeps between its steps goes there, so losing an executor loses nothing.
+"""
+
+import re
+import tempfile
+from contextlib import AbstractContextManager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from landfall.storage.folders import Folder
+
+_SETTING = "spark.checkpoint.dir"
+
+
+def shared_root(spark: SparkSession) -> str:
+    """The shared folder. Only a single-machine session may go without naming one."""
+    context = spark.sparkContext
+    configured = spark.conf.get(_SETTING, None)
+    if context.getCheckpointDir() is None:
+        if not configured and not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"set {_SETTING} to a folder that all executors can reach")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="landfall-"))
+    return configured or context.getCheckpointDir()
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into the shared folder and cut their lineage."""
+    shared_root(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """The path of an unused folder in the shared folder."""
+    return f"{shared_root(spark)}/landfall/{purpose}-{uuid4().hex}"
+
+
+def staging_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared folder that lasts for one ``with`` block."""
+    return Folder(spark, f"{shared_root(spark)}/landfall").temporary_subfolder("staging")

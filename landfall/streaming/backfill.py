@@ -1,0 +1,140 @@
+"""Backfilling the streaming jobs from stored tables.
+
+A table is delivered to an inbox in instalments, and the job is started afresh from its saved
+progress after each. Afterwards the same job can carry on from that inbox with live data. Each
+function returns the job's stored result.
+"""
+
+from collections.abc import Callable, Iterator
+from functools import partial
+from typing import TypeVar
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landfall.functions.names import basename
+from landfall.operators.chunks import describe_files
+from landfall.plans.ingest import LANDED_COLUMNS
+from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
+from landfall.sources.tables import read_table
+from landfall.storage.folders import Folder
+from landfall.storage.merged import MergedTable
+from landfall.streaming.archives import land_newest_editions
+from landfall.streaming.downloads import update_download_health, update_retry_bursts
+from landfall.streaming.fulfilment import update_fulfilment
+from landfall.streaming.ingest import ingest_arrived_pages
+from landfall.streaming.ledger import update_ledger
+from landfall.streaming.links import extend_work_list, update_link_catalog
+
+INSTALMENTS = 3
+
+Result = TypeVar("Result")
+
+
+def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The files that incremental ingestion of all pages, in fetch order, adds to the store."""
+    job = partial(ingest_arrived_pages, data_dir=data_dir, run_time=DEFAULT_RUN_TIME)
+    lake = backfill(spark, data_dir, out_dir, job, "catalog_pages", in_order=True)
+    return lake.store.files().select(*LANDED_COLUMNS)
+
+
+def stream_link_catalog(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Every file that a datasource ever offered, with its newest name and when it was seen."""
+    catalog = backfill(spark, data_dir, out_dir, update_link_catalog, "catalog_pages")
+    return _compacted(catalog).drop("last_fetch_id")
+
+
+def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The work list: each unrecorded link of the queue exactly once."""
+    job = partial(extend_work_list, ledger=read_table(spark, data_dir, "file_ledger"))
+    return backfill(spark, data_dir, out_dir, job, "link_queue").read()
+
+
+def stream_ledger_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The ledger that the stream of landing records builds: each url's newest record."""
+    return _compacted(backfill(spark, data_dir, out_dir, update_ledger, "ledger_updates"))
+
+
+def stream_archive_landing(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The stored data files of each url's newest readable archive."""
+    store = backfill(spark, data_dir, out_dir, land_newest_editions, "downloads")
+    store.compact()
+    filename = basename("member").alias("filename")
+    return describe_files(store.read()).select(
+        "url", "member_pos", "response_id", filename, "n_bytes", "sha256"
+    )
+
+
+def stream_download_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Download attempts, failures and volume per host and day."""
+    return _compacted(backfill(spark, data_dir, out_dir, update_download_health, "downloads"))
+
+
+def stream_link_fulfilment(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Each queued link with its earliest good response within an hour, if there was one."""
+    tables = ("link_queue", "downloads")
+    return _compacted(backfill(spark, data_dir, out_dir, update_fulfilment, *tables))
+
+
+def stream_retry_bursts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The bursts of failed attempts, flagged where they used up both retries."""
+    bursts = backfill(spark, data_dir, out_dir, update_retry_bursts, "downloads")
+    return _compacted(bursts).drop("last_response_id")
+
+
+def backfill(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    job: Callable[[SparkSession, str, str], Result],
+    *tables: str,
+    in_order: bool = False,
+) -> Result:
+    """Deliver all rows of the tables to ``<out_dir>/inbox``, running the job after each instalment.
+
+    Rows are scattered over the instalments, so most arrive late; ``in_order`` delivers by id.
+    """
+    out = output_folder(spark, out_dir)
+    inbox = f"{out}/inbox"
+    deliveries = [
+        _deliver(read_table(spark, data_dir, table), f"{inbox}/{table}", in_order)
+        for table in tables
+    ]
+    return [job(spark, inbox, out) for _ in zip(*deliveries)][-1]
+
+
+def _deliver(rows: DataFrame, path: str, in_order: bool) -> Iterator[None]:
+    """Write the rows once below a name that Spark ignores, then reveal one instalment per step."""
+    numbered = rows.withColumn("instalment", _instalment(rows, in_order))
+    numbered.write.partitionBy("instalment").parquet(f"{path}/_held")
+    folder = Folder(rows.sparkSession, path)
+    for number in range(INSTALMENTS):
+        held = f"_held/instalment={number}"
+        if folder.last_match(held):
+            folder.rename(held, f"instalment-{number}")
+        yield
+
+
+def _instalment(rows: DataFrame, in_order: bool) -> Column:
+    [row_id] = [name for name in rows.columns if name.endswith("_id")]
+    if not in_order:
+        return F.pmod(F.xxhash64(row_id), F.lit(INSTALMENTS))
+    cuts = rows.approxQuantile(row_id, [n / INSTALMENTS for n in range(1, INSTALMENTS)], 0.01)
+    return sum(((F.col(row_id) > cut).cast("int") for cut in cuts), F.lit(0))
+
+
+def _compacted(table: MergedTable) -> DataFrame:
+    table.compact()
+    return table.read()
