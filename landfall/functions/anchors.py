@@ -14,28 +14,31 @@ from landfall.tasks.html_repair import parse_pages
 FILE_LINK = r"https.*.zip|https.*.csv"
 
 _NAME_END = r"(?=[\s/>])"
-_VALUE = r"""(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+)"""
-_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
+_VALUE = r"""(?:"[^"]*"?|'[^']*'?|[^\s>]*)"""
+_ATTRIBUTES = rf"(?:[^>=]+|=\s*{_VALUE})*+"
 _START_TAG = rf"<a{_NAME_END}{_ATTRIBUTES}>"
 _END_TAG = rf"</a{_NAME_END}[^>]*+>"
 
-# Everything up to the next <a> or </a> that is real markup.
-_CONTENT = (
-    r"(?:[^<]++"
-    r"|<!--.*?(?:-->|\z)"
-    rf"|<script{_NAME_END}.*?(?:</script{_NAME_END}|\z)"
-    rf"|<style{_NAME_END}.*?(?:</style{_NAME_END}|\z)"
-    rf"|<(?!/?a{_NAME_END})(?:[a-z]{_ATTRIBUTES})?+"
-    r")*+"
+# What may follow a "<" and hide anchors: a comment, a script, a style or another tag's attributes.
+_OPAQUE = "|".join(
+    [
+        r"!--.*?(?:-->|\z)",
+        rf"script{_NAME_END}.*?(?:</script{_NAME_END}|\z)",
+        rf"style{_NAME_END}.*?(?:</style{_NAME_END}|\z)",
+        rf"[a-z]{_ATTRIBUTES}",
+    ]
 )
 
+# Everything up to the next <a> or </a> that is real markup.
+_CONTENT = rf"(?:[^<]+|<(?!/?a{_NAME_END})(?:{_OPAQUE})?)*+"
+
 # Captures a closed anchor without its end tag, and nothing for a tag that lacks its partner.
 _NEXT_ANCHOR = rf"(?is){_CONTENT}(?:({_START_TAG}{_CONTENT}){_END_TAG}|</?a{_ATTRIBUTES}|\z)"
 
 _INNER_HTML = rf"(?is)^{_START_TAG}(.*)"
 _HREF = (
-    rf"(?i)^<a(?:[\s/]++|(?!href[\s/=>])[^\s/=>]++|=\s*+{_VALUE})*+"
-    r"""href(?:\s*+=\s*+["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+))?"""
+    rf"(?i)^<a(?:[\s/]+|(?!href[\s/=>])[^\s/=>]+|=\s*{_VALUE})*+"
+    r"""href(?:\s*=\s*["']?((?<=")[^"]*|(?<=')[^']*|[^\s>]*))?"""
 )
 
 _ANCHORS_TYPE = "array<struct<href:string,inner_html:string>>"

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 DELIMITERS = (";", ",", "|", "\t")
 
 # What stands between a field's quotes: anything, with quotes doubled.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_TEXT = r'(?:[^"]+|"")*+'
 _QUOTED_FIELD = rf'(?s)^"({_QUOTED_TEXT})"?(.*)'
 
 
@@ -98,7 +98,7 @@ def _by_delimiter(delimiter: Column, build: Callable[[str], Column]) -> Column:
 
 
 def _field_pattern(separator: str) -> str:
-    return rf'(?:"{_QUOTED_TEXT}"?+)?+[^{re.escape(separator)}\r\n]*+'
+    return rf'(?:"{_QUOTED_TEXT}"?)?[^{re.escape(separator)}\r\n]*'
 
 
 def _unquote(field: Column) -> Column:

@@ -43,5 +43,5 @@ def _numbered_character(code: Column) -> Column:
     return (
         F.when(number.between(128, 159), F.substr(F.lit(_WINDOWS_1252), number - 127, F.lit(1)))
         .when(is_character, F.decode(F.unhex(F.lpad(F.hex(number), 8, "0")), "UTF-32"))
-        .otherwise("�")
+        .otherwise("\N{REPLACEMENT CHARACTER}")
     )

@@ -13,6 +13,9 @@ ANY_MEMBER = r"^"
 DATA_MEMBER = r"(?is)(?:^|\.)(?:csv|txt)(?!.)"
 PROTOTYPE_MEMBER = r"(?s)\.csv.*+(?<!/)"
 
+# File systems allow 255 bytes per path segment; this leaves room for a prefix.
+_MAX_NAME_BYTES = 240
+
 
 def basename(path: Column | str) -> Column:
     """The text after the last ``/``. Backslashes and query text are ordinary characters."""
@@ -51,3 +54,14 @@ def is_well_formed(key: Column | str) -> Column:
 def key_datasource(key: Column | str) -> Column:
     """The datasource of a well-formed key."""
     return F.substring_index(F.substring_index(key, "/", -2), "/", 1)
+
+
+def safe_name(name: Column, allowed: str) -> Column:
+    """The name itself if it matches ``allowed`` and fits a path segment, else a stand-in.
+
+    A stand-in is a hash of the name followed by the plain characters at its end.
+    """
+    readable = F.right(F.regexp_replace(name, "[^A-Za-z0-9._]+", "-"), F.lit(64))
+    stand_in = F.concat_ws("-", F.substring(F.sha2(name, 256), 1, 32), readable)
+    is_safe = name.rlike(rf"^(?:{allowed})\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
+    return F.when(is_safe, name).otherwise(stand_in)

@@ -2,12 +2,12 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.names import host
 from landfall.operators.joins import lookup
-from landfall.storage.versioned import save_table
+from landfall.storage.versioned import read_saved, save_table
 
 # How many attempts of its own a host or url needs to count as much as the level above it.
 _HOST_PRIOR_WEIGHT = 10
@@ -39,6 +39,11 @@ class FailureModel:
         )
         return cls(urls, save_table(hosts, f"{path}/hosts"))
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "FailureModel":
+        """The model that :meth:`fit` stored at ``path``."""
+        return cls(read_saved(spark, f"{path}/urls"), read_saved(spark, f"{path}/hosts"))
+
     def overall_rate(self) -> Column:
         """The share of all training attempts that failed."""
         rate = self.hosts.select(F.sum("host_failures") / F.sum("host_attempts")).scalar()

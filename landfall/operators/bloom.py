@@ -16,6 +16,7 @@ from landfall.operators.joins import broadcast_if_small
 _KEYS_PER_WORD = 5
 _BITS_PER_KEY = 6
 _SPARE_WORDS = 1024
+_WORDS_PER_FILE = 2**20
 
 
 def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -28,6 +29,7 @@ def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         rows.groupBy(_word_no(keys, n_words).alias("word_no"))
         .agg(F.bit_or(_mask(keys)).alias("bits"))
         .withColumn("n_words", F.lit(n_words).cast("long"))
+        .coalesce(n_words // _WORDS_PER_FILE + 1)
     )
 
 

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from landfall.functions.responses import byte_length
 from landfall.tasks.entries import CHUNK_BYTES
 
-# By default Parquet buffers a hundred rows or more before it first looks at their size.
+# Parquet's defaults suit small rows. These keep a writer's buffer and a reader's batch, which is at
+# most a row group, to a few chunks.
 CHUNK_WRITE_OPTIONS = {
+    "parquet.block.size": str(4 * CHUNK_BYTES),
+    "parquet.column.statistics.enabled#content": "false",
     "parquet.page.size.row.check.min": "1",
     "parquet.page.size.row.check.max": "16",
 }

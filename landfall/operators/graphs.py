@@ -44,12 +44,17 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     """
     levels = []
     for step in count():
-        roots = checkpoint(_roots_by_task(edges, step))
-        levels.append(roots.select("node", F.array_min("roots").alias("root")))
-        split = roots.where(F.array_size("roots") > 1)
+        found = checkpoint(_roots_by_task(edges, step))
+        is_split = F.min("root") != F.max("root")
+        level = checkpoint(
+            found.groupBy("node").agg(F.min("root").alias("root"), is_split.alias("is_split"))
+        )
+        levels.append(level.drop("is_split"))
+        split = level.where("is_split").select("node", F.col("root").alias("a"))
         if split.isEmpty():
             break
-        ties = split.select(F.array_min("roots").alias("a"), F.explode("roots").alias("b"))
+        others = found.withColumnRenamed("root", "b")
+        ties = lookup(others, split, ["node"], spread_by=["b"], how="inner", stored=True)
         edges = ties.where(F.col("a") != F.col("b"))
 
     groups = levels.pop()
@@ -62,7 +67,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
 
 def _roots_by_task(edges: DataFrame, step: int) -> DataFrame:
-    """The roots that each node gets: at most one from each batch that holds an edge of it."""
+    """A ``root`` for a ``node`` from each batch that holds an edge of it."""
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in ("a", "b")}
     return (
@@ -73,6 +78,4 @@ def _roots_by_task(edges: DataFrame, step: int) -> DataFrame:
         .sortWithinPartitions("a", "b")
         .withColumns(ranks)
         .mapInArrow(local_roots, "node string, root string")
-        .groupBy("node")
-        .agg(F.collect_set("root").alias("roots"))
     )

@@ -57,12 +57,18 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def rows_with_ids(table: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of a heavy table whose unique id is in the one column of ``ids``.
+def rows_with_ids(table: DataFrame, ids: DataFrame, *, stored: bool = False) -> DataFrame:
+    """The rows of a heavy table whose unique, numeric id is in the one column of ``ids``.
 
-    Deciding on narrow columns first and fetching afterwards keeps bodies out of the shuffle.
+    Deciding on narrow columns first and fetching afterwards keeps bodies out of the shuffle. Ids
+    follow arrival, so their range also lets the scan skip what an incremental run is past.
     """
-    return table.join(broadcast_if_small(checkpoint(ids)), ids.columns, "left_semi")
+    [name] = ids.columns
+    if not stored:
+        ids = checkpoint(ids)
+    [(least, greatest, size)] = ids.agg(F.min(name), F.max(name), _total_bytes(ids)).collect()
+    in_range = table.where(F.col(name).between(least, greatest))
+    return in_range.join(_as_hashed_side(ids, size <= _limit(ids)), name, "left_semi")
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -71,17 +77,26 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     It is broadcast if its measured size allows, and else hashed per partition, so the heavy side
     is never sorted.
     """
-    return F.broadcast(stored) if fits_broadcast(stored) else stored.hint("shuffle_hash")
+    return _as_hashed_side(stored, fits_broadcast(stored))
 
 
 def fits_broadcast(stored: DataFrame) -> bool:
     """Measure a stored or checkpointed table and tell whether it is within the broadcast limit."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-    if limit < 0:
-        return False
-    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in stored.schema)
-    [(total,)] = stored.agg(F.sum(sum(sizes, F.lit(_ROW_BYTES)))).collect()
-    return (total or 0) <= limit
+    limit = _limit(stored)
+    return limit >= 0 and stored.agg(_total_bytes(stored)).first()[0] <= limit
+
+
+def _as_hashed_side(table: DataFrame, is_small: bool) -> DataFrame:
+    return F.broadcast(table) if is_small else table.hint("shuffle_hash")
+
+
+def _limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+
+
+def _total_bytes(table: DataFrame) -> Column:
+    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
+    return F.zeroifnull(F.sum(sum(sizes, F.lit(_ROW_BYTES))))
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:

@@ -16,7 +16,7 @@ from landfall.functions.names import DATA_MEMBER, SOURCE, basename, object_key
 from landfall.functions.times import wall_clock
 from landfall.operators.archives import extract_members, intact_members, routed_by_url
 from landfall.operators.chunks import stage, without_bytes
-from landfall.operators.joins import broadcast_if_small
+from landfall.operators.joins import broadcast_if_small, rows_with_ids
 from landfall.operators.keyed import first_per_key, last_per_key
 from landfall.operators.rejects import accepted, raise_on_reject, rejected, with_reason
 from landfall.operators.responses import latest_response_ids
@@ -129,17 +129,25 @@ def ledger_records(landings: DataFrame) -> DataFrame:
     )
 
 
+def files_per_datasource(landings: DataFrame) -> DataFrame:
+    """How many files and bytes were landed for each datasource."""
+    return landings.groupBy("datasource").agg(
+        F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
+    )
+
+
 def with_object_key(files: DataFrame) -> DataFrame:
-    """Add ``filename`` and ``object_key``: a member lands under its base name, a plain file under
-    that of its url. Both are null for a row that stands for no file."""
+    """Add ``filename`` and ``object_key``, which are null for a row that stands for no file.
+
+    A member lands under its base name, a plain file under that of its url.
+    """
     filename = F.when(F.col("member_pos").isNotNull(), basename(F.coalesce("member", "url")))
     named = files.withColumn("filename", filename)
     return named.withColumn("object_key", object_key("datasource", "filename"))
 
 
 def _unpack(downloads: DataFrame, leaders: DataFrame, rules: LandingRules) -> DataFrame:
-    wanted = broadcast_if_small(leaders.select("response_id").dropna())
-    bodies = downloads.join(wanted, "response_id", "left_semi")
+    bodies = rows_with_ids(downloads, leaders.select("response_id").dropna(), stored=True)
     bodies = bodies.select("response_id", "url", "status", "content")
     return extract_members(bodies, rules.members, rules.route()).drop("status")
 

@@ -1,4 +1,4 @@
-"""Merging records into a ledger, and bringing its two layouts together."""
+"""Merging records into a table by key."""
 
 import operator
 from collections.abc import Sequence
@@ -9,18 +9,8 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
 from landfall.operators.keyed import last_per_key
-from landfall.schemas import LEDGER
 from landfall.storage.workspace import checkpoint
 
-# The older layout's column names and what they mean now.
-LEGACY_NAMES = {"link": "url", "file_name": "filename", "database": "datasource"}
-
-
-def from_legacy(legacy: DataFrame) -> DataFrame:
-    """Rows of the five-column ledger in the six-column layout; ``source`` is null."""
-    renamed = legacy.withColumnsRenamed(LEGACY_NAMES)
-    return renamed.withColumn("source", F.lit(None).cast("string")).select(LEDGER.names)
-
 
 def winning_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The updates that are left standing once all have been applied in ``update_id`` order.

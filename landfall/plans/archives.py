@@ -157,7 +157,7 @@ def nested_archive_expand(
     """
     found = checkpoint(verify_nested_members(_archives(spark, data_dir), max_depth))
     quarantine = quarantine_in(spark, output_folder(spark, out_dir))
-    quarantine.add_new("nested_archives", rejected(found).drop("n_bytes", "sha256"))
+    quarantine.add("nested_archives", rejected(found).drop("n_bytes", "sha256"))
     return accepted(found).select(
         "response_id",
         "member_path",
@@ -188,4 +188,4 @@ def _archives(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
 def _quarantine_rejects(opened: DataFrame, out: str) -> None:
     archive = opened.columns[0]
     rejects = rejected(opened).select(archive, "member_pos", "member", "reason")
-    quarantine_in(opened.sparkSession, out).add_new("archives", rejects)
+    quarantine_in(opened.sparkSession, out).add("archives", rejects)

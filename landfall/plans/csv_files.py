@@ -42,7 +42,7 @@ def bronze_read_records(
     objects = _objects_named(spark, data_dir, "csv")
     is_binary = delimited.is_binary(F.col("content"))
     binaries = with_reason(objects.where(is_binary).drop("content"), reasons.BINARY_CONTENT)
-    quarantine_in(spark, output_folder(spark, out_dir)).add_new("objects", binaries)
+    quarantine_in(spark, output_folder(spark, out_dir)).add("objects", binaries)
     return read_records(objects.where(~is_binary))
 
 

@@ -44,7 +44,7 @@ def discover_links(
     """
     out = output_folder(spark, out_dir)
     findings = checkpoint(find_links(read_table(spark, data_dir, "catalog_pages"), rule))
-    quarantine_in(spark, out).add_new("discovery", rejected(findings))
+    quarantine_in(spark, out).add("discovery", rejected(findings))
     save_table(links_per_datasource(findings), f"{out}/link_counts")
     log.info("links found per datasource are in %s/link_counts", out)
     return save_table(accepted(findings), f"{out}/links")
@@ -97,7 +97,7 @@ def discovery_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
     unroutable = F.when(file_format("url") == "unsupported", reasons.UNSUPPORTED_FORMAT)
     rejects = rejected(findings.withColumn("reason", F.coalesce("reason", unroutable)))
     quarantine = quarantine_in(spark, output_folder(spark, out_dir))
-    quarantine.add_new("discovery", rejects)
+    quarantine.add("discovery", rejects)
     return quarantine.read("discovery").drop("display_name")
 
 

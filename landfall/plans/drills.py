@@ -1,12 +1,32 @@
 """Stopping a job on purpose, to prove on real data that it recovers."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NoReturn
 
+from landfall.storage.versioned import VersionedTable
 
-class Interrupted(Exception):
-    """A job was stopped on purpose."""
 
+class _Stopped(Exception):
+    pass
 
-def interrupt(*_: object) -> NoReturn:
-    """A hook that stops the job that calls it."""
-    raise Interrupted
+
+@contextmanager
+def interruption(leaving: VersionedTable) -> Iterator[Callable[..., NoReturn]]:
+    """Provide a hook that aborts the job which calls it.
+
+    Raises unless the job was really aborted and readers of ``leaving`` still get the version they
+    got before.
+    """
+
+    def stop(*_: object) -> NoReturn:
+        raise _Stopped
+
+    before = leaving.commit()
+    try:
+        yield stop
+    except _Stopped:
+        if leaving.commit() != before:
+            raise RuntimeError(f"the stopped job has changed {leaving.path}") from None
+    else:
+        raise RuntimeError("the job ran to its end without being stopped")

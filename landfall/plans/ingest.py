@@ -1,7 +1,6 @@
 """The ingest job: skip what is recorded, land the rest, then record it."""
 
 from collections.abc import Callable
-from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +8,6 @@ from pyspark.sql import functions as F
 
 from landfall import reasons
 from landfall.functions.names import DATA_MEMBER
-from landfall.functions.times import wall_clock
 from landfall.operators.archives import routed_by_url, verify_members
 from landfall.operators.joins import lookup, rows_with_ids
 from landfall.operators.landing import LandingRules, land, ledger_records
@@ -21,9 +19,10 @@ from landfall.operators.skip import (
     queued_links,
     unrecorded_links,
 )
-from landfall.plans.drills import Interrupted, interrupt
+from landfall.plans.drills import interruption
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder, quarantine_in
 from landfall.sources.tables import read_table
+from landfall.storage.export import export_files
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.versioned import Mark
 from landfall.storage.workspace import checkpoint
@@ -41,31 +40,24 @@ def ingest(
     run_time: datetime,
     rules: LandingRules = REFUSE_TAKEN_KEYS,
     *,
-    attempt: Mark | None = None,
+    batch: Mark | None = None,
     on_wave: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Land links that passed the skip rule, quarantine the rejects, and last commit the ledger.
 
     The ledger is filled from what the store really holds, and notes the store version it has
     caught up with. So a run can be stopped anywhere and simply started again: files of the stopped
-    attempt keep their keys and are recorded with the rest. ``attempt`` identifies the work, so
-    that its rejects are quarantined once. Returns the files that this run recorded.
+    attempt keep their keys and are recorded with the rest. A stream passes the mark of its
+    ``batch``. Returns the files that this run recorded.
     """
-    ledger_before = lake.ledger.commit()
-    recorded_through = ledger_before.marks.get(rules.job, 0)
+    recorded_through = lake.ledger.commit().marks.get(rules.job, 0)
     is_resumed = lake.store.version() > recorded_through
 
     rejects = land(links, downloads, lake.store, run_time, rules, on_wave=on_wave).rejects
-    landed = lake.store.landings().where(
-        (F.col("version") > recorded_through) & (F.col("landed_by") == rules.job)
-    )
+    landed = lake.store.landings(after=recorded_through).where(F.col("landed_by") == rules.job)
     if is_resumed:
         rejects = rejects.join(landed, ["object_key", *LINK_ORDER, "member_pos"], "left_anti")
-    lake.quarantine.add(
-        "ingest",
-        rejects.withColumn("rejected_at", wall_clock(run_time)),
-        attempt or Mark("ledger", ledger_before.version),
-    )
+    lake.quarantine.add("ingest", rejects, batch)
     lake.ledger.upsert(ledger_records(landed), mark=Mark(rules.job, lake.store.version()))
     return landed
 
@@ -91,12 +83,13 @@ def run_ingest(
     locations: Locations,
     run_time: datetime,
     rules: LandingRules = REFUSE_TAKEN_KEYS,
-    on_wave: Callable[[int], None] | None = None,
 ) -> Lake:
-    """Ingest the queue into the lake at ``locations``, which carries on from the input's ledger
-    and store. This is what a scheduler calls, and calls again after a failure."""
+    """Ingest the queue into the lake at ``locations``: what a scheduler calls, and retries.
+
+    The lake carries on from the ledger and the store among the input tables, if they exist.
+    """
     lake = Lake.open(spark, locations, inherit_from=data_dir)
-    ingest_queue(spark, data_dir, lake, run_time, rules, on_wave)
+    ingest_queue(spark, data_dir, lake, run_time, rules)
     return lake
 
 
@@ -107,6 +100,20 @@ def ingest_links(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return lake.store.files().select(*LANDED_COLUMNS)
 
 
+def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest job and return its quarantine: each link or file it did not land, and why."""
+    locations = Locations.below(output_folder(spark, out_dir))
+    rejects = run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME).quarantine.read("ingest")
+    return rejects.select("link_id", "url", "member_pos", "object_key", "reason")
+
+
+def ingest_to_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the ingest job, then write the store out as ordinary files. Returns their manifest."""
+    out = output_folder(spark, out_dir)
+    lake = run_ingest(spark, data_dir, Locations.below(out), DEFAULT_RUN_TIME)
+    return export_files(lake.store.chunks(), f"{out}/export-{lake.store.version()}")
+
+
 def ingest_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the ingest job, letting a later file replace a stored one. Returns the whole store."""
     locations = Locations.below(output_folder(spark, out_dir))
@@ -127,9 +134,9 @@ def ingest_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Returns each landed file with what the ledger now says about its url.
     """
     locations = Locations.below(output_folder(spark, out_dir))
-    in_two_waves = LandingRules(waves=2)
-    with suppress(Interrupted):
-        run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME, in_two_waves, on_wave=interrupt)
+    stopped = Lake.open(spark, locations, inherit_from=data_dir)
+    with interruption(leaving=stopped.ledger) as stop:
+        ingest_queue(spark, data_dir, stopped, DEFAULT_RUN_TIME, LandingRules(waves=2), stop)
     lake = run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME)
 
     records = (
@@ -170,7 +177,7 @@ def ingest_link_outcomes(
         .select(*queue.columns, outcome.alias("outcome"), "n_files", "n_damaged")
     )
     rejects = judged.where(~F.col("outcome").isin("seen", "repeat", "accepted"))
-    quarantine_in(spark, output_folder(spark, out_dir)).add_new(
+    quarantine_in(spark, output_folder(spark, out_dir)).add(
         "links", rejects.select(*queue.columns, F.col("outcome").alias("reason"))
     )
     return judged.select("link_id", "url", "outcome", "n_files", "n_damaged").fillna(0)

@@ -15,7 +15,7 @@ from landfall.operators.discovery import (
     link_records,
     links_per_datasource,
 )
-from landfall.operators.landing import LandingRules
+from landfall.operators.landing import LandingRules, files_per_datasource
 from landfall.operators.rejects import raise_on_reject, rejected
 from landfall.operators.skip import unrecorded_links
 from landfall.plans.ingest import REFUSE_TAKEN_KEYS, ingest
@@ -48,16 +48,13 @@ def run_monthly(
     findings = checkpoint(find_links(pages, link_rule))
     if rules.strict:
         raise_on_reject(findings)
-    lake.quarantine.add_new("discovery", rejected(findings))
+    lake.quarantine.add("discovery", rejected(findings))
 
     links = unrecorded_links(link_records(findings), lake.ledger.read())
     landed = ingest(links, read_table(spark, data_dir, "downloads"), lake, run_time, rules)
-    files = landed.groupBy("datasource").agg(
-        F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes")
-    )
     return (
         chosen.join(links_per_datasource(findings), "datasource", "left")
-        .join(files, "datasource", "left")
+        .join(files_per_datasource(landed), "datasource", "left")
         .fillna(0)
     )
 

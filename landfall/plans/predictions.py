@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +25,21 @@ def predict_datasource(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Suggest a datasource for the ledger's urls that lack one.
 
     Three sixteenths of the labelled urls, chosen by their digest, are held out and returned too.
-    Writes the classifier to ``model`` and its accuracy on those urls to ``evaluation``.
+    Stores the classifier, and writes its path and its accuracy on those urls to ``evaluation``.
     """
     out = output_folder(spark, out_dir)
     examples = checkpoint(datasource.examples(read_table(spark, data_dir, "file_ledger")))
     trains = F.col("label").isNotNull() & ~F.sha2("url", 256).rlike("^[012]")
     model = datasource.fit(examples.where(trains))
-    if model is not None:
-        model.save(f"{out}/model")
+    model_path = f"{out}/models/{uuid4().hex}" if model else None
+    if model:
+        model.save(model_path)
     predictions = datasource.predict(model, examples.where(~trains))
     is_right = F.col("predicted") == F.col("label")
     evaluation = predictions.agg(
-        F.count("label").alias("n_held_out"), F.avg(is_right.cast("int")).alias("accuracy")
+        F.lit(model_path).cast("string").alias("model_path"),
+        F.count("label").alias("n_held_out"),
+        F.avg(is_right.cast("int")).alias("accuracy"),
     )
     _report(evaluation, out)
     return predictions

@@ -48,7 +48,7 @@ def land_plain_files(
     queue = read_table(spark, data_dir, "link_queue").where(file_format("url") == PLAIN)
     links = last_per_key(queued_links(queue), ["url", "datasource"], LINK_ORDER)
     landing = land(links, read_table(spark, data_dir, "downloads"), store, run_time, _REFRESH)
-    quarantine_in(spark, out).add_new(_REFRESH.job, landing.rejects)
+    quarantine_in(spark, out).add(_REFRESH.job, landing.rejects)
     return store.files().select(*LANDED_COLUMNS)
 
 
@@ -83,9 +83,10 @@ def repair_partial_landings(
     )
     responses = incomplete.drop("datasource").distinct()
     links = incomplete.drop("response_id")
+    version_before = store.version()
     landing = land(links, archives, store, run_time, _REPAIR, responses=responses)
-    quarantine_in(spark, out).add_new(_REPAIR.job, landing.rejects)
-    repaired = store.files().where(F.col("version") == store.version())
+    quarantine_in(spark, out).add(_REPAIR.job, landing.rejects)
+    repaired = store.files(after=version_before)
     return repaired.select("object_key", "url", "member", "n_bytes", "sha256")
 
 
@@ -106,7 +107,7 @@ def prototype_ingest(
     links = pages.select(F.col("fetch_id").alias("link_id"), second_link, "datasource")
     store = BronzeStore(spark, f"{out}/bronze")
     landing = land(links, read_table(spark, data_dir, "downloads"), store, run_time, _PROTOTYPE)
-    quarantine_in(spark, out).add_new(_PROTOTYPE.job, landing.rejects)
+    quarantine_in(spark, out).add(_PROTOTYPE.job, landing.rejects)
 
     offered = landing.offered.withColumn("earliness", -F.col("member_pos"))
     records = last_per_key(offered, ["url"], ["link_id", "earliness"]).select(

@@ -26,10 +26,10 @@ from landfall.operators.archives import (
 from landfall.operators.chunks import cut_into_chunks
 from landfall.operators.joins import broadcast_if_small, lookup, rows_with_ids
 from landfall.operators.landing import with_object_key
-from landfall.operators.merge import from_legacy
 from landfall.operators.rejects import with_reason
 from landfall.operators.responses import RESPONSE_ORDER, latest_response_ids
 from landfall.plans.outputs import output_folder, quarantine_in
+from landfall.sources.ledgers import from_legacy
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
 from landfall.storage.workspace import checkpoint
@@ -46,7 +46,7 @@ def bronze_table_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     objects = read_table(spark, data_dir, "bronze_objects")
     well_formed = is_well_formed("object_key")
     strays = with_reason(objects.where(~well_formed).drop("content"), reasons.MALFORMED_KEY)
-    quarantine_in(spark, out).add_new("objects", strays)
+    quarantine_in(spark, out).add("objects", strays)
 
     pending = objects.where(well_formed)
     if store.version():

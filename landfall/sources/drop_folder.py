@@ -5,15 +5,16 @@ from pyspark.sql import functions as F
 
 from landfall.functions.names import DATA_MEMBER, basename
 from landfall.operators.archives import ARCHIVE, EXTRACTED, PLAIN, extract_members
-from landfall.schemas import INT, STRING, schema
+from landfall.schemas import INT, LONG, STRING, schema
 from landfall.storage.workspace import checkpoint
-from landfall.tasks import dropped_files
+from landfall.tasks.dropped_files import divide_file, list_files, read_portion
 from landfall.tasks.rows import flat_map
 
 # A file up to this size is read as one value; a larger one is divided among several tasks.
 PORTION_BYTES = 128 * 2**20
 
-_PORTIONS = schema(drop_name=STRING, start=INT, stop=INT)
+_LISTING = schema(drop_name=STRING, length=LONG)
+_PORTIONS = schema(start=INT, stop=INT)
 
 
 def read_drop_folder(
@@ -21,30 +22,37 @@ def read_drop_folder(
 ) -> DataFrame:
     """Each ``.csv`` file whole and the data members of each ``.zip``, under their ``drop_name``.
 
-    Spark's binary file source skips empty files and cannot return very large ones, so those two
-    kinds are opened by path instead.
+    Spark's binary file source reads the bulk. It skips empty files and cannot return very large
+    ones, so those two kinds are taken from a listing. Names starting with ``.`` or ``_`` are
+    ignored, which lets a sender upload under such a name and then rename.
     """
-    return _read_whole(spark, folder, portion_bytes).unionByName(
-        _read_by_path(spark, folder, portion_bytes)
-    )
-
+    length = F.col("length")
+    listing = flat_map(spark.range(1, numPartitions=1), list_files, [F.lit(folder)], _LISTING, [])
+    listing = checkpoint(listing.where(F.col("drop_name").rlike(r"(?s)^[^._].*\.(?:csv|zip)\z")))
+    total_bytes, n_large = listing.agg(F.sum(length), F.count_if(length > portion_bytes)).first()
 
-def _read_whole(spark: SparkSession, folder: str, portion_bytes: int) -> DataFrame:
-    files = (
+    regular = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.{csv,zip}")
         .load(folder)
-        .where(F.col("length").between(1, portion_bytes))
+        .where(length.between(1, portion_bytes))
         .select(basename("path").alias("drop_name"), "content")
     )
+    empty = listing.where(length == 0).select("drop_name", F.lit(b"").alias("content"))
+    # Left alone, Spark would start a task, and later write a file, for every 32 small files.
+    n_tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // portion_bytes)
     route = F.when(F.col("drop_name").endswith(".csv"), PLAIN).otherwise(ARCHIVE)
-    return extract_members(files, DATA_MEMBER, route)
-
-
-def _read_by_path(spark: SparkSession, folder: str, portion_bytes: int) -> DataFrame:
-    arguments = [F.lit(folder), F.lit(portion_bytes)]
-    once = spark.range(1, numPartitions=1)
-    portions = checkpoint(flat_map(once, dropped_files.list_portions, arguments, _PORTIONS, []))
-    spread = portions.repartition(max(portions.count(), 1))
-    arguments = [F.lit(folder), "drop_name", "start", "stop", F.lit(DATA_MEMBER)]
-    return flat_map(spread, dropped_files.read_portion, arguments, EXTRACTED, ["drop_name"])
+    chunks = extract_members(regular.union(empty).coalesce(n_tasks), DATA_MEMBER, route)
+    if not n_large:
+        return chunks
+    large = listing.where(length > portion_bytes).repartition(n_large)
+    return chunks.unionByName(_read_in_portions(large, folder, portion_bytes))
+
+
+def _read_in_portions(files: DataFrame, folder: str, portion_bytes: int) -> DataFrame:
+    file = [F.lit(folder), "drop_name"]
+    sizes = ["length", F.lit(portion_bytes)]
+    portions = checkpoint(flat_map(files, divide_file, [*file, *sizes], _PORTIONS, ["drop_name"]))
+    spread = portions.repartition(portions.count())
+    wanted = ["start", "stop", F.lit(DATA_MEMBER)]
+    return flat_map(spread, read_portion, [*file, *wanted], EXTRACTED, ["drop_name"])

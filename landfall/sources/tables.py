@@ -11,30 +11,16 @@ _OPTIONAL_TABLES = {"file_ledger", "legacy_ledger", "bronze_objects"}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``. A missing ledger or store reads as empty."""
-    path = f"{data_dir}/{name}.parquet"
-    if name in _OPTIONAL_TABLES:
-        return read_or_empty(spark, path, INPUT_TABLES[name])
-    return spark.read.schema(INPUT_TABLES[name]).parquet(path)
+    """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder.
 
-
-def read_or_empty(
-    spark: SparkSession, path: str, schema: StructType, file_format: str = "parquet"
-) -> DataFrame:
-    """Read a table that may not exist yet.
-
-    Only a missing path counts as empty. Any other failure is raised: taking an unreadable ledger
-    for an empty one would download everything again.
+    A missing ledger or store reads as empty. Any other failure is raised: taking an unreadable
+    ledger for an empty one would download everything again.
     """
-    reader = spark.read.format(file_format)
     try:
-        if file_format == "delta":
-            # Delta keeps the schema in its log and refuses a declared one.
-            return reader.load(path).to(schema)
-        return reader.schema(schema).load(path)
+        return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
     except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "DELTA_PATH_DOES_NOT_EXIST"):
-            return no_rows(spark, schema)
+        if name in _OPTIONAL_TABLES and error.getCondition() == "PATH_NOT_FOUND":
+            return no_rows(spark, INPUT_TABLES[name])
         raise
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.functions.names import safe_name
 from landfall.functions.responses import byte_length
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, describe_files
 from landfall.operators.joins import broadcast_if_small
@@ -61,15 +62,17 @@ class BronzeStore:
         """The keys that are taken, inherited ones included. Reads no bytes."""
         return self.landings().select("object_key").union(self._inherited.select("object_key"))
 
-    def landings(self) -> DataFrame:
-        """One row for each time a file was written, replaced ones too. Reads no bytes."""
-        return self._table.read().where(F.col("chunk_no") == 0).drop("chunk_no", "content")
+    def landings(self, after: int = 0) -> DataFrame:
+        """One row for each time a file was written after the given version. Reads no bytes."""
+        chunks = self._table.read_appended(after)
+        return chunks.where(F.col("chunk_no") == 0).drop("chunk_no", "content")
 
-    def files(self) -> DataFrame:
-        """The current file under each written key, with the size and digest of its stored bytes."""
-        commit = self._table.commit()
-        files = describe_files(self._table.read(commit))
-        return files if commit.version <= 1 else last_per_key(files, ["object_key"], ["version"])
+    def files(self, after: int = 0) -> DataFrame:
+        """The current file under each key written after the given version, measured as stored."""
+        files = describe_files(self._table.read_appended(after))
+        if self.version() <= after + 1:
+            return files
+        return last_per_key(files, ["object_key"], ["version"])
 
     def chunks(self, datasource: str | None = None) -> DataFrame:
         """The bytes of the current files. Naming a datasource reads only its folder."""
@@ -109,7 +112,5 @@ class BronzeStore:
 
 
 def _folder_of(datasource: Column) -> Column:
-    """The datasource itself if any file system can take it as a name, else a safe stand-in."""
-    readable = F.substring(F.regexp_replace(datasource, "[^A-Za-z0-9]+", "-"), 1, 64)
-    stand_in = F.concat(readable, F.lit("."), F.hex(F.crc32(datasource)))
-    return F.when(datasource.rlike(r"^[a-z0-9_-]{1,64}\z"), datasource).otherwise(stand_in)
+    """Only lower-case ASCII is kept as it is, since some file systems ignore case or encoding."""
+    return safe_name(datasource, r"[a-z0-9][a-z0-9_-]*")

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from landfall.storage.versioned import Mark, VersionedTable
+from landfall.storage.versioned import Commit, Mark, VersionedTable
 
 
 class MergedTable:
@@ -33,13 +33,18 @@ class MergedTable:
         if len(self._table.append(self._merge(rows), mark).folders) > self._max_pending:
             self.compact()
 
+    def commit(self) -> Commit:
+        """The latest version."""
+        return self._table.commit()
+
     def read(self) -> DataFrame:
         """The current rows."""
-        commit = self._table.commit()
+        commit = self.commit()
         rows = self._table.read(commit)
         return self._merge(rows) if len(commit.folders) > 1 else rows
 
-    def compact(self) -> None:
-        """Store the current rows as they are read, so that readers have nothing left to merge."""
-        if len(self._table.commit().folders) > 1:
+    def compact(self) -> DataFrame:
+        """Store the rows merged, so that readers have nothing left to do, and return them."""
+        if len(self.commit().folders) > 1:
             self._table.rewrite(self._merge)
+        return self.read()

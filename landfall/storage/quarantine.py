@@ -13,14 +13,15 @@ class Quarantine:
         self._path = path
 
     def add(self, kind: str, rejects: DataFrame, mark: Mark | None = None) -> None:
-        """Append rejects. With a ``mark``, repeating the step adds nothing."""
-        self._table(kind).append(rejects, mark)
+        """Append rejects so that repeating a job doubles none.
 
-    def add_new(self, kind: str, rejects: DataFrame) -> None:
-        """Append the rejects that are not there yet, for jobs that meet the same ones each run."""
+        With a ``mark`` a repeated step is skipped. Without one, the rows that are there already
+        are left out, which takes a scan of the table.
+        """
         table = self._table(kind)
-        commit = table.commit()
-        table.append(rejects.subtract(table.read(commit)) if commit.version else rejects)
+        if mark is None and table.commit().version:
+            rejects = rejects.exceptAll(table.read())
+        table.append(rejects, mark)
 
     def read(self, kind: str) -> DataFrame:
         """Every reject of that kind so far."""

@@ -8,6 +8,7 @@ and nothing is ever overwritten or removed. One job writes to a table at a time.
 import json
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import lru_cache
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -58,6 +59,8 @@ class VersionedTable:
         self._partition_by = list(partition_by)
         self._write_options = dict(write_options or {})
         self._commits = Folder(spark, f"{path}/_commits")
+        # Written folders never change, so reading the same ones again needs no new listing.
+        self._read = lru_cache(maxsize=1)(self._list_and_read)
 
     def commit(self, version: int | None = None) -> Commit:
         """The given version, or else the latest."""
@@ -66,7 +69,15 @@ class VersionedTable:
 
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The rows of a version, by default the latest. A missing table has none."""
-        return self._read((commit or self.commit()).folders)
+        return self._read(*(commit or self.commit()).folders)
+
+    def read_appended(self, after: int) -> DataFrame:
+        """Only the rows appended after the given version; no older folder is opened."""
+        commit = self.commit()
+        n_older = len(commit.folders) - (commit.version - after)
+        if n_older < min(after, 1):
+            raise ValueError(f"{self.path} has been rewritten since version {after}")
+        return self._read(*commit.folders[n_older:])
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
         """Add rows, creating the table if need be. Does nothing if ``mark`` is committed."""
@@ -87,10 +98,10 @@ class VersionedTable:
             return base
         folder = self._write(change(self.read(base)), base)
         if audit:
-            audit(self._read([folder]))
+            audit(self._read(folder))
         return self._publish(base, [folder], mark)
 
-    def _read(self, folders: Sequence[str]) -> DataFrame:
+    def _list_and_read(self, *folders: str) -> DataFrame:
         if not folders:
             return no_rows(self.spark, self.schema or StructType())
         reader = self.spark.read.option("basePath", self.path)
@@ -121,5 +132,10 @@ def save_table(
     return table.read(table.rewrite(lambda _: rows))
 
 
+def read_saved(spark: SparkSession, path: str) -> DataFrame:
+    """The current version of any table that a job has written."""
+    return VersionedTable(spark, path, schema=None).read()
+
+
 def _commit_name(version: int) -> str:
     return f"{version:012d}.json"

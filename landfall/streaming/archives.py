@@ -22,7 +22,7 @@ from landfall.storage.versioned import Mark, VersionedTable
 from landfall.streaming.inbox import handle_arrivals, read_inbox
 
 _EDITIONS = schema(url=STRING, fetched_at=TIME, response_id=LONG)
-_CHUNKS = schema(*_EDITIONS, *EXTRACTED, batch=LONG)
+_CHUNKS = schema(*_EDITIONS, *EXTRACTED)
 
 
 class EditionStore:
@@ -39,20 +39,28 @@ class EditionStore:
         self._editions = MergedTable(spark, f"{path}/editions", _EDITIONS, _newest_per_url)
 
     def add(self, extracted: DataFrame, mark: Mark) -> DataFrame:
-        """Store a batch of unpacked archives and return its rows as stored."""
-        commit = self._chunks.append(extracted.withColumn("batch", F.lit(mark.step)), mark)
-        stored = self._chunks.read(commit).where(F.col("batch") == mark.step)
+        """Store a batch of unpacked archives, unseen as yet, and return its rows as stored."""
+        commit = self._chunks.append(extracted, mark)
+        return self._chunks.read_appended(after=commit.version - 1)
+
+    def promote(self, stored: DataFrame, mark: Mark) -> None:
+        """Let the readable archives among the stored rows replace older editions of their urls."""
         readable = stored.where(~F.col("reason").eqNullSafe(reasons.CORRUPT_ARCHIVE))
         self._editions.update(readable.select(_EDITIONS.names), mark)
-        return stored
+
+    def has_promoted(self, mark: Mark) -> bool:
+        """Whether the marked batch has been handled to its end."""
+        return self._editions.commit().covers(mark)
 
     def read(self) -> DataFrame:
         """The chunks of the current editions."""
-        return self._current(self._chunks.read()).drop("batch")
+        return self._current(self._chunks.read())
 
-    def compact(self) -> None:
-        """Rewrite the table without the editions that have been replaced."""
-        self._chunks.rewrite(self._current)
+    def compact(self) -> DataFrame:
+        """Rewrite the table without the editions that have been replaced, and return its rows."""
+        if self._chunks.commit().marks != self._editions.commit().marks:
+            raise RuntimeError("a batch is unfinished; run the stream again before compacting")
+        return self._chunks.read(self._chunks.rewrite(self._current))
 
     def _current(self, chunks: DataFrame) -> DataFrame:
         return rows_with_ids(intact_members(chunks), self._editions.read().select("response_id"))
@@ -64,10 +72,12 @@ def land_newest_editions(spark: SparkSession, inbox: str, out_dir: str) -> Editi
     quarantine = Quarantine(spark, f"{out_dir}/quarantine")
 
     def unpack(batch: DataFrame, mark: Mark) -> None:
-        rejects = rejected(store.add(extract_members(batch), mark))
-        quarantine.add(
-            "archives", rejects.select("response_id", "member_pos", "member", "reason"), mark
-        )
+        if store.has_promoted(mark):
+            return
+        stored = store.add(extract_members(batch), mark)
+        rejects = rejected(stored).select("response_id", "member_pos", "member", "reason")
+        quarantine.add("archives", rejects, mark)
+        store.promote(stored, mark)
 
     archives = downloaded_archives(read_inbox(spark, inbox, "downloads"))
     handle_arrivals(

@@ -18,7 +18,6 @@ from landfall.plans.ingest import LANDED_COLUMNS
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.sources.tables import read_table
 from landfall.storage.folders import Folder
-from landfall.storage.merged import MergedTable
 from landfall.streaming.archives import land_newest_editions
 from landfall.streaming.downloads import update_download_health, update_retry_bursts
 from landfall.streaming.fulfilment import update_fulfilment
@@ -43,7 +42,7 @@ def stream_link_catalog(
 ) -> DataFrame:
     """Every file that a datasource ever offered, with its newest name and when it was seen."""
     catalog = backfill(spark, data_dir, out_dir, update_link_catalog, "catalog_pages")
-    return _compacted(catalog).drop("last_fetch_id")
+    return catalog.compact().drop("last_fetch_id")
 
 
 def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -56,7 +55,7 @@ def stream_ledger_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The ledger that the stream of landing records builds: each url's newest record."""
-    return _compacted(backfill(spark, data_dir, out_dir, update_ledger, "ledger_updates"))
+    return backfill(spark, data_dir, out_dir, update_ledger, "ledger_updates").compact()
 
 
 def stream_archive_landing(
@@ -64,9 +63,8 @@ def stream_archive_landing(
 ) -> DataFrame:
     """The stored data files of each url's newest readable archive."""
     store = backfill(spark, data_dir, out_dir, land_newest_editions, "downloads")
-    store.compact()
     filename = basename("member").alias("filename")
-    return describe_files(store.read()).select(
+    return describe_files(store.compact()).select(
         "url", "member_pos", "response_id", filename, "n_bytes", "sha256"
     )
 
@@ -75,7 +73,7 @@ def stream_download_health(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Download attempts, failures and volume per host and day."""
-    return _compacted(backfill(spark, data_dir, out_dir, update_download_health, "downloads"))
+    return backfill(spark, data_dir, out_dir, update_download_health, "downloads").compact()
 
 
 def stream_link_fulfilment(
@@ -83,7 +81,7 @@ def stream_link_fulfilment(
 ) -> DataFrame:
     """Each queued link with its earliest good response within an hour, if there was one."""
     tables = ("link_queue", "downloads")
-    return _compacted(backfill(spark, data_dir, out_dir, update_fulfilment, *tables))
+    return backfill(spark, data_dir, out_dir, update_fulfilment, *tables).compact()
 
 
 def stream_retry_bursts(
@@ -91,7 +89,7 @@ def stream_retry_bursts(
 ) -> DataFrame:
     """The bursts of failed attempts, flagged where they used up both retries."""
     bursts = backfill(spark, data_dir, out_dir, update_retry_bursts, "downloads")
-    return _compacted(bursts).drop("last_response_id")
+    return bursts.compact().drop("last_response_id")
 
 
 def backfill(
@@ -133,8 +131,3 @@ def _instalment(rows: DataFrame, in_order: bool) -> Column:
         return F.pmod(F.xxhash64(row_id), F.lit(INSTALMENTS))
     cuts = rows.approxQuantile(row_id, [n / INSTALMENTS for n in range(1, INSTALMENTS)], 0.01)
     return sum(((F.col(row_id) > cut).cast("int") for cut in cuts), F.lit(0))
-
-
-def _compacted(table: MergedTable) -> DataFrame:
-    table.compact()
-    return table.read()

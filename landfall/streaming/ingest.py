@@ -40,7 +40,7 @@ def ingest_arrived_pages(
         findings = checkpoint(find_links(of_datasources(pages, active)))
         lake.quarantine.add("discovery", rejected(findings), mark)
         links = checkpoint(unrecorded_links(link_records(findings), handled.read()))
-        ingest(links, downloads, lake, run_time, attempt=mark)
+        ingest(links, downloads, lake, run_time, batch=mark)
         # Last, so that a batch which is replayed finds the same links as before.
         handled.append(links, mark)
 

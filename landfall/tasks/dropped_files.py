@@ -2,101 +2,63 @@
 
 import hashlib
 import io
-import re
-from collections.abc import Iterator, Sequence
-from typing import BinaryIO, NamedTuple
+from collections.abc import Iterator
+from typing import NamedTuple
 
-from pyarrow import NativeFile, fs
+from pyarrow import fs
 
 from landfall.functions.names import ANY_MEMBER
 from landfall.tasks import entries
 from landfall.tasks.entries import CHUNK_BYTES, Entry
+from landfall.tasks.files import locate, open_file
+
+
+class ListedFile(NamedTuple):
+    """A file in the folder."""
+
+    drop_name: str
+    length: int
 
 
 class Portion(NamedTuple):
     """One task's share of a file: a range of an archive's members or of a plain file's chunks."""
 
-    drop_name: str
     start: int
     stop: int
 
 
-class StorageError(Exception):
-    """The file system failed. Unlike bad data, this must fail the task so that it is retried."""
-
-
-def list_portions(folder: str, portion_bytes: int) -> Iterator[Portion]:
-    """Divide the folder's empty and oversize files into portions. Only directories are read."""
+def list_files(folder: str) -> Iterator[ListedFile]:
+    """The names and lengths of the folder's files; none is opened."""
     system, path = locate(folder)
     for file in system.get_file_info(fs.FileSelector(path)):
-        name = file.base_name
-        is_wanted = file.is_file and name.endswith((".csv", ".zip")) and name[0] not in "._"
-        if not is_wanted or 0 < file.size <= portion_bytes:
-            continue
-        if name.endswith(".csv"):
-            sizes = [CHUNK_BYTES] * entries.chunk_count(file.size)
-        else:
-            with _open(folder, name) as stream:
-                listed = entries.archive_entries(stream, ANY_MEMBER, entries.describe_member)
-                sizes = [entry.n_bytes or 0 for entry in listed]
-        yield from (Portion(name, *bounds) for bounds in _divide(sizes, portion_bytes))
+        if file.is_file:
+            yield ListedFile(file.base_name, file.size)
+
+
+def divide_file(folder: str, name: str, length: int, portion_bytes: int) -> Iterator[Portion]:
+    """Portions that unpack to about ``portion_bytes``. Of an archive only the directory is read."""
+    if name.endswith(".zip"):
+        with open_file(folder, name) as stream:
+            listed = entries.archive_entries(stream, ANY_MEMBER, entries.describe_member)
+            sizes = [entry.n_bytes or 0 for entry in listed]
+    else:
+        sizes = [CHUNK_BYTES] * entries.chunk_count(length)
+    start = total = 0
+    for stop, size in enumerate(sizes, 1):
+        total += size
+        if total >= portion_bytes or stop == len(sizes):
+            yield Portion(start, stop)
+            start, total = stop, 0
 
 
 def read_portion(folder: str, name: str, start: int, stop: int, rule: str) -> Iterator[Entry]:
     """The chunks of one portion. The first portion of a plain file also takes its digest."""
-    with _open(folder, name) as stream:
+    with open_file(folder, name) as stream:
         if name.endswith(".zip"):
             places = range(start, stop)
             yield from entries.archive_entries(stream, rule, entries.extract_member, places)
-            return
-        digest = None if start else hashlib.file_digest(stream, "sha256").hexdigest()
-        whole = Entry(0, None, stream.seek(0, io.SEEK_END), digest)
-        stream.seek(start * CHUNK_BYTES)
-        yield from entries.chunks_of(whole, stream, range(start, stop))
-
-
-def _divide(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
-    start = total = 0
-    for stop, size in enumerate(sizes, 1):
-        total += size
-        if total >= limit or stop == len(sizes):
-            yield start, stop
-            start, total = stop, 0
-
-
-def locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system for a Hadoop path."""
-    if "://" not in folder:
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-
-
-def _open(folder: str, name: str) -> BinaryIO:
-    system, path = locate(folder)
-    return io.BufferedReader(_Source(system.open_input_file(f"{path}/{name}")), 2**20)
-
-
-class _Source(io.RawIOBase):
-    """A stored file whose read errors the zip reader cannot mistake for a damaged archive."""
-
-    def __init__(self, file: NativeFile) -> None:
-        self._file = file
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        return self._file.seek(offset, whence)
-
-    def readinto(self, buffer: memoryview) -> int:
-        try:
-            return self._file.readinto(buffer)
-        except OSError as error:
-            raise StorageError(str(error)) from error
-
-    def close(self) -> None:
-        self._file.close()
-        super().close()
+        else:
+            digest = None if start else hashlib.file_digest(stream, "sha256").hexdigest()
+            whole = Entry(0, None, stream.seek(0, io.SEEK_END), digest)
+            stream.seek(start * CHUNK_BYTES)
+            yield from entries.chunks_of(whole, stream, range(start, stop))

@@ -36,6 +36,7 @@ class _AnchorParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.anchors: list[tuple[str | None, list[str]]] = []
+        self._text: list[str] = []
         self._stack: list[str] = []
         self._open: Counter[str] = Counter()
 
@@ -54,14 +55,12 @@ class _AnchorParser(HTMLParser):
         remaining = max(self._open[tag] - 1, 0)
         while self._open[tag] > remaining:
             innermost = self._stack.pop()
+            self._write("" if innermost == "a" else f"</{innermost}>")
             self._open[innermost] -= 1
-            self._write(f"</{innermost}>")
 
     def handle_data(self, data: str) -> None:
-        if not data.strip(" \t\n\r\f"):
-            self._write("\n" if "\n" in data else " ")
-        else:
-            self._write(data if self.cdata_elem else escape(data, quote=False))
+        if self._open["a"]:
+            self._text.append(data if self.cdata_elem else escape(data, quote=False))
 
     def handle_comment(self, data: str) -> None:
         self._write(f"<!--{data}-->")
@@ -71,8 +70,13 @@ class _AnchorParser(HTMLParser):
         self.handle_endtag("a")
 
     def _write(self, markup: str) -> None:
-        if self._open["a"]:
-            self.anchors[-1][1].append(markup)
+        """Add the text so far and then the markup to the open anchor, if there is one."""
+        if not self._open["a"]:
+            return
+        text, self._text = "".join(self._text), []
+        if text and not text.strip(" \t\n\r\f"):
+            text = "\n" if "\n" in text else " "
+        self.anchors[-1][1].append(text + markup)
 
 
 def _start_tag(tag: str, attributes: dict[str, str]) -> str:

@@ -8,7 +8,7 @@ import random
 import zipfile
 from datetime import datetime, timedelta
 
-from landfall.operators.merge import LEGACY_NAMES
+from landfall.sources.ledgers import LEGACY_NAMES
 from tests.support import link, page, response, zip_of
 
 DATASOURCES = ["census", "Census", "saúde 100%", "007", "", "idle", "unconfigured"]

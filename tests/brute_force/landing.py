@@ -85,6 +85,30 @@ def ingest_resume(t):
         }
 
 
+def ingest_rejects(t):
+    outcomes = {row["link_id"]: row["outcome"] for row in ingest_link_outcomes(t)}
+    taken, met = {row["object_key"] for row in t["bronze_objects"]}, set()
+    latest = latest_responses(t["downloads"])
+    for link in queue(t):
+        outcome, files = outcomes[link["link_id"]], offered(latest.get(link["url"]))
+        reject = {**pick(link, "link_id", "url"), "member_pos": None, "object_key": None}
+        if outcome in ("seen", "repeat"):
+            continue
+        if (link["url"], link["datasource"]) in met:
+            yield {**reject, "reason": "duplicate_link"}
+            continue
+        met.add((link["url"], link["datasource"]))
+        if not files:
+            yield {**reject, "reason": outcome}
+        for member in files:
+            key = key_of(link["datasource"], member.name)
+            if member.data is None or key in taken:
+                reason = "damaged_member" if member.data is None else "key_exists"
+                yield {**reject, "member_pos": member.pos, "object_key": key, "reason": reason}
+            else:
+                taken.add(key)
+
+
 def ingest_overwrite(t):
     store = {
         row["object_key"]: {"change": "kept", "url": None, **measured(row["content"])}

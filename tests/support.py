@@ -7,15 +7,20 @@ from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import cache
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.operators.joins import BROADCAST_LIMIT
 from landfall.schemas import INPUT_TABLES
+from landfall.storage.folders import Folder
 
 START = datetime(2024, 1, 1)
 
@@ -128,6 +133,33 @@ def values(rows, *columns):
     return sorted((tuple(row) for row in rows.select(*columns or ["*"]).collect()), key=repr)
 
 
+def bytes_by_key(chunks, key="object_key"):
+    """Each file's chunks joined in order."""
+    files = {}
+    for row in chunks.orderBy("chunk_no").collect():
+        files[row[key]] = files.get(row[key], b"") + row["content"]
+    return files
+
+
+class Crash(Exception):
+    pass
+
+
+@contextmanager
+def crash_at_commit(number):
+    """Fail the given commit of any table, counting from 1, after its data has been written."""
+    publish, calls = Folder.publish_text, count(1)
+
+    def failing(folder, name, text):
+        if next(calls) == number:
+            raise Crash("made-up crash")
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", failing):
+        with pytest.raises((Crash, StreamingQueryException), match="made-up crash"):
+            yield
+
+
 def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 

@@ -80,6 +80,7 @@ WITH_BRUTE_FORCE = {
     archives.nested_archive_expand: brute_archives.nested_archive_expand,
     backfill.stream_archive_landing: brute_archives.stream_archive_landing,
     ingest.ingest_links: brute_landing.ingest_links,
+    ingest.ingest_rejects: brute_landing.ingest_rejects,
     ingest.first_load: brute_landing.first_load,
     ingest.ingest_resume: brute_landing.ingest_resume,
     ingest.ingest_overwrite: brute_landing.ingest_overwrite,
