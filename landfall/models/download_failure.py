@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.names import host
 from landfall.operators.joins import lookup
+from landfall.runtime.sizes import measure
 from landfall.storage.versioned import read_saved, save_table
 
 # How many attempts of its own a host or url needs to count as much as the level above it.
@@ -28,7 +29,7 @@ class FailureModel:
 
     @classmethod
     def fit(cls, attempts: DataFrame, path: str) -> "FailureModel":
-        """Count ``attempts``, which have a ``url`` and tell whether they ``failed``, into ``path``."""
+        """Count ``attempts``, which have a ``url`` and a flag ``failed``, into ``path``."""
         urls = attempts.groupBy("url").agg(
             F.count("*").alias("url_attempts"), F.count_if("failed").alias("url_failures")
         )
@@ -52,8 +53,8 @@ class FailureModel:
     def score(self, attempts: DataFrame) -> DataFrame:
         """Add ``p_fail`` to rows that have a ``url`` and a ``response_id``."""
         rows = attempts.withColumn("host", host("url"))
-        rows = lookup(rows, self.hosts, ["host"], spread_by=["response_id"], stored=True)
-        rows = lookup(rows, self.urls, ["url"], spread_by=["response_id"], stored=True)
+        rows = lookup(rows, measure(self.hosts), ["host"], spread_by=["response_id"])
+        rows = lookup(rows, measure(self.urls), ["url"], spread_by=["response_id"])
         host_rate = _shrunk("host", self.overall_rate(), _HOST_PRIOR_WEIGHT)
         url_rate = _shrunk("url", host_rate, _URL_PRIOR_WEIGHT)
         return rows.select(*attempts.columns, url_rate.alias("p_fail"))

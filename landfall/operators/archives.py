@@ -29,6 +29,9 @@ _NESTED = schema(**_MEMBER, sha256=STRING, member_path=STRING)
 
 PLAIN, ARCHIVE = "csv", "zip"
 
+# What :func:`unpack_verified` needs to know about a file from :func:`verify_members`.
+VERIFIED_FILE = ("member_pos", "member", "n_bytes", "sha256")
+
 
 def downloaded_archives(downloads: DataFrame) -> DataFrame:
     """The good responses whose url is routed to the archive branch."""
@@ -36,7 +39,7 @@ def downloaded_archives(downloads: DataFrame) -> DataFrame:
 
 
 def routed_by_url() -> Column:
-    """How the ingest job treats a response: as ``PLAIN``, as ``ARCHIVE``, or else why not at all."""
+    """How the ingest job treats a response: as ``PLAIN``, as ``ARCHIVE``, or why not at all."""
     kind = file_format("url")
     return (
         F.when(~is_good(), reasons.BAD_STATUS)
@@ -62,10 +65,20 @@ def verify_members(
 def extract_members(
     bodies: DataFrame, rule: str = DATA_MEMBER, route: Column | None = None
 ) -> DataFrame:
-    """The chunks of the members that match ``rule``; a damaged one is a single row without bytes."""
+    """The chunks of the members that match ``rule``; a damaged one is one row without bytes."""
     return _open(bodies, rule, route, entries.extract_member, EXTRACTED)
 
 
+def unpack_verified(bodies: DataFrame) -> DataFrame:
+    """The chunks of the intact files that each body's array ``files`` names, unpacked once."""
+
+    def read(content: bytes, files: list[dict]) -> Iterator[Entry]:
+        return entries.unpack_verified(io.BytesIO(content), [Entry(**file) for file in files])
+
+    others = _other_columns(bodies.drop("files"))
+    return flat_map(bodies, read, ["content", "files"], EXTRACTED, others).drop("reason")
+
+
 def verify_nested_members(bodies: DataFrame, max_depth: int, rule: str = DATA_MEMBER) -> DataFrame:
     """The matching members of archives inside the archives, with the places that lead to each.
 

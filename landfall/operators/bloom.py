@@ -10,7 +10,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import broadcast_if_small
+from landfall.operators.joins import hashed_side
+from landfall.runtime.sizes import measure
 
 # A word and its number take 16 bytes: 3.2 bytes per key, and under 1% false positives.
 _KEYS_PER_WORD = 5
@@ -39,7 +40,7 @@ def probe_filter(rows: DataFrame, keys: Sequence[str], stored: DataFrame, into:
     if any_word is None:
         return rows.withColumn(into, F.lit(False))
     placed = rows.withColumns({"word_no": _word_no(keys, any_word["n_words"]), "mask": _mask(keys)})
-    words = broadcast_if_small(stored.drop("n_words"))
+    words = hashed_side(measure(stored.drop("n_words")))
     has_bits = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return placed.join(words, "word_no", "left").select(*rows.columns, has_bits.alias(into))
 

@@ -53,13 +53,3 @@ def describe_files(chunks: DataFrame) -> DataFrame:
 def without_bytes(chunks: DataFrame) -> DataFrame:
     """One narrow row per file or reject of an unpacked table."""
     return chunks.where(F.coalesce("chunk_no", F.lit(0)) == 0).drop("chunk_no", "content")
-
-
-def stage(chunks: DataFrame, folder: str) -> DataFrame:
-    """Write chunks to a staging folder and read them back.
-
-    Decisions can then be taken on the narrow columns alone, without unpacking anything twice.
-    """
-    path = f"{folder}/chunks"
-    chunks.write.options(**CHUNK_WRITE_OPTIONS).parquet(path)
-    return chunks.sparkSession.read.schema(chunks.schema).parquet(path)

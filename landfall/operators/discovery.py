@@ -12,6 +12,7 @@ from landfall.functions.responses import status_ok
 from landfall.operators.joins import lookup, rows_with_ids
 from landfall.operators.keyed import last_per_key
 from landfall.operators.rejects import accepted
+from landfall.runtime.sizes import Measured, measure
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -91,7 +92,7 @@ def latest_fetches(pages: DataFrame) -> DataFrame:
     return last_per_key(narrow, ["page_url"], FETCH_ORDER)
 
 
-def current_pages(pages: DataFrame, datasources: DataFrame | None = None) -> DataFrame:
+def current_pages(pages: DataFrame, datasources: Measured | None = None) -> DataFrame:
     """Each page's latest row, whole; with ``datasources``, only if it names one of those."""
     latest = latest_fetches(pages)
     if datasources is not None:
@@ -99,14 +100,12 @@ def current_pages(pages: DataFrame, datasources: DataFrame | None = None) -> Dat
     return rows_with_ids(pages, latest.select("fetch_id"))
 
 
-def chosen_datasources(configured: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+def chosen_datasources(configured: DataFrame, names: Sequence[str] | None = None) -> Measured:
     """The configured datasources with the given names, by default the active ones."""
     chosen = F.col("active") if names is None else F.col("datasource").isin(*names)
-    return configured.where(chosen).select("datasource")
+    return measure(configured.where(chosen).select("datasource"))
 
 
-def of_datasources(pages: DataFrame, datasources: DataFrame) -> DataFrame:
+def of_datasources(pages: DataFrame, datasources: Measured) -> DataFrame:
     """The pages that were fetched for one of the datasources."""
-    return lookup(
-        pages, datasources, ["datasource"], spread_by=["fetch_id"], how="left_semi", stored=True
-    )
+    return lookup(pages, datasources, ["datasource"], spread_by=["fetch_id"], how="left_semi")

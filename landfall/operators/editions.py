@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.ordered import Previous, over_ordered
-from landfall.storage.workspace import checkpoint
+from landfall.runtime.workspace import checkpoint
 
 
 def edition_changes(

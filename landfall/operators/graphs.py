@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
-from landfall.storage.workspace import checkpoint
+from landfall.runtime.sizes import measured_checkpoint
+from landfall.runtime.workspace import checkpoint
 from landfall.tasks.local_groups import local_roots
 
 
@@ -18,20 +19,21 @@ def follow(hops: DataFrame, length: int) -> DataFrame:
     """For each ``node``, the ``trail`` of nodes that following ``next`` leads through.
 
     A trail stops at a null or at a node without a hop, and is otherwise ``length`` long. Each step
-    appends to an open trail the trail of its last node, which doubles its length.
+    appends to an open trail the trail of its last node, which doubles its length; the steps end as
+    soon as no trail grows.
     """
-    trails = checkpoint(hops.select("node", F.array("next").alias("trail")))
+    trails = measured_checkpoint(hops.select("node", F.array("next").alias("trail")))
     reach = 1
     while reach < length:
-        end = F.get("trail", reach - 1)
+        open_ends = trails.rows.withColumn("end", F.get("trail", reach - 1))
         onward = trails.select(F.col("node").alias("end"), F.col("trail").alias("rest"))
-        joined = lookup(
-            trails.withColumn("end", end), onward, ["end"], spread_by=["node"], stored=True
-        )
+        joined = lookup(open_ends, onward, ["end"], spread_by=["node"])
         longer = F.slice(F.concat("trail", F.coalesce("rest", F.array())), 1, length)
-        trails = checkpoint(joined.select("node", longer.alias("trail")))
+        before, trails = trails, measured_checkpoint(joined.select("node", longer.alias("trail")))
+        if trails.n_bytes == before.n_bytes:
+            break
         reach *= 2
-    return trails
+    return trails.rows
 
 
 def connected_groups(edges: DataFrame) -> DataFrame:
@@ -46,15 +48,15 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     for step in count():
         found = checkpoint(_roots_by_task(edges, step))
         is_split = F.min("root") != F.max("root")
-        level = checkpoint(
+        level = measured_checkpoint(
             found.groupBy("node").agg(F.min("root").alias("root"), is_split.alias("is_split"))
         )
-        levels.append(level.drop("is_split"))
+        levels.append(level.rows.drop("is_split"))
         split = level.where("is_split").select("node", F.col("root").alias("a"))
-        if split.isEmpty():
+        if split.rows.isEmpty():
             break
         others = found.withColumnRenamed("root", "b")
-        ties = lookup(others, split, ["node"], spread_by=["b"], how="inner", stored=True)
+        ties = lookup(others, split, ["node"], spread_by=["b"], how="inner")
         edges = ties.where(F.col("a") != F.col("b"))
 
     groups = levels.pop()

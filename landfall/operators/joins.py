@@ -4,38 +4,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from landfall.storage.workspace import checkpoint
+from landfall.runtime.sizes import ROW_BYTES, SLOT_BYTES, Measured, measured_checkpoint
 
 # The most that is ever broadcast, in measured bytes. A negative value turns broadcasting off.
 BROADCAST_LIMIT = "spark.landfall.broadcastLimit"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
-_SALTS = 1024
-_SLOT_BYTES = 8
-_ROW_BYTES = 16
+_ID_BYTES = ROW_BYTES + SLOT_BYTES
+_MIN_SALTS = 1024
 
 
 def lookup(
     rows: DataFrame,
-    table: DataFrame,
+    table: DataFrame | Measured,
     on: Sequence[str],
     *,
     spread_by: Sequence[Column | str],
     how: str = "left",
-    stored: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which a key may be hot, with ``table``, which has one row per key.
 
-    The table is checkpointed, unless it is ``stored`` already, and measured. If it is small it is
+    The table is checkpointed and measured, unless the caller has done so. If it is small it is
     broadcast and ``rows`` stay where they are; otherwise this is a :func:`salted_join`.
     """
-    if not stored:
-        table = checkpoint(table)
+    if isinstance(table, DataFrame):
+        table = measured_checkpoint(table)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(on), how)
-    return salted_join(rows, table, on, spread_by=spread_by, how=how)
+        return rows.join(F.broadcast(table.rows), list(on), how)
+    return salted_join(rows, table.rows, on, spread_by=spread_by, how=how)
 
 
 def salted_join(
@@ -49,63 +46,52 @@ def salted_join(
     """A shuffle join that spreads each key's rows over many tasks by a hash of ``spread_by``.
 
     A row of ``table`` is copied only for the salts that its key really uses, so rare keys cost
-    nothing extra and nobody has to know in advance which keys are hot.
+    nothing extra and nobody has to know in advance which keys are hot. There are at least as many
+    salts as shuffle partitions.
     """
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(_SALTS)))
-    in_use = salted.groupBy(*on).agg(F.collect_set("_salt").alias("_salt"))
-    copies = table.join(in_use, list(on)).withColumn("_salt", F.explode("_salt"))
+    n_salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(n_salts)))
+    copies = table.join(salted.select(*on, "_salt").distinct(), list(on))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def rows_with_ids(table: DataFrame, ids: DataFrame, *, stored: bool = False) -> DataFrame:
+def rows_with_ids(table: DataFrame, ids: DataFrame | Measured) -> DataFrame:
     """The rows of a heavy table whose unique, numeric id is in the one column of ``ids``.
 
     Deciding on narrow columns first and fetching afterwards keeps bodies out of the shuffle. Ids
-    follow arrival, so their range also lets the scan skip what an incremental run is past.
+    follow arrival, so their range lets the scan skip what an incremental run is past, and a list
+    too long to broadcast mostly still fits as a bitmap. Only beyond that is the table shuffled.
     """
-    [name] = ids.columns
-    if not stored:
-        ids = checkpoint(ids)
-    [(least, greatest, size)] = ids.agg(F.min(name), F.max(name), _total_bytes(ids)).collect()
-    in_range = table.where(F.col(name).between(least, greatest))
-    return in_range.join(_as_hashed_side(ids, size <= _limit(ids)), name, "left_semi")
-
-
-def broadcast_if_small(stored: DataFrame) -> DataFrame:
-    """Mark a stored, evenly keyed table as the side to hash in a join with a heavier one.
-
-    It is broadcast if its measured size allows, and else hashed per partition, so the heavy side
-    is never sorted.
+    if isinstance(ids, DataFrame):
+        ids = measured_checkpoint(ids, *ids.columns)
+    [name] = ids.rows.columns
+    in_range = table.where(F.col(name).between(ids.least_id, ids.greatest_id))
+    list_bytes, limit = ids.n_rows * _ID_BYTES, _limit(table)
+    if list_bytes <= limit:
+        return in_range.join(F.broadcast(ids.rows), name, "left_semi")
+
+    if list_bytes // 64 <= limit:
+        word, bit = F.shiftright(name, 6), F.expr(f"shiftleft(1L, int({name} & 63))")
+        words = ids.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        if fits_broadcast(bitmap := measured_checkpoint(words)):
+            is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+            return in_range.join(F.broadcast(bitmap.rows), is_set, "left_semi")
+    return in_range.join(ids.rows.hint("shuffle_hash"), name, "left_semi")
+
+
+def hashed_side(table: Measured) -> DataFrame:
+    """Mark an evenly keyed table as the side to hash in a join with a heavier one.
+
+    It is broadcast if its size allows, and else hashed per partition, so the heavy side is never
+    sorted.
     """
-    return _as_hashed_side(stored, fits_broadcast(stored))
-
-
-def fits_broadcast(stored: DataFrame) -> bool:
-    """Measure a stored or checkpointed table and tell whether it is within the broadcast limit."""
-    limit = _limit(stored)
-    return limit >= 0 and stored.agg(_total_bytes(stored)).first()[0] <= limit
-
-
-def _as_hashed_side(table: DataFrame, is_small: bool) -> DataFrame:
-    return F.broadcast(table) if is_small else table.hint("shuffle_hash")
-
-
-def _limit(table: DataFrame) -> int:
-    return int(table.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
+    return F.broadcast(table.rows) if fits_broadcast(table) else table.rows.hint("shuffle_hash")
 
 
-def _total_bytes(table: DataFrame) -> Column:
-    sizes = (_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return F.zeroifnull(F.sum(sum(sizes, F.lit(_ROW_BYTES))))
+def fits_broadcast(table: Measured) -> bool:
+    """Whether a table is within the broadcast limit."""
+    return table.n_bytes <= _limit(table.rows)
 
 
-def _value_bytes(value: Column, kind: T.DataType) -> Column:
-    slot = F.lit(_SLOT_BYTES).cast("long")
-    if isinstance(kind, (T.StringType, T.BinaryType)):
-        return F.coalesce(slot + F.octet_length(value), slot)
-    if isinstance(kind, T.StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
-    if isinstance(kind, T.ArrayType):
-        total = F.aggregate(value, slot, lambda n, item: n + _value_bytes(item, kind.elementType))
-        return F.coalesce(total, slot)
-    return slot
+def _limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))

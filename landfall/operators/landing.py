@@ -1,28 +1,32 @@
-"""Landing the files behind a set of links in the bronze store.
+"""Deciding which files a set of links lands, and unpacking just those.
 
-The bodies are read and unpacked once, into a staging table. Who gets which key is then decided on
-narrow rows, and only the winners' chunks are copied on into the store.
+A first pass over the bodies tests them and hands on no bytes. Who gets which key is settled on its
+narrow rows. A second pass unpacks the winners on their way into the store, so no byte is staged
+and none of a refused file is ever written or shuffled.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall import reasons
 from landfall.functions.names import DATA_MEMBER, SOURCE, basename, object_key
-from landfall.functions.times import wall_clock
-from landfall.operators.archives import extract_members, intact_members, routed_by_url
-from landfall.operators.chunks import stage, without_bytes
-from landfall.operators.joins import broadcast_if_small, rows_with_ids
+from landfall.operators.archives import (
+    VERIFIED_FILE,
+    routed_by_url,
+    unpack_verified,
+    verify_members,
+)
+from landfall.operators.joins import hashed_side, rows_with_ids
 from landfall.operators.keyed import first_per_key, last_per_key
-from landfall.operators.rejects import accepted, raise_on_reject, rejected, with_reason
+from landfall.operators.rejects import accepted, raise_on_reject, with_reason
 from landfall.operators.responses import latest_response_ids
 from landfall.operators.skip import LINK_ORDER
-from landfall.storage.bronze import BronzeStore
-from landfall.storage.workspace import checkpoint, staging_folder
+from landfall.runtime.sizes import Measured, measured_checkpoint
+from landfall.runtime.workspace import checkpoint
 
 
 @dataclass(frozen=True)
@@ -49,6 +53,10 @@ class LandingRules:
     strict: bool = False
     waves: int = 1
 
+    def __post_init__(self) -> None:
+        if self.waves < 1:
+            raise ValueError(f"files are landed in one wave or more, not in {self.waves}")
+
     def prevailing(self, claims: DataFrame, keys: Sequence[str], *then: str) -> DataFrame:
         """The claim that wins for each key."""
         pick = last_per_key if self.overwrite else first_per_key
@@ -56,63 +64,71 @@ class LandingRules:
 
 
 @dataclass(frozen=True)
-class Landing:
-    """What a call of :func:`land` met, as narrow rows.
+class LandingPlan:
+    """What is to become of a set of links, as narrow rows.
 
     Attributes:
+        deliveries: each link that lands anything, with its ``response_id`` and the ``files`` to
+            take from that response.
         offered: every intact file that a link offered, whether or not it got its key.
-        rejects: every link and file that was not landed, with its ``reason``.
+        rejects: every link and file that is not landed, with its ``reason``.
     """
 
+    deliveries: Measured
     offered: DataFrame
     rejects: DataFrame
 
+    def waves(self, downloads: DataFrame, n_waves: int) -> Iterator[DataFrame]:
+        """The chunks to land, in at most ``n_waves`` parts; none if there is nothing to land.
+
+        Each wave takes its own range of responses, so together they scan the downloads once.
+        """
+        if not self.deliveries.n_rows:
+            return
+        least, greatest = self.deliveries.least_id, self.deliveries.greatest_id
+        cuts = {least + (greatest + 1 - least) * wave // n_waves for wave in range(n_waves + 1)}
+        for start, stop in pairwise(sorted(cuts)):
+            in_wave = F.col("response_id").between(start, stop - 1)
+            bodies = downloads.where(in_wave).select("response_id", "content")
+            wanted = bodies.join(hashed_side(self.deliveries.where(in_wave)), "response_id")
+            yield with_object_key(unpack_verified(wanted))
+
 
-def land(
+def plan_landing(
     links: DataFrame,
     downloads: DataFrame,
-    store: BronzeStore,
-    run_time: datetime,
+    taken_keys: DataFrame,
     rules: LandingRules,
-    *,
     responses: DataFrame | None = None,
-    on_wave: Callable[[int], None] | None = None,
-) -> Landing:
-    """Land the files of ``links``, which have a ``url``, a ``datasource`` and the rules' order.
+) -> LandingPlan:
+    """Settle what ``links`` land. They have a ``url``, a ``datasource`` and the rules' order.
 
     ``responses`` names the ``response_id`` to use for each url, by default its latest.
-    ``on_wave`` is told the number of waves done after each commit.
     """
     links = checkpoint(links)
     # Links with one url and datasource offer the same keys, so only one of them can win any.
-    leaders = rules.prevailing(links, ["url", "datasource"])
+    leading = rules.prevailing(links, ["url", "datasource"])
     answers = latest_response_ids(downloads) if responses is None else responses
-    leaders = checkpoint(leaders.join(answers, "url", "left"))
-
-    with staging_folder(links.sparkSession) as folder:
-        staged = stage(_unpack(downloads, leaders, rules), folder)
-        outcomes = checkpoint(_outcomes(leaders, staged))
-        if rules.strict:
-            raise_on_reject(outcomes)
-        offered = accepted(outcomes)
-        winners = checkpoint(_winners(offered, store, rules))
-        for wave in range(rules.waves):
-            files = winners.where(F.pmod(F.hash("object_key"), F.lit(rules.waves)) == wave)
-            stamp = {"modified_at": wall_clock(run_time), "landed_by": F.lit(rules.job)}
-            store.write(_chunks_of(files, staged).withColumns(stamp))
-            if on_wave:
-                on_wave(wave + 1)
+    leaders = measured_checkpoint(leading.join(answers, "url", "left"), "response_id")
+
+    outcomes = checkpoint(_outcomes(leaders, downloads, rules))
+    if rules.strict:
+        raise_on_reject(outcomes)
+    offered = accepted(outcomes)
+    winners = rules.prevailing(offered, ["object_key"], "member_pos")
+    if not rules.overwrite:
+        winners = winners.join(taken_keys, "object_key", "left_anti")
+    # A group is part of one archive's directory, which came out of a single input row.
+    files = F.sort_array(F.collect_list(F.struct(*VERIFIED_FILE))).alias("files")
+    per_link = winners.groupBy(leaders.rows.columns).agg(files)
+    deliveries = measured_checkpoint(per_link, "response_id")
 
     link = [*rules.order, "datasource"]
-    duplicates = links.join(leaders, link, "left_anti")
-    losers = offered.join(winners, [*link, "member_pos"], "left_anti")
-    lost = reasons.OVERWRITTEN if rules.overwrite else reasons.KEY_EXISTS
-    rejects = (
-        rejected(outcomes)
-        .unionByName(with_reason(losers, lost))
-        .unionByName(with_reason(duplicates, reasons.DUPLICATE_LINK), allowMissingColumns=True)
+    duplicates = links.join(hashed_side(leaders.select(*link)), link, "left_anti")
+    rejects = _undelivered(outcomes, deliveries.rows, link, rules).unionByName(
+        with_reason(duplicates, reasons.DUPLICATE_LINK), allowMissingColumns=True
     )
-    return Landing(offered, rejects)
+    return LandingPlan(deliveries, offered, rejects)
 
 
 def ledger_records(landings: DataFrame) -> DataFrame:
@@ -141,33 +157,29 @@ def with_object_key(files: DataFrame) -> DataFrame:
 
     A member lands under its base name, a plain file under that of its url.
     """
-    filename = F.when(F.col("member_pos").isNotNull(), basename(F.coalesce("member", "url")))
-    named = files.withColumn("filename", filename)
-    return named.withColumn("object_key", object_key("datasource", "filename"))
+    filename = F.when(F.isnotnull("member_pos"), basename(F.coalesce("member", "url")))
+    key = object_key("datasource", filename)
+    return files.withColumns({"filename": filename, "object_key": key})
 
 
-def _unpack(downloads: DataFrame, leaders: DataFrame, rules: LandingRules) -> DataFrame:
-    bodies = rows_with_ids(downloads, leaders.select("response_id").dropna(), stored=True)
-    bodies = bodies.select("response_id", "url", "status", "content")
-    return extract_members(bodies, rules.members, rules.route()).drop("status")
-
-
-def _outcomes(leaders: DataFrame, staged: DataFrame) -> DataFrame:
+def _outcomes(leaders: Measured, downloads: DataFrame, rules: LandingRules) -> DataFrame:
     """Each link with each of its files, or with the reason why it has none."""
-    files = without_bytes(staged).select("url", "member_pos", "member", "reason")
+    bodies = rows_with_ids(downloads, leaders.select("response_id"))
+    files = verify_members(bodies.select("url", "status", "content"), rules.members, rules.route())
     reason = F.coalesce(
-        F.when(F.col("response_id").isNull(), reasons.NO_RESPONSE),
+        F.when(F.isnull("response_id"), reasons.NO_RESPONSE),
         "reason",
-        F.when(F.col("member_pos").isNull(), reasons.NO_DATA),
+        F.when(F.isnull("member_pos"), reasons.NO_DATA),
     )
-    return with_object_key(leaders.join(files, "url", "left")).withColumn("reason", reason)
-
-
-def _winners(offered: DataFrame, store: BronzeStore, rules: LandingRules) -> DataFrame:
-    winners = rules.prevailing(offered, ["object_key"], "member_pos")
-    return winners if rules.overwrite else winners.join(store.keys(), "object_key", "left_anti")
+    joined = leaders.rows.join(files.drop("status"), "url", "left")
+    return with_object_key(joined).withColumn("reason", reason)
 
 
-def _chunks_of(files: DataFrame, staged: DataFrame) -> DataFrame:
-    chunks = intact_members(staged).drop("url", "member")
-    return chunks.join(broadcast_if_small(files), ["response_id", "member_pos"])
+def _undelivered(
+    outcomes: DataFrame, deliveries: DataFrame, link: Sequence[str], rules: LandingRules
+) -> DataFrame:
+    """The outcomes that have a reason already, and the intact files that lost their key."""
+    delivered = deliveries.select(*link, F.explode("files.member_pos").alias("member_pos"))
+    rest = outcomes.join(delivered, [*link, "member_pos"], "left_anti")
+    lost = reasons.OVERWRITTEN if rules.overwrite else reasons.KEY_EXISTS
+    return rest.fillna({"reason": lost})

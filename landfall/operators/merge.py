@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
 from landfall.operators.keyed import last_per_key
-from landfall.storage.workspace import checkpoint
+from landfall.runtime.sizes import measured_checkpoint
 
 
 def winning_updates(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -35,12 +35,13 @@ def merge_upsert(
     otherwise the target rows of a key are spread by ``spread_by``, by default all their values.
     """
     columns = target.columns
-    source = checkpoint(source.select(columns))
-    replacements = source.select(*keys, F.struct(*columns).alias("_new"))
-    joined = lookup(target, replacements, keys, spread_by=spread_by or columns, stored=True)
-    updated = joined.select(F.coalesce("_new", F.struct(*columns)).alias("_row")).select("_row.*")
-    matched = joined.where(F.col("_new").isNotNull()).select(*keys).distinct()
-    return updated.unionByName(_without_keys(source, matched, keys))
+    values = F.struct(*[name for name in columns if name not in keys])
+    stored = measured_checkpoint(source.select(*keys, values.alias("_new")))
+    joined = lookup(target, stored, keys, spread_by=spread_by or columns)
+    updated = joined.select(*keys, F.coalesce("_new", values).alias("_new"))
+    matched = joined.where(F.isnotnull("_new")).select(*keys).distinct()
+    merged = updated.union(_without_keys(stored.rows, matched, keys))
+    return merged.select([name if name in keys else f"_new.{name}" for name in columns])
 
 
 def merge_unique(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
-from landfall.storage.workspace import checkpoint
+from landfall.runtime.workspace import checkpoint
 
 
 @dataclass(frozen=True)

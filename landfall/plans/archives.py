@@ -20,9 +20,9 @@ from landfall.operators.editions import change_kind, edition_changes
 from landfall.operators.rejects import accepted, rejected
 from landfall.operators.responses import RESPONSE_ORDER, of_latest_responses
 from landfall.plans.outputs import output_folder, quarantine_in
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.versioned import save_table
-from landfall.storage.workspace import checkpoint
 
 
 def archive_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,8 +13,8 @@ from landfall.operators.discovery import (
 from landfall.operators.editions import change_kind, edition_changes
 from landfall.operators.ordered import Next, RunningSum, over_ordered
 from landfall.operators.skip import recorded_urls
-from landfall.sources.tables import read_table
-from landfall.storage.workspace import checkpoint
+from landfall.runtime.workspace import checkpoint
+from landfall.sources.tables import read_for_parsing, read_table
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,6 +111,6 @@ def datasource_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each snapshot with the first link to each of its files. The html is parsed only once."""
-    pages = snapshots(read_table(spark, data_dir, "catalog_pages"))
+    pages = snapshots(read_for_parsing(spark, data_dir, "catalog_pages"))
     links = DEFAULT_RULE.distinct_links().alias("links")
     return checkpoint(pages.select("page_url", *FETCH_ORDER, "datasource", links))

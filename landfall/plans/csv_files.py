@@ -1,6 +1,6 @@
 """Reading the landed data files, whose encodings, delimiters and columns are not uniform."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import reasons
@@ -9,7 +9,7 @@ from landfall.functions.names import basename, is_well_formed, key_datasource
 from landfall.operators.ordered import RunningSum, over_ordered
 from landfall.operators.rejects import with_reason
 from landfall.plans.outputs import output_folder, quarantine_in
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_for_parsing, read_table
 
 
 def bronze_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +19,8 @@ def bronze_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     ends_open = (text != "") & ~text.endswith("\n")
     line_ending = F.when(line.endswith("\r"), "crlf").otherwise("lf")
     return (
-        _objects_named(spark, data_dir, "csv|txt")
+        read_table(spark, data_dir, "bronze_objects")
+        .where(_key_ends_in("csv|txt"))
         .withColumn("body", delimited.without_bom(content))
         .withColumn("text", delimited.decode_text(body))
         .withColumn("first_line", F.substring_index(text, "\n", 1))
@@ -39,11 +40,12 @@ def bronze_read_records(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """All csv objects as one table of records. Objects holding binary data are quarantined."""
-    objects = _objects_named(spark, data_dir, "csv")
-    is_binary = delimited.is_binary(F.col("content"))
-    binaries = with_reason(objects.where(is_binary).drop("content"), reasons.BINARY_CONTENT)
-    quarantine_in(spark, output_folder(spark, out_dir)).add("objects", binaries)
-    return read_records(objects.where(~is_binary))
+    is_csv, is_binary = _key_ends_in("csv"), delimited.is_binary(F.col("content"))
+    binaries = read_table(spark, data_dir, "bronze_objects").where(is_csv & is_binary)
+    quarantine = quarantine_in(spark, output_folder(spark, out_dir))
+    quarantine.add("objects", with_reason(binaries.drop("content"), reasons.BINARY_CONTENT))
+    objects = read_for_parsing(spark, data_dir, "bronze_objects")
+    return read_records(objects.where(is_csv & ~is_binary))
 
 
 def read_records(objects: DataFrame) -> DataFrame:
@@ -83,8 +85,8 @@ def bronze_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     content, header = F.col("content"), F.col("header")
     headers = (
-        _objects_named(spark, data_dir, "csv")
-        .where(is_well_formed("object_key") & ~delimited.is_binary(content))
+        read_table(spark, data_dir, "bronze_objects")
+        .where(_key_ends_in("csv") & is_well_formed("object_key") & ~delimited.is_binary(content))
         .groupBy(
             key_datasource("object_key").alias("datasource"),
             delimited.first_line_bytes(delimited.without_bom(content)).alias("header"),
@@ -113,6 +115,5 @@ def bronze_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _objects_named(spark: SparkSession, data_dir: str, extensions: str) -> DataFrame:
-    objects = read_table(spark, data_dir, "bronze_objects")
-    return objects.where(F.col("object_key").rlike(rf"(?i)\.(?:{extensions})\z"))
+def _key_ends_in(extensions: str) -> Column:
+    return F.col("object_key").rlike(rf"(?i)\.(?:{extensions})\z")

@@ -20,16 +20,16 @@ from landfall.operators.discovery import (
 )
 from landfall.operators.rejects import accepted, rejected
 from landfall.plans.outputs import output_folder, quarantine_in
-from landfall.sources.tables import read_table
+from landfall.runtime.workspace import checkpoint
+from landfall.sources.tables import read_for_parsing, read_table
 from landfall.storage.versioned import save_table
-from landfall.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
 
 def page_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor of every fetched page, failed ones too, as raw material for any link rule."""
-    pages = read_table(spark, data_dir, "catalog_pages")
+    pages = read_for_parsing(spark, data_dir, "catalog_pages")
     anchors = F.posexplode(closed_anchors(F.col("html"))).alias("pos", "anchor")
     return pages.select("fetch_id", anchors).select("fetch_id", "pos", "anchor.*")
 
@@ -43,7 +43,7 @@ def discover_links(
     pages and nameless links to the quarantine. Returns the stored records.
     """
     out = output_folder(spark, out_dir)
-    findings = checkpoint(find_links(read_table(spark, data_dir, "catalog_pages"), rule))
+    findings = checkpoint(find_links(read_for_parsing(spark, data_dir, "catalog_pages"), rule))
     quarantine_in(spark, out).add("discovery", rejected(findings))
     save_table(links_per_datasource(findings), f"{out}/link_counts")
     log.info("links found per datasource are in %s/link_counts", out)
@@ -69,7 +69,7 @@ def discover_links_strict(
 
     Writes the link records of the passing pages to ``links`` and returns a verdict per fetch.
     """
-    pages = read_table(spark, data_dir, "catalog_pages")
+    pages = read_for_parsing(spark, data_dir, "catalog_pages")
     failed_pos = F.get(nameless(F.col("links")), 0)["pos"]
     verdict = (
         F.when(~status_ok(), reasons.BAD_STATUS)
@@ -93,7 +93,7 @@ def discover_links_strict(
 
 def discovery_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Quarantine failed pages, nameless links, and links that the ingest job could not route."""
-    findings = find_links(read_table(spark, data_dir, "catalog_pages"))
+    findings = find_links(read_for_parsing(spark, data_dir, "catalog_pages"))
     unroutable = F.when(file_format("url") == "unsupported", reasons.UNSUPPORTED_FORMAT)
     rejects = rejected(findings.withColumn("reason", F.coalesce("reason", unroutable)))
     quarantine = quarantine_in(spark, output_folder(spark, out_dir))
@@ -104,7 +104,7 @@ def discovery_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
 def discovery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages fetched, failed and empty, and links and files found, per datasource and month."""
     urls = F.when(status_ok(), DEFAULT_RULE.named_links()["url"])
-    rows = read_table(spark, data_dir, "catalog_pages").select(
+    rows = read_for_parsing(spark, data_dir, "catalog_pages").select(
         "datasource",
         month_of("fetched_at").alias("run_month"),
         status_ok().alias("ok"),

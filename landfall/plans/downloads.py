@@ -9,8 +9,8 @@ from landfall.functions.times import month_of
 from landfall.operators.joins import lookup
 from landfall.operators.keyed import first_n_per_key
 from landfall.operators.responses import RESPONSE_ORDER
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
-from landfall.storage.workspace import checkpoint
 
 
 def attempts(downloads: DataFrame) -> DataFrame:

@@ -8,9 +8,9 @@ from landfall.functions.responses import byte_length, is_good
 from landfall.functions.times import month_of
 from landfall.operators.bloom import build_filter, probe_filter
 from landfall.plans.outputs import output_folder
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.versioned import save_table
-from landfall.storage.workspace import checkpoint
 
 # 2^14 HyperLogLog registers give a standard error of 0.8%.
 _HLL_BITS = 14

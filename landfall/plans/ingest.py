@@ -1,16 +1,19 @@
 """The ingest job: skip what is recorded, land the rest, then record it."""
 
+import logging
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import reasons
 from landfall.functions.names import DATA_MEMBER
+from landfall.functions.times import wall_clock
 from landfall.operators.archives import routed_by_url, verify_members
 from landfall.operators.joins import lookup, rows_with_ids
-from landfall.operators.landing import LandingRules, land, ledger_records
+from landfall.operators.landing import LandingPlan, LandingRules, ledger_records, plan_landing
 from landfall.operators.responses import latest_response_ids
 from landfall.operators.skip import (
     LINK_ORDER,
@@ -21,11 +24,15 @@ from landfall.operators.skip import (
 )
 from landfall.plans.drills import interruption
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder, quarantine_in
+from landfall.runtime.sizes import measured_checkpoint
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
+from landfall.storage.bronze import BronzeStore
 from landfall.storage.export import export_files
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.versioned import Mark
-from landfall.storage.workspace import checkpoint
+
+log = logging.getLogger(__name__)
 
 REFUSE_TAKEN_KEYS = LandingRules()
 OVERWRITE_TAKEN_KEYS = LandingRules(overwrite=True)
@@ -33,6 +40,31 @@ OVERWRITE_TAKEN_KEYS = LandingRules(overwrite=True)
 LANDED_COLUMNS = ("object_key", "datasource", "filename", "url", "n_bytes", "sha256")
 
 
+def land(
+    links: DataFrame,
+    downloads: DataFrame,
+    store: BronzeStore,
+    run_time: datetime,
+    rules: LandingRules,
+    *,
+    responses: DataFrame | None = None,
+    on_wave: Callable[[int], None] | None = None,
+) -> LandingPlan:
+    """Write the files of ``links`` to the store as :func:`plan_landing` settles it.
+
+    ``on_wave`` is told the number of waves done after each commit, or 0 if nothing is to land.
+    """
+    plan = plan_landing(links, downloads, store.keys(), rules, responses)
+    stamp = {"modified_at": wall_clock(run_time), "landed_by": F.lit(rules.job)}
+    report = on_wave or partial(log.info, "%s: %d waves landed", rules.job)
+    for n_done, chunks in enumerate(plan.waves(downloads, rules.waves), 1):
+        store.write(chunks.withColumns(stamp))
+        report(n_done)
+    if not plan.deliveries.n_rows:
+        report(0)
+    return plan
+
+
 def ingest(
     links: DataFrame,
     downloads: DataFrame,
@@ -129,7 +161,7 @@ def first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
 
 
 def ingest_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """A recovery drill: stop the ingest job with half its files landed, then start it again.
+    """A recovery drill: stop the ingest job with part of its files landed, then start it again.
 
     Returns each landed file with what the ledger now says about its url.
     """
@@ -161,18 +193,18 @@ def ingest_link_outcomes(
     """
     queue = read_table(spark, data_dir, "link_queue")
     held = held_pairs(read_table(spark, data_dir, "file_ledger")).withColumn("seen", F.lit(True))
-    pairs = checkpoint(
+    pairs = measured_checkpoint(
         queue.groupBy(link_pair()).agg(F.min("link_id").alias("link_id")).join(held, "pair", "left")
     )
-    fresh = pairs.where(F.col("seen").isNull()).select("link_id", "pair.url")
+    fresh = pairs.rows.where(F.col("seen").isNull()).select("link_id", "pair.url")
     verdicts = _response_verdicts(read_table(spark, data_dir, "downloads"), fresh)
     tried = lookup(fresh, verdicts, ["url"], spread_by=["link_id"]).drop("url")
 
     links = queue.distinct().select("*", link_pair())
-    seen = pairs.where("seen").drop("link_id")
+    seen = pairs.where("seen").select("pair", "seen")
     outcome = F.coalesce(F.when(F.col("seen"), "seen"), "outcome", F.lit("repeat"))
     judged = checkpoint(
-        lookup(links, seen, ["pair"], spread_by=["link_id"], stored=True)
+        lookup(links, seen, ["pair"], spread_by=["link_id"])
         .join(tried.fillna(reasons.NO_RESPONSE), "link_id", "left")
         .select(*queue.columns, outcome.alias("outcome"), "n_files", "n_damaged")
     )

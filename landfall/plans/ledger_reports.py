@@ -13,8 +13,8 @@ from landfall.operators.ordered import (
     first_at_or_after,
     over_ordered,
 )
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
-from landfall.storage.workspace import checkpoint
 
 _VALUE_COLUMNS = ("datasource", "display_name", "downloaded_at", "filename", "source")
 

@@ -4,7 +4,6 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.operators.discovery import (
     DEFAULT_RULE,
@@ -20,11 +19,11 @@ from landfall.operators.rejects import raise_on_reject, rejected
 from landfall.operators.skip import unrecorded_links
 from landfall.plans.ingest import REFUSE_TAKEN_KEYS, ingest
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.ledger import Ledger
 from landfall.storage.versioned import save_table
-from landfall.storage.workspace import checkpoint
 
 
 def run_monthly(
@@ -53,7 +52,7 @@ def run_monthly(
     links = unrecorded_links(link_records(findings), lake.ledger.read())
     landed = ingest(links, read_table(spark, data_dir, "downloads"), lake, run_time, rules)
     return (
-        chosen.join(links_per_datasource(findings), "datasource", "left")
+        chosen.rows.join(links_per_datasource(findings), "datasource", "left")
         .join(files_per_datasource(landed), "datasource", "left")
         .fillna(0)
     )

@@ -4,8 +4,8 @@ from datetime import datetime
 
 from pyspark.sql import SparkSession
 
+from landfall.runtime.workspace import new_folder
 from landfall.storage.quarantine import Quarantine
-from landfall.storage.workspace import new_folder
 
 # A fixed run time keeps such runs repeatable; scheduled runs pass their own.
 DEFAULT_RUN_TIME = datetime(2024, 5, 1)

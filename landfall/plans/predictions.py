@@ -12,9 +12,9 @@ from landfall.functions.times import wall_clock
 from landfall.models import datasource
 from landfall.models.download_failure import FailureModel
 from landfall.plans.outputs import output_folder
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.versioned import save_table
-from landfall.storage.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -13,16 +13,16 @@ from landfall.operators.archives import ARCHIVE, PLAIN, downloaded_archives, lis
 from landfall.operators.discovery import DEFAULT_RULE, current_pages
 from landfall.operators.joins import lookup
 from landfall.operators.keyed import last_per_key
-from landfall.operators.landing import LandingRules, land, with_object_key
+from landfall.operators.landing import LandingRules, with_object_key
 from landfall.operators.responses import RESPONSE_ORDER, of_latest_responses
 from landfall.operators.skip import LINK_ORDER, queued_links
-from landfall.plans.ingest import LANDED_COLUMNS
+from landfall.plans.ingest import LANDED_COLUMNS, land
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder, quarantine_in
+from landfall.runtime.workspace import checkpoint
 from landfall.schemas import LEGACY_LEDGER
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
 from landfall.storage.ledger import Ledger
-from landfall.storage.workspace import checkpoint
 
 
 def _always_as_archive() -> Column:

@@ -24,15 +24,16 @@ from landfall.operators.archives import (
     verify_members,
 )
 from landfall.operators.chunks import cut_into_chunks
-from landfall.operators.joins import broadcast_if_small, lookup, rows_with_ids
+from landfall.operators.joins import hashed_side, lookup, rows_with_ids
 from landfall.operators.landing import with_object_key
 from landfall.operators.rejects import with_reason
 from landfall.operators.responses import RESPONSE_ORDER, latest_response_ids
 from landfall.plans.outputs import output_folder, quarantine_in
+from landfall.runtime.sizes import measure
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.ledgers import from_legacy
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
-from landfall.storage.workspace import checkpoint
 
 
 def bronze_table_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -51,7 +52,7 @@ def bronze_table_write(spark: SparkSession, data_dir: str, out_dir: str | None =
     pending = objects.where(well_formed)
     if store.version():
         packed = store.landings().select("object_key", "modified_at")
-        pending = pending.join(broadcast_if_small(packed), packed.columns, "left_anti")
+        pending = pending.join(hashed_side(measure(packed)), packed.columns, "left_anti")
     names = {
         "datasource": key_datasource("object_key"),
         "filename": basename("object_key"),

@@ -16,6 +16,14 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def exists(self) -> bool:
+        """Whether there is anything at the path. A failure to find out is raised."""
+        return self._fs.exists(self._path)
+
+    def n_bytes(self) -> int:
+        """The total length of the files at or below the path."""
+        return self._fs.getContentSummary(self._path).getLength()
+
     def last_match(self, pattern: str) -> str | None:
         """The greatest name that matches a glob; None if none does or the folder is missing."""
         matches = self._fs.globStatus(self._child(pattern))

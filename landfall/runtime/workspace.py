@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.storage.folders import Folder
+from landfall.runtime.folders import Folder
 
 _SETTING = "spark.checkpoint.dir"
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from landfall.functions.names import DATA_MEMBER, basename
 from landfall.operators.archives import ARCHIVE, EXTRACTED, PLAIN, extract_members
+from landfall.runtime.workspace import checkpoint
 from landfall.schemas import INT, LONG, STRING, schema
-from landfall.storage.workspace import checkpoint
 from landfall.tasks.dropped_files import divide_file, list_files, read_portion
 from landfall.tasks.rows import flat_map
 

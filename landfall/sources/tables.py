@@ -4,26 +4,51 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from landfall.runtime.folders import Folder
 from landfall.schemas import INPUT_TABLES
 
 # These do not exist before the first run.
 _OPTIONAL_TABLES = {"file_ledger", "legacy_ledger", "bronze_objects"}
 
+# Parsing less compressed text than this takes no longer than starting a task for it.
+_BYTES_PER_TASK = 128 * 2**10
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder.
 
-    A missing ledger or store reads as empty. Any other failure is raised: taking an unreadable
-    ledger for an empty one would download everything again.
+    A ledger or store that is missing from ``data_dir`` reads as empty. Any other failure is raised,
+    a missing ``data_dir`` too: taking an unreadable ledger for an empty one would download
+    everything again.
     """
     try:
-        return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+        return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
     except AnalysisException as error:
-        if name in _OPTIONAL_TABLES and error.getCondition() == "PATH_NOT_FOUND":
+        is_missing = error.getCondition() == "PATH_NOT_FOUND"
+        if is_missing and name in _OPTIONAL_TABLES and Folder(spark, data_dir).exists():
             return no_rows(spark, INPUT_TABLES[name])
         raise
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """:func:`read_table` for a job that parses every row's text.
+
+    Spark sizes its splits by compressed bytes, so a table of a few megabytes would keep one core
+    busy and the others idle. Such a table is dealt out by its id; a larger one is never shuffled.
+    """
+    rows = read_table(spark, data_dir, name)
+    n_cores, n_splits = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
+    if not 0 < n_splits <= n_cores // 2:
+        return rows
+    n_tasks = min(n_cores, Folder(spark, table_path(data_dir, name)).n_bytes() // _BYTES_PER_TASK)
+    return rows.repartition(n_tasks, rows.columns[0]) if n_tasks >= 2 * n_splits else rows
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so joins with it cost nothing."""
     return spark.createDataFrame([], schema).where("false")

@@ -1 +1 @@
-"""What the jobs write: the ledger, the bronze store, the quarantine and working folders."""
+"""What the jobs write: the ledger, the bronze store and the quarantine."""

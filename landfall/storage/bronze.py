@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from landfall.functions.names import safe_name
 from landfall.functions.responses import byte_length
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, describe_files
-from landfall.operators.joins import broadcast_if_small
+from landfall.operators.joins import hashed_side
 from landfall.operators.keyed import last_per_key
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.schemas import BRONZE_OBJECTS, BYTES, INT, LONG, STRING, TIME, schema
 from landfall.sources.tables import no_rows
 from landfall.storage.versioned import VersionedTable
-from landfall.storage.workspace import checkpoint
 
 # One row per chunk. From ``landed_by`` to ``member`` the columns tell where a file came from.
 BRONZE = schema(
@@ -85,8 +85,8 @@ class BronzeStore:
             return chunks
         written = chunks.where(F.col("chunk_no") == 0).select("object_key", "version")
         current = written.groupBy("object_key").agg(F.max("version").alias("version"))
-        replaced = checkpoint(written.join(current, written.columns, "left_anti"))
-        return chunks.join(broadcast_if_small(replaced), written.columns, "left_anti")
+        replaced = measured_checkpoint(written.join(current, written.columns, "left_anti"))
+        return chunks.join(hashed_side(replaced), written.columns, "left_anti")
 
     def changes(self) -> DataFrame:
         """Every object of the store, and whether it was ``added``, ``replaced`` or ``kept``."""

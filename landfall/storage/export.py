@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.functions.names import object_key, safe_name
+from landfall.runtime.folders import Folder
 from landfall.schemas import LONG, STRING, schema
-from landfall.storage.folders import Folder
 from landfall.storage.versioned import save_table
 from landfall.tasks.files import locate, write_file
 

@@ -15,8 +15,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from landfall.runtime.folders import Folder
 from landfall.sources.tables import no_rows
-from landfall.storage.folders import Folder
 
 # Looks at written rows before they are committed, and raises to keep them from being committed.
 Audit = Callable[[DataFrame], None]

@@ -16,8 +16,8 @@ from landfall.functions.names import basename
 from landfall.operators.chunks import describe_files
 from landfall.plans.ingest import LANDED_COLUMNS
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
+from landfall.runtime.folders import Folder
 from landfall.sources.tables import read_table
-from landfall.storage.folders import Folder
 from landfall.streaming.archives import land_newest_editions
 from landfall.streaming.downloads import update_download_health, update_retry_bursts
 from landfall.streaming.fulfilment import update_fulfilment

@@ -13,10 +13,10 @@ from landfall.operators.discovery import (
 from landfall.operators.rejects import rejected
 from landfall.operators.skip import unrecorded_links
 from landfall.plans.ingest import ingest
+from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.versioned import Mark, VersionedTable
-from landfall.storage.workspace import checkpoint
 from landfall.streaming.inbox import handle_arrivals, read_inbox
 from landfall.streaming.links import PAIRS
 

@@ -10,7 +10,7 @@ import lzma
 import re
 import struct
 import zlib
-from collections.abc import Callable, Container, Iterator
+from collections.abc import Callable, Container, Iterator, Sequence
 from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
@@ -81,11 +81,23 @@ def extract_member(archive: ZipFile, pos: int, info: ZipInfo) -> Iterator[Entry]
             yield from chunks_of(entry, stream)
 
 
+def unpack_verified(source: BinaryIO, files: Sequence[Entry]) -> Iterator[Entry]:
+    """The chunks of files that are known to be intact. One without a name is the whole body."""
+    if files[0].member is None:
+        yield from chunks_of(files[0], source)
+        return
+    archive = ZipFile(source)
+    directory = archive.infolist()
+    for file in files:
+        with archive.open(directory[file.member_pos]) as stream:
+            yield from chunks_of(file, stream)
+
+
 def chunks_of(entry: Entry, stream: BinaryIO, numbers: range | None = None) -> Iterator[Entry]:
     """Cut a stream of ``entry.n_bytes`` bytes into chunks, or into just those numbered."""
     for number in numbers or range(chunk_count(entry.n_bytes)):
-        digest = None if number else entry.sha256
-        yield entry._replace(sha256=digest, chunk_no=number, content=stream.read(CHUNK_BYTES))
+        digest, content = None if number else entry.sha256, stream.read(CHUNK_BYTES)
+        yield Entry(entry.member_pos, entry.member, entry.n_bytes, digest, number, content)
 
 
 def chunk_count(n_bytes: int) -> int:

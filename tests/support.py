@@ -19,8 +19,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from landfall.operators.joins import BROADCAST_LIMIT
+from landfall.runtime.folders import Folder
 from landfall.schemas import INPUT_TABLES
-from landfall.storage.folders import Folder
 
 START = datetime(2024, 1, 1)
 

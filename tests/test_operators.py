@@ -18,6 +18,7 @@ from landfall.operators.ordered import (
     first_at_or_after,
     over_ordered,
 )
+from landfall.runtime.sizes import measure, measured_checkpoint
 from tests.brute_force.common import grouped
 from tests.support import plan_of, settings, values
 
@@ -74,10 +75,26 @@ def test_only_tables_measured_as_small_are_broadcast(spark):
         return spark.range(10).select(F.struct(F.array(F.lit(text), F.lit(None))).alias("nested"))
 
     with settings(spark, {BROADCAST_LIMIT: "2000"}):
-        assert fits_broadcast(table("short")) and not fits_broadcast(table("long" * 50))
-        few, many = (rows_with_ids(spark.range(900), spark.range(5, n, 2)) for n in (10, 500))
-    assert "Broadcast" in plan_of(few) and values(few) == [(5,), (7,), (9,)]
-    assert "Broadcast" not in plan_of(many) and many.count() == 248
+        for size_of in (measure, measured_checkpoint):
+            assert fits_broadcast(size_of(table("short")))
+            assert not fits_broadcast(size_of(table("long" * 50)))
+
+
+@pytest.mark.parametrize(
+    ("ids", "in_plan", "not_in_plan"),
+    [
+        (range(5, 10, 2), "Broadcast", "_bits"),
+        (range(-201, 300, 2), "_bits", "hashpartitioning"),
+        (range(-900, 9000, 70), "hashpartitioning", "Broadcast"),
+        (range(-900, 9000), "hashpartitioning", "Broadcast"),
+    ],
+    ids=["short list", "small bitmap", "sparse ids", "too many ids"],
+)
+def test_ids_are_broadcast_only_in_a_form_that_fits(spark, ids, in_plan, not_in_plan):
+    with settings(spark, {BROADCAST_LIMIT: "2000"}):
+        found = rows_with_ids(spark.range(-999, 9999), spark.range(ids.start, ids.stop, ids.step))
+    assert in_plan in plan_of(found) and not_in_plan not in plan_of(found)
+    assert sorted(row["id"] for row in found.collect()) == list(ids)
 
 
 def test_sliced_windows_equal_plain_ones(skewed):

@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from landfall.storage.workspace import new_folder, shared_root, staging_folder
+from landfall.runtime.workspace import new_folder, shared_root, staging_folder
 
 
 def session_without_setting(master):
