@@ -28,8 +28,8 @@ class MergedTable:
         self._merge = merge
         self._max_pending = max_pending
 
-    def update(self, rows: DataFrame, mark: Mark) -> None:
-        """Commit a batch's rows whole or not at all; a batch that is replayed is ignored."""
+    def update(self, rows: DataFrame, mark: Mark | None = None) -> None:
+        """Commit a batch's rows whole or not at all. Does nothing if ``mark`` is committed."""
         if len(self._table.append(self._merge(rows), mark).folders) > self._max_pending:
             self.compact()
 

@@ -20,7 +20,7 @@ class Quarantine:
         """
         table = self._table(kind)
         if mark is None and table.commit().version:
-            rejects = rejects.exceptAll(table.read())
+            rejects = rejects.exceptAll(table.read().select(rejects.columns))
         table.append(rejects, mark)
 
     def read(self, kind: str) -> DataFrame:

@@ -47,7 +47,11 @@ def update_download_health(spark: SparkSession, inbox: str, out_dir: str) -> Mer
             F.sum(F.when(is_good(), byte_length("content")).otherwise(0)).alias("good_bytes"),
         )
     )
-    handle_arrivals(figures, f"{out_dir}/progress/health", health.update, output_mode="update")
+    # A replayed batch must be computed again for Spark to save its state. Its figures are totals,
+    # not increments, so storing them twice does no harm.
+    handle_arrivals(
+        figures, f"{out_dir}/progress/health", lambda batch, _: health.update(batch), "update"
+    )
     return health
 
 

@@ -21,7 +21,9 @@ from tests.support import plan_of
     ],
 )
 def test_parsing_needs_neither_python_nor_a_shuffle(spark, sample_dir, job):
-    assert not re.search("Exchange|Python|Arrow", plan_of(job(spark, sample_dir)))
+    # "Arrow" alone would also match the names of HTML entities in the plan's literals.
+    operators = "Exchange|Python|Pandas|InArrow|Arrow(Eval|Aggregate|Window)"
+    assert not re.search(operators, plan_of(job(spark, sample_dir)))
 
 
 def test_archives_are_opened_where_they_are_read(spark, sample_dir):
