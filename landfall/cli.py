@@ -131,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     clock.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
     landing.add_argument("--overwrite", action="store_true", help="replace files under taken keys")
     landing.add_argument("--strict", action="store_true", help="fail on bad input, landing nothing")
+    landing.add_argument("--record-each-file", action="store_true", help="not only a url's last")
     landing.add_argument("--waves", type=int, default=1, help="land in this many commits")
 
     parser = argparse.ArgumentParser(prog="landfall")
@@ -180,7 +181,12 @@ def _locations(args: argparse.Namespace) -> Locations:
 
 
 def _landing_rules(args: argparse.Namespace) -> LandingRules:
-    return LandingRules(overwrite=args.overwrite, strict=args.strict, waves=args.waves)
+    return LandingRules(
+        overwrite=args.overwrite,
+        ledger_keys=("url", "filename") if args.record_each_file else ("url",),
+        strict=args.strict,
+        waves=args.waves,
+    )
 
 
 def _required_arguments(function: Callable) -> list[str]:

@@ -65,17 +65,30 @@ def likely_delimiter(header: Column) -> Column:
     return F.when(most > 0, F.element_at(F.lit(list(DELIMITERS)), place))
 
 
+def first_record(text: Column, delimiter: Column) -> Column:
+    """The first non-empty record of a text, as written. Line breaks inside quotes don't end it."""
+    return _by_delimiter(delimiter, lambda each: F.regexp_extract(text, _record_pattern(each), 0))
+
+
 def split_records(text: Column, delimiter: Column) -> Column:
-    """The non-empty records of a text, as written. Line breaks inside quotes don't end one."""
+    """All non-empty records of a text, as written."""
 
     def records(separator: str) -> Column:
-        field = _field_pattern(separator)
-        record = rf"(?=[^\r\n]){field}(?:{re.escape(separator)}{field})*+"
-        return F.regexp_extract_all(text, F.lit(record), 0)
+        return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
 
     return _by_delimiter(delimiter, records)
 
 
+def split_blocks(text: Column, delimiter: Column, n_records: int) -> Column:
+    """The text in pieces of ``n_records`` non-empty records; only the last may have fewer."""
+
+    def blocks(separator: str) -> Column:
+        block = rf"(?:{_record_pattern(separator)}[\r\n]*){{1,{n_records}}}+"
+        return F.regexp_extract_all(text, F.lit(block), 0)
+
+    return _by_delimiter(delimiter, blocks)
+
+
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The values of a record, unquoted. Text after a closing quote is kept."""
 
@@ -97,6 +110,12 @@ def _by_delimiter(delimiter: Column, build: Callable[[str], Column]) -> Column:
     return F.coalesce(*[F.when(delimiter == each, build(each)) for each in DELIMITERS])
 
 
+def _record_pattern(separator: str) -> str:
+    """Plain text, a quoted stretch where a field starts, or a stray quote anywhere else."""
+    field_start = rf"(?<![^{re.escape(separator)}\r\n])"
+    return rf'(?:[^"\r\n]+|{field_start}"{_QUOTED_TEXT}"?|")++'
+
+
 def _field_pattern(separator: str) -> str:
     return rf'(?:"{_QUOTED_TEXT}"?)?[^{re.escape(separator)}\r\n]*'
 

@@ -38,3 +38,8 @@ def detected_type(content: Column) -> Column:
 def byte_length(content: Column | str) -> Column:
     """The number of bytes, as a long."""
     return F.octet_length(content).cast("long")
+
+
+def fingerprint(content: Column | str) -> Column:
+    """The struct of ``n_bytes`` and ``sha256``, which stands in for the bytes in a shuffle."""
+    return F.struct(byte_length(content).alias("n_bytes"), F.sha2(content, 256).alias("sha256"))

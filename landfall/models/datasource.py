@@ -13,20 +13,20 @@ _N_FEATURES = 2**13
 
 def examples(ledger: DataFrame) -> DataFrame:
     """One row per url, with its hashed ``words`` and its ``label``, which may be null."""
-    fields = [_words(name) for name in ("url", "display_name", "filename")]
+    named = F.explode_outer(F.concat(_words("display_name"), _words("filename")))
     return (
         ledger.where(F.col("url") != "")
-        .select("url", "datasource", F.explode_outer(F.concat(*fields)).alias("word"))
+        .select("url", "datasource", named.alias("word"))
         .groupBy("url")
         .agg(
             F.min(F.nullif("datasource", F.lit(""))).alias("label"),
-            F.collect_set("word").alias("words"),
+            F.array_union(F.collect_set("word"), _words("url")).alias("words"),
         )
     )
 
 
 def fit(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a naive Bayes classifier, which takes one pass; None if there is nothing to learn from."""
+    """Fit a naive Bayes classifier in one pass; None if there is nothing to learn from."""
     indexer = StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc")
     indexed = indexer.fit(labelled)
     if not indexed.labels:

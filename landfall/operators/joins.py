@@ -55,6 +55,18 @@ def salted_join(
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def narrowed(history: DataFrame, batch: Measured, on: Sequence[str]) -> DataFrame:
+    """Thin a long history out to about the keys of a batch, before anything shuffles it.
+
+    An incremental run then scans its history but moves only what it needs. The keys travel as
+    hashes, and not at all if they are too many, so this never stands in for the join itself.
+    """
+    if batch.n_rows * _ID_BYTES > _limit(history):
+        return history
+    hashes = batch.rows.select(F.xxhash64(*on).alias("_key"))
+    return history.join(F.broadcast(hashes), F.xxhash64(*on) == F.col("_key"), "left_semi")
+
+
 def rows_with_ids(table: DataFrame, ids: DataFrame | Measured) -> DataFrame:
     """The rows of a heavy table whose unique, numeric id is in the one column of ``ids``.
 
@@ -65,18 +77,16 @@ def rows_with_ids(table: DataFrame, ids: DataFrame | Measured) -> DataFrame:
     if isinstance(ids, DataFrame):
         ids = measured_checkpoint(ids, *ids.columns)
     [name] = ids.rows.columns
-    in_range = table.where(F.col(name).between(ids.least_id, ids.greatest_id))
-    list_bytes, limit = ids.n_rows * _ID_BYTES, _limit(table)
-    if list_bytes <= limit:
-        return in_range.join(F.broadcast(ids.rows), name, "left_semi")
+    kept, is_exact = _filtered_in_scan(table, ids, name)
+    return kept if is_exact else kept.join(ids.rows.hint("shuffle_hash"), name, "left_semi")
 
-    if list_bytes // 64 <= limit:
-        word, bit = F.shiftright(name, 6), F.expr(f"shiftleft(1L, int({name} & 63))")
-        words = ids.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-        if fits_broadcast(bitmap := measured_checkpoint(words)):
-            is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
-            return in_range.join(F.broadcast(bitmap.rows), is_set, "left_semi")
-    return in_range.join(ids.rows.hint("shuffle_hash"), name, "left_semi")
+
+def join_by_id(table: DataFrame, wanted: Measured, name: str) -> DataFrame:
+    """:func:`rows_with_ids` as an inner join, for ``wanted`` rows with further columns."""
+    if fits_broadcast(wanted):
+        return _in_range(table, wanted, name).join(F.broadcast(wanted.rows), name)
+    kept, _ = _filtered_in_scan(table, wanted.select(name), name)
+    return kept.join(wanted.rows.hint("shuffle_hash"), name)
 
 
 def hashed_side(table: Measured) -> DataFrame:
@@ -93,5 +103,25 @@ def fits_broadcast(table: Measured) -> bool:
     return table.n_bytes <= _limit(table.rows)
 
 
+def _filtered_in_scan(table: DataFrame, ids: Measured, name: str) -> tuple[DataFrame, bool]:
+    """The table without the other ids as far as a broadcast can tell, and whether that is all."""
+    in_range = _in_range(table, ids, name)
+    list_bytes, limit = ids.n_rows * _ID_BYTES, _limit(table)
+    if list_bytes <= limit:
+        return in_range.join(F.broadcast(ids.rows), name, "left_semi"), True
+
+    if list_bytes // 64 <= limit:
+        word, bit = F.shiftright(name, 6), F.expr(f"shiftleft(1L, int({name} & 63))")
+        words = ids.rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+        if fits_broadcast(bitmap := measured_checkpoint(words)):
+            is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+            return in_range.join(F.broadcast(bitmap.rows), is_set, "left_semi"), True
+    return in_range, False
+
+
+def _in_range(table: DataFrame, ids: Measured, name: str) -> DataFrame:
+    return table.where(F.col(name).between(ids.least_id, ids.greatest_id))
+
+
 def _limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))

@@ -1,8 +1,8 @@
 """Deciding which files a set of links lands, and unpacking just those.
 
 A first pass over the bodies tests them and hands on no bytes. Who gets which key is settled on its
-narrow rows. A second pass unpacks the winners on their way into the store, so no byte is staged
-and none of a refused file is ever written or shuffled.
+narrow rows. A second pass unpacks the winners in the tasks that write them, so no unpacked byte is
+staged or shuffled and none of a refused file is ever written.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -20,13 +20,15 @@ from landfall.operators.archives import (
     unpack_verified,
     verify_members,
 )
-from landfall.operators.joins import hashed_side, rows_with_ids
+from landfall.operators.joins import hashed_side, join_by_id, narrowed, rows_with_ids
 from landfall.operators.keyed import first_per_key, last_per_key
 from landfall.operators.rejects import accepted, raise_on_reject, with_reason
 from landfall.operators.responses import latest_response_ids
 from landfall.operators.skip import LINK_ORDER
 from landfall.runtime.sizes import Measured, measured_checkpoint
-from landfall.runtime.workspace import checkpoint
+
+# Links that land this much on average fill a Parquet file each, wherever they are unpacked.
+FULL_FILE_BYTES = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,8 @@ class LandingRules:
             claim wins, and only if the key is free.
         order: the link columns that say which claim is first.
         members: the rule that picks an archive's members.
+        ledger_keys: what the ledger is merged by. With ``filename`` among them every member of an
+            archive gets a record, and otherwise only its last.
         route: tells for a response whether it is a plain file, an archive or a reject.
         strict: fail before landing anything if a response or a member has to be rejected.
         waves: the number of commits that the files are spread over. A run that is stopped keeps
@@ -49,6 +53,7 @@ class LandingRules:
     overwrite: bool = False
     order: Sequence[str] = LINK_ORDER
     members: str = DATA_MEMBER
+    ledger_keys: Sequence[str] = ("url",)
     route: Callable[[], Column] = routed_by_url
     strict: bool = False
     waves: int = 1
@@ -69,7 +74,7 @@ class LandingPlan:
 
     Attributes:
         deliveries: each link that lands anything, with its ``response_id`` and the ``files`` to
-            take from that response.
+            take from that response. Its ``total`` is the size of all those files.
         offered: every intact file that a link offered, whether or not it got its key.
         rejects: every link and file that is not landed, with its ``reason``.
     """
@@ -90,7 +95,11 @@ class LandingPlan:
         for start, stop in pairwise(sorted(cuts)):
             in_wave = F.col("response_id").between(start, stop - 1)
             bodies = downloads.where(in_wave).select("response_id", "content")
-            wanted = bodies.join(hashed_side(self.deliveries.where(in_wave)), "response_id")
+            wanted = join_by_id(bodies, self.deliveries.where(in_wave), "response_id")
+            if self.deliveries.total < self.deliveries.n_rows * FULL_FILE_BYTES:
+                # Else each task would write a tiny file per datasource. Bodies move while they are
+                # still packed, and rebalancing splits a dominant datasource.
+                wanted = wanted.hint("rebalance", "datasource")
             yield with_object_key(unpack_verified(wanted))
 
 
@@ -105,37 +114,36 @@ def plan_landing(
 
     ``responses`` names the ``response_id`` to use for each url, by default its latest.
     """
-    links = checkpoint(links)
+    asked = measured_checkpoint(links)
     # Links with one url and datasource offer the same keys, so only one of them can win any.
-    leading = rules.prevailing(links, ["url", "datasource"])
-    answers = latest_response_ids(downloads) if responses is None else responses
-    leaders = measured_checkpoint(leading.join(answers, "url", "left"), "response_id")
+    leading = rules.prevailing(asked.rows, ["url", "datasource"])
+    if responses is None:
+        responses = latest_response_ids(narrowed(downloads, asked, ["url"]))
+    leaders = measured_checkpoint(leading.join(responses, "url", "left"), "response_id")
 
-    outcomes = checkpoint(_outcomes(leaders, downloads, rules))
+    outcomes = measured_checkpoint(_outcomes(leaders, downloads, rules))
     if rules.strict:
-        raise_on_reject(outcomes)
-    offered = accepted(outcomes)
+        raise_on_reject(outcomes.rows)
+    offered = accepted(outcomes.rows)
     winners = rules.prevailing(offered, ["object_key"], "member_pos")
     if not rules.overwrite:
-        winners = winners.join(taken_keys, "object_key", "left_anti")
-    # A group is part of one archive's directory, which came out of a single input row.
-    files = F.sort_array(F.collect_list(F.struct(*VERIFIED_FILE))).alias("files")
-    per_link = winners.groupBy(leaders.rows.columns).agg(files)
-    deliveries = measured_checkpoint(per_link, "response_id")
+        taken = narrowed(taken_keys, outcomes, ["object_key"])
+        winners = winners.join(taken, "object_key", "left_anti")
+    deliveries = _deliveries(winners, leaders.rows.columns)
 
     link = [*rules.order, "datasource"]
-    duplicates = links.join(hashed_side(leaders.select(*link)), link, "left_anti")
-    rejects = _undelivered(outcomes, deliveries.rows, link, rules).unionByName(
+    duplicates = asked.rows.join(hashed_side(leaders.select(*link)), link, "left_anti")
+    rejects = _undelivered(outcomes.rows, deliveries.rows, link, rules).unionByName(
         with_reason(duplicates, reasons.DUPLICATE_LINK), allowMissingColumns=True
     )
     return LandingPlan(deliveries, offered, rejects)
 
 
-def ledger_records(landings: DataFrame) -> DataFrame:
-    """One ledger record per url, describing the last of its landed files."""
+def ledger_records(landings: DataFrame, keys: Sequence[str] = ("url",)) -> DataFrame:
+    """One ledger record per key, describing the last of its landed files."""
     order = ["modified_at", *LINK_ORDER, "member_pos"]
     narrow = landings.select("url", *order, "display_name", "filename", "datasource")
-    return last_per_key(narrow, ["url"], order).select(
+    return last_per_key(narrow, keys, order).select(
         "url",
         "display_name",
         F.lit(SOURCE).alias("source"),
@@ -175,6 +183,14 @@ def _outcomes(leaders: Measured, downloads: DataFrame, rules: LandingRules) -> D
     return with_object_key(joined).withColumn("reason", reason)
 
 
+def _deliveries(winners: DataFrame, link: Sequence[str]) -> Measured:
+    """The winning files, gathered by link."""
+    # A group is part of one archive's directory, which came out of a single input row.
+    files = F.sort_array(F.collect_list(F.struct(*VERIFIED_FILE))).alias("files")
+    per_link = winners.groupBy(*link).agg(files, F.sum("n_bytes").alias("n_bytes"))
+    return measured_checkpoint(per_link, "response_id", total_of="n_bytes").select(*link, "files")
+
+
 def _undelivered(
     outcomes: DataFrame, deliveries: DataFrame, link: Sequence[str], rules: LandingRules
 ) -> DataFrame:

@@ -1,9 +1,12 @@
 """Choosing among the many responses that one url may have."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from landfall.operators.joins import rows_with_ids
+from landfall.functions.responses import fingerprint, is_good
+from landfall.operators.joins import lookup, rows_with_ids
 from landfall.operators.keyed import last_per_key
+from landfall.runtime.workspace import checkpoint
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
 
@@ -17,3 +20,35 @@ def latest_response_ids(responses: DataFrame) -> DataFrame:
 def of_latest_responses(rows: DataFrame) -> DataFrame:
     """The rows of a stored table that belong to the latest response of their url."""
     return rows_with_ids(rows, latest_response_ids(rows).select("response_id"))
+
+
+def changed_since_recorded(downloads: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The urls whose last good response differs from the one current when they were last recorded.
+
+    Bodies are compared by length and SHA-256, so none of them is shuffled.
+    """
+    body = fingerprint("content").alias("body")
+    editions = checkpoint(downloads.where(is_good()).select("url", *RESPONSE_ORDER, body))
+    recorded = (
+        ledger.dropna(subset=["url", "downloaded_at"])
+        .groupBy("url")
+        .agg(F.max("downloaded_at").alias("recorded_at"))
+    )
+    edition = F.struct(*RESPONSE_ORDER, "body")
+    return (
+        lookup(editions, recorded, ["url"], spread_by=["response_id"], how="inner")
+        .groupBy("url", "recorded_at")
+        .agg(
+            F.max(F.when(F.col("fetched_at") <= F.col("recorded_at"), edition)).alias("old"),
+            F.max(edition).alias("new"),
+        )
+        .where(F.col("old.body") != F.col("new.body"))
+        .select(
+            "url",
+            "recorded_at",
+            F.col("old.response_id").alias("old_response_id"),
+            F.col("new.response_id").alias("new_response_id"),
+            F.col("old.body.n_bytes").alias("old_bytes"),
+            F.col("new.body.n_bytes").alias("new_bytes"),
+        )
+    )

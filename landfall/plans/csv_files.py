@@ -7,10 +7,14 @@ from landfall import reasons
 from landfall.functions import delimited
 from landfall.functions.names import basename, is_well_formed, key_datasource
 from landfall.operators.ordered import RunningSum, over_ordered
+from landfall.operators.records import read_records
 from landfall.operators.rejects import with_reason
 from landfall.plans.outputs import output_folder, quarantine_in
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.sources.tables import read_for_parsing, read_table
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 
 def bronze_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How to open each csv or txt object: encoding, line ending, delimiter, header and length."""
@@ -37,45 +41,33 @@ def bronze_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bronze_read_records(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    large_file_bytes: int = LARGE_FILE_BYTES,
 ) -> DataFrame:
-    """All csv objects as one table of records. Objects holding binary data are quarantined."""
-    is_csv, is_binary = _key_ends_in("csv"), delimited.is_binary(F.col("content"))
-    binaries = read_table(spark, data_dir, "bronze_objects").where(is_csv & is_binary)
-    quarantine = quarantine_in(spark, output_folder(spark, out_dir))
-    quarantine.add("objects", with_reason(binaries.drop("content"), reasons.BINARY_CONTENT))
-    objects = read_for_parsing(spark, data_dir, "bronze_objects")
-    return read_records(objects.where(is_csv & ~is_binary))
-
+    """All csv objects as one table of records, whatever their encoding and delimiter.
 
-def read_records(objects: DataFrame) -> DataFrame:
-    """The records after each object's header, numbered from 1, without a shuffle.
-
-    ``ragged`` marks a record with more or fewer fields than the header.
+    Objects holding binary data are quarantined. The pass that finds them also tells whether any
+    file is too large to leave to one task; only the records of such files are shuffled.
     """
-    text, delimiter, records = F.col("text"), F.col("delimiter"), F.col("records")
-    sniffed = delimited.likely_delimiter(F.col("first_line"))
-    files = (
-        objects.withColumn("body", delimited.without_bom(F.col("content")))
-        .withColumn("text", delimited.decode_text(F.col("body")))
-        .withColumn("first_line", F.substring_index(text, "\n", 1))
-        .withColumn("delimiter", F.coalesce(sniffed, F.lit(delimited.DELIMITERS[0])))
-        .withColumn("records", delimited.split_records(text, delimiter))
-        .withColumn("width", F.array_size(delimited.split_fields(F.get(records, 0), delimiter)))
-    )
-    # An inner explode would have Spark add a filter that splits every file a second time.
-    lines = F.posexplode_outer(records).alias("record_no", "record")
-    return (
-        files.select("object_key", "delimiter", "width", lines)
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", delimited.split_fields(F.col("record"), delimiter))
-        .select(
-            "object_key",
-            F.col("record_no").cast("long"),
-            "fields",
-            (F.array_size("fields") != F.col("width")).alias("ragged"),
-        )
+    is_csv, is_binary = _key_ends_in("csv"), delimited.is_binary(F.col("content"))
+    is_large = F.octet_length("content") > large_file_bytes
+    unusual = measured_checkpoint(
+        read_table(spark, data_dir, "bronze_objects")
+        .where(is_csv & (is_binary | is_large))
+        .select("object_key", "modified_at", (~is_binary).cast("int").alias("is_text")),
+        total_of="is_text",
     )
+    binaries = unusual.rows.where(F.col("is_text") == 0).drop("is_text")
+    quarantine = quarantine_in(spark, output_folder(spark, out_dir))
+    quarantine.add("objects", with_reason(binaries, reasons.BINARY_CONTENT))
+
+    texts = read_for_parsing(spark, data_dir, "bronze_objects").where(is_csv & ~is_binary)
+    records = read_records(texts.where(~is_large))
+    if unusual.total:
+        records = records.union(read_records(texts.where(is_large), spread=True))
+    return records
 
 
 def bronze_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from landfall.functions.responses import MAX_ATTEMPTS, byte_length, detected_typ
 from landfall.functions.times import month_of
 from landfall.operators.joins import lookup
 from landfall.operators.keyed import first_n_per_key
-from landfall.operators.responses import RESPONSE_ORDER
+from landfall.operators.responses import RESPONSE_ORDER, changed_since_recorded
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 
@@ -70,43 +70,10 @@ def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def republished_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recorded files whose bytes have changed on the portal, which the skip rule never refetches.
 
-    Bodies are compared by length and SHA-256, so none of them is shuffled.
+    A file that changed and then changed back is not listed.
     """
-    editions = checkpoint(
-        read_table(spark, data_dir, "downloads")
-        .where(is_good())
-        .select(
-            "url",
-            *RESPONSE_ORDER,
-            F.struct(
-                byte_length("content").alias("n_bytes"), F.sha2("content", 256).alias("sha256")
-            ).alias("body"),
-        )
-    )
-    recorded = (
-        read_table(spark, data_dir, "file_ledger")
-        .dropna(subset=["url", "downloaded_at"])
-        .groupBy("url")
-        .agg(F.max("downloaded_at").alias("recorded_at"))
-    )
-    edition = F.struct(*RESPONSE_ORDER, "body")
-    return (
-        lookup(editions, recorded, ["url"], spread_by=["response_id"], how="inner")
-        .groupBy("url", "recorded_at")
-        .agg(
-            F.max(F.when(F.col("fetched_at") <= F.col("recorded_at"), edition)).alias("old"),
-            F.max(edition).alias("new"),
-        )
-        .where(F.col("old.body") != F.col("new.body"))
-        .select(
-            "url",
-            "recorded_at",
-            F.col("old.response_id").alias("old_response_id"),
-            F.col("new.response_id").alias("new_response_id"),
-            F.col("old.body.n_bytes").alias("old_bytes"),
-            F.col("new.body.n_bytes").alias("new_bytes"),
-        )
-    )
+    ledger = read_table(spark, data_dir, "file_ledger")
+    return changed_since_recorded(read_table(spark, data_dir, "downloads"), ledger)
 
 
 def payload_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,7 @@ def ingest(
     rules: LandingRules = REFUSE_TAKEN_KEYS,
     *,
     batch: Mark | None = None,
+    responses: DataFrame | None = None,
     on_wave: Callable[[int], None] | None = None,
 ) -> DataFrame:
     """Land links that passed the skip rule, quarantine the rejects, and last commit the ledger.
@@ -85,12 +86,14 @@ def ingest(
     recorded_through = lake.ledger.commit().marks.get(rules.job, 0)
     is_resumed = lake.store.version() > recorded_through
 
-    rejects = land(links, downloads, lake.store, run_time, rules, on_wave=on_wave).rejects
+    plan = land(links, downloads, lake.store, run_time, rules, responses=responses, on_wave=on_wave)
     landed = lake.store.landings(after=recorded_through).where(F.col("landed_by") == rules.job)
+    rejects = plan.rejects
     if is_resumed:
         rejects = rejects.join(landed, ["object_key", *LINK_ORDER, "member_pos"], "left_anti")
     lake.quarantine.add("ingest", rejects, batch)
-    lake.ledger.upsert(ledger_records(landed), mark=Mark(rules.job, lake.store.version()))
+    records = ledger_records(landed, rules.ledger_keys)
+    lake.ledger.upsert(records, rules.ledger_keys, mark=Mark(rules.job, lake.store.version()))
     return landed
 
 

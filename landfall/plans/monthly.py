@@ -14,12 +14,13 @@ from landfall.operators.discovery import (
     link_records,
     links_per_datasource,
 )
+from landfall.operators.joins import narrowed
 from landfall.operators.landing import LandingRules, files_per_datasource
 from landfall.operators.rejects import raise_on_reject, rejected
 from landfall.operators.skip import unrecorded_links
 from landfall.plans.ingest import REFUSE_TAKEN_KEYS, ingest
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
-from landfall.runtime.workspace import checkpoint
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.ledger import Ledger
@@ -44,15 +45,16 @@ def run_monthly(
     lake = Lake.open(spark, locations, inherit_from=data_dir)
     chosen = chosen_datasources(read_table(spark, data_dir, "datasources"), datasources)
     pages = current_pages(read_table(spark, data_dir, "catalog_pages"), chosen)
-    findings = checkpoint(find_links(pages, link_rule))
+    findings = measured_checkpoint(find_links(pages, link_rule))
     if rules.strict:
-        raise_on_reject(findings)
-    lake.quarantine.add("discovery", rejected(findings))
+        raise_on_reject(findings.rows)
+    lake.quarantine.add("discovery", rejected(findings.rows))
 
-    links = unrecorded_links(link_records(findings), lake.ledger.read())
+    recorded = narrowed(lake.ledger.read(), findings, ["url"])
+    links = unrecorded_links(link_records(findings.rows), recorded)
     landed = ingest(links, read_table(spark, data_dir, "downloads"), lake, run_time, rules)
     return (
-        chosen.rows.join(links_per_datasource(findings), "datasource", "left")
+        chosen.rows.join(links_per_datasource(findings.rows), "datasource", "left")
         .join(files_per_datasource(landed), "datasource", "left")
         .fillna(0)
     )

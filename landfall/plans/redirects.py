@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from landfall.operators.graphs import connected_groups, follow
 from landfall.operators.joins import lookup
 from landfall.operators.keyed import last_per_key
+from landfall.operators.skip import recorded_urls
+from landfall.plans.queue import new_links_by_url
 from landfall.sources.tables import read_table
 
 MAX_HOPS = 30
@@ -40,6 +42,21 @@ def resolve_redirects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def redirected_to_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queued urls that neither ledger holds, but that redirect to an address which one does.
+
+    The skip rule looks only at the queued address, so it would download these files again.
+    """
+    resolved = resolve_redirects(spark, data_dir).where(F.col("outcome") == "resolved")
+    unrecorded = new_links_by_url(spark, data_dir).select("url", "link_id")
+    recorded = recorded_urls(
+        read_table(spark, data_dir, "file_ledger"), read_table(spark, data_dir, "legacy_ledger")
+    ).toDF("final_url")
+    links = unrecorded.join(resolved, "url")
+    known = lookup(links, recorded, ["final_url"], spread_by=["link_id"], how="left_semi")
+    return known.select("url", "link_id", "final_url", "n_hops")
+
+
 def url_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of addresses tied by permanent redirects, and how many of each the ledger holds.
 

@@ -1,4 +1,4 @@
-"""Landing jobs that bypass the skip rule: a refresh, a repair, and the older notebook flow."""
+"""Landing jobs that bypass the skip rule: two refreshes, a repair, and the older notebook flow."""
 
 from datetime import datetime
 
@@ -14,14 +14,15 @@ from landfall.operators.discovery import DEFAULT_RULE, current_pages
 from landfall.operators.joins import lookup
 from landfall.operators.keyed import last_per_key
 from landfall.operators.landing import LandingRules, with_object_key
-from landfall.operators.responses import RESPONSE_ORDER, of_latest_responses
+from landfall.operators.responses import RESPONSE_ORDER, changed_since_recorded, of_latest_responses
 from landfall.operators.skip import LINK_ORDER, queued_links
-from landfall.plans.ingest import LANDED_COLUMNS, land
+from landfall.plans.ingest import LANDED_COLUMNS, ingest, land
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder, quarantine_in
 from landfall.runtime.workspace import checkpoint
 from landfall.schemas import LEGACY_LEDGER
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
+from landfall.storage.lake import Lake, Locations
 from landfall.storage.ledger import Ledger
 
 
@@ -30,6 +31,7 @@ def _always_as_archive() -> Column:
 
 
 _REFRESH = LandingRules(job="refresh", overwrite=True)
+_REPUBLISHED = LandingRules(job="republished", overwrite=True)
 _REPAIR = LandingRules(job="repair", order=("url",))
 _PROTOTYPE = LandingRules(
     job="prototype", overwrite=True, members=PROTOTYPE_MEMBER, route=_always_as_archive
@@ -52,6 +54,32 @@ def land_plain_files(
     return store.files().select(*LANDED_COLUMNS)
 
 
+def refresh_republished_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Land the new edition of each file that changed after it was recorded, and record it anew.
+
+    It replaces the stored files in every datasource that the ledger names for its url; of two urls
+    that claim one key, the later response wins. Returns what this run landed.
+    """
+    lake = Lake.open(spark, Locations.below(output_folder(spark, out_dir)), inherit_from=data_dir)
+    downloads, ledger = read_table(spark, data_dir, "downloads"), lake.ledger.read()
+    changed = changed_since_recorded(downloads, ledger)
+    responses = checkpoint(changed.select("url", F.col("new_response_id").alias("response_id")))
+    filed = ledger.where((F.col("datasource") != "") & F.col("url").isNotNull())
+    links = (
+        last_per_key(filed, ["url", "datasource"], ["downloaded_at", "display_name"])
+        .join(responses.withColumnRenamed("response_id", "link_id"), "url")
+        .transform(queued_links)
+    )
+    version_before = lake.store.version()
+    ingest(links, downloads, lake, run_time, _REPUBLISHED, responses=responses)
+    return lake.store.files(after=version_before).select(*LANDED_COLUMNS)
+
+
 def repair_partial_landings(
     spark: SparkSession,
     data_dir: str,

@@ -12,7 +12,7 @@ from landfall.functions.names import (
     key_datasource,
     object_key,
 )
-from landfall.functions.responses import byte_length, is_good
+from landfall.functions.responses import byte_length, fingerprint, is_good
 from landfall.functions.times import month_of
 from landfall.operators.archives import (
     ARCHIVE,
@@ -24,12 +24,12 @@ from landfall.operators.archives import (
     verify_members,
 )
 from landfall.operators.chunks import cut_into_chunks
-from landfall.operators.joins import hashed_side, lookup, rows_with_ids
+from landfall.operators.joins import hashed_side, lookup, narrowed, rows_with_ids
 from landfall.operators.landing import with_object_key
 from landfall.operators.rejects import with_reason
 from landfall.operators.responses import RESPONSE_ORDER, latest_response_ids
 from landfall.plans.outputs import output_folder, quarantine_in
-from landfall.runtime.sizes import measure
+from landfall.runtime.sizes import measure, measured_checkpoint
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.ledgers import from_legacy
 from landfall.sources.tables import read_table
@@ -58,7 +58,8 @@ def bronze_table_write(spark: SparkSession, data_dir: str, out_dir: str | None =
         "filename": basename("object_key"),
         "landed_by": F.lit("pack"),
     }
-    store.write(cut_into_chunks(pending.withColumns(names)))
+    # Rebalancing gives each datasource few, full files and still splits a dominant one.
+    store.write(cut_into_chunks(pending.withColumns(names)).hint("rebalance", "datasource"))
     return store.files().select("datasource", "filename", "modified_at", "n_bytes", "sha256")
 
 
@@ -90,6 +91,22 @@ def bronze_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def bronze_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Contents that the store holds under several keys, and the bytes that the extra copies take.
+
+    The skip rule goes by url and name, so a file offered under another address is landed again.
+    """
+    return (
+        read_table(spark, data_dir, "bronze_objects")
+        .where(byte_length("content") > 0)
+        .groupBy(fingerprint("content").alias("body"))
+        .agg(F.count("*").alias("n_objects"), F.min("object_key").alias("first_key"))
+        .where(F.col("n_objects") > 1)
+        .select("body.sha256", "body.n_bytes", "n_objects", "first_key")
+        .withColumn("wasted_bytes", (F.col("n_objects") - 1) * F.col("n_bytes"))
+    )
+
+
 def ledger_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare both ledgers with the store: files recorded but missing, or stored but unrecorded."""
     legacy = from_legacy(read_table(spark, data_dir, "legacy_ledger"))
@@ -149,14 +166,9 @@ def bronze_verify_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     Both sides are reduced to SHA-256 digests where they are read, so no bytes are shuffled.
     """
     is_plain = file_format("url") == PLAIN
-    good = read_table(spark, data_dir, "downloads").where(is_good())
-    bodies = good.select("url", *RESPONSE_ORDER, "content")
-    served = checkpoint(verify_members(bodies, route=F.when(is_plain, PLAIN).otherwise(ARCHIVE)))
-    position = F.struct(*RESPONSE_ORDER)
     # A plain file is matched by its bytes alone, a member also by its base name.
     served_file = F.struct("url", basename("member").alias("name"), "sha256").alias("file")
     stored_file = F.struct("url", F.when(~is_plain, F.col("filename")).alias("name"), "sha256")
-    matches = intact_members(served).groupBy(served_file).agg(F.max(position).alias("match"))
 
     records = (
         read_table(spark, data_dir, "file_ledger")
@@ -167,10 +179,16 @@ def bronze_verify_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     digests = read_table(spark, data_dir, "bronze_objects").select(
         "object_key", F.sha2("content", 256).alias("sha256")
     )
-    stored = lookup(records, digests, ["object_key"], spread_by=["url"], how="inner")
-    stored = checkpoint(stored.select("object_key", "url", stored_file.alias("file")))
+    digested = lookup(records, digests, ["object_key"], spread_by=["url"], how="inner")
+    stored = measured_checkpoint(digested.select("object_key", "url", stored_file.alias("file")))
+
+    good = read_table(spark, data_dir, "downloads").where(is_good())
+    bodies = narrowed(good.select("url", *RESPONSE_ORDER, "content"), stored, ["url"])
+    served = checkpoint(verify_members(bodies, route=F.when(is_plain, PLAIN).otherwise(ARCHIVE)))
+    last_match = F.max(F.struct(*RESPONSE_ORDER)).alias("match")
+    matches = intact_members(served).groupBy(served_file).agg(last_match)
     matched = (
-        lookup(stored, matches, ["file"], spread_by=["object_key"])
+        lookup(stored.rows, matches, ["file"], spread_by=["object_key"])
         .groupBy("object_key", "url")
         .agg(F.max("match").alias("match"))
     )

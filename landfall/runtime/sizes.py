@@ -21,7 +21,8 @@ ROW_BYTES = 16
 class Measured:
     """Stored rows with upper bounds on their number and their size in memory.
 
-    ``least_id`` and ``greatest_id`` are set if an id column was named and holds a value.
+    ``least_id`` and ``greatest_id`` are set if an id column was named and holds a value, and
+    ``total`` if a column to sum was.
     """
 
     rows: DataFrame
@@ -29,6 +30,7 @@ class Measured:
     n_bytes: int
     least_id: int | None = None
     greatest_id: int | None = None
+    total: int | None = None
 
     def select(self, *columns: Column | str) -> "Measured":
         """Some of the columns, for which the same bounds hold."""
@@ -39,23 +41,28 @@ class Measured:
         return replace(self, rows=self.rows.where(condition))
 
 
-def measured_checkpoint(rows: DataFrame, id_column: str | None = None) -> Measured:
+def measured_checkpoint(
+    rows: DataFrame, id_column: str | None = None, total_of: str | None = None
+) -> Measured:
     """Checkpoint the rows, and measure them in the same pass."""
+    figures = _sizes(rows)
+    if id_column:
+        figures += [F.min(id_column).alias("least_id"), F.max(id_column).alias("greatest_id")]
+    if total_of:
+        figures += [F.sum(total_of).alias("total")]
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *_figures(rows, id_column)))
+    stored = checkpoint(rows.observe(observation, *figures))
     return Measured(stored, **observation.get)
 
 
 def measure(stored: DataFrame) -> Measured:
     """Measure rows that are stored already, with one scan."""
-    return Measured(stored, **stored.agg(*_figures(stored)).first().asDict())
+    return Measured(stored, **stored.agg(*_sizes(stored)).first().asDict())
 
 
-def _figures(rows: DataFrame, id_column: str | None = None) -> list[Column]:
-    figures = ["count(*) AS n_rows", f"nvl(sum({_row_bytes('', rows.schema)}), 0) AS n_bytes"]
-    if id_column:
-        figures += [f"min({id_column}) AS least_id", f"max({id_column}) AS greatest_id"]
-    return [F.expr(figure) for figure in figures]
+def _sizes(rows: DataFrame) -> list[Column]:
+    n_bytes = F.expr(f"coalesce(sum({_row_bytes('', rows.schema)}), 0)")
+    return [F.count("*").alias("n_rows"), n_bytes.alias("n_bytes")]
 
 
 def _row_bytes(prefix: str, fields: T.StructType) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.names import safe_name
-from landfall.functions.responses import byte_length
+from landfall.functions.responses import fingerprint
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, describe_files
 from landfall.operators.joins import hashed_side
 from landfall.operators.keyed import last_per_key
@@ -51,12 +51,9 @@ class BronzeStore:
         return self._table.commit().version
 
     def write(self, chunks: DataFrame) -> None:
-        """Add files in one commit."""
-        placed = chunks.withColumns(
-            {"version": F.lit(self.version() + 1), "folder": _folder_of(F.col("datasource"))}
-        )
-        # Rebalancing gives each folder few, full files and still splits a dominant datasource.
-        self._table.append(placed.hint("rebalance", "folder"))
+        """Add files in one commit. Each task writes a Parquet file per datasource that it holds."""
+        place = {"version": F.lit(self.version() + 1), "folder": _folder_of(F.col("datasource"))}
+        self._table.append(chunks.withColumns(place))
 
     def keys(self) -> DataFrame:
         """The keys that are taken, inherited ones included. Reads no bytes."""
@@ -93,12 +90,7 @@ class BronzeStore:
         written = self.files().select(
             "object_key", "url", F.struct("n_bytes", "sha256").alias("written")
         )
-        inherited = self._inherited.select(
-            "object_key",
-            F.struct(
-                byte_length("content").alias("n_bytes"), F.sha2("content", 256).alias("sha256")
-            ).alias("inherited"),
-        )
+        inherited = self._inherited.select("object_key", fingerprint("content").alias("inherited"))
         change = (
             F.when(F.col("written").isNull(), "kept")
             .when(F.col("inherited").isNull(), "added")

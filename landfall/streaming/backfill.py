@@ -5,7 +5,7 @@ progress after each. Afterwards the same job can carry on from that inbox with l
 function returns the job's stored result.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from functools import partial
 from typing import TypeVar
 
@@ -27,6 +27,9 @@ from landfall.streaming.links import extend_work_list, update_link_catalog
 
 INSTALMENTS = 3
 
+# Instalments wait in the inbox below a name that Spark's file source ignores.
+_HELD = "_held"
+
 Result = TypeVar("Result")
 
 
@@ -102,27 +105,27 @@ def backfill(
 ) -> Result:
     """Deliver all rows of the tables to ``<out_dir>/inbox``, running the job after each instalment.
 
-    Rows are scattered over the instalments, so most arrive late; ``in_order`` delivers by id.
+    Rows are dealt out evenly by a hash of their id, since the jobs take them in any order. For one
+    that does not, ``in_order`` delivers ranges of ids instead.
     """
     out = output_folder(spark, out_dir)
     inbox = f"{out}/inbox"
-    deliveries = [
-        _deliver(read_table(spark, data_dir, table), f"{inbox}/{table}", in_order)
-        for table in tables
-    ]
-    return [job(spark, inbox, out) for _ in zip(*deliveries)][-1]
-
-
-def _deliver(rows: DataFrame, path: str, in_order: bool) -> Iterator[None]:
-    """Write the rows once below a name that Spark ignores, then reveal one instalment per step."""
-    numbered = rows.withColumn("instalment", _instalment(rows, in_order))
-    numbered.write.partitionBy("instalment").parquet(f"{path}/_held")
-    folder = Folder(rows.sparkSession, path)
+    for table in tables:
+        rows = read_table(spark, data_dir, table)
+        numbered = rows.withColumn("instalment", _instalment(rows, in_order))
+        numbered.write.partitionBy("instalment").parquet(f"{inbox}/{table}/{_HELD}")
+
     for number in range(INSTALMENTS):
-        held = f"_held/instalment={number}"
-        if folder.last_match(held):
-            folder.rename(held, f"instalment-{number}")
-        yield
+        for table in tables:
+            _release(Folder(spark, f"{inbox}/{table}"), number)
+        result = job(spark, inbox, out)
+    return result
+
+
+def _release(inbox: Folder, number: int) -> None:
+    held = f"{_HELD}/instalment={number}"
+    if inbox.last_match(held):
+        inbox.rename(held, f"instalment-{number}")
 
 
 def _instalment(rows: DataFrame, in_order: bool) -> Column:

@@ -10,9 +10,11 @@ from landfall.operators.discovery import (
     link_records,
     of_datasources,
 )
+from landfall.operators.joins import narrowed
 from landfall.operators.rejects import rejected
 from landfall.operators.skip import unrecorded_links
 from landfall.plans.ingest import ingest
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.lake import Lake, Locations
@@ -37,9 +39,10 @@ def ingest_arrived_pages(
     handled.append(lake.ledger.read(), Mark("starting ledger", 0))
 
     def ingest_batch(pages: DataFrame, mark: Mark) -> None:
-        findings = checkpoint(find_links(of_datasources(pages, active)))
-        lake.quarantine.add("discovery", rejected(findings), mark)
-        links = checkpoint(unrecorded_links(link_records(findings), handled.read()))
+        findings = measured_checkpoint(find_links(of_datasources(pages, active)))
+        lake.quarantine.add("discovery", rejected(findings.rows), mark)
+        met = narrowed(handled.read(), findings, ["url"])
+        links = checkpoint(unrecorded_links(link_records(findings.rows), met))
         ingest(links, downloads, lake, run_time, batch=mark)
         # Last, so that a batch which is replayed finds the same links as before.
         handled.append(links, mark)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.discovery import DEFAULT_RULE, snapshots
+from landfall.operators.joins import narrowed
 from landfall.operators.skip import held_pairs, link_pair
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.schemas import LONG, STRING, TIME, schema
 from landfall.storage.merged import MergedTable
 from landfall.storage.versioned import Mark, VersionedTable
@@ -48,10 +50,12 @@ def extend_work_list(
     work_list = VersionedTable(spark, f"{out_dir}/work_list", PAIRS)
 
     def pass_on(batch: DataFrame, mark: Mark) -> None:
-        known = held_pairs(ledger.select(PAIRS.names).union(work_list.read()))
-        work_list.append(batch.distinct().join(known, "pair", "left_anti").select("pair.*"), mark)
+        arrived = measured_checkpoint(batch.distinct())
+        known = narrowed(ledger.select(PAIRS.names).union(work_list.read()), arrived, PAIRS.names)
+        new = arrived.rows.select(link_pair()).join(held_pairs(known), "pair", "left_anti")
+        work_list.append(new.select("pair.*"), mark)
 
-    pairs = read_inbox(spark, inbox, "link_queue").select(link_pair())
+    pairs = read_inbox(spark, inbox, "link_queue").select(PAIRS.names)
     handle_arrivals(pairs, f"{out_dir}/progress/work_list", pass_on)
     return work_list
 

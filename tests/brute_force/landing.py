@@ -14,6 +14,7 @@ from tests.brute_force.common import (
     month,
     offered,
     pick,
+    responses_by_url,
     unzip,
 )
 
@@ -202,6 +203,20 @@ def repair_partial_landings(t):
                 yield {"object_key": key, "url": url, "member": member.name, **measured(member.data)}
 
 
+def refresh_republished_files(t):
+    served, links, editions = responses_by_url(filter(good, t["downloads"])), [], []
+    for url, records in grouped(t["file_ledger"], lambda row: row["url"]).items():
+        times = [row["downloaded_at"] for row in records if row["downloaded_at"]]
+        before = [row for row in served[url] if times and row["fetched_at"] <= max(times)]
+        if before and before[-1]["content"] != (new := served[url][-1])["content"]:
+            editions.append(new)
+            for name in {row["datasource"] for row in records if row["datasource"]}:
+                link = {"url": url, "display_name": name, "datasource": name}
+                links.append({"link_id": new["response_id"], **link})
+    unskipped = {**t, "file_ledger": [], "downloads": editions}
+    return run(unskipped, sorted(links, key=link_id), overwrite=True)[0].values()
+
+
 def replay_monthly_runs(t):
     served = {(row["url"], month(row["fetched_at"])) for row in t["downloads"] if good(row)}
     ledger = {}

@@ -6,13 +6,19 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
 
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
-        SparkSession.builder.master("local[*]")
+        # Each task gets a second attempt, as on a cluster.
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Thousands of tiny jobs never repay the optimizing compiler or the call-site tracking.
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # A zone with daylight saving shows up any wall-clock time that passes through it.

@@ -4,13 +4,21 @@ from datetime import datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
-from landfall.operators.landing import LandingRules
+from landfall.operators.landing import FULL_FILE_BYTES, LandingRules, plan_landing
 from landfall.operators.rejects import RejectedInput
-from landfall.plans.ingest import ingest_to_files, run_ingest
+from landfall.operators.skip import queued_links, unrecorded_links
+from landfall.plans.ingest import ingest, ingest_to_files, run_ingest
 from landfall.plans.monthly import run_monthly
 from landfall.plans.outputs import quarantine_in
-from landfall.plans.relanding import prototype_ingest, repair_partial_landings
+from landfall.plans.relanding import (
+    prototype_ingest,
+    refresh_republished_files,
+    repair_partial_landings,
+)
+from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
 from landfall.storage.lake import Lake, Locations
 from landfall.tasks.entries import CHUNK_BYTES
@@ -18,11 +26,13 @@ from tests.brute_force import landing as brute_landing
 from tests.brute_force.common import measured
 from tests.support import (
     anchor,
+    at,
     bytes_by_key,
     crash_at_commit,
     link,
     load_tables,
     page,
+    plan_of,
     response,
     stored_object,
     values,
@@ -87,6 +97,43 @@ def test_a_later_run_records_what_a_crashed_one_landed(spark, tables, out):
     assert values(lake.ledger.records_of(ZIP), "filename", "downloaded_at") == [("m7.csv", MAY)]
 
 
+def test_tasks_that_fail_once_lose_and_double_nothing(spark, tables, out):
+    @F.udf("boolean")
+    def on_second_attempt(_):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+        return True
+
+    data_dir = tables(**ROWS)
+    queue, downloads = (
+        read_table(spark, data_dir, name).where(on_second_attempt("url"))
+        for name in ("link_queue", "downloads")
+    )
+    lake = Lake.open(spark, Locations.below(out), inherit_from=data_dir)
+    ingest(unrecorded_links(queued_links(queue), lake.ledger.read()), downloads, lake, MAY)
+    assert_run_is_complete(lake)
+
+
+@pytest.mark.parametrize("size", [1, FULL_FILE_BYTES])
+def test_only_small_bodies_are_shuffled_and_only_while_packed(spark, tables, size):
+    content = zip_of(("m.csv", b"x" * size))
+    data_dir = tables(link_queue=[link(1, ZIP)], downloads=[response(1, ZIP, content)])
+    queue, downloads, objects = (
+        read_table(spark, data_dir, name) for name in ("link_queue", "downloads", "bronze_objects")
+    )
+    plan = plan_landing(queued_links(queue), downloads, objects, LandingRules())
+    [chunks] = plan.waves(downloads, 1)
+    after_unpacking, before_unpacking = plan_of(chunks).split("MapInArrow")
+    assert "Exchange" not in after_unpacking
+    assert ("hashpartitioning" in before_unpacking) == (size < FULL_FILE_BYTES)
+
+
+def test_the_ledger_can_keep_a_record_per_file(spark, tables, out):
+    rules = LandingRules(ledger_keys=("url", "filename"))
+    lake = run_ingest(spark, tables(**ROWS), Locations.below(out), MAY, rules)
+    assert values(lake.ledger.records_of(ZIP), "filename") == [(name,) for name in MEMBERS]
+
+
 def test_missing_ledger_and_store_are_empty(spark, tables, out):
     data_dir = tables(**ROWS)
     Path(data_dir, "file_ledger.parquet").unlink()
@@ -112,13 +159,26 @@ def test_a_strict_run_lands_nothing_if_anything_is_bad(spark, tables, out):
 def test_overwriting_replaces_all_of_one_file_and_nothing_else(spark, tables, out):
     locations = Locations.below(out)
     large = response(5, CSV, b"x" * (CHUNK_BYTES + 1))
-    lake = run_ingest(spark, tables(**ROWS | {"downloads": [*ROWS["downloads"], large]}), locations, MAY)
+    data_dir = tables(**ROWS | {"downloads": [*ROWS["downloads"], large]})
+    lake = run_ingest(spark, data_dir, locations, MAY)
     assert bytes_by_key(lake.store.chunks())[f"{CENSUS}a.csv"] == large["content"]
 
-    renamed = {"link_queue": [link(9, CSV, "renamed")], "downloads": [response(9, CSV, b"short")]}
-    lake = run_ingest(spark, tables(**ROWS | renamed), locations, JUNE, LandingRules(overwrite=True))
+    renamed = {"link_queue": [link(9, CSV, "new")], "downloads": [response(9, CSV, b"short")]}
+    data_dir = tables(**ROWS | renamed)
+    lake = run_ingest(spark, data_dir, locations, JUNE, LandingRules(overwrite=True))
     assert bytes_by_key(lake.store.chunks()) == LANDED | {f"{CENSUS}a.csv": b"short"}
-    assert values(lake.ledger.records_of(CSV), "display_name", "downloaded_at") == [("renamed", JUNE)]
+    assert values(lake.ledger.records_of(CSV), "display_name", "downloaded_at") == [("new", JUNE)]
+
+
+def test_a_republished_file_is_landed_again_once(spark, tables, out):
+    record = {"url": CSV, "display_name": "name", "datasource": "census", "downloaded_at": at(1)}
+    responses = [response(1, CSV, b"old"), response(2, CSV, b"new"), response(3, CSV, None, 503)]
+    data_dir = tables(downloads=responses, file_ledger=[record])
+    for n_landed in (1, 0):
+        assert refresh_republished_files(spark, data_dir, out, MAY).count() == n_landed
+    lake = Lake.open(spark, Locations.below(out))
+    assert bytes_by_key(lake.store.chunks()) == {f"{CENSUS}a.csv": b"new"}
+    assert values(lake.ledger.read(), "display_name", "downloaded_at") == [("name", MAY)]
 
 
 def test_monthly_run_goes_on_past_a_failed_datasource(spark, tables, out):

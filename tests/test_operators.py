@@ -8,7 +8,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from landfall.operators.graphs import connected_groups, follow
-from landfall.operators.joins import BROADCAST_LIMIT, fits_broadcast, lookup, rows_with_ids
+from landfall.operators.joins import (
+    BROADCAST_LIMIT,
+    fits_broadcast,
+    join_by_id,
+    lookup,
+    narrowed,
+    rows_with_ids,
+)
 from landfall.operators.keyed import first_per_key, last_per_key, nth_per_key
 from landfall.operators.ordered import (
     Next,
@@ -97,6 +104,24 @@ def test_ids_are_broadcast_only_in_a_form_that_fits(spark, ids, in_plan, not_in_
     assert sorted(row["id"] for row in found.collect()) == list(ids)
 
 
+@pytest.mark.parametrize("limit", ["1000000", "2000", "-1"], ids=["rows", "bitmap", "nothing"])
+def test_joining_by_id_is_exact_whatever_can_be_broadcast(spark, limit):
+    table = spark.range(999)
+    wanted = spark.range(5, 600, 3).withColumn("copy", F.explode(F.lit(["a", "b"])))
+    with settings(spark, {BROADCAST_LIMIT: limit}):
+        joined = join_by_id(table, measured_checkpoint(wanted, "id"), "id")
+    assert ("_bits" in plan_of(joined)) == (limit == "2000")
+    assert values(joined) == values(table.join(wanted, "id"))
+
+
+def test_only_a_small_batch_narrows_the_history(spark, skewed):
+    batch = measured_checkpoint(spark.createDataFrame([("k1",), ("k1",), (None,)], "key string"))
+    assert narrowed(skewed, batch, ["key"]) is skewed
+    with settings(spark, {BROADCAST_LIMIT: "2000"}):
+        kept = narrowed(skewed, batch, ["key"])
+    assert values(kept) == values(skewed.where("key = 'k1' OR key IS NULL"))
+
+
 def test_sliced_windows_equal_plain_ones(skewed):
     value = F.col("value")
     sliced = over_ordered(

@@ -50,7 +50,9 @@ WITH_SQL = [
     store.bronze_table_write,
     store.ledger_store_reconcile,
     store.bronze_monthly_growth,
+    store.bronze_duplicate_files,
     redirects.resolve_redirects,
+    redirects.redirected_to_recorded,
     backfill.stream_new_links,
     backfill.stream_ledger_upsert,
     backfill.stream_download_health,
@@ -89,6 +91,7 @@ WITH_BRUTE_FORCE = {
     monthly.monthly_run_report: brute_landing.monthly_run_report,
     relanding.prototype_ingest: brute_landing.prototype_ingest,
     relanding.repair_partial_landings: brute_landing.repair_partial_landings,
+    relanding.refresh_republished_files: brute_landing.refresh_republished_files,
     queue.replay_monthly_runs: brute_landing.replay_monthly_runs,
     backfill.stream_ingest: brute_landing.stream_ingest,
     csv_files.bronze_file_profile: brute_store.bronze_file_profile,

@@ -80,13 +80,33 @@ def test_binary_objects_are_set_aside(spark, tables, out):
     assert values(rejects, "object_key", "reason") == [("b.csv", "binary_content")]
 
 
-@pytest.mark.parametrize("job", ["bronze_file_profile", "bronze_read_records", "bronze_header_drift"])
-def test_random_bytes_are_read_as_python_reads_them(spark, tables, job):
+def random_objects():
     draw = random.Random(7)
     pieces = [bytes([byte]) for byte in b'aB ;;,|\t"""\r\n\n'] + ["ÉΣİ\x85\U0001f4c1".encode()]
     rare = [b"\xef\xbb\xbf", b"\xe9", b"\xf0", b"\xed\xa0\x80", b"\xc0\xaf", b"\xf4\x90\x80\x80"]
-    contents = [b"".join(draw.choices(pieces * 9 + rare, k=draw.randrange(30))) for _ in range(4000)]
+    lengths = [*(draw.randrange(30) for _ in range(4000)), 90_000, 90_000]
+    contents = [b"".join(draw.choices(pieces * 9 + rare, k=length)) for length in lengths]
     contents += [b'h\n"' + b'x""\n' * 200_000, b"h\n" + b'"x";' * 200_000]
-    rows = objects({f"bronze/portal/d{n % 3}/{n}.csv": c for n, c in enumerate(contents)})
-    actual = getattr(csv_files, job)(spark, tables(bronze_objects=rows))
-    assert_same_rows(actual, getattr(brute_store, job)({"bronze_objects": rows}))
+    return objects({f"bronze/portal/d{n % 3}/{n}.csv": c for n, c in enumerate(contents)})
+
+
+@pytest.mark.parametrize(
+    "job", ["bronze_file_profile", "bronze_read_records", "bronze_header_drift"]
+)
+def test_random_bytes_are_read_as_python_reads_them(spark, tables, job):
+    rows = {"bronze_objects": random_objects()}
+    actual = getattr(csv_files, job)(spark, tables(**rows))
+    assert_same_rows(actual, getattr(brute_store, job)(rows))
+
+
+def test_files_cut_into_blocks_give_the_same_records(spark, tables):
+    rows = {"bronze_objects": random_objects()}
+    actual = csv_files.bronze_read_records(spark, tables(**rows), large_file_bytes=10)
+    assert_same_rows(actual, brute_store.bronze_read_records(rows))
+
+
+def test_a_large_file_is_parsed_by_many_tasks(spark, tables, as_if_large):
+    large = b"a;" + b"b" * 97 + b"\n"
+    data_dir = tables(bronze_objects=objects({"a.csv": large * (csv_files.LARGE_FILE_BYTES // 99)}))
+    records = csv_files.bronze_read_records(spark, data_dir)
+    assert records.selectExpr("spark_partition_id()").distinct().count() > 4
