@@ -7,9 +7,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are hashed to this many features, which bounds both the model and the size of an example.
+# Words are hashed to this many features, which bounds the size of an example.
 _N_FEATURES = 2**13
 
+# The model has a weight per label and feature, and goes to every executor. With very many labels
+# it gets fewer features, so that the weights stay within 64 MiB.
+_MAX_WEIGHTS = 2**23
+
 
 def examples(ledger: DataFrame) -> DataFrame:
     """One row per url, with its hashed ``words`` and its ``label``, which may be null."""
@@ -29,14 +33,14 @@ def fit(labelled: DataFrame) -> PipelineModel | None:
     """Fit a naive Bayes classifier in one pass; None if there is nothing to learn from."""
     indexer = StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc")
     indexed = indexer.fit(labelled)
-    if not indexed.labels:
+    labels = indexed.labels
+    if not labels:
         return None
-    hashing = HashingTF(
-        inputCol="words", outputCol="features", numFeatures=_N_FEATURES, binary=True
-    )
+    n_features = min(_N_FEATURES, _MAX_WEIGHTS // len(labels))
+    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
     bayes = NaiveBayes(labelCol="label_no", smoothing=0.01)
     fitted = bayes.fit(hashing.transform(indexed.transform(labelled)))
-    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=indexed.labels)
+    naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
     return PipelineModel([hashing, fitted, naming])
 
 

@@ -36,11 +36,11 @@ def build_filter(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def probe_filter(rows: DataFrame, keys: Sequence[str], stored: DataFrame, into: str) -> DataFrame:
     """Add the column ``into``, which is false only for keys that the stored filter surely lacks."""
-    any_word = stored.first()
-    if any_word is None:
+    measured = measure(stored, range_of="n_words")
+    if not measured.n_rows:
         return rows.withColumn(into, F.lit(False))
-    placed = rows.withColumns({"word_no": _word_no(keys, any_word["n_words"]), "mask": _mask(keys)})
-    words = hashed_side(measure(stored.drop("n_words")))
+    placed = rows.withColumns({"word_no": _word_no(keys, measured.greatest), "mask": _mask(keys)})
+    words = hashed_side(measured.select("word_no", "bits"))
     has_bits = F.col("bits").bitwiseAND(F.col("mask")).eqNullSafe(F.col("mask"))
     return placed.join(words, "word_no", "left").select(*rows.columns, has_bits.alias(into))
 

@@ -12,7 +12,7 @@ from landfall.functions.responses import status_ok
 from landfall.operators.joins import lookup, rows_with_ids
 from landfall.operators.keyed import last_per_key
 from landfall.operators.rejects import accepted
-from landfall.runtime.sizes import Measured, measure
+from landfall.runtime.sizes import Measured, measured_checkpoint
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 
@@ -103,7 +103,7 @@ def current_pages(pages: DataFrame, datasources: Measured | None = None) -> Data
 def chosen_datasources(configured: DataFrame, names: Sequence[str] | None = None) -> Measured:
     """The configured datasources with the given names, by default the active ones."""
     chosen = F.col("active") if names is None else F.col("datasource").isin(*names)
-    return measure(configured.where(chosen).select("datasource"))
+    return measured_checkpoint(configured.where(chosen).select("datasource"))
 
 
 def of_datasources(pages: DataFrame, datasources: Measured) -> DataFrame:

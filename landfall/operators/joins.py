@@ -28,8 +28,7 @@ def lookup(
     The table is checkpointed and measured, unless the caller has done so. If it is small it is
     broadcast and ``rows`` stay where they are; otherwise this is a :func:`salted_join`.
     """
-    if isinstance(table, DataFrame):
-        table = measured_checkpoint(table)
+    table = measured_checkpoint(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table.rows), list(on), how)
     return salted_join(rows, table.rows, on, spread_by=spread_by, how=how)
@@ -75,7 +74,7 @@ def rows_with_ids(table: DataFrame, ids: DataFrame | Measured) -> DataFrame:
     too long to broadcast mostly still fits as a bitmap. Only beyond that is the table shuffled.
     """
     if isinstance(ids, DataFrame):
-        ids = measured_checkpoint(ids, *ids.columns)
+        ids = measured_checkpoint(ids, range_of=ids.columns[0])
     [name] = ids.rows.columns
     kept, is_exact = _filtered_in_scan(table, ids, name)
     return kept if is_exact else kept.join(ids.rows.hint("shuffle_hash"), name, "left_semi")
@@ -120,7 +119,7 @@ def _filtered_in_scan(table: DataFrame, ids: Measured, name: str) -> tuple[DataF
 
 
 def _in_range(table: DataFrame, ids: Measured, name: str) -> DataFrame:
-    return table.where(F.col(name).between(ids.least_id, ids.greatest_id))
+    return table.where(F.col(name).between(ids.least, ids.greatest))
 
 
 def _limit(rows: DataFrame) -> int:

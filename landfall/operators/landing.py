@@ -90,7 +90,7 @@ class LandingPlan:
         """
         if not self.deliveries.n_rows:
             return
-        least, greatest = self.deliveries.least_id, self.deliveries.greatest_id
+        least, greatest = self.deliveries.least, self.deliveries.greatest
         cuts = {least + (greatest + 1 - least) * wave // n_waves for wave in range(n_waves + 1)}
         for start, stop in pairwise(sorted(cuts)):
             in_wave = F.col("response_id").between(start, stop - 1)
@@ -104,7 +104,7 @@ class LandingPlan:
 
 
 def plan_landing(
-    links: DataFrame,
+    links: DataFrame | Measured,
     downloads: DataFrame,
     taken_keys: DataFrame,
     rules: LandingRules,
@@ -119,7 +119,7 @@ def plan_landing(
     leading = rules.prevailing(asked.rows, ["url", "datasource"])
     if responses is None:
         responses = latest_response_ids(narrowed(downloads, asked, ["url"]))
-    leaders = measured_checkpoint(leading.join(responses, "url", "left"), "response_id")
+    leaders = measured_checkpoint(leading.join(responses, "url", "left"), range_of="response_id")
 
     outcomes = measured_checkpoint(_outcomes(leaders, downloads, rules))
     if rules.strict:
@@ -188,7 +188,8 @@ def _deliveries(winners: DataFrame, link: Sequence[str]) -> Measured:
     # A group is part of one archive's directory, which came out of a single input row.
     files = F.sort_array(F.collect_list(F.struct(*VERIFIED_FILE))).alias("files")
     per_link = winners.groupBy(*link).agg(files, F.sum("n_bytes").alias("n_bytes"))
-    return measured_checkpoint(per_link, "response_id", total_of="n_bytes").select(*link, "files")
+    measured = measured_checkpoint(per_link, range_of="response_id", total_of="n_bytes")
+    return measured.select(*link, "files")
 
 
 def _undelivered(

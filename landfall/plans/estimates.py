@@ -94,7 +94,8 @@ def approx_seen_filter(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     pair = ["url", "display_name"]
     recorded = read_table(spark, data_dir, "file_ledger").where(F.col("url").isNotNull())
-    stored = save_table(build_filter(recorded, pair), f"{output_folder(spark, out_dir)}/seen_filter")
+    path = f"{output_folder(spark, out_dir)}/seen_filter"
+    stored = save_table(build_filter(recorded, pair), path)
     links = (
         read_table(spark, data_dir, "link_queue")
         .groupBy(pair)

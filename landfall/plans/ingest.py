@@ -13,6 +13,7 @@ from landfall.functions.names import DATA_MEMBER
 from landfall.functions.times import wall_clock
 from landfall.operators.archives import routed_by_url, verify_members
 from landfall.operators.joins import lookup, rows_with_ids
+from landfall.operators.keyed import last_per_key
 from landfall.operators.landing import LandingPlan, LandingRules, ledger_records, plan_landing
 from landfall.operators.responses import latest_response_ids
 from landfall.operators.skip import (
@@ -24,7 +25,7 @@ from landfall.operators.skip import (
 )
 from landfall.plans.drills import interruption
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder, quarantine_in
-from landfall.runtime.sizes import measured_checkpoint
+from landfall.runtime.sizes import Measured, measured_checkpoint
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
@@ -41,7 +42,7 @@ LANDED_COLUMNS = ("object_key", "datasource", "filename", "url", "n_bytes", "sha
 
 
 def land(
-    links: DataFrame,
+    links: DataFrame | Measured,
     downloads: DataFrame,
     store: BronzeStore,
     run_time: datetime,
@@ -54,6 +55,7 @@ def land(
 
     ``on_wave`` is told the number of waves done after each commit, or 0 if nothing is to land.
     """
+    store.take_inventory()
     plan = plan_landing(links, downloads, store.keys(), rules, responses)
     stamp = {"modified_at": wall_clock(run_time), "landed_by": F.lit(rules.job)}
     report = on_wave or partial(log.info, "%s: %d waves landed", rules.job)
@@ -66,7 +68,7 @@ def land(
 
 
 def ingest(
-    links: DataFrame,
+    links: DataFrame | Measured,
     downloads: DataFrame,
     lake: Lake,
     run_time: datetime,
@@ -90,6 +92,8 @@ def ingest(
     landed = lake.store.landings(after=recorded_through).where(F.col("landed_by") == rules.job)
     rejects = plan.rejects
     if is_resumed:
+        # A file that the stopped attempt landed has now been refused, or else written again.
+        landed = last_per_key(landed, ["object_key"], ["version"])
         rejects = rejects.join(landed, ["object_key", *LINK_ORDER, "member_pos"], "left_anti")
     lake.quarantine.add("ingest", rejects, batch)
     records = ledger_records(landed, rules.ledger_keys)

@@ -51,6 +51,7 @@ def bronze_table_write(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     pending = objects.where(well_formed)
     if store.version():
+        store.take_inventory()
         packed = store.landings().select("object_key", "modified_at")
         pending = pending.join(hashed_side(measure(packed)), packed.columns, "left_anti")
     names = {

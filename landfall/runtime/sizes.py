@@ -5,6 +5,7 @@ magnitude, so no job broadcasts anything on the strength of an estimate.
 """
 
 from dataclasses import dataclass, replace
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -21,15 +22,15 @@ ROW_BYTES = 16
 class Measured:
     """Stored rows with upper bounds on their number and their size in memory.
 
-    ``least_id`` and ``greatest_id`` are set if an id column was named and holds a value, and
-    ``total`` if a column to sum was.
+    ``least`` and ``greatest`` span one column and ``total`` sums one, where that was asked for and
+    the column holds a value.
     """
 
     rows: DataFrame
     n_rows: int
     n_bytes: int
-    least_id: int | None = None
-    greatest_id: int | None = None
+    least: Any = None
+    greatest: Any = None
     total: int | None = None
 
     def select(self, *columns: Column | str) -> "Measured":
@@ -42,27 +43,28 @@ class Measured:
 
 
 def measured_checkpoint(
-    rows: DataFrame, id_column: str | None = None, total_of: str | None = None
+    rows: DataFrame | Measured, range_of: str | None = None, total_of: str | None = None
 ) -> Measured:
-    """Checkpoint the rows, and measure them in the same pass."""
-    figures = _sizes(rows)
-    if id_column:
-        figures += [F.min(id_column).alias("least_id"), F.max(id_column).alias("greatest_id")]
-    if total_of:
-        figures += [F.sum(total_of).alias("total")]
+    """Checkpoint the rows and measure them in the same pass, unless the caller has done so."""
+    if isinstance(rows, Measured):
+        return rows
     observation = Observation()
-    stored = checkpoint(rows.observe(observation, *figures))
+    stored = checkpoint(rows.observe(observation, *_figures(rows, range_of, total_of)))
     return Measured(stored, **observation.get)
 
 
-def measure(stored: DataFrame) -> Measured:
+def measure(stored: DataFrame, range_of: str | None = None) -> Measured:
     """Measure rows that are stored already, with one scan."""
-    return Measured(stored, **stored.agg(*_sizes(stored)).first().asDict())
+    return Measured(stored, **stored.agg(*_figures(stored, range_of)).first().asDict())
 
 
-def _sizes(rows: DataFrame) -> list[Column]:
-    n_bytes = F.expr(f"coalesce(sum({_row_bytes('', rows.schema)}), 0)")
-    return [F.count("*").alias("n_rows"), n_bytes.alias("n_bytes")]
+def _figures(rows: DataFrame, range_of: str | None, total_of: str | None = None) -> list[Column]:
+    figures = {"n_rows": "count(*)", "n_bytes": f"coalesce(sum({_row_bytes('', rows.schema)}), 0)"}
+    if range_of:
+        figures |= {"least": f"min({range_of})", "greatest": f"max({range_of})"}
+    if total_of:
+        figures |= {"total": f"sum({total_of})"}
+    return [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
 
 
 def _row_bytes(prefix: str, fields: T.StructType) -> str:

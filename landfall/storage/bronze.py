@@ -11,10 +11,10 @@ from landfall.operators.keyed import last_per_key
 from landfall.runtime.sizes import measured_checkpoint
 from landfall.schemas import BRONZE_OBJECTS, BYTES, INT, LONG, STRING, TIME, schema
 from landfall.sources.tables import no_rows
-from landfall.storage.versioned import VersionedTable
+from landfall.storage.versioned import Mark, VersionedTable
 
-# One row per chunk. From ``landed_by`` to ``member`` the columns tell where a file came from.
-BRONZE = schema(
+# One row per landed file. From ``landed_by`` to ``member`` the columns tell where it came from.
+LANDINGS = schema(
     object_key=STRING,
     datasource=STRING,
     filename=STRING,
@@ -29,11 +29,13 @@ BRONZE = schema(
     member=STRING,
     n_bytes=LONG,
     sha256=STRING,
-    chunk_no=INT,
-    content=BYTES,
-    folder=STRING,
 )
 
+# One row per chunk.
+BRONZE = schema(*LANDINGS, chunk_no=INT, content=BYTES, folder=STRING)
+
+_INVENTORIED = "store version"
+
 
 class BronzeStore:
     """Files under their object keys. Writing a key again replaces that file and no other.
@@ -44,6 +46,7 @@ class BronzeStore:
 
     def __init__(self, spark: SparkSession, path: str, inherited: DataFrame | None = None) -> None:
         self._table = VersionedTable(spark, path, BRONZE, ["folder"], CHUNK_WRITE_OPTIONS)
+        self._inventory = VersionedTable(spark, f"{path}/inventory", LANDINGS)
         self._inherited = no_rows(spark, BRONZE_OBJECTS) if inherited is None else inherited
 
     def version(self) -> int:
@@ -55,14 +58,29 @@ class BronzeStore:
         place = {"version": F.lit(self.version() + 1), "folder": _folder_of(F.col("datasource"))}
         self._table.append(chunks.withColumns(place))
 
+    def take_inventory(self) -> None:
+        """Copy the narrow columns of what has been written since the last call to a small table.
+
+        Asking what the store holds then opens that table, not each of the files with the bytes.
+        """
+        done, version = self._inventory.commit().marks.get(_INVENTORIED, 0), self.version()
+        if done < version:
+            recent = self.landings(after=done).hint("rebalance")
+            self._inventory.append(recent, Mark(_INVENTORIED, version))
+
     def keys(self) -> DataFrame:
         """The keys that are taken, inherited ones included. Reads no bytes."""
         return self.landings().select("object_key").union(self._inherited.select("object_key"))
 
     def landings(self, after: int = 0) -> DataFrame:
         """One row for each time a file was written after the given version. Reads no bytes."""
-        chunks = self._table.read_appended(after)
-        return chunks.where(F.col("chunk_no") == 0).drop("chunk_no", "content")
+        inventory = self._inventory.commit()
+        done = inventory.marks.get(_INVENTORIED, 0)
+        chunks = self._table.read_appended(max(after, done))
+        recent = chunks.where(F.col("chunk_no") == 0).select(LANDINGS.names)
+        if done <= after:
+            return recent
+        return self._inventory.read(inventory).where(F.col("version") > after).union(recent)
 
     def files(self, after: int = 0) -> DataFrame:
         """The current file under each key written after the given version, measured as stored."""

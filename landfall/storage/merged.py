@@ -14,6 +14,7 @@ class MergedTable:
     ``merge`` takes and returns rows of the table's schema, and must give the same result however
     they are split up and merged in stages. That is what makes a stream's result independent of
     arrival order and batch boundaries. After ``max_pending`` updates the table is rewritten merged.
+    ``view`` is a last step for readers that cannot be taken in stages.
     """
 
     def __init__(
@@ -22,10 +23,12 @@ class MergedTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame],
+        view: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         max_pending: int = 16,
     ) -> None:
         self._table = VersionedTable(spark, path, schema)
         self._merge = merge
+        self._view = view
         self._max_pending = max_pending
 
     def update(self, rows: DataFrame, mark: Mark | None = None) -> None:
@@ -41,7 +44,7 @@ class MergedTable:
         """The current rows."""
         commit = self.commit()
         rows = self._table.read(commit)
-        return self._merge(rows) if len(commit.folders) > 1 else rows
+        return self._view(self._merge(rows) if len(commit.folders) > 1 else rows)
 
     def compact(self) -> DataFrame:
         """Store the rows merged, so that readers have nothing left to do, and return them."""

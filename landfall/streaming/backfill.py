@@ -30,6 +30,9 @@ INSTALMENTS = 3
 # Instalments wait in the inbox below a name that Spark's file source ignores.
 _HELD = "_held"
 
+# Small row groups let several tasks share one delivered file.
+_GROUP_BYTES = 4 * 2**20
+
 Result = TypeVar("Result")
 
 
@@ -91,8 +94,7 @@ def stream_retry_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """The bursts of failed attempts, flagged where they used up both retries."""
-    bursts = backfill(spark, data_dir, out_dir, update_retry_bursts, "downloads")
-    return bursts.compact().drop("last_response_id")
+    return backfill(spark, data_dir, out_dir, update_retry_bursts, "downloads").compact()
 
 
 def backfill(
@@ -113,7 +115,8 @@ def backfill(
     for table in tables:
         rows = read_table(spark, data_dir, table)
         numbered = rows.withColumn("instalment", _instalment(rows, in_order))
-        numbered.write.partitionBy("instalment").parquet(f"{inbox}/{table}/{_HELD}")
+        writer = numbered.write.partitionBy("instalment").option("parquet.block.size", _GROUP_BYTES)
+        writer.parquet(f"{inbox}/{table}/{_HELD}")
 
     for number in range(INSTALMENTS):
         for table in tables:

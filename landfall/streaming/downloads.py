@@ -1,15 +1,15 @@
 """Monitoring responses as they arrive: health per host, and bursts of failures."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landfall.functions.names import host
 from landfall.functions.responses import MAX_ATTEMPTS, byte_length, is_good
 from landfall.functions.times import seconds_between, wall_clock
 from landfall.operators.keyed import last_per_key
-from landfall.schemas import BOOLEAN, DATE, INT, LONG, STRING, TIME, schema
+from landfall.schemas import DATE, INT, LONG, STRING, TIME, schema
 from landfall.storage.merged import MergedTable
 from landfall.streaming.inbox import handle_arrivals, read_inbox
 
@@ -25,7 +25,6 @@ _BURSTS = schema(
     ended_at=TIME,
     n_failures=LONG,
     last_status=INT,
-    exhausted=BOOLEAN,
     last_response_id=LONG,
 )
 
@@ -56,8 +55,12 @@ def update_download_health(spark: SparkSession, inbox: str, out_dir: str) -> Mer
 
 
 def update_retry_bursts(spark: SparkSession, inbox: str, out_dir: str) -> MergedTable:
-    """Group the newly arrived failures into bursts. A late one may join two stored bursts."""
-    bursts = MergedTable(spark, f"{out_dir}/bursts", _BURSTS, merge_bursts)
+    """Group the newly arrived failures into bursts. A late one may join two stored bursts.
+
+    Bursts are stored cut at midnight, so the days of a url that fails all the time are merged by
+    different tasks.
+    """
+    bursts = MergedTable(spark, f"{out_dir}/bursts", _BURSTS, _merge_each_day, _join_across_days)
     failures = read_inbox(spark, inbox, "downloads").where(~is_good())
     single_bursts = failures.select(
         "url",
@@ -71,26 +74,41 @@ def update_retry_bursts(spark: SparkSession, inbox: str, out_dir: str) -> Merged
     return bursts
 
 
-def merge_bursts(bursts: DataFrame) -> DataFrame:
-    """Join the bursts of a url that overlap or lie less than the gap apart.
+def _merge_each_day(bursts: DataFrame) -> DataFrame:
+    """Bursts that start in the same gap-long slot always belong together and are joined first.
 
-    Bursts that start in the same gap-long slot always belong together and are joined first. That
-    leaves the window at most one row per slot of the calendar, however often a url fails.
+    That leaves the window at most one row per slot of a day, however often a url fails.
     """
-    start = F.col("started_at")
+    start, day = F.col("started_at"), F.to_date("started_at")
     slot = F.floor(seconds_between(wall_clock(datetime(1970, 1, 1)), start) / BURST_GAP_SECONDS)
-    slots = _join_parts(bursts.withColumn("burst", slot))
+    return _join_close(_join_parts(bursts, slot), within=day).select(_BURSTS.names)
+
 
-    in_order = Window.partitionBy("url").orderBy("started_at")
+def _join_across_days(bursts: DataFrame) -> DataFrame:
+    """Only a day's first and last burst can lie near midnight, so just those leave their day."""
+    gap = timedelta(seconds=BURST_GAP_SECONDS)
+    day_before, day_after = F.to_date(F.col("started_at") - gap), F.to_date(F.col("ended_at") + gap)
+    joined = _join_close(bursts, within=F.when(day_before == day_after, day_before))
+    exhausted = (F.col("n_failures") >= MAX_ATTEMPTS).alias("exhausted")
+    return joined.select("url", "started_at", "ended_at", "n_failures", "last_status", exhausted)
+
+
+def _join_close(bursts: DataFrame, within: Column) -> DataFrame:
+    """Join the bursts of a url that agree in ``within`` and are less than the gap apart."""
+    in_order = Window.partitionBy("url", "part").orderBy("started_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    marked = slots.withColumn("is_new", seconds_between(reached, start) >= BURST_GAP_SECONDS)
-    merged = _join_parts(marked.withColumn("burst", F.count_if("is_new").over(in_order)))
-    return merged.withColumn("exhausted", F.col("n_failures") >= MAX_ATTEMPTS).select(_BURSTS.names)
+    goes_on = seconds_between(reached, F.col("started_at")) < BURST_GAP_SECONDS
+    labelled = (
+        bursts.withColumn("part", within)
+        .withColumn("opened_at", F.when(goes_on, None).otherwise(F.col("started_at")))
+        .withColumn("opened_at", F.max("opened_at").over(in_order))
+    )
+    return _join_parts(labelled, "part", "opened_at")
 
 
-def _join_parts(parts: DataFrame) -> DataFrame:
+def _join_parts(parts: DataFrame, *burst: Column | str) -> DataFrame:
     return (
-        parts.groupBy("url", "burst")
+        parts.groupBy("url", *burst)
         .agg(
             F.min("started_at").alias("started_at"),
             F.sum("n_failures").alias("n_failures"),

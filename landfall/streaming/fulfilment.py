@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from landfall.functions.responses import is_good
 from landfall.functions.times import wall_clock
-from landfall.operators.joins import lookup
+from landfall.operators.joins import narrowed
 from landfall.operators.ordered import first_at_or_after
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.schemas import BOOLEAN, LONG, STRING, TIME, schema
+from landfall.sources.tables import no_rows
 from landfall.storage.merged import MergedTable
 from landfall.storage.versioned import Mark, VersionedTable
 from landfall.streaming.inbox import handle_arrivals, read_inbox
@@ -53,15 +55,12 @@ def update_fulfilment(spark: SparkSession, inbox: str, out_dir: str) -> MergedTa
 
 def _affected(events: DataFrame, batch: int) -> DataFrame:
     """The events of the batch's urls within an hour of its time span, which prunes the scan."""
-    new = events.where(F.col("batch") == batch)
-    first, last = new.agg(F.min("time"), F.max("time")).first()
-    if first is None:
-        return new
-    near = events.where(
-        F.col("time").between(wall_clock(first) - DEADLINE, wall_clock(last) + DEADLINE)
-    )
-    urls = new.select("url").distinct()
-    return lookup(near, urls, ["url"], spread_by=["link_id", "response_id"], how="left_semi")
+    arrived = events.where(F.col("batch") == batch).select("url", "time")
+    new = measured_checkpoint(arrived, range_of="time")
+    if not new.n_rows:
+        return no_rows(events.sparkSession, _EVENTS)
+    start, end = wall_clock(new.least) - DEADLINE, wall_clock(new.greatest) + DEADLINE
+    return narrowed(events.where(F.col("time").between(start, end)), new, ["url"])
 
 
 def _new_matches(events: DataFrame, batch: int) -> DataFrame:

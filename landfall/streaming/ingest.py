@@ -15,7 +15,6 @@ from landfall.operators.rejects import rejected
 from landfall.operators.skip import unrecorded_links
 from landfall.plans.ingest import ingest
 from landfall.runtime.sizes import measured_checkpoint
-from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.versioned import Mark, VersionedTable
@@ -42,10 +41,10 @@ def ingest_arrived_pages(
         findings = measured_checkpoint(find_links(of_datasources(pages, active)))
         lake.quarantine.add("discovery", rejected(findings.rows), mark)
         met = narrowed(handled.read(), findings, ["url"])
-        links = checkpoint(unrecorded_links(link_records(findings.rows), met))
+        links = measured_checkpoint(unrecorded_links(link_records(findings.rows), met))
         ingest(links, downloads, lake, run_time, batch=mark)
         # Last, so that a batch which is replayed finds the same links as before.
-        handled.append(links, mark)
+        handled.append(links.rows, mark)
 
     pages = read_inbox(spark, inbox, "catalog_pages")
     handle_arrivals(pages, f"{out_dir}/progress/ingest", ingest_batch)

@@ -200,7 +200,8 @@ def repair_partial_landings(t):
         for member in intact(offered(latest.get(url))):
             if (key := key_of(datasource, member.name)) not in taken:
                 taken.add(key)
-                yield {"object_key": key, "url": url, "member": member.name, **measured(member.data)}
+                file = {"object_key": key, "url": url, "member": member.name}
+                yield file | measured(member.data)
 
 
 def refresh_republished_files(t):

@@ -211,7 +211,8 @@ def withdrawn_files(t):
 
 
 def datasource_coverage(t):
-    recorded = {row["url"] for row in t["file_ledger"]} | {row["link"] for row in t["legacy_ledger"]}
+    recorded = {row["url"] for row in t["file_ledger"]}
+    recorded |= {row["link"] for row in t["legacy_ledger"]}
     pages = grouped((history[-1] for history in snapshot_histories(t)), lambda p: p["datasource"])
     for row in t["datasources"]:
         urls = {link["url"] for link in link_records(pages[row["datasource"]])}

@@ -6,8 +6,6 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import awkward_tables
 from tests.support import AS_IF_LARGE, settings, write_tables
 
-_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -16,8 +14,8 @@ def spark():
         SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        # Thousands of tiny jobs never repay the optimizing compiler or the call-site tracking.
-        .config("spark.driver.extraJavaOptions", _QUICK_START)
+        # The same small plans are built and compiled over and over.
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landfall.operators.landing import FULL_FILE_BYTES, LandingRules, plan_landing
 from landfall.operators.rejects import RejectedInput
 from landfall.operators.skip import queued_links, unrecorded_links
-from landfall.plans.ingest import ingest, ingest_to_files, run_ingest
+from landfall.plans.ingest import ingest, ingest_queue, ingest_to_files, run_ingest
 from landfall.plans.monthly import run_monthly
 from landfall.plans.outputs import quarantine_in
 from landfall.plans.relanding import (
@@ -97,6 +97,15 @@ def test_a_later_run_records_what_a_crashed_one_landed(spark, tables, out):
     assert values(lake.ledger.records_of(ZIP), "filename", "downloaded_at") == [("m7.csv", MAY)]
 
 
+def test_a_resumed_overwrite_counts_each_file_once(spark, tables, out):
+    data_dir, rules = tables(**ROWS), LandingRules(overwrite=True)
+    lake = Lake.open(spark, Locations.below(out), inherit_from=data_dir)
+    with crash_at_commit(3):
+        ingest_queue(spark, data_dir, lake, MAY, rules)
+    recorded = values(ingest_queue(spark, data_dir, lake, MAY, rules), "object_key")
+    assert recorded == [(key,) for key in sorted([*LANDED, f"{CENSUS}o.csv"])]
+
+
 def test_tasks_that_fail_once_lose_and_double_nothing(spark, tables, out):
     @F.udf("boolean")
     def on_second_attempt(_):

@@ -158,7 +158,8 @@ def test_as_of_join_finds_the_earliest_event(skewed):
 def test_median_is_exact(skewed):
     groups = grouped(skewed.dropna().collect(), lambda row: row["key"])
     found = exact_median(skewed.dropna(subset="key"), ["key"], "value", into="median")
-    assert dict(values(found)) == {k: median(r["value"] for r in rows) for k, rows in groups.items()}
+    expected = {key: median(row["value"] for row in rows) for key, rows in groups.items()}
+    assert dict(values(found)) == expected
 
 
 def test_trails(spark):

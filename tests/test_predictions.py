@@ -89,8 +89,9 @@ def test_failure_model_beats_the_constant_and_is_stored(spark, sample_dir, out):
 
     [reported] = values(read_saved(spark, f"{out}/evaluation"))
     assert reported == pytest.approx((len(rows), error, constant_error))
-    again = FailureModel.load(spark, f"{out}/model").score(read_table(spark, sample_dir, "downloads"))
-    assert set(values(scored, "response_id", "p_fail")) < set(values(again, "response_id", "p_fail"))
+    stored, columns = FailureModel.load(spark, f"{out}/model"), ("response_id", "p_fail")
+    again = stored.score(read_table(spark, sample_dir, "downloads"))
+    assert set(values(scored, *columns)) < set(values(again, *columns))
 
 
 def test_outcomes_of_scored_attempts_change_no_score(spark, sample_dir, tables):

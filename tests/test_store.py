@@ -52,6 +52,14 @@ def test_reading_one_datasource_opens_no_other_folder(packed, out):
     assert bytes_by_key(packed.chunks("census")) == expected
 
 
+def test_after_an_inventory_the_keys_are_known_without_opening_the_files(packed, out):
+    for _ in range(2):
+        packed.take_inventory()
+    for file in Path(out, "bronze").glob("write=*/*/*.parquet"):
+        file.write_bytes(b"unreadable on purpose")
+    assert sorted(key for (key,) in values(packed.keys())) == sorted(FILES)
+
+
 def test_packing_again_takes_only_what_changed(spark, packed, tables, out):
     key = "bronze/portal/census/a.csv"
     rows = [row for row in objects(FILES | {"stray": b""}) if row["object_key"] != key]
