@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from landfall import reasons
 from landfall.functions.names import ANY_MEMBER, DATA_MEMBER, file_format
 from landfall.functions.responses import is_good
+from landfall.operators.rejects import rejected
 from landfall.schemas import BYTES, INT, LONG, STRING, schema
 from landfall.tasks import entries
 from landfall.tasks.entries import Entry, MemberReader
@@ -101,6 +102,11 @@ def intact_members(opened: DataFrame) -> DataFrame:
     return members(opened).where(F.col("reason").isNull()).drop("reason")
 
 
+def archive_rejects(opened: DataFrame, archive: str = "response_id") -> DataFrame:
+    """The unreadable archives and damaged members, with the column that names their ``archive``."""
+    return rejected(opened).select(archive, "member_pos", "member", "reason")
+
+
 def _open(
     bodies: DataFrame, rule: str, route: Column | None, read: MemberReader, outputs: StructType
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.runtime.workspace import checkpoint
 
 
@@ -62,36 +63,32 @@ def over_ordered(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: RunningSum | Previous
 ) -> DataFrame:
     """Add a column for each measure, taken over each key's rows in ascending ``order``."""
-    sliced = checkpoint(
-        rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*keys))
-    carries = {name: f"_carried_{name}" for name in measures}
+    ranged = rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
+    sliced = measured_checkpoint(ranged, range_of="_slice")
+    group = F.struct(*keys).alias("_group")
 
-    summaries = sliced.groupBy("_slice", "_group").agg(
-        *[measure.summary(order).alias(name) for name, measure in measures.items()]
+    # Each slice gets a task of its own. Hashing would put several of a hot key's slices together.
+    in_slice = Window.partitionBy("_slice", *keys)
+    local = sliced.rows.repartitionById((sliced.greatest or 0) + 1, "_slice").select(
+        "*", group, *[m.carried(m.value, in_slice, order).alias(n) for n, m in measures.items()]
     )
-    across_slices = Window.partitionBy("_group")
-    carried = summaries.select(
-        "_slice",
-        "_group",
-        *[
-            measure.carried(F.col(name), across_slices, ["_slice"]).alias(carries[name])
-            for name, measure in measures.items()
-        ],
-    ).dropna(how="all", subset=list(carries.values()))
 
-    in_slice = Window.partitionBy("_slice", *keys)
-    local = sliced.withColumns(
-        {name: m.carried(m.value, in_slice, order) for name, m in measures.items()}
+    summaries = sliced.rows.groupBy("_slice", group).agg(
+        *[measure.summary(order).alias(name) for name, measure in measures.items()]
     )
+    across_slices = Window.partitionBy("_group")
+    carries = {
+        f"_carried_{name}": measure.carried(F.col(name), across_slices, ["_slice"])
+        for name, measure in measures.items()
+    }
     # Only a slice's first and last group reach into other slices: at most two rows per slice.
-    joined = local.withColumn("_group", F.struct(*keys)).join(
-        F.broadcast(carried), ["_slice", "_group"], "left"
-    )
+    carried = summaries.withColumns(carries).drop(*measures).dropna("all", subset=list(carries))
+
     results = [
-        measure.result(F.col(name), F.col(carries[name])).alias(name)
+        measure.result(F.col(name), F.col(f"_carried_{name}")).alias(name)
         for name, measure in measures.items()
     ]
+    joined = local.join(F.broadcast(carried), ["_slice", "_group"], "left")
     return joined.select(*rows.columns, *results)
 
 

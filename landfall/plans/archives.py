@@ -7,6 +7,7 @@ from landfall import reasons
 from landfall.functions.names import DATA_MEMBER, PROTOTYPE_MEMBER, basename, extension
 from landfall.functions.responses import byte_length
 from landfall.operators.archives import (
+    archive_rejects,
     downloaded_archives,
     extract_members,
     intact_members,
@@ -28,7 +29,7 @@ from landfall.storage.versioned import save_table
 def archive_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """An inventory of every entry of every archive. Unreadable archives go to the quarantine."""
     listed = checkpoint(list_members(_archives(spark, data_dir)))
-    _quarantine_rejects(listed, output_folder(spark, out_dir))
+    quarantine_in(spark, output_folder(spark, out_dir)).add("archives", archive_rejects(listed))
     return members(listed).select(
         "response_id",
         "member_pos",
@@ -42,7 +43,7 @@ def archive_members(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def archive_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unpack all csv and txt members into the ``members`` table, and tell which are damaged."""
-    stored = store_members(extract_members(_archives(spark, data_dir)), out_dir)
+    stored = _store_members(spark, data_dir, output_folder(spark, out_dir))
     return members(without_bytes(stored)).select(
         "response_id",
         "member_pos",
@@ -57,7 +58,7 @@ def archive_member_chunks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Unpack all csv and txt members into the ``members`` table, and list its 8 MiB chunks."""
-    stored = store_members(extract_members(_archives(spark, data_dir)), out_dir)
+    stored = _store_members(spark, data_dir, output_folder(spark, out_dir))
     return intact_members(stored).select(
         "response_id",
         "member_pos",
@@ -168,24 +169,18 @@ def nested_archive_expand(
     )
 
 
-def store_members(extracted: DataFrame, out_dir: str | None) -> DataFrame:
-    """Write unpacked chunks straight to the ``members`` table, and quarantine what was damaged.
+def _store_members(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+    """Unpack straight into the ``members`` table, and quarantine what was damaged.
 
     A damaged member or unreadable archive keeps a row there, with its reason and without bytes, so
     that the bodies are read once and nothing is staged or shuffled.
     """
-    out = output_folder(extracted.sparkSession, out_dir)
+    extracted = extract_members(_archives(spark, data_dir))
     stored = save_table(extracted, f"{out}/members", CHUNK_WRITE_OPTIONS)
-    _quarantine_rejects(stored, out)
+    quarantine_in(spark, out).add("archives", archive_rejects(stored))
     return stored
 
 
 def _archives(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     archives = downloaded_archives(read_table(spark, data_dir, "downloads"))
     return archives.select("response_id", *columns, "content")
-
-
-def _quarantine_rejects(opened: DataFrame, out: str) -> None:
-    archive = opened.columns[0]
-    rejects = rejected(opened).select(archive, "member_pos", "member", "reason")
-    quarantine_in(opened.sparkSession, out).add("archives", rejects)

@@ -8,7 +8,7 @@ from landfall.functions import delimited
 from landfall.functions.names import basename, is_well_formed, key_datasource
 from landfall.operators.ordered import RunningSum, over_ordered
 from landfall.operators.records import read_records
-from landfall.operators.rejects import with_reason
+from landfall.operators.rejects import rejected
 from landfall.plans.outputs import output_folder, quarantine_in
 from landfall.runtime.sizes import measured_checkpoint
 from landfall.sources.tables import read_for_parsing, read_table
@@ -52,20 +52,21 @@ def bronze_read_records(
     file is too large to leave to one task; only the records of such files are shuffled.
     """
     is_csv, is_binary = _key_ends_in("csv"), delimited.is_binary(F.col("content"))
-    is_large = F.octet_length("content") > large_file_bytes
+    size = F.octet_length("content")
+    is_large = size > large_file_bytes
+    reason = F.when(is_binary, reasons.BINARY_CONTENT).alias("reason")
     unusual = measured_checkpoint(
         read_table(spark, data_dir, "bronze_objects")
         .where(is_csv & (is_binary | is_large))
-        .select("object_key", "modified_at", (~is_binary).cast("int").alias("is_text")),
-        total_of="is_text",
+        .select("object_key", "modified_at", size.alias("n_bytes"), reason),
+        range_of="n_bytes",
     )
-    binaries = unusual.rows.where(F.col("is_text") == 0).drop("is_text")
     quarantine = quarantine_in(spark, output_folder(spark, out_dir))
-    quarantine.add("objects", with_reason(binaries, reasons.BINARY_CONTENT))
+    quarantine.add("objects", rejected(unusual.rows).drop("n_bytes"))
 
     texts = read_for_parsing(spark, data_dir, "bronze_objects").where(is_csv & ~is_binary)
     records = read_records(texts.where(~is_large))
-    if unusual.total:
+    if (unusual.greatest or 0) > large_file_bytes:
         records = records.union(read_records(texts.where(is_large), spread=True))
     return records
 

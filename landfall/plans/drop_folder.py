@@ -4,18 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.functions.names import basename
-from landfall.operators.archives import intact_members
-from landfall.operators.chunks import describe_files
-from landfall.plans.archives import store_members
+from landfall.operators.archives import EXTRACTED, archive_rejects, intact_members
+from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, describe_files
+from landfall.plans.outputs import output_folder, quarantine_in
+from landfall.schemas import STRING, schema
 from landfall.sources.drop_folder import read_drop_folder
+from landfall.storage.versioned import VersionedTable
+
+_MEMBERS = schema(*EXTRACTED, drop_name=STRING)
 
 
 def ingest_folder(spark: SparkSession, drop_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land a folder's csv files and the data members of its zip files in the ``members`` table.
 
-    Unreadable archives and damaged members go to the quarantine. Returns the landed files.
+    Unreadable archives and damaged members go to the quarantine. Running it again skips the names
+    from which anything has been landed. Returns all landed files, as read back from the table.
     """
-    stored = store_members(read_drop_folder(spark, drop_dir), out_dir)
+    out = output_folder(spark, out_dir)
+    table = VersionedTable(spark, f"{out}/members", _MEMBERS, write_options=CHUNK_WRITE_OPTIONS)
+    chunks = read_drop_folder(spark, drop_dir, done=intact_members(table.read()))
+    stored = table.read(table.append(chunks))
+    quarantine_in(spark, out).add("archives", archive_rejects(stored, "drop_name").distinct())
     return describe_files(intact_members(stored)).select(
         "drop_name",
         "member_pos",

@@ -8,24 +8,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall import reasons
-from landfall.functions.names import DATA_MEMBER
 from landfall.functions.times import wall_clock
-from landfall.operators.archives import routed_by_url, verify_members
-from landfall.operators.joins import lookup, rows_with_ids
+from landfall.operators.joins import lookup
 from landfall.operators.keyed import last_per_key
 from landfall.operators.landing import LandingPlan, LandingRules, ledger_records, plan_landing
-from landfall.operators.responses import latest_response_ids
-from landfall.operators.skip import (
-    LINK_ORDER,
-    held_pairs,
-    link_pair,
-    queued_links,
-    unrecorded_links,
-)
+from landfall.operators.skip import LINK_ORDER, queued_links, unrecorded_links
 from landfall.plans.drills import interruption
-from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder, quarantine_in
-from landfall.runtime.sizes import Measured, measured_checkpoint
+from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
+from landfall.runtime.sizes import Measured
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
@@ -189,52 +179,3 @@ def ingest_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return lookup(files, records, ["url"], spread_by=["object_key"]).select(
         *files.columns, "ledger_filename", "recorded_at"
     )
-
-
-def ingest_link_outcomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
-) -> DataFrame:
-    """A dry run that tells for every queued link whether it is skipped, rejected or accepted.
-
-    Archives are tested but nothing is landed. Rejected links go to the quarantine.
-    """
-    queue = read_table(spark, data_dir, "link_queue")
-    held = held_pairs(read_table(spark, data_dir, "file_ledger")).withColumn("seen", F.lit(True))
-    pairs = measured_checkpoint(
-        queue.groupBy(link_pair()).agg(F.min("link_id").alias("link_id")).join(held, "pair", "left")
-    )
-    fresh = pairs.rows.where(F.col("seen").isNull()).select("link_id", "pair.url")
-    verdicts = _response_verdicts(read_table(spark, data_dir, "downloads"), fresh)
-    tried = lookup(fresh, verdicts, ["url"], spread_by=["link_id"]).drop("url")
-
-    links = queue.distinct().select("*", link_pair())
-    seen = pairs.where("seen").select("pair", "seen")
-    outcome = F.coalesce(F.when(F.col("seen"), "seen"), "outcome", F.lit("repeat"))
-    judged = checkpoint(
-        lookup(links, seen, ["pair"], spread_by=["link_id"])
-        .join(tried.fillna(reasons.NO_RESPONSE), "link_id", "left")
-        .select(*queue.columns, outcome.alias("outcome"), "n_files", "n_damaged")
-    )
-    rejects = judged.where(~F.col("outcome").isin("seen", "repeat", "accepted"))
-    quarantine_in(spark, output_folder(spark, out_dir)).add(
-        "links", rejects.select(*queue.columns, F.col("outcome").alias("reason"))
-    )
-    return judged.select("link_id", "url", "outcome", "n_files", "n_damaged").fillna(0)
-
-
-def _response_verdicts(downloads: DataFrame, links: DataFrame) -> DataFrame:
-    """What the latest response of each of the links' urls would yield."""
-    latest = latest_response_ids(downloads).join(links.select("url").distinct(), "url")
-    bodies = rows_with_ids(downloads, latest.select("response_id"))
-    opened = verify_members(bodies.select("url", "status", "content"), DATA_MEMBER, routed_by_url())
-    is_member, reason = F.col("member_pos").isNotNull(), F.col("reason")
-    n_files = F.count_if(is_member & reason.isNull())
-    outcome = F.coalesce(
-        F.max(F.when(~is_member, reason)),
-        F.when(n_files == 0, reasons.NO_DATA).otherwise("accepted"),
-    )
-    return opened.groupBy("url").agg(
-        outcome.alias("outcome"),
-        n_files.alias("n_files"),
-        F.count_if(is_member & reason.isNotNull()).alias("n_damaged"),
-    )

@@ -1,58 +1,68 @@
-"""Csv and zip files that were dropped into a folder, as chunks ready to land."""
+"""Csv and zip files that were dropped into a folder, as chunks ready to land.
+
+Spark deals out the names, and each task opens its own files. The binary file source would not do:
+it skips empty files, fails on one above 2 GB, and cannot share a large one among tasks.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.names import DATA_MEMBER, basename
-from landfall.operators.archives import ARCHIVE, EXTRACTED, PLAIN, extract_members
-from landfall.runtime.workspace import checkpoint
+from landfall.operators.archives import EXTRACTED
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.schemas import INT, LONG, STRING, schema
-from landfall.tasks.dropped_files import divide_file, list_files, read_portion
+from landfall.tasks.dropped_files import DropFolder
 from landfall.tasks.rows import flat_map
 
-# A file up to this size is read as one value; a larger one is divided among several tasks.
+# About how much one task reads. A larger file is divided among several.
 PORTION_BYTES = 128 * 2**20
 
+# Opening a file counts as reading this much.
+_OPEN_COST_BYTES = 16 * 2**10
+
 _LISTING = schema(drop_name=STRING, length=LONG)
 _PORTIONS = schema(start=INT, stop=INT)
 
 
+def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``drop_name`` and ``length`` of each csv and zip file.
+
+    Names starting with ``.`` or ``_`` are ignored, which lets a sender upload under such a name
+    and then rename.
+    """
+    one_task = spark.range(1, numPartitions=1)
+    files = flat_map(one_task, lambda _: DropFolder(folder).files(), ["id"], _LISTING, [])
+    return files.where(F.col("drop_name").rlike(r"(?s)^[^._].*\.(?:csv|zip)\z"))
+
+
 def read_drop_folder(
-    spark: SparkSession, folder: str, portion_bytes: int = PORTION_BYTES
+    spark: SparkSession,
+    folder: str,
+    done: DataFrame | None = None,
+    portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
     """Each ``.csv`` file whole and the data members of each ``.zip``, under their ``drop_name``.
 
-    Spark's binary file source reads the bulk. It skips empty files and cannot return very large
-    ones, so those two kinds are taken from a listing. Names starting with ``.`` or ``_`` are
-    ignored, which lets a sender upload under such a name and then rename.
+    Files whose name is in ``done`` are not opened.
     """
-    length = F.col("length")
-    listing = flat_map(spark.range(1, numPartitions=1), list_files, [F.lit(folder)], _LISTING, [])
-    listing = checkpoint(listing.where(F.col("drop_name").rlike(r"(?s)^[^._].*\.(?:csv|zip)\z")))
-    total_bytes, n_large = listing.agg(F.sum(length), F.count_if(length > portion_bytes)).first()
-
-    regular = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", "*.{csv,zip}")
-        .load(folder)
-        .where(length.between(1, portion_bytes))
-        .select(basename("path").alias("drop_name"), "content")
-    )
-    empty = listing.where(length == 0).select("drop_name", F.lit(b"").alias("content"))
-    # Left alone, Spark would start a task, and later write a file, for every 32 small files.
-    n_tasks = max(spark.sparkContext.defaultParallelism, (total_bytes or 0) // portion_bytes)
-    route = F.when(F.col("drop_name").endswith(".csv"), PLAIN).otherwise(ARCHIVE)
-    chunks = extract_members(regular.union(empty).coalesce(n_tasks), DATA_MEMBER, route)
-    if not n_large:
-        return chunks
-    large = listing.where(length > portion_bytes).repartition(n_large)
-    return chunks.unionByName(_read_in_portions(large, folder, portion_bytes))
+    files = list_drop_folder(spark, folder)
+    if done is not None:
+        files = files.join(done.select("drop_name").distinct(), "drop_name", "left_anti")
+    listing = measured_checkpoint(files, range_of="length", total_of="length")
 
+    source = DropFolder(folder)
+    name, is_large = ["drop_name"], F.col("length") > portion_bytes
+    cost = (listing.total or 0) + listing.n_rows * _OPEN_COST_BYTES
+    n_tasks = max(spark.sparkContext.defaultParallelism, min(listing.n_rows, cost // portion_bytes))
+
+    small = listing.rows.where(~is_large).repartition(n_tasks)
+    chunks = flat_map(small, source.read, name, EXTRACTED, name)
+    if (listing.greatest or 0) <= portion_bytes:
+        return chunks
 
-def _read_in_portions(files: DataFrame, folder: str, portion_bytes: int) -> DataFrame:
-    file = [F.lit(folder), "drop_name"]
-    sizes = ["length", F.lit(portion_bytes)]
-    portions = checkpoint(flat_map(files, divide_file, [*file, *sizes], _PORTIONS, ["drop_name"]))
-    spread = portions.repartition(portions.count())
-    wanted = ["start", "stop", F.lit(DATA_MEMBER)]
-    return flat_map(spread, read_portion, [*file, *wanted], EXTRACTED, ["drop_name"])
+    large = listing.rows.where(is_large).repartition(n_tasks)
+    divide = partial(source.divide, portion_bytes=portion_bytes)
+    portions = measured_checkpoint(flat_map(large, divide, [*name, "length"], _PORTIONS, name))
+    spread = portions.rows.repartition(portions.n_rows)
+    return chunks.union(flat_map(spread, source.read, [*name, "start", "stop"], EXTRACTED, name))

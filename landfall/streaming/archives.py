@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from landfall import reasons
 from landfall.operators.archives import (
     EXTRACTED,
+    archive_rejects,
     downloaded_archives,
     extract_members,
     intact_members,
@@ -13,7 +14,6 @@ from landfall.operators.archives import (
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS
 from landfall.operators.joins import rows_with_ids
 from landfall.operators.keyed import last_per_key
-from landfall.operators.rejects import rejected
 from landfall.operators.responses import RESPONSE_ORDER
 from landfall.schemas import LONG, STRING, TIME, schema
 from landfall.storage.merged import MergedTable
@@ -75,8 +75,7 @@ def land_newest_editions(spark: SparkSession, inbox: str, out_dir: str) -> Editi
         if store.has_promoted(mark):
             return
         stored = store.add(extract_members(batch), mark)
-        rejects = rejected(stored).select("response_id", "member_pos", "member", "reason")
-        quarantine.add("archives", rejects, mark)
+        quarantine.add("archives", archive_rejects(stored), mark)
         store.promote(stored, mark)
 
     archives = downloaded_archives(read_inbox(spark, inbox, "downloads"))

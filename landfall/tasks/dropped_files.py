@@ -3,11 +3,13 @@
 import hashlib
 import io
 from collections.abc import Iterator
-from typing import NamedTuple
+from dataclasses import dataclass
+from functools import cached_property
+from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
 
-from landfall.functions.names import ANY_MEMBER
+from landfall.functions.names import ANY_MEMBER, DATA_MEMBER
 from landfall.tasks import entries
 from landfall.tasks.entries import CHUNK_BYTES, Entry
 from landfall.tasks.files import locate, open_file
@@ -27,38 +29,50 @@ class Portion(NamedTuple):
     stop: int
 
 
-def list_files(folder: str) -> Iterator[ListedFile]:
-    """The names and lengths of the folder's files; none is opened."""
-    system, path = locate(folder)
-    for file in system.get_file_info(fs.FileSelector(path)):
-        if file.is_file:
-            yield ListedFile(file.base_name, file.size)
-
-
-def divide_file(folder: str, name: str, length: int, portion_bytes: int) -> Iterator[Portion]:
-    """Portions that unpack to about ``portion_bytes``. Of an archive only the directory is read."""
-    if name.endswith(".zip"):
-        with open_file(folder, name) as stream:
-            listed = entries.archive_entries(stream, ANY_MEMBER, entries.describe_member)
-            sizes = [entry.n_bytes or 0 for entry in listed]
-    else:
-        sizes = [CHUNK_BYTES] * entries.chunk_count(length)
-    start = total = 0
-    for stop, size in enumerate(sizes, 1):
-        total += size
-        if total >= portion_bytes or stop == len(sizes):
-            yield Portion(start, stop)
-            start, total = stop, 0
-
-
-def read_portion(folder: str, name: str, start: int, stop: int, rule: str) -> Iterator[Entry]:
-    """The chunks of one portion. The first portion of a plain file also takes its digest."""
-    with open_file(folder, name) as stream:
+@dataclass
+class DropFolder:
+    """A folder as one task sees it. The task connects to its file system on first use."""
+
+    location: str
+
+    def files(self) -> Iterator[ListedFile]:
+        """The names and lengths of the folder's files; none is opened."""
+        system, path = self._located
+        for file in system.get_file_info(fs.FileSelector(path)):
+            if file.is_file:
+                yield ListedFile(file.base_name, file.size)
+
+    def divide(self, name: str, length: int, portion_bytes: int) -> Iterator[Portion]:
+        """Portions that unpack to about ``portion_bytes``, going by an archive's directory."""
         if name.endswith(".zip"):
-            places = range(start, stop)
-            yield from entries.archive_entries(stream, rule, entries.extract_member, places)
+            with self._open(name) as stream:
+                listed = entries.archive_entries(stream, ANY_MEMBER, entries.describe_member)
+                sizes = [entry.n_bytes or 0 for entry in listed]
         else:
-            digest = None if start else hashlib.file_digest(stream, "sha256").hexdigest()
-            whole = Entry(0, None, stream.seek(0, io.SEEK_END), digest)
-            stream.seek(start * CHUNK_BYTES)
-            yield from entries.chunks_of(whole, stream, range(start, stop))
+            sizes = [CHUNK_BYTES] * entries.chunk_count(length)
+        start = total = 0
+        for stop, size in enumerate(sizes, 1):
+            total += size
+            if total >= portion_bytes or stop == len(sizes):
+                yield Portion(start, stop)
+                start, total = stop, 0
+
+    def read(self, name: str, start: int = 0, stop: int | None = None) -> Iterator[Entry]:
+        """The chunks of a file, or of one portion. A plain file's first also takes its digest."""
+        span = None if stop is None else range(start, stop)
+        with self._open(name) as file:
+            if name.endswith(".zip"):
+                yield from entries.archive_entries(file, DATA_MEMBER, entries.extract_member, span)
+            else:
+                digest = None if start else hashlib.file_digest(file, "sha256").hexdigest()
+                whole = Entry(0, None, file.seek(0, io.SEEK_END), digest)
+                file.seek(start * CHUNK_BYTES)
+                yield from entries.chunks_of(whole, file, span)
+
+    @cached_property
+    def _located(self) -> tuple[fs.FileSystem, str]:
+        return locate(self.location)
+
+    def _open(self, name: str) -> BinaryIO:
+        system, path = self._located
+        return open_file(system, f"{path}/{name}")

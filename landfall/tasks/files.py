@@ -8,6 +8,8 @@ from uuid import uuid4
 
 from pyarrow import NativeFile, fs
 
+_REQUEST_BYTES = 4 * 2**20
+
 
 class StorageError(Exception):
     """The file system failed. Unlike bad data, this must fail the task so that it is retried."""
@@ -20,10 +22,13 @@ def locate(folder: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
 
 
-def open_file(folder: str, name: str) -> BinaryIO:
-    """Open a file for reading at any position."""
-    system, path = locate(folder)
-    return io.BufferedReader(_Source(system.open_input_file(f"{path}/{name}")), 2**20)
+def open_file(system: fs.FileSystem, path: str) -> BinaryIO:
+    """Open a file for reading at any position. A small one is fetched in a single request."""
+    file = system.open_input_file(path)
+    if file.size() > _REQUEST_BYTES:
+        return io.BufferedReader(_Source(file), _REQUEST_BYTES)
+    with file:
+        return io.BytesIO(file.read())
 
 
 def write_file(system: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:

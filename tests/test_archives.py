@@ -3,6 +3,7 @@
 import hashlib
 import random
 import zipfile
+from pathlib import Path
 
 import pytest
 
@@ -127,6 +128,18 @@ def test_drop_folder(spark, drop, out):
     ]
 
 
+def test_a_second_run_takes_new_files_and_those_that_landed_nothing(spark, drop, out):
+    folder = drop({"a.csv": b"a", "mended.zip": b"cut", "broken.zip": b"cut"})
+    ingest_folder(spark, folder, out)
+    later = {"a.csv": b"not read", "b.csv": b"bb", "mended.zip": zip_of(("c.csv", b"ccc"))}
+    for name, content in later.items():
+        Path(folder, name).write_bytes(content)
+    landed = values(ingest_folder(spark, folder, out), "filename", "n_bytes")
+    assert landed == [("a.csv", 1), ("b.csv", 2), ("c.csv", 3)]
+    rejects = values(quarantine_in(spark, out).read("archives"), "drop_name")
+    assert rejects == [("broken.zip",), ("mended.zip",)]
+
+
 def test_empty_drop_folder(spark, drop):
     assert ingest_folder(spark, drop({})).isEmpty()
 
@@ -143,3 +156,9 @@ def test_large_dropped_files_are_shared_among_tasks(spark, drop):
     unpacked = chunks.where("drop_name = 'many.zip'")
     assert bytes_by_key(unpacked, "member") == members
     assert len(set(unpacked.selectExpr("spark_partition_id()").collect())) > 1
+
+
+def test_a_dropped_archive_too_large_for_one_request(spark, drop):
+    members = {"a.csv": LARGE, "b.csv": b"b"}
+    folder = drop({"stored.zip": zip_of(*members.items(), method=zipfile.ZIP_STORED)})
+    assert bytes_by_key(read_drop_folder(spark, folder), "member") == members

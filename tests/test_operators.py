@@ -140,7 +140,7 @@ def test_sliced_windows_equal_plain_ones(skewed):
         F.first(value, True).over(group.rowsBetween(1, Window.unboundedFollowing)),
     )
     assert values(sliced) == values(plain)
-    assert largest_task_share(sliced.where("key = 'hot' AND total >= 0")) < 0.6
+    assert largest_task_share(sliced.where("key = 'hot' AND total >= 0")) < 0.35
 
 
 def test_as_of_join_finds_the_earliest_event(skewed):
