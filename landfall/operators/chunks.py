@@ -11,8 +11,10 @@ from landfall.functions.responses import byte_length
 from landfall.tasks.entries import CHUNK_BYTES
 
 # Parquet's defaults suit small rows. These keep a writer's buffer and a reader's batch, which is at
-# most a row group, to a few chunks.
+# most a row group, to a few chunks. On delimited text, fast zstd saves a third over snappy.
 CHUNK_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
     "parquet.block.size": str(4 * CHUNK_BYTES),
     "parquet.column.statistics.enabled#content": "false",
     "parquet.page.size.row.check.min": "1",

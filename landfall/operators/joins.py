@@ -1,5 +1,6 @@
 """Joins that hold up when one key has most of the rows, or one side carries the bytes."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +13,10 @@ BROADCAST_LIMIT = "spark.landfall.broadcastLimit"
 _DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 
 _ID_BYTES = ROW_BYTES + SLOT_BYTES
-_MIN_SALTS = 1024
+
+# A salted join cuts its rows into shares, several per task so that chance evens them out.
+_SHARES_PER_PARTITION = 4
+_MIN_SHARES = 1024
 
 
 def lookup(
@@ -42,15 +46,14 @@ def salted_join(
     spread_by: Sequence[Column | str],
     how: str = "left",
 ) -> DataFrame:
-    """A shuffle join that spreads each key's rows over many tasks by a hash of ``spread_by``.
+    """A shuffle join that spreads a hot key's rows over many tasks by a hash of ``spread_by``.
 
-    A row of ``table`` is copied only for the salts that its key really uses, so rare keys cost
-    nothing extra and nobody has to know in advance which keys are hot. There are at least as many
-    salts as shuffle partitions.
+    A key gets salts in proportion to its share of ``rows``, and its row of ``table`` is copied for
+    each. All other keys have a single salt and cost what they would in a plain join.
     """
-    n_salts = max(_MIN_SALTS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(n_salts)))
-    copies = table.join(salted.select(*on, "_salt").distinct(), list(on))
+    n_salts = _salts_per_key(rows, on)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
+    copies = table.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
@@ -102,6 +105,25 @@ def fits_broadcast(table: Measured) -> bool:
     return table.n_bytes <= _limit(table.rows)
 
 
+def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
+    """How many shares a row's key fills, rounded up to a power of two.
+
+    Only hashes of the keys are counted. Fewer keys than there are shares can fill more than one,
+    which bounds what is collected.
+    """
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_shares = max(_MIN_SHARES, _SHARES_PER_PARTITION * n_partitions)
+    key = F.xxhash64(*on)
+    counts = rows.groupBy(key.alias("key")).count()
+    shares = F.col("count") * n_shares / counts.select(F.sum("count")).scalar()
+    hot = counts.where((shares > 1) & (F.col("count") > 1)).select("key", F.ceil(F.log2(shares)))
+    by_power = defaultdict(list)
+    for hashed, power in hot.collect():
+        by_power[power].append(hashed)
+    cases = [F.when(key.isin(hashes), 2**power) for power, hashes in by_power.items()]
+    return F.coalesce(*cases, F.lit(1))
+
+
 def _filtered_in_scan(table: DataFrame, ids: Measured, name: str) -> tuple[DataFrame, bool]:
     """The table without the other ids as far as a broadcast can tell, and whether that is all."""
     in_range = _in_range(table, ids, name)

@@ -27,7 +27,11 @@ from landfall.storage.versioned import save_table
 
 
 def archive_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """An inventory of every entry of every archive. Unreadable archives go to the quarantine."""
+    """An inventory of every entry of every archive. Unreadable archives go to the quarantine.
+
+    Folders and repeated names are entries too, numbered from 0 in ``member_pos``. Sizes and
+    checksum are what the central directory claims, since nothing is unpacked.
+    """
     listed = checkpoint(list_members(_archives(spark, data_dir)))
     quarantine_in(spark, output_folder(spark, out_dir)).add("archives", archive_rejects(listed))
     return members(listed).select(
@@ -42,7 +46,11 @@ def archive_members(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def archive_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Unpack all csv and txt members into the ``members`` table, and tell which are damaged."""
+    """Unpack all csv and txt members into the ``members`` table, and tell which are damaged.
+
+    A member is ``intact`` if it unpacks and matches its checksum. Only then are its bytes stored
+    and its size and digest reported; a damaged one does not affect the rest of its archive.
+    """
     stored = _store_members(spark, data_dir, output_folder(spark, out_dir))
     return members(without_bytes(stored)).select(
         "response_id",
@@ -57,7 +65,11 @@ def archive_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def archive_member_chunks(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Unpack all csv and txt members into the ``members`` table, and list its 8 MiB chunks."""
+    """Unpack all csv and txt members into the ``members`` table, and list its 8 MiB chunks.
+
+    Joining a member's chunks by ``chunk_no`` gives its bytes back. An empty member has one empty
+    chunk and a damaged one has none. Sizes and digests are taken from the stored chunks.
+    """
     stored = _store_members(spark, data_dir, output_folder(spark, out_dir))
     return intact_members(stored).select(
         "response_id",
@@ -69,7 +81,11 @@ def archive_member_chunks(
 
 
 def archive_member_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The members that only one of the job's and the prototype's selection rules keeps."""
+    """The members that only one of the job's and the prototype's selection rules keeps.
+
+    The job goes by the extension in any case, so only it keeps ``x.CSV`` and ``y.txt``. The
+    prototype looks for ``.csv`` anywhere in the name, so only it keeps ``a.csv.bak``.
+    """
     by_job = F.col("member").rlike(DATA_MEMBER)
     kept_by = F.when(by_job, "job").otherwise("prototype")
     return (
@@ -80,7 +96,11 @@ def archive_member_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test every entry of every archive; give a verdict and the intact data files it holds."""
+    """Test every entry of every archive; give a verdict and the intact data files it holds.
+
+    An archive is ``unreadable`` without a central directory, ``damaged`` if any entry fails its
+    test, ``no_data`` if it has no csv or txt member, and otherwise ``ok``.
+    """
     is_data = F.col("reason").isNull() & F.col("member").rlike(DATA_MEMBER)
     # A group is one archive's directory, which came out of a single input row.
     data_members = F.sort_array(F.collect_list(F.when(is_data, F.struct("member_pos", "member"))))
@@ -110,7 +130,11 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By file extension, what the member filter keeps and drops from each url's latest archive."""
+    """By file extension, what the member filter keeps and drops from each url's latest archive.
+
+    Folders are left out, and sizes are those that the directories state. A large total under an
+    extension that is not ``kept`` points at data which never reaches the store.
+    """
     listed = checkpoint(list_members(_archives(spark, data_dir, "url", "fetched_at")))
     totals = (
         of_latest_responses(listed)
@@ -130,7 +154,8 @@ def archive_yield(spark: SparkSession, data_dir: str) -> DataFrame:
 def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data files that were added, removed or changed each time an archive was republished.
 
-    Only the central directories are compared; nothing is unpacked.
+    Each readable download of a url is compared with the one before it. Members are matched by their
+    full name and differ if checksum or size does, so only central directories are read.
     """
     archives = _archives(spark, data_dir, "url", "fetched_at")
     listed = checkpoint(accepted(list_members(archives, DATA_MEMBER)))
@@ -154,7 +179,8 @@ def nested_archive_expand(
 ) -> DataFrame:
     """Find the data files in archives inside archives, which the member filter throws away.
 
-    What is unreadable, damaged or nested deeper than ``max_depth`` goes to the quarantine.
+    ``member_path`` gives the places that lead to a file, outermost first, as in ``3/0``. What is
+    unreadable, damaged or nested deeper than ``max_depth`` goes to the quarantine.
     """
     found = checkpoint(verify_nested_members(_archives(spark, data_dir), max_depth))
     quarantine = quarantine_in(spark, output_folder(spark, out_dir))

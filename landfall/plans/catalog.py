@@ -18,7 +18,11 @@ from landfall.sources.tables import read_for_parsing, read_table
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files that were added, removed or renamed between successive snapshots of a page."""
+    """The files that were added, removed or renamed between successive snapshots of a page.
+
+    A snapshot is a fetch that returned the page, so an outage is not mistaken for a removal. A file
+    goes by the name of its first link on the page; moving a link changes nothing.
+    """
     listings = _listings(spark, data_dir)
     names = listings.select("fetch_id", F.inline("links")).select(
         "fetch_id", "url", F.col("display_name").alias("value")
@@ -35,7 +39,11 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods in which a page offered a file: one row per unbroken run of snapshots."""
+    """The periods in which a page offered a file: one row per unbroken run of snapshots.
+
+    ``listed_until`` is the time of the first snapshot that lacks the file, and null while it is
+    still on offer. A file that is withdrawn and comes back has a row for each period.
+    """
     listings = _listings(spark, data_dir)
     numbered = over_ordered(
         listings.drop("links"),
@@ -64,7 +72,11 @@ def link_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recorded files that no page offers any more, so that the landed copy may be the only one."""
+    """Recorded files that no page offers any more, so that the landed copy may be the only one.
+
+    A file counts if some snapshot listed it and no page's latest snapshot does. Failed fetches are
+    no snapshots and so withdraw nothing.
+    """
     listings = _listings(spark, data_dir)
     current = latest_fetches(listings).select("fetch_id", F.lit(True).alias("is_current"))
     withdrawn = (
@@ -84,7 +96,11 @@ def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def datasource_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each configured datasource, the share of the files now on offer that a ledger holds."""
+    """For each configured datasource, the share of the files now on offer that a ledger holds.
+
+    What is on offer is read from each page's latest snapshot. A url counts as recorded under any
+    name or datasource, in either ledger. ``coverage`` is null where nothing is on offer.
+    """
     pages = current_pages(snapshots(read_table(spark, data_dir, "catalog_pages")))
     offers = checkpoint(pages.select("datasource", DEFAULT_RULE.named_links()["url"].alias("urls")))
     recorded = recorded_urls(

@@ -17,7 +17,11 @@ LARGE_FILE_BYTES = 4 * 2**20
 
 
 def bronze_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How to open each csv or txt object: encoding, line ending, delimiter, header and length."""
+    """How to open each csv or txt object: encoding, line ending, delimiter, header and length.
+
+    A file is ``utf-8`` if all its bytes are valid as such, and otherwise ``latin-1``. Line ending
+    and delimiter are judged from the first line. ``n_lines`` counts physical lines, not records.
+    """
     content, body, text, line = map(F.col, ("content", "body", "text", "first_line"))
     n_feeds = delimited.occurrences(text, "\n")
     ends_open = (text != "") & ~text.endswith("\n")
@@ -74,7 +78,9 @@ def bronze_read_records(
 def bronze_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column layouts among each datasource's csv files, the most common first.
 
-    A datasource with several layouts cannot be read as one table.
+    A datasource with several layouts cannot be read as one table. Files share a layout if their
+    headers name the same columns in the same order, whatever their case, encoding or delimiter.
+    Binary files and headers without a delimiter are left out.
     """
     content, header = F.col("content"), F.col("header")
     headers = (

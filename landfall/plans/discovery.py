@@ -28,7 +28,10 @@ log = logging.getLogger(__name__)
 
 
 def page_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every anchor of every fetched page, failed ones too, as raw material for any link rule."""
+    """Every anchor of every fetched page, failed ones too, as raw material for any link rule.
+
+    ``pos`` is the anchor's place on its page. :func:`closed_anchors` says what counts as one.
+    """
     pages = read_for_parsing(spark, data_dir, "catalog_pages")
     anchors = F.posexplode(closed_anchors(F.col("html"))).alias("pos", "anchor")
     return pages.select("fetch_id", anchors).select("fetch_id", "pos", "anchor.*")
@@ -92,7 +95,11 @@ def discover_links_strict(
 
 
 def discovery_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Quarantine failed pages, nameless links, and links that the ingest job could not route."""
+    """Quarantine failed pages, nameless links, and links that the ingest job could not route.
+
+    A failed page is one row with ``pos`` -1. A link cannot be routed if its url matched the link
+    pattern yet contains neither ``.csv`` nor ``.zip``, like ``https://x/foozip``.
+    """
     findings = find_links(read_for_parsing(spark, data_dir, "catalog_pages"))
     unroutable = F.when(file_format("url") == "unsupported", reasons.UNSUPPORTED_FORMAT)
     rejects = rejected(findings.withColumn("reason", F.coalesce("reason", unroutable)))
@@ -102,7 +109,11 @@ def discovery_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def discovery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages fetched, failed and empty, and links and files found, per datasource and month."""
+    """Pages fetched, failed and empty, and links and files found, per datasource and month.
+
+    ``n_links`` counts every link and ``n_urls`` the different files among them. A page is empty if
+    it came back with status 200 but no link, which often means that its layout has changed.
+    """
     urls = F.when(status_ok(), DEFAULT_RULE.named_links()["url"])
     rows = read_for_parsing(spark, data_dir, "catalog_pages").select(
         "datasource",
@@ -122,7 +133,8 @@ def discovery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_link_lists(spark: SparkSession, data_dir: str, pick: int = 1) -> DataFrame:
     """The ordered download list of each current page of the active datasources.
 
-    The link at the 0-based place ``pick`` is singled out.
+    A page whose latest fetch failed is left out. The link at the 0-based place ``pick`` is singled
+    out as ``picked_url`` and ``picked_name``, which are null on a page with too few links.
     """
     pages = read_table(spark, data_dir, "catalog_pages")
     active = chosen_datasources(read_table(spark, data_dir, "datasources"))

@@ -19,7 +19,11 @@ def attempts(downloads: DataFrame) -> DataFrame:
 
 
 def download_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each url and monthly run, whether its download succeeded and on which attempt."""
+    """For each url and monthly run, whether its download succeeded and on which attempt.
+
+    A run has one try and two retries, so only a month's first three responses count. It is ``ok``
+    at the first good one, ``exhausted`` if all three failed, and ``unfinished`` with attempts left.
+    """
     run = ["url", "run_month"]
     rows = attempts(read_table(spark, data_dir, "downloads"))
     rows = rows.withColumn("run_month", month_of("fetched_at"))
@@ -41,7 +45,11 @@ def download_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The urls whose downloads are failing, since when, and whether a copy was ever recorded."""
+    """The urls whose downloads are failing, since when, and whether a copy was ever recorded.
+
+    A url is failing if its latest response is not good. ``n_failures`` and ``failing_since``
+    describe the responses after its last good one, or all of them if it never had one.
+    """
     rows = checkpoint(attempts(read_table(spark, data_dir, "downloads")))
     position = F.struct(*RESPONSE_ORDER)
     failing = (
@@ -77,7 +85,11 @@ def republished_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_type_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Responses that pass the status gate but are not what their url says, like error pages."""
+    """Responses that pass the status gate but are not what their url says, like error pages.
+
+    ``expected`` comes from the url and ``detected`` from the body's first bytes. The declared
+    content type is too unreliable to play a part.
+    """
     return (
         read_table(spark, data_dir, "downloads")
         .where(is_good())

@@ -53,7 +53,11 @@ def approx_distinct_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_download_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size distribution of good responses per format, to plan worker memory and storage."""
+    """The size distribution of good responses per format, to plan worker memory and storage.
+
+    The count and the maximum are exact. Each percentile is a size that really occurs, within a
+    ten-thousandth of the rows of its true rank.
+    """
     size = byte_length("content")
     quantiles = F.percentile_approx(size, [p / 100 for p in _PERCENTILES], _QUANTILE_ACCURACY)
     return (

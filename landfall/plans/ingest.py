@@ -123,7 +123,12 @@ def run_ingest(
 
 
 def ingest_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the ingest job, refusing keys that are taken. Returns the files it added to the store."""
+    """Run the ingest job, refusing keys that are taken. Returns the files it added to the store.
+
+    Each queued link that the ledger lacks is handled once, with its url's latest response. A csv
+    lands as it is, an archive as its intact csv and txt members. Of several claims to a free key
+    the earliest link wins, and within an archive the earliest member.
+    """
     locations = Locations.below(output_folder(spark, out_dir))
     lake = run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME)
     return lake.store.files().select(*LANDED_COLUMNS)
@@ -144,14 +149,22 @@ def ingest_to_files(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def ingest_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the ingest job, letting a later file replace a stored one. Returns the whole store."""
+    """Run the ingest job, letting a later file replace a stored one. Returns the whole store.
+
+    Each object is marked as ``added``, ``replaced`` or ``kept``. A rejected link or a damaged
+    member never replaces anything.
+    """
     locations = Locations.below(output_folder(spark, out_dir))
     lake = run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME, OVERWRITE_TAKEN_KEYS)
     return lake.store.changes()
 
 
 def first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bootstrap a lake that has neither ledger nor store. Returns the ledger it creates."""
+    """Bootstrap a lake that has neither ledger nor store. Returns the ledger it creates.
+
+    The earlier ledger and store among the input tables are ignored, so every queued link is tried.
+    Each url that landed anything gets one record, which names its last file.
+    """
     lake = Lake.open(spark, Locations.below(output_folder(spark, out_dir)))
     ingest_queue(spark, data_dir, lake, DEFAULT_RUN_TIME)
     return lake.ledger.read()

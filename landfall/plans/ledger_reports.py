@@ -27,7 +27,11 @@ def ledger_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
 
 
 def ledger_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A dry run of the merge: per url, whether it is inserted or updated, and in which columns."""
+    """A dry run of the merge: per url, whether it is inserted or updated, and in which columns.
+
+    A url's last update is compared with all ledger rows that hold the url. The ``action`` is
+    ``insert`` if there is none, ``update`` if any differs, and otherwise ``unchanged``.
+    """
     updates = read_table(spark, data_dir, "ledger_updates").where(F.col("url").isNotNull())
     winners = last_per_key(updates, ["url"], ["update_id"])
     # All of a url's rows equal a value exactly if the least and the greatest do. Wrapping each
@@ -68,7 +72,11 @@ def ledger_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history that upserts overwrite: when each url had which name and datasource."""
+    """The history that upserts overwrite: when each url had which name and datasource.
+
+    Ledger rows and updates are put in order of ``downloaded_at``, so late ones fall into place.
+    Each change starts a new ``version``, valid until the next; the current one has no ``valid_to``.
+    """
     state, time = F.struct("display_name", "datasource"), F.col("downloaded_at")
     states = (
         _dated_records(spark, data_dir)
@@ -86,7 +94,11 @@ def ledger_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per datasource, how long queued files wait to be recorded and how many are still waiting."""
+    """Per datasource, how long queued files wait to be recorded and how many are still waiting.
+
+    A file waits from when it is first queued until its next record, in the ledger or among the
+    updates. The median and the maximum, in seconds, cover the files whose wait has ended.
+    """
     queued = (
         read_table(spark, data_dir, "link_queue")
         .groupBy("datasource", "url")

@@ -14,13 +14,21 @@ from landfall.sources.tables import read_table
 
 
 def new_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queued links that the ledger does not hold yet, each once."""
+    """The queued links that the ledger does not hold yet, each once.
+
+    A link is its url together with its name, compared exactly, so a known url under another name is
+    new. Of equal links the one with the lowest ``link_id`` stands for all.
+    """
     links = queued_links(read_table(spark, data_dir, "link_queue"))
     return unrecorded_links(links, read_table(spark, data_dir, "file_ledger")).drop("pos")
 
 
 def seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The queued links that a run skips, with what the ledger says about each."""
+    """The queued links that a run skips, with what the ledger says about each.
+
+    ``n_records`` counts the ledger rows with the link's url and name, and ``last_downloaded_at`` is
+    the latest of their times.
+    """
     links = read_table(spark, data_dir, "link_queue").select("link_id", link_pair()).distinct()
     evidence = (
         read_table(spark, data_dir, "file_ledger")
@@ -32,7 +40,10 @@ def seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def new_links_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a run under the looser rule that a url is done if either ledger holds it at all."""
+    """Plan a run under the looser rule that a url is done if either ledger holds it at all.
+
+    Each remaining url comes with its first link and the number of links that asked for it.
+    """
     links = read_table(spark, data_dir, "link_queue").drop("queued_at").distinct()
     first = first_per_key(links, ["url"], ["link_id"], F.count("*").alias("n_links"))
     done = recorded_urls(
@@ -42,7 +53,11 @@ def new_links_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def renamed_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Links that will be downloaded again only because their text changed, with the old names."""
+    """Links that will be downloaded again only because their text changed, with the old names.
+
+    These are the new links whose url the ledger knows. A change of case, spacing or Unicode form is
+    enough.
+    """
     known = (
         read_table(spark, data_dir, "file_ledger")
         .where(F.col("url").isNotNull())
@@ -57,7 +72,11 @@ def renamed_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route each queued link to the plain or the archive branch; a plain file also gets its key."""
+    """Route each queued link to the plain or the archive branch; a plain file also gets its key.
+
+    A url containing ``.csv`` anywhere is plain, even ``a.csv.zip``. An archive has no
+    ``object_key`` yet, because its keys come from its members.
+    """
     kind, filename = file_format("url"), basename("url")
     routed = read_table(spark, data_dir, "link_queue").select(
         "link_id",
@@ -95,8 +114,12 @@ def cross_listed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_monthly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the monthly runs from an empty ledger: what each skips, adds and downloads again.
 
-    The ledger holds one name per url, and urls don't affect each other. So instead of one Spark
-    job per month, each url's months are folded in one pass.
+    A link is skipped if the ledger held it when the month began. Otherwise it succeeds if its url
+    was served that month in a supported format, and the url's last success becomes its one name in
+    the ledger. A name that was displaced like this is downloaded again when it returns.
+
+    Urls don't affect each other, so instead of one Spark job per month, each url's months are
+    folded in one pass.
     """
     links = checkpoint(_monthly_links(spark, data_dir))
     months = links.groupBy("url", "run_month", "can_succeed").agg(F.count("*").alias("n_links"))

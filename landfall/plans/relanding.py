@@ -44,7 +44,10 @@ def land_plain_files(
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
 ) -> DataFrame:
-    """Refresh every queued csv file under each datasource that queued it. Returns the store."""
+    """Refresh every queued csv file under each datasource that queued it. Returns the store.
+
+    The ledger is neither consulted nor updated. Of several links that claim one key, the last wins.
+    """
     out = output_folder(spark, out_dir)
     store = BronzeStore(spark, f"{out}/bronze")
     queue = read_table(spark, data_dir, "link_queue").where(file_format("url") == PLAIN)

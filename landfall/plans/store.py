@@ -65,7 +65,11 @@ def bronze_table_write(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def bronze_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files and bytes landed per datasource and month, quiet months too, with running totals."""
+    """Files and bytes landed per datasource and month, quiet months too, with running totals.
+
+    A datasource's months run from its first object to the latest object of the whole store. Objects
+    with a malformed key belong to no datasource and are left out.
+    """
     landed = checkpoint(
         read_table(spark, data_dir, "bronze_objects")
         .where(is_well_formed("object_key"))
@@ -109,7 +113,11 @@ def bronze_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare both ledgers with the store: files recorded but missing, or stored but unrecorded."""
+    """Compare both ledgers with the store: files recorded but missing, or stored but unrecorded.
+
+    A record names a key by its datasource and filename. Each key is ``matched``, ``missing`` from
+    the store, or ``unrecorded``.
+    """
     legacy = from_legacy(read_table(spark, data_dir, "legacy_ledger"))
     recorded = (
         read_table(spark, data_dir, "file_ledger")
@@ -136,7 +144,11 @@ def ledger_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keys that several files compete for or that are taken, since only base names are kept."""
+    """Keys that several files compete for or that are taken, since only base names are kept.
+
+    Every queued url offers the files of its latest response under each of its datasources, whether
+    or not the ledger would skip it. Archives are listed, not unpacked.
+    """
     downloads = read_table(spark, data_dir, "downloads")
     listings = read_table(spark, data_dir, "link_queue").select("url", "datasource").distinct()
     latest = latest_response_ids(downloads).join(listings, "url", "left_semi")
@@ -164,6 +176,8 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def bronze_verify_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each recorded and stored file against the bytes that its url has really served.
 
+    A file is ``current`` if it equals what the url served last, ``outdated`` if it equals only
+    something earlier, a ``mismatch`` otherwise, and ``unverifiable`` if nothing was ever served.
     Both sides are reduced to SHA-256 digests where they are read, so no bytes are shuffled.
     """
     is_plain = file_format("url") == PLAIN

@@ -37,7 +37,11 @@ Result = TypeVar("Result")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The files that incremental ingestion of all pages, in fetch order, adds to the store."""
+    """The files that incremental ingestion of all pages, in fetch order, adds to the store.
+
+    Every fetch of an active datasource counts, not only a page's latest. A link is tried once, in
+    the batch that first brings it, so the result does not depend on where batches end.
+    """
     job = partial(ingest_arrived_pages, data_dir=data_dir, run_time=DEFAULT_RUN_TIME)
     lake = backfill(spark, data_dir, out_dir, job, "catalog_pages", in_order=True)
     return lake.store.files().select(*LANDED_COLUMNS)
@@ -46,7 +50,11 @@ def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def stream_link_catalog(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Every file that a datasource ever offered, with its newest name and when it was seen."""
+    """Every file that a datasource ever offered, with its newest name and when it was seen.
+
+    ``n_fetches`` counts the fetches that listed it. A late page counts like any other, but never
+    replaces a newer name.
+    """
     catalog = backfill(spark, data_dir, out_dir, update_link_catalog, "catalog_pages")
     return catalog.compact().drop("last_fetch_id")
 
@@ -93,7 +101,11 @@ def stream_link_fulfilment(
 def stream_retry_bursts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """The bursts of failed attempts, flagged where they used up both retries."""
+    """The bursts of failed attempts, flagged where they used up both retries.
+
+    A burst lasts while a url's failures are less than two minutes apart; successes in between don't
+    end it.
+    """
     return backfill(spark, data_dir, out_dir, update_retry_bursts, "downloads").compact()
 
 
