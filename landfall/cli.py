@@ -89,7 +89,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     if args.input is None:
         raise SystemExit(f"the {args.job} stream needs --input")
     if args.job == "ingest":
-        lake = ingest.ingest_arrived_pages(spark, args.inbox, args.out, args.input, args.run_time)
+        job = partial(ingest.ingest_arrived_pages, rules=_landing_rules(args))
+        lake = job(spark, args.inbox, args.out, args.input, args.run_time)
         return files_per_datasource(lake.store.landings())
     known = read_table(spark, args.input, "file_ledger")
     return links.extend_work_list(spark, args.inbox, args.out, known).read()
@@ -132,6 +133,7 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--overwrite", action="store_true", help="replace files under taken keys")
     landing.add_argument("--strict", action="store_true", help="fail on bad input, landing nothing")
     landing.add_argument("--record-each-file", action="store_true", help="not only a url's last")
+    landing.add_argument("--by-path", action="store_true", help="downloads name files, not bytes")
     landing.add_argument("--waves", type=int, default=1, help="land in this many commits")
 
     parser = argparse.ArgumentParser(prog="landfall")
@@ -153,7 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("folder")
     command.add_argument("--out", required=True, help="folder to write to")
 
-    command = add("stream", _stream, clock)
+    command = add("stream", _stream, clock, landing)
     command.add_argument("job", choices=["ingest", "work-list", *_SELF_CONTAINED_STREAMS])
     command.add_argument("--inbox", required=True, help="has a subfolder for each arriving table")
     command.add_argument("--out", required=True, help="folder of the result and the saved progress")
@@ -184,6 +186,7 @@ def _landing_rules(args: argparse.Namespace) -> LandingRules:
     return LandingRules(
         overwrite=args.overwrite,
         ledger_keys=("url", "filename") if args.record_each_file else ("url",),
+        by_path=args.by_path,
         strict=args.strict,
         waves=args.waves,
     )

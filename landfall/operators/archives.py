@@ -1,12 +1,12 @@
 """Opening the bodies in a ``content`` column where they are read, without shuffling them.
 
+A binary column holds the bodies themselves, a string column the paths of files that do.
+
 Every operator keeps the input's other columns and returns at least one row per input row. A row
 without ``member_pos`` stands for the whole body: with a ``reason`` if it cannot be read, and
 without one if it just holds no wanted member.
 """
 
-import hashlib
-import io
 from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from landfall.operators.rejects import rejected
 from landfall.schemas import BYTES, INT, LONG, STRING, schema
 from landfall.tasks import entries
 from landfall.tasks.entries import Entry, MemberReader
+from landfall.tasks.files import Files
 from landfall.tasks.rows import flat_map
 
 _MEMBER = {"member_pos": INT, "member": STRING, "n_bytes": LONG, "reason": STRING}
@@ -72,9 +73,11 @@ def extract_members(
 
 def unpack_verified(bodies: DataFrame) -> DataFrame:
     """The chunks of the intact files that each body's array ``files`` names, unpacked once."""
+    storage = Files()
 
-    def read(content: bytes, files: list[dict]) -> Iterator[Entry]:
-        return entries.unpack_verified(io.BytesIO(content), [Entry(**file) for file in files])
+    def read(content: bytes | str, files: list[dict]) -> Iterator[Entry]:
+        with storage.open_body(content) as source:
+            yield from entries.unpack_verified(source, [Entry(**file) for file in files])
 
     others = _other_columns(bodies.drop("files"))
     return flat_map(bodies, read, ["content", "files"], EXTRACTED, others).drop("reason")
@@ -85,9 +88,11 @@ def verify_nested_members(bodies: DataFrame, max_depth: int, rule: str = DATA_ME
 
     Unlike the other operators, this one returns nothing for an archive that has none.
     """
+    storage = Files()
 
-    def read(content: bytes) -> Iterator[Entry]:
-        return entries.nested_entries(io.BytesIO(content), rule, max_depth)
+    def read(content: bytes | str) -> Iterator[Entry]:
+        with storage.open_body(content) as source:
+            yield from entries.nested_entries(source, rule, max_depth)
 
     return flat_map(bodies, read, ["content"], _NESTED, _other_columns(bodies))
 
@@ -116,16 +121,18 @@ def _open(
     because a second branch would read the whole content column a second time.
     """
     wants_digest, wants_bytes = "sha256" in outputs.names, "content" in outputs.names
+    storage = Files()
 
-    def open_body(kind: str, content: bytes | None) -> Iterator[Entry]:
-        if kind == ARCHIVE:
-            yield from entries.archive_entries(io.BytesIO(content), rule, read)
-        elif kind == PLAIN:
-            digest = hashlib.sha256(content).hexdigest() if wants_digest else None
-            whole = Entry(0, None, len(content), digest)
-            yield from entries.chunks_of(whole, io.BytesIO(content)) if wants_bytes else [whole]
-        else:
+    def open_body(kind: str, content: bytes | str | None) -> Iterator[Entry]:
+        if kind not in (PLAIN, ARCHIVE):
             yield Entry(reason=kind)
+            return
+        with storage.open_body(content) as source:
+            if kind == ARCHIVE:
+                yield from entries.archive_entries(source, rule, read)
+            else:
+                whole = entries.whole_file(source, wants_digest)
+                yield from entries.chunks_of(whole, source) if wants_bytes else [whole]
 
     kind = F.lit(ARCHIVE) if route is None else route
     return flat_map(bodies, open_body, [kind, "content"], outputs, _other_columns(bodies))

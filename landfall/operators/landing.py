@@ -20,16 +20,14 @@ from landfall.operators.archives import (
     unpack_verified,
     verify_members,
 )
-from landfall.operators.joins import hashed_side, join_by_id, narrowed, rows_with_ids
+from landfall.operators.bodies import bodies_to_test, bodies_to_unpack
+from landfall.operators.joins import hashed_side, narrowed
 from landfall.operators.keyed import first_per_key, last_per_key
 from landfall.operators.rejects import accepted, raise_on_reject, with_reason
 from landfall.operators.responses import latest_response_ids
 from landfall.operators.skip import LINK_ORDER
 from landfall.runtime.sizes import Measured, measured_checkpoint
 
-# Links that land this much on average fill a Parquet file each, wherever they are unpacked.
-FULL_FILE_BYTES = 32 * 2**20
-
 
 @dataclass(frozen=True)
 class LandingRules:
@@ -44,6 +42,7 @@ class LandingRules:
         ledger_keys: what the ledger is merged by. With ``filename`` among them every member of an
             archive gets a record, and otherwise only its last.
         route: tells for a response whether it is a plain file, an archive or a reject.
+        by_path: the downloads table has the ``path`` of each body in place of its ``content``.
         strict: fail before landing anything if a response or a member has to be rejected.
         waves: the number of commits that the files are spread over. A run that is stopped keeps
             the waves it has finished.
@@ -55,6 +54,7 @@ class LandingRules:
     members: str = DATA_MEMBER
     ledger_keys: Sequence[str] = ("url",)
     route: Callable[[], Column] = routed_by_url
+    by_path: bool = False
     strict: bool = False
     waves: int = 1
 
@@ -94,12 +94,7 @@ class LandingPlan:
         cuts = {least + (greatest + 1 - least) * wave // n_waves for wave in range(n_waves + 1)}
         for start, stop in pairwise(sorted(cuts)):
             in_wave = F.col("response_id").between(start, stop - 1)
-            bodies = downloads.where(in_wave).select("response_id", "content")
-            wanted = join_by_id(bodies, self.deliveries.where(in_wave), "response_id")
-            if self.deliveries.total < self.deliveries.n_rows * FULL_FILE_BYTES:
-                # Else each task would write a tiny file per datasource. Bodies move while they are
-                # still packed, and rebalancing splits a dominant datasource.
-                wanted = wanted.hint("rebalance", "datasource")
+            wanted = bodies_to_unpack(downloads.where(in_wave), self.deliveries.where(in_wave))
             yield with_object_key(unpack_verified(wanted))
 
 
@@ -172,8 +167,8 @@ def with_object_key(files: DataFrame) -> DataFrame:
 
 def _outcomes(leaders: Measured, downloads: DataFrame, rules: LandingRules) -> DataFrame:
     """Each link with each of its files, or with the reason why it has none."""
-    bodies = rows_with_ids(downloads, leaders.select("response_id"))
-    files = verify_members(bodies.select("url", "status", "content"), rules.members, rules.route())
+    bodies = bodies_to_test(downloads, leaders.select("response_id"))
+    files = verify_members(bodies, rules.members, rules.route())
     reason = F.coalesce(
         F.when(F.isnull("response_id"), reasons.NO_RESPONSE),
         "reason",

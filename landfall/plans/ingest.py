@@ -17,7 +17,7 @@ from landfall.plans.drills import interruption
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.sizes import Measured
 from landfall.runtime.workspace import checkpoint
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_responses, read_table
 from landfall.storage.bronze import BronzeStore
 from landfall.storage.export import export_files
 from landfall.storage.lake import Lake, Locations
@@ -102,7 +102,7 @@ def ingest_queue(
     """Ingest the queued links that the lake's ledger does not hold. Returns the recorded files."""
     queue = queued_links(read_table(spark, data_dir, "link_queue"))
     links = unrecorded_links(queue, lake.ledger.read())
-    downloads = read_table(spark, data_dir, "downloads")
+    downloads = read_responses(spark, data_dir, rules.by_path)
     return ingest(links, downloads, lake, run_time, rules, on_wave=on_wave)
 
 

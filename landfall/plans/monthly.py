@@ -21,7 +21,7 @@ from landfall.operators.skip import unrecorded_links
 from landfall.plans.ingest import REFUSE_TAKEN_KEYS, ingest
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.sizes import measured_checkpoint
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_responses, read_table
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.ledger import Ledger
 from landfall.storage.versioned import save_table
@@ -52,7 +52,7 @@ def run_monthly(
 
     recorded = narrowed(lake.ledger.read(), findings, ["url"])
     links = unrecorded_links(link_records(findings.rows), recorded)
-    landed = ingest(links, read_table(spark, data_dir, "downloads"), lake, run_time, rules)
+    landed = ingest(links, read_responses(spark, data_dir, rules.by_path), lake, run_time, rules)
     return (
         chosen.rows.join(links_per_datasource(findings.rows), "datasource", "left")
         .join(files_per_datasource(landed), "datasource", "left")

@@ -31,6 +31,9 @@ DOWNLOADS = schema(
     response_id=LONG, url=STRING, fetched_at=TIME, status=INT, content_type=STRING, content=BYTES
 )
 
+# The same table from a crawler that saves each body as a file, which may then be of any size.
+DOWNLOADS_BY_PATH = schema(response_id=LONG, url=STRING, fetched_at=TIME, status=INT, path=STRING)
+
 REDIRECTS = schema(hop_id=LONG, url=STRING, target_url=STRING, status=INT, seen_at=TIME)
 
 LEDGER = schema(

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from landfall.runtime.folders import Folder
-from landfall.schemas import INPUT_TABLES
+from landfall.schemas import DOWNLOADS_BY_PATH, INPUT_TABLES
 
 # These do not exist before the first run.
 _OPTIONAL_TABLES = {"file_ledger", "legacy_ledger", "bronze_objects"}
@@ -30,6 +30,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
+def read_responses(spark: SparkSession, data_dir: str, by_path: bool) -> DataFrame:
+    """The downloads for landing. With ``by_path``, ``content`` names the file with the body."""
+    if not by_path:
+        return read_table(spark, data_dir, "downloads")
+    responses = spark.read.schema(DOWNLOADS_BY_PATH).parquet(table_path(data_dir, "downloads"))
+    return responses.withColumnRenamed("path", "content")
+
+
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """:func:`read_table` for a job that parses every row's text.
 

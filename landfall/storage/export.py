@@ -14,7 +14,7 @@ from landfall.functions.names import object_key, safe_name
 from landfall.runtime.folders import Folder
 from landfall.schemas import LONG, STRING, schema
 from landfall.storage.versioned import save_table
-from landfall.tasks.files import locate, write_file
+from landfall.tasks.files import Files, write_file
 
 _MANIFEST = schema(object_key=STRING, path=STRING, n_bytes=LONG, sha256=STRING)
 
@@ -42,7 +42,7 @@ def export_files(chunks: DataFrame, folder: str) -> DataFrame:
 
 
 def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = locate(folder)
+    system, root = Files().locate(folder)
     make_folder = cache(system.create_dir)
 
     def write(key: str, path: str, chunks: Iterable[dict]) -> dict:

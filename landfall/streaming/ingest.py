@@ -11,11 +11,12 @@ from landfall.operators.discovery import (
     of_datasources,
 )
 from landfall.operators.joins import narrowed
-from landfall.operators.rejects import rejected
+from landfall.operators.landing import LandingRules
+from landfall.operators.rejects import raise_on_reject, rejected
 from landfall.operators.skip import unrecorded_links
-from landfall.plans.ingest import ingest
+from landfall.plans.ingest import REFUSE_TAKEN_KEYS, ingest
 from landfall.runtime.sizes import measured_checkpoint
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_responses, read_table
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.versioned import Mark, VersionedTable
 from landfall.streaming.inbox import handle_arrivals, read_inbox
@@ -23,7 +24,12 @@ from landfall.streaming.links import PAIRS
 
 
 def ingest_arrived_pages(
-    spark: SparkSession, inbox: str, out_dir: str, data_dir: str, run_time: datetime
+    spark: SparkSession,
+    inbox: str,
+    out_dir: str,
+    data_dir: str,
+    run_time: datetime,
+    rules: LandingRules = REFUSE_TAKEN_KEYS,
 ) -> Lake:
     """Discover and land the new files of the newly arrived pages, and record them in the ledger.
 
@@ -32,17 +38,19 @@ def ingest_arrived_pages(
     """
     lake = Lake.open(spark, Locations.below(out_dir), inherit_from=data_dir)
     active = chosen_datasources(read_table(spark, data_dir, "datasources"))
-    downloads = read_table(spark, data_dir, "downloads")
+    downloads = read_responses(spark, data_dir, rules.by_path)
     # The ledger keeps only one name per url, so the pairs met so far need a table of their own.
     handled = VersionedTable(spark, f"{out_dir}/handled_links", PAIRS)
     handled.append(lake.ledger.read(), Mark("starting ledger", 0))
 
     def ingest_batch(pages: DataFrame, mark: Mark) -> None:
         findings = measured_checkpoint(find_links(of_datasources(pages, active)))
+        if rules.strict:
+            raise_on_reject(findings.rows)
         lake.quarantine.add("discovery", rejected(findings.rows), mark)
         met = narrowed(handled.read(), findings, ["url"])
         links = measured_checkpoint(unrecorded_links(link_records(findings.rows), met))
-        ingest(links, downloads, lake, run_time, batch=mark)
+        ingest(links, downloads, lake, run_time, rules, batch=mark)
         # Last, so that a batch which is replayed finds the same links as before.
         handled.append(links.rows, mark)
 

@@ -1,10 +1,6 @@
 """Opening dropped files by path, so that several tasks can share one large file."""
 
-import hashlib
-import io
 from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
 from typing import BinaryIO, NamedTuple
 
 from pyarrow import fs
@@ -12,7 +8,7 @@ from pyarrow import fs
 from landfall.functions.names import ANY_MEMBER, DATA_MEMBER
 from landfall.tasks import entries
 from landfall.tasks.entries import CHUNK_BYTES, Entry
-from landfall.tasks.files import locate, open_file
+from landfall.tasks.files import Files
 
 
 class ListedFile(NamedTuple):
@@ -29,15 +25,16 @@ class Portion(NamedTuple):
     stop: int
 
 
-@dataclass
 class DropFolder:
-    """A folder as one task sees it. The task connects to its file system on first use."""
+    """A folder of dropped files, as one task sees it."""
 
-    location: str
+    def __init__(self, location: str) -> None:
+        self._location = location
+        self._files = Files()
 
     def files(self) -> Iterator[ListedFile]:
         """The names and lengths of the folder's files; none is opened."""
-        system, path = self._located
+        system, path = self._files.locate(self._location)
         for file in system.get_file_info(fs.FileSelector(path)):
             if file.is_file:
                 yield ListedFile(file.base_name, file.size)
@@ -64,15 +61,9 @@ class DropFolder:
             if name.endswith(".zip"):
                 yield from entries.archive_entries(file, DATA_MEMBER, entries.extract_member, span)
             else:
-                digest = None if start else hashlib.file_digest(file, "sha256").hexdigest()
-                whole = Entry(0, None, file.seek(0, io.SEEK_END), digest)
+                whole = entries.whole_file(file, with_digest=not start)
                 file.seek(start * CHUNK_BYTES)
                 yield from entries.chunks_of(whole, file, span)
 
-    @cached_property
-    def _located(self) -> tuple[fs.FileSystem, str]:
-        return locate(self.location)
-
     def _open(self, name: str) -> BinaryIO:
-        system, path = self._located
-        return open_file(system, f"{path}/{name}")
+        return self._files.open(f"{self._location}/{name}")

@@ -81,6 +81,14 @@ def extract_member(archive: ZipFile, pos: int, info: ZipInfo) -> Iterator[Entry]
             yield from chunks_of(entry, stream)
 
 
+def whole_file(source: BinaryIO, with_digest: bool) -> Entry:
+    """A plain file as its own only member, which has no name. Leaves ``source`` at its start."""
+    digest = _read_through(source)[1] if with_digest else None
+    n_bytes = source.seek(0, io.SEEK_END)
+    source.seek(0)
+    return Entry(0, None, n_bytes, digest)
+
+
 def unpack_verified(source: BinaryIO, files: Sequence[Entry]) -> Iterator[Entry]:
     """The chunks of files that are known to be intact. One without a name is the whole body."""
     if files[0].member is None:
@@ -158,13 +166,19 @@ def nested_entries(
 
 def _verified(archive: ZipFile, pos: int, info: ZipInfo) -> tuple[Entry, bytes]:
     """Read a member to its end, which checks its checksum. Also returns its last chunk."""
-    digest, n_bytes, last_chunk = hashlib.sha256(), 0, b""
     try:
         with archive.open(info) as stream:
-            while chunk := stream.read(CHUNK_BYTES):
-                digest.update(chunk)
-                n_bytes += len(chunk)
-                last_chunk = chunk
+            n_bytes, digest, last_chunk = _read_through(stream)
     except _BAD_DATA:
         return Entry(pos, info.orig_filename, reason=reasons.DAMAGED_MEMBER), b""
-    return Entry(pos, info.orig_filename, n_bytes, digest.hexdigest()), last_chunk
+    return Entry(pos, info.orig_filename, n_bytes, digest), last_chunk
+
+
+def _read_through(stream: BinaryIO) -> tuple[int, str, bytes]:
+    """A stream's length, its SHA-256 and its last chunk."""
+    digest, n_bytes, last_chunk = hashlib.sha256(), 0, b""
+    while chunk := stream.read(CHUNK_BYTES):
+        digest.update(chunk)
+        n_bytes += len(chunk)
+        last_chunk = chunk
+    return n_bytes, digest.hexdigest(), last_chunk

@@ -15,20 +15,35 @@ class StorageError(Exception):
     """The file system failed. Unlike bad data, this must fail the task so that it is retried."""
 
 
-def locate(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system of a Hadoop path, and the path within it."""
-    if "://" not in folder:
-        return fs.LocalFileSystem(), folder.removeprefix("file:")
-    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", folder))
-
-
-def open_file(system: fs.FileSystem, path: str) -> BinaryIO:
-    """Open a file for reading at any position. A small one is fetched in a single request."""
-    file = system.open_input_file(path)
-    if file.size() > _REQUEST_BYTES:
-        return io.BufferedReader(_Source(file), _REQUEST_BYTES)
-    with file:
-        return io.BytesIO(file.read())
+class Files:
+    """Opens files by their Hadoop path, connecting to each file system only once."""
+
+    def __init__(self) -> None:
+        self._roots: dict[str, tuple[fs.FileSystem, str]] = {}
+
+    def locate(self, location: str) -> tuple[fs.FileSystem, str]:
+        """The file system of a path, and the path within it."""
+        uri = re.fullmatch(r"(?s)(\w+://[^/]*)/?(.*)", location)
+        if uri is None:
+            return fs.LocalFileSystem(), location.removeprefix("file:")
+        root, rest = uri.groups()
+        if root not in self._roots:
+            self._roots[root] = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", f"{root}/"))
+        system, base = self._roots[root]
+        return system, f"{base.rstrip('/')}/{rest}"
+
+    def open(self, location: str) -> BinaryIO:
+        """Open a file for reading at any position. A small one is fetched in a single request."""
+        system, path = self.locate(location)
+        file = system.open_input_file(path)
+        if file.size() > _REQUEST_BYTES:
+            return io.BufferedReader(_Source(file), _REQUEST_BYTES)
+        with file:
+            return io.BytesIO(file.read())
+
+    def open_body(self, body: bytes | str) -> BinaryIO:
+        """Open a body that is given as its bytes or as the path of a file."""
+        return self.open(body) if isinstance(body, str) else io.BytesIO(body)
 
 
 def write_file(system: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:

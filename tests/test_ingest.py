@@ -7,7 +7,8 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from landfall.operators.landing import FULL_FILE_BYTES, LandingRules, plan_landing
+from landfall.operators.bodies import FULL_FILE_BYTES
+from landfall.operators.landing import LandingRules, plan_landing
 from landfall.operators.rejects import RejectedInput
 from landfall.operators.skip import queued_links, unrecorded_links
 from landfall.plans.ingest import ingest, ingest_queue, ingest_to_files, run_ingest
