@@ -18,8 +18,8 @@ from landfall.operators.landing import LandingRules, files_per_datasource
 from landfall.plans.drop_folder import ingest_folder
 from landfall.plans.ingest import ingest_queue
 from landfall.plans.monthly import run_monthly
+from landfall.sources.current import current_ledger
 from landfall.sources.ledgers import read_any_ledger
-from landfall.sources.tables import read_table
 from landfall.storage.export import export_files
 from landfall.storage.lake import Lake, Locations
 from landfall.streaming import archives, backfill, downloads, fulfilment, ingest, ledger, links
@@ -92,7 +92,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         job = partial(ingest.ingest_arrived_pages, rules=_landing_rules(args))
         lake = job(spark, args.inbox, args.out, args.input, args.run_time)
         return files_per_datasource(lake.store.landings())
-    known = read_table(spark, args.input, "file_ledger")
+    known = current_ledger(spark, args.input)
     return links.extend_work_list(spark, args.inbox, args.out, known).read()
 
 
@@ -116,8 +116,9 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any other job or report by name."""
     job = jobs()[args.job]
-    writes = "out_dir" in inspect.signature(job).parameters
-    return job(spark, args.input, out_dir=args.out) if writes else job(spark, args.input)
+    offered = {"out_dir": args.out, "run_time": args.run_time}
+    taken = offered.keys() & inspect.signature(job).parameters.keys()
+    return job(spark, args.input, **{name: offered[name] for name in taken})
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -171,7 +172,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("folder")
     command.add_argument("--datasource", help="default: all")
 
-    command = add("run", _run, tables)
+    command = add("run", _run, tables, clock)
     command.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of %(choices)s")
     command.add_argument("--out", help="folder to write to, for a job that writes")
     return parser

@@ -14,6 +14,7 @@ from landfall.operators.editions import change_kind, edition_changes
 from landfall.operators.ordered import Next, RunningSum, over_ordered
 from landfall.operators.skip import recorded_urls
 from landfall.runtime.workspace import checkpoint
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_for_parsing, read_table
 
 
@@ -88,7 +89,7 @@ def withdrawn_files(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("n_current") == 0)
     )
     recorded = (
-        read_table(spark, data_dir, "file_ledger")
+        current_ledger(spark, data_dir)
         .groupBy("url")
         .agg(F.max("downloaded_at").alias("last_downloaded_at"))
     )
@@ -104,7 +105,7 @@ def datasource_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = current_pages(snapshots(read_table(spark, data_dir, "catalog_pages")))
     offers = checkpoint(pages.select("datasource", DEFAULT_RULE.named_links()["url"].alias("urls")))
     recorded = recorded_urls(
-        read_table(spark, data_dir, "file_ledger"), read_table(spark, data_dir, "legacy_ledger")
+        current_ledger(spark, data_dir), read_table(spark, data_dir, "legacy_ledger")
     )
     files = (
         offers.select("datasource", F.explode("urls").alias("url"))

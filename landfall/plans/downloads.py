@@ -10,6 +10,7 @@ from landfall.operators.joins import lookup
 from landfall.operators.keyed import first_n_per_key
 from landfall.operators.responses import RESPONSE_ORDER, changed_since_recorded
 from landfall.runtime.workspace import checkpoint
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 
 
@@ -71,7 +72,7 @@ def dead_links(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max("last_good.fetched_at").alias("last_good_at"),
         )
     )
-    recorded = read_table(spark, data_dir, "file_ledger").select("url").distinct()
+    recorded = current_ledger(spark, data_dir).select("url").distinct()
     return streaks.join(recorded.withColumn("recorded", F.lit(True)), "url", "left").fillna(False)
 
 
@@ -80,7 +81,7 @@ def republished_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A file that changed and then changed back is not listed.
     """
-    ledger = read_table(spark, data_dir, "file_ledger")
+    ledger = current_ledger(spark, data_dir)
     return changed_since_recorded(read_table(spark, data_dir, "downloads"), ledger)
 
 

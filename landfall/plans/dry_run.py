@@ -12,6 +12,7 @@ from landfall.operators.skip import held_pairs, link_pair
 from landfall.plans.outputs import output_folder, quarantine_in
 from landfall.runtime.sizes import measured_checkpoint
 from landfall.runtime.workspace import checkpoint
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 
 
@@ -25,7 +26,7 @@ def ingest_link_outcomes(
     or goes to the quarantine with a reason. Competition for keys is not looked at.
     """
     queue = read_table(spark, data_dir, "link_queue")
-    held = held_pairs(read_table(spark, data_dir, "file_ledger")).withColumn("seen", F.lit(True))
+    held = held_pairs(current_ledger(spark, data_dir)).withColumn("seen", F.lit(True))
     firsts = queue.groupBy(link_pair()).agg(F.min("link_id").alias("first_id"))
     pairs = measured_checkpoint(firsts.join(held, "pair", "left"))
     new_urls = pairs.rows.where(F.col("seen").isNull()).select("pair.url").distinct()

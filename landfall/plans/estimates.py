@@ -9,6 +9,7 @@ from landfall.functions.times import month_of
 from landfall.operators.bloom import build_filter, probe_filter
 from landfall.plans.outputs import output_folder
 from landfall.runtime.workspace import checkpoint
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 from landfall.storage.versioned import save_table
 
@@ -97,7 +98,7 @@ def approx_seen_filter(spark: SparkSession, data_dir: str, out_dir: str | None =
     A link whose ``maybe_seen`` is false is surely new and needs no exact check.
     """
     pair = ["url", "display_name"]
-    recorded = read_table(spark, data_dir, "file_ledger").where(F.col("url").isNotNull())
+    recorded = current_ledger(spark, data_dir).where(F.col("url").isNotNull())
     path = f"{output_folder(spark, out_dir)}/seen_filter"
     stored = save_table(build_filter(recorded, pair), path)
     links = (

@@ -122,7 +122,12 @@ def run_ingest(
     return lake
 
 
-def ingest_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_links(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Run the ingest job, refusing keys that are taken. Returns the files it added to the store.
 
     Each queued link that the ledger lacks is handled once, with its url's latest response. A csv
@@ -130,47 +135,72 @@ def ingest_links(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     the earliest link wins, and within an archive the earliest member.
     """
     locations = Locations.below(output_folder(spark, out_dir))
-    lake = run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME)
+    lake = run_ingest(spark, data_dir, locations, run_time)
     return lake.store.files().select(*LANDED_COLUMNS)
 
 
-def ingest_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_rejects(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Run the ingest job and return its quarantine: each link or file it did not land, and why."""
     locations = Locations.below(output_folder(spark, out_dir))
-    rejects = run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME).quarantine.read("ingest")
+    rejects = run_ingest(spark, data_dir, locations, run_time).quarantine.read("ingest")
     return rejects.select("link_id", "url", "member_pos", "object_key", "reason")
 
 
-def ingest_to_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_to_files(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Run the ingest job, then write the store out as ordinary files. Returns their manifest."""
     out = output_folder(spark, out_dir)
-    lake = run_ingest(spark, data_dir, Locations.below(out), DEFAULT_RUN_TIME)
+    lake = run_ingest(spark, data_dir, Locations.below(out), run_time)
     return export_files(lake.store.chunks(), f"{out}/export-{lake.store.version()}")
 
 
-def ingest_overwrite(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_overwrite(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Run the ingest job, letting a later file replace a stored one. Returns the whole store.
 
     Each object is marked as ``added``, ``replaced`` or ``kept``. A rejected link or a damaged
     member never replaces anything.
     """
     locations = Locations.below(output_folder(spark, out_dir))
-    lake = run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME, OVERWRITE_TAKEN_KEYS)
+    lake = run_ingest(spark, data_dir, locations, run_time, OVERWRITE_TAKEN_KEYS)
     return lake.store.changes()
 
 
-def first_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def first_load(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Bootstrap a lake that has neither ledger nor store. Returns the ledger it creates.
 
     The earlier ledger and store among the input tables are ignored, so every queued link is tried.
     Each url that landed anything gets one record, which names its last file.
     """
     lake = Lake.open(spark, Locations.below(output_folder(spark, out_dir)))
-    ingest_queue(spark, data_dir, lake, DEFAULT_RUN_TIME)
+    ingest_queue(spark, data_dir, lake, run_time)
     return lake.ledger.read()
 
 
-def ingest_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_resume(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """A recovery drill: stop the ingest job with part of its files landed, then start it again.
 
     Returns each landed file with what the ledger now says about its url.
@@ -178,8 +208,8 @@ def ingest_resume(spark: SparkSession, data_dir: str, out_dir: str | None = None
     locations = Locations.below(output_folder(spark, out_dir))
     stopped = Lake.open(spark, locations, inherit_from=data_dir)
     with interruption(leaving=stopped.ledger) as stop:
-        ingest_queue(spark, data_dir, stopped, DEFAULT_RUN_TIME, LandingRules(waves=2), stop)
-    lake = run_ingest(spark, data_dir, locations, DEFAULT_RUN_TIME)
+        ingest_queue(spark, data_dir, stopped, run_time, LandingRules(waves=2), stop)
+    lake = run_ingest(spark, data_dir, locations, run_time)
 
     records = (
         lake.ledger.read()

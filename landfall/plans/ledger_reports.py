@@ -14,6 +14,7 @@ from landfall.operators.ordered import (
     over_ordered,
 )
 from landfall.runtime.workspace import checkpoint
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 
 _VALUE_COLUMNS = ("datasource", "display_name", "downloaded_at", "filename", "source")
@@ -23,7 +24,7 @@ def ledger_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame
     """The ``n`` most recent ledger records, untruncated, as a check after a run."""
     ties = ("url", "filename", "display_name", "datasource", "source")
     order = [F.desc_nulls_last("downloaded_at"), *map(F.asc_nulls_last, ties)]
-    return preview(read_table(spark, data_dir, "file_ledger"), order, n)
+    return preview(current_ledger(spark, data_dir), order, n)
 
 
 def ledger_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def ledger_merge_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     # All of a url's rows equal a value exactly if the least and the greatest do. Wrapping each
     # value in a struct lets nulls take part.
     held = (
-        read_table(spark, data_dir, "file_ledger")
+        current_ledger(spark, data_dir)
         .groupBy("url")
         .agg(
             F.count("*").alias("n_matched"),
@@ -127,5 +128,5 @@ def ingest_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def _dated_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that was recorded or sent for recording, where it has a url and a time."""
     updates = read_table(spark, data_dir, "ledger_updates").drop("update_id")
-    records = read_table(spark, data_dir, "file_ledger").unionByName(updates)
+    records = current_ledger(spark, data_dir).unionByName(updates)
     return records.where(F.col("url").isNotNull() & F.col("downloaded_at").isNotNull())

@@ -60,15 +60,25 @@ def run_monthly(
     )
 
 
-def monthly_run_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_run_report(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Do the monthly run, and store and return its figures per datasource."""
     out = output_folder(spark, out_dir)
-    report = run_monthly(spark, data_dir, Locations.below(out), DEFAULT_RUN_TIME)
+    report = run_monthly(spark, data_dir, Locations.below(out), run_time)
     return save_table(report, f"{out}/report")
 
 
-def monthly_bronze_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def monthly_bronze_run(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """Do the monthly run, store its figures in ``report``, and return the ledger afterwards."""
     out = output_folder(spark, out_dir)
-    monthly_run_report(spark, data_dir, out)
+    monthly_run_report(spark, data_dir, out, run_time)
     return Ledger(spark, Locations.below(out).ledger).read()

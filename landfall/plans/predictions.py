@@ -13,6 +13,7 @@ from landfall.models import datasource
 from landfall.models.download_failure import FailureModel
 from landfall.plans.outputs import output_folder
 from landfall.runtime.workspace import checkpoint
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 from landfall.storage.versioned import save_table
 
@@ -28,7 +29,7 @@ def predict_datasource(spark: SparkSession, data_dir: str, out_dir: str | None =
     Stores the classifier, and writes its path and its accuracy on those urls to ``evaluation``.
     """
     out = output_folder(spark, out_dir)
-    examples = checkpoint(datasource.examples(read_table(spark, data_dir, "file_ledger")))
+    examples = checkpoint(datasource.examples(current_ledger(spark, data_dir)))
     trains = F.col("label").isNotNull() & ~F.sha2("url", 256).rlike("^[012]")
     model = datasource.fit(examples.where(trains))
     model_path = f"{out}/models/{uuid4().hex}" if model else None

@@ -10,6 +10,7 @@ from landfall.operators.joins import lookup
 from landfall.operators.keyed import first_n_per_key, first_per_key
 from landfall.operators.skip import link_pair, queued_links, recorded_urls, unrecorded_links
 from landfall.runtime.workspace import checkpoint
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 
 
@@ -20,7 +21,7 @@ def new_links(spark: SparkSession, data_dir: str) -> DataFrame:
     new. Of equal links the one with the lowest ``link_id`` stands for all.
     """
     links = queued_links(read_table(spark, data_dir, "link_queue"))
-    return unrecorded_links(links, read_table(spark, data_dir, "file_ledger")).drop("pos")
+    return unrecorded_links(links, current_ledger(spark, data_dir)).drop("pos")
 
 
 def seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +32,7 @@ def seen_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     links = read_table(spark, data_dir, "link_queue").select("link_id", link_pair()).distinct()
     evidence = (
-        read_table(spark, data_dir, "file_ledger")
+        current_ledger(spark, data_dir)
         .groupBy(link_pair())
         .agg(F.count("*").alias("n_records"), F.max("downloaded_at").alias("last_downloaded_at"))
     )
@@ -47,7 +48,7 @@ def new_links_by_url(spark: SparkSession, data_dir: str) -> DataFrame:
     links = read_table(spark, data_dir, "link_queue").drop("queued_at").distinct()
     first = first_per_key(links, ["url"], ["link_id"], F.count("*").alias("n_links"))
     done = recorded_urls(
-        read_table(spark, data_dir, "file_ledger"), read_table(spark, data_dir, "legacy_ledger")
+        current_ledger(spark, data_dir), read_table(spark, data_dir, "legacy_ledger")
     )
     return first.join(done, "url", "left_anti")
 
@@ -59,7 +60,7 @@ def renamed_links(spark: SparkSession, data_dir: str) -> DataFrame:
     enough.
     """
     known = (
-        read_table(spark, data_dir, "file_ledger")
+        current_ledger(spark, data_dir)
         .where(F.col("url").isNotNull())
         .groupBy("url")
         .agg(
@@ -97,7 +98,7 @@ def cross_listed_urls(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("url", "datasource")
         .agg(F.min("link_id").alias("link_id"))
     )
-    recorded = read_table(spark, data_dir, "file_ledger").select("url", "datasource").distinct()
+    recorded = current_ledger(spark, data_dir).select("url", "datasource").distinct()
     unrecorded = F.when(F.col("recorded").isNull(), F.col("datasource"))
     return (
         listings.join(recorded.withColumn("recorded", F.lit(True)), ["url", "datasource"], "left")

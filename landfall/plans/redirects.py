@@ -8,6 +8,7 @@ from landfall.operators.joins import lookup
 from landfall.operators.keyed import last_per_key
 from landfall.operators.skip import recorded_urls
 from landfall.plans.queue import new_links_by_url
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 
 MAX_HOPS = 30
@@ -50,7 +51,7 @@ def redirected_to_recorded(spark: SparkSession, data_dir: str) -> DataFrame:
     resolved = resolve_redirects(spark, data_dir).where(F.col("outcome") == "resolved")
     unrecorded = new_links_by_url(spark, data_dir).select("url", "link_id")
     recorded = recorded_urls(
-        read_table(spark, data_dir, "file_ledger"), read_table(spark, data_dir, "legacy_ledger")
+        current_ledger(spark, data_dir), read_table(spark, data_dir, "legacy_ledger")
     ).toDF("final_url")
     links = unrecorded.join(resolved, "url")
     known = lookup(links, recorded, ["final_url"], spread_by=["link_id"], how="left_semi")
@@ -67,7 +68,7 @@ def url_alias_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     addresses = connected_groups(ties.select("url", "target_url").toDF("a", "b"))
     addresses = addresses.withColumnRenamed("node", "url")
-    recorded = read_table(spark, data_dir, "file_ledger").select("url").distinct()
+    recorded = current_ledger(spark, data_dir).select("url").distinct()
     groups = (
         addresses.join(recorded.withColumn("recorded", F.lit(True)), "url", "left")
         .groupBy("root")

@@ -20,6 +20,7 @@ from landfall.plans.ingest import LANDED_COLUMNS, ingest, land
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder, quarantine_in
 from landfall.runtime.workspace import checkpoint
 from landfall.schemas import LEGACY_LEDGER
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
 from landfall.storage.lake import Lake, Locations
@@ -99,7 +100,7 @@ def repair_partial_landings(
     directories = list_members(archives.select("url", *RESPONSE_ORDER, "content"), DATA_MEMBER)
     expected = members(of_latest_responses(checkpoint(directories)))
     recorded = (
-        read_table(spark, data_dir, "file_ledger")
+        current_ledger(spark, data_dir)
         .where(F.col("datasource") != "")
         .select("url", "datasource")
         .distinct()

@@ -12,7 +12,7 @@ from landfall.functions.names import (
     key_datasource,
     object_key,
 )
-from landfall.functions.responses import byte_length, fingerprint, is_good
+from landfall.functions.responses import is_good
 from landfall.functions.times import month_of
 from landfall.operators.archives import (
     ARCHIVE,
@@ -31,6 +31,7 @@ from landfall.operators.responses import RESPONSE_ORDER, latest_response_ids
 from landfall.plans.outputs import output_folder, quarantine_in
 from landfall.runtime.sizes import measure, measured_checkpoint
 from landfall.runtime.workspace import checkpoint
+from landfall.sources.current import current_ledger, current_objects
 from landfall.sources.ledgers import from_legacy
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
@@ -71,13 +72,13 @@ def bronze_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     with a malformed key belong to no datasource and are left out.
     """
     landed = checkpoint(
-        read_table(spark, data_dir, "bronze_objects")
+        current_objects(spark, data_dir)
         .where(is_well_formed("object_key"))
         .groupBy(
             key_datasource("object_key").alias("datasource"),
             month_of("modified_at").alias("run_month"),
         )
-        .agg(F.count("*").alias("n_files"), F.sum(byte_length("content")).alias("n_bytes"))
+        .agg(F.count("*").alias("n_files"), F.sum("n_bytes").alias("n_bytes"))
     )
     last_month = landed.select(F.max("run_month")).scalar()
     months = F.sequence("first_month", last_month, F.expr("interval 1 month"))
@@ -102,12 +103,11 @@ def bronze_duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     The skip rule goes by url and name, so a file offered under another address is landed again.
     """
     return (
-        read_table(spark, data_dir, "bronze_objects")
-        .where(byte_length("content") > 0)
-        .groupBy(fingerprint("content").alias("body"))
+        current_objects(spark, data_dir)
+        .where(F.col("n_bytes") > 0)
+        .groupBy("sha256", "n_bytes")
         .agg(F.count("*").alias("n_objects"), F.min("object_key").alias("first_key"))
         .where(F.col("n_objects") > 1)
-        .select("body.sha256", "body.n_bytes", "n_objects", "first_key")
         .withColumn("wasted_bytes", (F.col("n_objects") - 1) * F.col("n_bytes"))
     )
 
@@ -120,15 +120,13 @@ def ledger_store_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     legacy = from_legacy(read_table(spark, data_dir, "legacy_ledger"))
     recorded = (
-        read_table(spark, data_dir, "file_ledger")
+        current_ledger(spark, data_dir)
         .unionByName(legacy)
         .where((F.col("datasource") != "") & (F.col("filename") != ""))
         .groupBy(object_key("datasource", "filename").alias("object_key"))
         .agg(F.count("*").alias("n_records"), F.max("downloaded_at").alias("last_downloaded_at"))
     )
-    stored = read_table(spark, data_dir, "bronze_objects").select(
-        "object_key", byte_length("content").alias("n_bytes")
-    )
+    stored = current_objects(spark, data_dir).select("object_key", "n_bytes")
     state = (
         F.when(F.col("n_bytes").isNull(), "missing")
         .when(F.col("n_records").isNull(), "unrecorded")
@@ -163,9 +161,7 @@ def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.min("url").alias("first_url"),
         )
     )
-    stored = read_table(spark, data_dir, "bronze_objects").select(
-        "object_key", F.lit(True).alias("in_store")
-    )
+    stored = current_objects(spark, data_dir).select("object_key", F.lit(True).alias("in_store"))
     return (
         claims.join(stored, "object_key", "left")
         .fillna(False)
@@ -186,14 +182,12 @@ def bronze_verify_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     stored_file = F.struct("url", F.when(~is_plain, F.col("filename")).alias("name"), "sha256")
 
     records = (
-        read_table(spark, data_dir, "file_ledger")
+        current_ledger(spark, data_dir)
         .select(object_key("datasource", "filename").alias("object_key"), "url", "filename")
         .dropna()
         .distinct()
     )
-    digests = read_table(spark, data_dir, "bronze_objects").select(
-        "object_key", F.sha2("content", 256).alias("sha256")
-    )
+    digests = current_objects(spark, data_dir).select("object_key", "sha256")
     digested = lookup(records, digests, ["object_key"], spread_by=["url"], how="inner")
     stored = measured_checkpoint(digested.select("object_key", "url", stored_file.alias("file")))
 

@@ -1,7 +1,7 @@
 """Counted sizes of intermediate results.
 
 The optimizer's estimates for filtered, grouped or compressed data can be off by orders of
-magnitude, so no job broadcasts anything on the strength of an estimate.
+magnitude, so a job asks for a broadcast only after counting.
 """
 
 from dataclasses import dataclass, replace

@@ -8,6 +8,7 @@ from landfall.functions.responses import fingerprint
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, describe_files
 from landfall.operators.joins import hashed_side
 from landfall.operators.keyed import last_per_key
+from landfall.operators.merge import merge_unique
 from landfall.runtime.sizes import measured_checkpoint
 from landfall.schemas import BRONZE_OBJECTS, BYTES, INT, LONG, STRING, TIME, schema
 from landfall.sources.tables import no_rows
@@ -103,6 +104,19 @@ class BronzeStore:
         replaced = measured_checkpoint(written.join(current, written.columns, "left_anti"))
         return chunks.join(hashed_side(replaced), written.columns, "left_anti")
 
+    def objects(self) -> DataFrame:
+        """Every object, inherited or written, with its ``modified_at``, ``n_bytes`` and ``sha256``.
+
+        Only the bytes of inherited objects are read, and only if their size or digest is used.
+        """
+        inherited = self._inherited.withColumn("body", fingerprint("content"))
+        inherited = inherited.select("object_key", "modified_at", "body.*")
+        if not self.version():
+            return inherited
+        landings = self.landings().select(*inherited.columns, "version")
+        written = last_per_key(landings, ["object_key"], ["version"])
+        return merge_unique(inherited, written, ["object_key"])
+
     def changes(self) -> DataFrame:
         """Every object of the store, and whether it was ``added``, ``replaced`` or ``kept``."""
         written = self.files().select(

@@ -6,6 +6,7 @@ function returns the job's stored result.
 """
 
 from collections.abc import Callable
+from datetime import datetime
 from functools import partial
 from typing import TypeVar
 
@@ -17,6 +18,7 @@ from landfall.operators.chunks import describe_files
 from landfall.plans.ingest import LANDED_COLUMNS
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.folders import Folder
+from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
 from landfall.streaming.archives import land_newest_editions
 from landfall.streaming.downloads import update_download_health, update_retry_bursts
@@ -36,13 +38,18 @@ _GROUP_BYTES = 4 * 2**20
 Result = TypeVar("Result")
 
 
-def stream_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_ingest(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
     """The files that incremental ingestion of all pages, in fetch order, adds to the store.
 
     Every fetch of an active datasource counts, not only a page's latest. A link is tried once, in
     the batch that first brings it, so the result does not depend on where batches end.
     """
-    job = partial(ingest_arrived_pages, data_dir=data_dir, run_time=DEFAULT_RUN_TIME)
+    job = partial(ingest_arrived_pages, data_dir=data_dir, run_time=run_time)
     lake = backfill(spark, data_dir, out_dir, job, "catalog_pages", in_order=True)
     return lake.store.files().select(*LANDED_COLUMNS)
 
@@ -61,7 +68,7 @@ def stream_link_catalog(
 
 def stream_new_links(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The work list: each unrecorded link of the queue exactly once."""
-    job = partial(extend_work_list, ledger=read_table(spark, data_dir, "file_ledger"))
+    job = partial(extend_work_list, ledger=current_ledger(spark, data_dir))
     return backfill(spark, data_dir, out_dir, job, "link_queue").read()
 
 

@@ -105,11 +105,11 @@ WITH_BRUTE_FORCE = {
 EXACT_JOBS = [*WITH_SQL, *WITH_BRUTE_FORCE]
 
 
-def assert_exact(job, spark, data_dir):
-    actual = job(spark, data_dir)
+def assert_exact(job, spark, data_dir, expected_from=None):
+    actual, folder = job(spark, data_dir), expected_from or data_dir
     if job in WITH_BRUTE_FORCE:
-        assert_same_rows(actual, WITH_BRUTE_FORCE[job](load_tables(data_dir)))
+        assert_same_rows(actual, WITH_BRUTE_FORCE[job](load_tables(folder)))
     else:
-        expected = run_sql(equivalent_sql(job), data_dir)
+        expected = run_sql(equivalent_sql(job), folder)
         assert actual.columns == expected.column_names
         assert_same_rows(actual, expected.to_pylist())

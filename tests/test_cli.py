@@ -39,6 +39,11 @@ def test_any_report_runs_by_name(spark, input_dir, out):
     assert values(spark.read.parquet(out), "url") == [(B,), (C,)]
 
 
+def test_a_job_run_by_name_stamps_the_given_time(input_dir, out, capsys):
+    main(["run", "first_load", "--input", input_dir, "--out", out, "--run-time", "2031-02-03"])
+    assert "2031-02-03 00:00:00|c.csv" in capsys.readouterr().out
+
+
 def test_a_stream_shows_its_stored_result(input_dir, out, tmp_path, capsys):
     write_rows(tmp_path / "inbox/link_queue/1.parquet", "link_queue", [link(1, C)])
     arguments = ["stream", "work-list", "--inbox", str(tmp_path / "inbox"), "--out", out]

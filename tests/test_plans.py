@@ -7,6 +7,7 @@ import pytest
 from landfall.operators.joins import rows_with_ids
 from landfall.operators.responses import latest_response_ids
 from landfall.plans import archives, csv_files, discovery, downloads, ledger_reports, queue
+from landfall.sources.current import current_objects
 from landfall.sources.tables import read_table
 from tests.support import plan_of
 
@@ -47,6 +48,10 @@ def test_fetching_bodies_prunes_the_scan_and_shuffles_nothing(spark, sample_dir)
     assert "GreaterThanOrEqual(response_id,100)" in plan and "hashpartitioning" not in plan
 
 
+def test_asking_for_the_stored_keys_reads_no_body(spark, sample_dir):
+    assert "content" not in plan_of(current_objects(spark, sample_dir).select("object_key"))
+
+
 def test_the_preview_does_not_sort_the_ledger(spark, sample_dir):
     plan = plan_of(ledger_reports.ledger_preview(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
