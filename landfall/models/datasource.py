@@ -2,8 +2,9 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import ElementwiseProduct, HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,9 @@ _N_FEATURES = 2**13
 # it gets fewer features, so that the weights stay within 64 MiB.
 _MAX_WEIGHTS = 2**23
 
+# Files tend to be named after their datasource, so a word from any datasource's name counts more.
+_NAME_WORD_WEIGHT = 6
+
 
 def examples(ledger: DataFrame) -> DataFrame:
     """One row per url, with its hashed ``words`` and its ``label``, which may be null."""
@@ -37,11 +41,12 @@ def fit(labelled: DataFrame) -> PipelineModel | None:
     if not labels:
         return None
     n_features = min(_N_FEATURES, _MAX_WEIGHTS // len(labels))
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=n_features, binary=True)
-    bayes = NaiveBayes(labelCol="label_no", smoothing=0.01)
-    fitted = bayes.fit(hashing.transform(indexed.transform(labelled)))
+    hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=n_features, binary=True)
+    weighting = _name_word_weighting(labelled, hashing)
+    features = weighting.transform(hashing.transform(indexed.transform(labelled)))
+    bayes = NaiveBayes(labelCol="label_no", smoothing=0.01).fit(features)
     naming = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return PipelineModel([hashing, fitted, naming])
+    return PipelineModel([hashing, weighting, bayes, naming])
 
 
 def predict(model: PipelineModel | None, unseen: DataFrame) -> DataFrame:
@@ -57,8 +62,15 @@ def predict(model: PipelineModel | None, unseen: DataFrame) -> DataFrame:
     return scored.select("url", "label", "predicted", "confidence")
 
 
+def _name_word_weighting(labelled: DataFrame, hashing: HashingTF) -> ElementwiseProduct:
+    words = labelled.select("label").distinct().select(F.explode(_words("label")).alias("word"))
+    present = hashing.transform(words.agg(F.collect_set("word").alias("words"))).first()["present"]
+    weights = Vectors.dense(1 + (_NAME_WORD_WEIGHT - 1) * present.toArray())
+    return ElementwiseProduct(scalingVec=weights, inputCol="present", outputCol="features")
+
+
 def _words(field: str) -> Column:
-    """The field's words, told apart by field. Anything with a digit is an id, not a word."""
+    """The hashes of the field's words. Anything with a digit is an id, not a word."""
     text = F.lower(F.coalesce(field, F.lit("")))
     words = F.regexp_extract_all(text, F.lit(r"(?<![\p{L}\d])\p{L}++(?!\d)"), 0)
-    return F.transform(words, lambda word: F.pmod(F.hash(F.lit(field), word), F.lit(_N_FEATURES)))
+    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(_N_FEATURES)))

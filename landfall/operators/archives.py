@@ -27,7 +27,7 @@ _MEMBER = {"member_pos": INT, "member": STRING, "n_bytes": LONG, "reason": STRIN
 _LISTED = schema(**_MEMBER, packed_bytes=LONG, crc32=LONG)
 _VERIFIED = schema(**_MEMBER, sha256=STRING)
 EXTRACTED = schema(**_MEMBER, sha256=STRING, chunk_no=INT, content=BYTES)
-_NESTED = schema(**_MEMBER, sha256=STRING, member_path=STRING)
+_NESTED = schema(*EXTRACTED, member_path=STRING)
 
 PLAIN, ARCHIVE = "csv", "zip"
 
@@ -83,8 +83,8 @@ def unpack_verified(bodies: DataFrame) -> DataFrame:
     return flat_map(bodies, read, ["content", "files"], EXTRACTED, others).drop("reason")
 
 
-def verify_nested_members(bodies: DataFrame, max_depth: int, rule: str = DATA_MEMBER) -> DataFrame:
-    """The matching members of archives inside the archives, with the places that lead to each.
+def extract_nested_members(bodies: DataFrame, max_depth: int, rule: str = DATA_MEMBER) -> DataFrame:
+    """The chunks of the matching members of inner archives, with the places that lead to each.
 
     Unlike the other operators, this one returns nothing for an archive that has none.
     """

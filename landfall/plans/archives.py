@@ -10,11 +10,11 @@ from landfall.operators.archives import (
     archive_rejects,
     downloaded_archives,
     extract_members,
+    extract_nested_members,
     intact_members,
     list_members,
     members,
     verify_members,
-    verify_nested_members,
 )
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, without_bytes
 from landfall.operators.editions import change_kind, edition_changes
@@ -177,14 +177,16 @@ def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_archive_expand(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, max_depth: int = 8
 ) -> DataFrame:
-    """Find the data files in archives inside archives, which the member filter throws away.
+    """Recover the data files in archives inside archives, which the member filter throws away.
 
-    ``member_path`` gives the places that lead to a file, outermost first, as in ``3/0``. What is
-    unreadable, damaged or nested deeper than ``max_depth`` goes to the quarantine.
+    Their bytes go to the ``nested_members`` table. ``member_path`` gives the places that lead to a
+    file, outermost first, as in ``3/0``. What is unreadable, damaged or nested deeper than
+    ``max_depth`` goes to the quarantine.
     """
-    found = checkpoint(verify_nested_members(_archives(spark, data_dir), max_depth))
-    quarantine = quarantine_in(spark, output_folder(spark, out_dir))
-    quarantine.add("nested_archives", rejected(found).drop("n_bytes", "sha256"))
+    out = output_folder(spark, out_dir)
+    extracted = extract_nested_members(_archives(spark, data_dir), max_depth)
+    found = without_bytes(save_table(extracted, f"{out}/nested_members", CHUNK_WRITE_OPTIONS))
+    quarantine_in(spark, out).add("nested_archives", rejected(found).drop("n_bytes", "sha256"))
     return accepted(found).select(
         "response_id",
         "member_path",

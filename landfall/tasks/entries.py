@@ -140,7 +140,7 @@ def archive_entries(
 def nested_entries(
     source: BinaryIO, rule: str, max_depth: int, parents: tuple[str, ...] = ()
 ) -> Iterator[Entry]:
-    """Verify the matching members of the archives inside an archive, depth first."""
+    """Extract the matching members of the archives inside an archive, depth first."""
     try:
         archive = ZipFile(source)
     except _BAD_DATA:
@@ -149,19 +149,27 @@ def nested_entries(
     matches = re.compile(rule, re.ASCII).search
     for pos, info in enumerate(archive.infolist()):
         path = (*parents, str(pos))
-        is_archive = info.orig_filename.lower().endswith(".zip")
-        if not is_archive and not (parents and matches(info.orig_filename)):
-            continue
-        entry = _verified(archive, pos, info)[0]._replace(member_path="/".join(path))
-        if entry.reason or not is_archive:
-            yield entry
-        elif len(path) > max_depth:
-            yield entry._replace(reason=reasons.NESTED_TOO_DEEP)
-        else:
-            with archive.open(info) as stream:
-                small = entry.n_bytes <= _INNER_ARCHIVE_BYTES
-                inner = io.BytesIO(stream.read()) if small else stream
-                yield from nested_entries(inner, rule, max_depth, path)
+        if info.orig_filename.lower().endswith(".zip"):
+            yield from _inner_entries(archive, info, rule, max_depth, path)
+        elif parents and matches(info.orig_filename):
+            for entry in extract_member(archive, pos, info):
+                yield entry._replace(member_path="/".join(path))
+
+
+def _inner_entries(
+    archive: ZipFile, info: ZipInfo, rule: str, max_depth: int, path: tuple[str, ...]
+) -> Iterator[Entry]:
+    """Open the member at ``path`` as an archive, unless it is damaged or lies too deep."""
+    entry, last_chunk = _verified(archive, int(path[-1]), info)
+    if entry.reason or len(path) > max_depth:
+        reason = entry.reason or reasons.NESTED_TOO_DEEP
+        yield entry._replace(member_path="/".join(path), reason=reason)
+    elif entry.n_bytes <= _INNER_ARCHIVE_BYTES:
+        content = last_chunk if entry.n_bytes == len(last_chunk) else archive.read(info)
+        yield from nested_entries(io.BytesIO(content), rule, max_depth, path)
+    else:
+        with archive.open(info) as stream:
+            yield from nested_entries(stream, rule, max_depth, path)
 
 
 def _verified(archive: ZipFile, pos: int, info: ZipInfo) -> tuple[Entry, bytes]:

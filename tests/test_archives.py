@@ -93,6 +93,16 @@ def test_nesting_stops_at_depth_eight(spark, tables, out):
     ]
 
 
+def test_nested_files_are_stored_whole(spark, tables, out):
+    files = {"large.csv": LARGE, "empty.txt": b""}
+    inner = zip_of(*files.items(), ("bad.csv", b"bad"), damage=[2], method=zipfile.ZIP_STORED)
+    data_dir = tables(downloads=[response(1, URL, zip_of(("top.csv", b"top"), ("in.zip", inner)))])
+    found = archives.nested_archive_expand(spark, data_dir, out)
+    assert values(found, "member_path", "sha256") == [("1/0", digest(LARGE)), ("1/1", digest(b""))]
+    stored = read_saved(spark, f"{out}/nested_members").dropna(subset="content")
+    assert bytes_by_key(stored, "member") == files
+
+
 @pytest.fixture
 def drop(tmp_path):
     def fill(files):
