@@ -158,7 +158,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("stream", _stream, clock, landing)
     command.add_argument("job", choices=["ingest", "work-list", *_SELF_CONTAINED_STREAMS])
-    command.add_argument("--inbox", required=True, help="has a subfolder for each arriving table")
+    command.add_argument("--inbox", required=True, help="has a folder <table>.parquet per stream")
     command.add_argument("--out", required=True, help="folder of the result and the saved progress")
     command.add_argument("--input", help="folder of the tables that don't arrive as a stream")
 

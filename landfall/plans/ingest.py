@@ -18,7 +18,6 @@ from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.sizes import Measured
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_responses, read_table
-from landfall.storage.bronze import BronzeStore
 from landfall.storage.export import export_files
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.versioned import Mark
@@ -34,23 +33,27 @@ LANDED_COLUMNS = ("object_key", "datasource", "filename", "url", "n_bytes", "sha
 def land(
     links: DataFrame | Measured,
     downloads: DataFrame,
-    store: BronzeStore,
+    lake: Lake,
     run_time: datetime,
     rules: LandingRules,
     *,
+    batch: Mark | None = None,
     responses: DataFrame | None = None,
     on_wave: Callable[[int], None] | None = None,
 ) -> LandingPlan:
-    """Write the files of ``links`` to the store as :func:`plan_landing` settles it.
+    """Quarantine the rejects and store the files as :func:`plan_landing` settles it.
 
-    ``on_wave`` is told the number of waves done after each commit, or 0 if nothing is to land.
+    The ledger is not touched. A stream passes the mark of its ``batch``. ``on_wave`` is told the
+    number of waves done after each commit, or 0 if nothing is to land.
     """
-    store.take_inventory()
-    plan = plan_landing(links, downloads, store.keys(), rules, responses)
+    lake.store.take_inventory()
+    plan = plan_landing(links, downloads, lake.store.keys(), rules, responses)
+    lake.quarantine.add(rules.job, plan.rejects, batch)
+
     stamp = {"modified_at": wall_clock(run_time), "landed_by": F.lit(rules.job)}
     report = on_wave or partial(log.info, "%s: %d waves landed", rules.job)
     for n_done, chunks in enumerate(plan.waves(downloads, rules.waves), 1):
-        store.write(chunks.withColumns(stamp))
+        lake.store.write(chunks.withColumns(stamp))
         report(n_done)
     if not plan.deliveries.n_rows:
         report(0)
@@ -68,24 +71,26 @@ def ingest(
     responses: DataFrame | None = None,
     on_wave: Callable[[int], None] | None = None,
 ) -> DataFrame:
-    """Land links that passed the skip rule, quarantine the rejects, and last commit the ledger.
+    """:func:`land` links that passed the skip rule, and then commit the ledger.
 
     The ledger is filled from what the store really holds, and notes the store version it has
     caught up with. So a run can be stopped anywhere and simply started again: files of the stopped
-    attempt keep their keys and are recorded with the rest. A stream passes the mark of its
-    ``batch``. Returns the files that this run recorded.
+    attempt keep their keys and are recorded with the rest. Returns the files that were recorded.
     """
     recorded_through = lake.ledger.commit().marks.get(rules.job, 0)
     is_resumed = lake.store.version() > recorded_through
 
-    plan = land(links, downloads, lake.store, run_time, rules, responses=responses, on_wave=on_wave)
-    landed = lake.store.landings(after=recorded_through).where(F.col("landed_by") == rules.job)
-    rejects = plan.rejects
-    if is_resumed:
-        # A file that the stopped attempt landed has now been refused, or else written again.
+    def unrecorded_files() -> DataFrame:
+        return lake.store.landings(after=recorded_through).where(F.col("landed_by") == rules.job)
+
+    # When overwriting, a finished link must compete again, or a link that it beat would replace it.
+    if is_resumed and not rules.overwrite:
+        links = _unfinished(links, unrecorded_files())
+    land(links, downloads, lake, run_time, rules, batch=batch, responses=responses, on_wave=on_wave)
+
+    landed = unrecorded_files()
+    if is_resumed and rules.overwrite:
         landed = last_per_key(landed, ["object_key"], ["version"])
-        rejects = rejects.join(landed, ["object_key", *LINK_ORDER, "member_pos"], "left_anti")
-    lake.quarantine.add("ingest", rejects, batch)
     records = ledger_records(landed, rules.ledger_keys)
     lake.ledger.upsert(records, rules.ledger_keys, mark=Mark(rules.job, lake.store.version()))
     return landed
@@ -222,3 +227,10 @@ def ingest_resume(
     return lookup(files, records, ["url"], spread_by=["object_key"]).select(
         *files.columns, "ledger_filename", "recorded_at"
     )
+
+
+def _unfinished(links: DataFrame | Measured, landed: DataFrame) -> DataFrame:
+    """A link's files are committed together and after its rejects, so one file shows it is done."""
+    rows, place = links.rows if isinstance(links, Measured) else links, ["url", "datasource"]
+    done = landed.select(*place).distinct()
+    return lookup(rows, done, place, spread_by=LINK_ORDER, how="left_anti")

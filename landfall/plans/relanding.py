@@ -17,12 +17,11 @@ from landfall.operators.landing import LandingRules, with_object_key
 from landfall.operators.responses import RESPONSE_ORDER, changed_since_recorded, of_latest_responses
 from landfall.operators.skip import LINK_ORDER, queued_links
 from landfall.plans.ingest import LANDED_COLUMNS, ingest, land
-from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder, quarantine_in
+from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.workspace import checkpoint
 from landfall.schemas import LEGACY_LEDGER
 from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
-from landfall.storage.bronze import BronzeStore
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.ledger import Ledger
 
@@ -49,13 +48,11 @@ def land_plain_files(
 
     The ledger is neither consulted nor updated. Of several links that claim one key, the last wins.
     """
-    out = output_folder(spark, out_dir)
-    store = BronzeStore(spark, f"{out}/bronze")
+    lake = Lake.open(spark, Locations.below(output_folder(spark, out_dir)))
     queue = read_table(spark, data_dir, "link_queue").where(file_format("url") == PLAIN)
     links = last_per_key(queued_links(queue), ["url", "datasource"], LINK_ORDER)
-    landing = land(links, read_table(spark, data_dir, "downloads"), store, run_time, _REFRESH)
-    quarantine_in(spark, out).add(_REFRESH.job, landing.rejects)
-    return store.files().select(*LANDED_COLUMNS)
+    land(links, read_table(spark, data_dir, "downloads"), lake, run_time, _REFRESH)
+    return lake.store.files().select(*LANDED_COLUMNS)
 
 
 def refresh_republished_files(
@@ -94,8 +91,9 @@ def repair_partial_landings(
 
     The archives' directories tell which of them are incomplete, and only those are unpacked.
     """
-    out = output_folder(spark, out_dir)
-    store = BronzeStore(spark, f"{out}/bronze", read_table(spark, data_dir, "bronze_objects"))
+    inherited = read_table(spark, data_dir, "bronze_objects")
+    lake = Lake.at(spark, Locations.below(output_folder(spark, out_dir)), inherited)
+    store = lake.store
     archives = downloaded_archives(read_table(spark, data_dir, "downloads"))
     directories = list_members(archives.select("url", *RESPONSE_ORDER, "content"), DATA_MEMBER)
     expected = members(of_latest_responses(checkpoint(directories)))
@@ -116,8 +114,7 @@ def repair_partial_landings(
     responses = incomplete.drop("datasource").distinct()
     links = incomplete.drop("response_id")
     version_before = store.version()
-    landing = land(links, archives, store, run_time, _REPAIR, responses=responses)
-    quarantine_in(spark, out).add(_REPAIR.job, landing.rejects)
+    land(links, archives, lake, run_time, _REPAIR, responses=responses)
     repaired = store.files(after=version_before)
     return repaired.select("object_key", "url", "member", "n_bytes", "sha256")
 
@@ -137,9 +134,8 @@ def prototype_ingest(
     pages = current_pages(read_table(spark, data_dir, "catalog_pages")).where(status_ok())
     second_link = F.inline(F.slice(DEFAULT_RULE.named_links(), 2, 1))
     links = pages.select(F.col("fetch_id").alias("link_id"), second_link, "datasource")
-    store = BronzeStore(spark, f"{out}/bronze")
-    landing = land(links, read_table(spark, data_dir, "downloads"), store, run_time, _PROTOTYPE)
-    quarantine_in(spark, out).add(_PROTOTYPE.job, landing.rejects)
+    lake = Lake.open(spark, Locations.below(out))
+    landing = land(links, read_table(spark, data_dir, "downloads"), lake, run_time, _PROTOTYPE)
 
     offered = landing.offered.withColumn("earliness", -F.col("member_pos"))
     records = last_per_key(offered, ["url"], ["link_id", "earliness"]).select(

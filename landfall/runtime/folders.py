@@ -20,6 +20,10 @@ class Folder:
         """Whether there is anything at the path. A failure to find out is raised."""
         return self._fs.exists(self._path)
 
+    def is_folder(self) -> bool:
+        """Whether the path is that of a folder, not of a file or of nothing."""
+        return self.exists() and self._fs.getFileStatus(self._path).isDirectory()
+
     def n_bytes(self) -> int:
         """The total length of the files at or below the path."""
         return self._fs.getContentSummary(self._path).getLength()

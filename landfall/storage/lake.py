@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
@@ -41,10 +41,16 @@ class Lake:
         With ``inherit_from``, the lake carries on from the ``file_ledger`` and ``bronze_objects``
         tables of that folder.
         """
-        ledger = Ledger(spark, locations.ledger)
-        inherited = None
-        if inherit_from is not None:
-            ledger.create_if_missing(read_table(spark, inherit_from, "file_ledger"))
-            inherited = read_table(spark, inherit_from, "bronze_objects")
-        store = BronzeStore(spark, locations.store, inherited)
-        return cls(store, ledger, Quarantine(spark, locations.quarantine))
+        if inherit_from is None:
+            return cls.at(spark, locations)
+        lake = cls.at(spark, locations, read_table(spark, inherit_from, "bronze_objects"))
+        lake.ledger.create_if_missing(read_table(spark, inherit_from, "file_ledger"))
+        return lake
+
+    @classmethod
+    def at(
+        cls, spark: SparkSession, locations: Locations, objects: DataFrame | None = None
+    ) -> "Lake":
+        """A lake whose store counts the given earlier ``objects`` as its own. Writes nothing."""
+        store = BronzeStore(spark, locations.store, objects)
+        return cls(store, Ledger(spark, locations.ledger), Quarantine(spark, locations.quarantine))

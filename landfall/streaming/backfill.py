@@ -1,11 +1,10 @@
 """Backfilling the streaming jobs from stored tables.
 
-A table is delivered to an inbox in instalments, and the job is started afresh from its saved
-progress after each. Afterwards the same job can carry on from that inbox with live data. Each
-function returns the job's stored result.
+Each function feeds whole tables to one job, as :func:`backfill` describes, and returns the job's
+stored result. Afterwards the job can carry on from its saved progress with live data.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 from typing import TypeVar
@@ -19,10 +18,11 @@ from landfall.plans.ingest import LANDED_COLUMNS
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.folders import Folder
 from landfall.sources.current import current_ledger
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_table, table_path
 from landfall.streaming.archives import land_newest_editions
 from landfall.streaming.downloads import update_download_health, update_retry_bursts
 from landfall.streaming.fulfilment import update_fulfilment
+from landfall.streaming.inbox import batch_bytes
 from landfall.streaming.ingest import ingest_arrived_pages
 from landfall.streaming.ledger import update_ledger
 from landfall.streaming.links import extend_work_list, update_link_catalog
@@ -124,26 +124,37 @@ def backfill(
     *tables: str,
     in_order: bool = False,
 ) -> Result:
-    """Deliver all rows of the tables to ``<out_dir>/inbox``, running the job after each instalment.
+    """Run ``job(spark, inbox, out_dir)`` over all rows of the tables.
 
-    Rows are dealt out evenly by a hash of their id, since the jobs take them in any order. For one
-    that does not, ``in_order`` delivers ranges of ids instead.
+    A history that fills several batches is streamed where it lies, with ``data_dir`` as the inbox.
+    A shorter one, or a single file, is delivered to ``<out_dir>/inbox`` in instalments, and the job
+    is started afresh from its saved progress after each. So is any history that has to arrive
+    ``in_order`` of its ids, which stored files need not follow.
     """
     out = output_folder(spark, out_dir)
+    if not in_order and _fills_several_batches(spark, data_dir, tables):
+        return job(spark, data_dir, out)
+
     inbox = f"{out}/inbox"
     for table in tables:
         rows = read_table(spark, data_dir, table)
         numbered = rows.withColumn("instalment", _instalment(rows, in_order))
         writer = numbered.write.partitionBy("instalment").option("parquet.block.size", _GROUP_BYTES)
-        writer.parquet(f"{inbox}/{table}/{_HELD}")
+        writer.parquet(f"{table_path(inbox, table)}/{_HELD}")
 
     for number in range(INSTALMENTS):
         for table in tables:
-            _release(Folder(spark, f"{inbox}/{table}"), number)
+            _release(Folder(spark, table_path(inbox, table)), number)
         result = job(spark, inbox, out)
     return result
 
 
+def _fills_several_batches(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> bool:
+    stored = [Folder(spark, table_path(data_dir, table)) for table in tables]
+    are_folders = all(table.is_folder() for table in stored)
+    return are_folders and any(table.n_bytes() > batch_bytes(spark) for table in stored)
+
+
 def _release(inbox: Folder, number: int) -> None:
     held = f"{_HELD}/instalment={number}"
     if inbox.last_match(held):

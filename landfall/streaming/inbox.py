@@ -1,10 +1,15 @@
-"""Reading a folder of arriving Parquet files, one committed batch after another."""
+"""Reading arriving Parquet files, one committed batch after another.
+
+An inbox is laid out like the input folder, so that one can serve as an inbox itself if its tables
+are folders.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
 from landfall.schemas import INPUT_TABLES
+from landfall.sources.tables import table_path
 from landfall.storage.versioned import Mark
 
 # A backlog is worked off in batches of about this size, so a failure repeats only that much.
@@ -13,17 +18,22 @@ _DEFAULT_BATCH_BYTES = 2**40
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The rows that arrive anywhere below ``<inbox>/<table>``, with the table's declared schema."""
+    """The rows that arrive anywhere below ``<inbox>/<table>.parquet``, in the declared schema."""
     return (
         spark.readStream.schema(INPUT_TABLES[table])
         .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
+        .option("maxBytesPerTrigger", batch_bytes(spark))
         # By default a file is ignored if it is a week older than the newest one.
         .option("maxFileAge", "36500d")
-        .parquet(f"{inbox}/{table}")
+        .parquet(table_path(inbox, table))
     )
 
 
+def batch_bytes(spark: SparkSession) -> int:
+    """About how much a stream takes in one batch."""
+    return int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
+
+
 def handle_arrivals(
     stream: DataFrame,
     progress_dir: str,

@@ -45,7 +45,7 @@ def test_a_job_run_by_name_stamps_the_given_time(input_dir, out, capsys):
 
 
 def test_a_stream_shows_its_stored_result(input_dir, out, tmp_path, capsys):
-    write_rows(tmp_path / "inbox/link_queue/1.parquet", "link_queue", [link(1, C)])
+    write_rows(tmp_path / "inbox/link_queue.parquet/1.parquet", "link_queue", [link(1, C)])
     arguments = ["stream", "work-list", "--inbox", str(tmp_path / "inbox"), "--out", out]
     with pytest.raises(SystemExit, match="needs --input"):
         main(arguments)

@@ -76,7 +76,7 @@ def test_a_repeated_run_changes_nothing(spark, tables, out):
         assert_run_is_complete(run_ingest(spark, data_dir, Locations.below(out), MAY))
 
 
-@pytest.mark.parametrize("commit", [2, 3, 4, 5], ids=["wave 1", "wave 2", "quarantine", "ledger"])
+@pytest.mark.parametrize("commit", [2, 3, 4, 5], ids=["quarantine", "wave 1", "wave 2", "ledger"])
 def test_a_crash_at_any_commit_is_made_good(spark, tables, out, commit):
     data_dir, locations = tables(**ROWS), Locations.below(out)
     with crash_at_commit(commit):
@@ -86,7 +86,7 @@ def test_a_crash_at_any_commit_is_made_good(spark, tables, out, commit):
     visible = bytes_by_key(stopped.store.chunks())
     assert values(stopped.ledger.read(), "url") == [(OLD,)]
     assert visible.items() <= LANDED.items()
-    assert (bool(visible), visible == LANDED) == (commit > 2, commit > 3)
+    assert (bool(visible), visible == LANDED) == (commit > 3, commit > 4)
 
     assert_run_is_complete(run_ingest(spark, data_dir, locations, MAY))
 
@@ -98,6 +98,14 @@ def test_a_later_run_records_what_a_crashed_one_landed(spark, tables, out):
     assert values(lake.ledger.records_of(ZIP), "filename", "downloaded_at") == [("m7.csv", MAY)]
 
 
+def test_a_resumed_run_does_not_open_what_was_landed(spark, tables, out):
+    with crash_at_commit(4):
+        run_ingest(spark, tables(**ROWS), Locations.below(out), MAY)
+    spoiled = [row | {"content": b"spoiled on purpose"} for row in ROWS["downloads"]]
+    data_dir = tables(**ROWS | {"downloads": spoiled})
+    assert_run_is_complete(run_ingest(spark, data_dir, Locations.below(out), MAY))
+
+
 def test_a_resumed_overwrite_counts_each_file_once(spark, tables, out):
     data_dir, rules = tables(**ROWS), LandingRules(overwrite=True)
     lake = Lake.open(spark, Locations.below(out), inherit_from=data_dir)
