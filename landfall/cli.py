@@ -59,7 +59,9 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in [*modules, backfill]
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if not name.startswith("_") and _required_arguments(function) == ["spark", "data_dir"]
+        if function.__module__ == module.__name__
+        and not name.startswith("_")
+        and _required_arguments(function) == ["spark", "data_dir"]
     }
 
 

@@ -7,13 +7,16 @@ nothing in a shuffle, and are dealt out freely.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_by_id, rows_with_ids
+from landfall.operators.joins import join_by_id, rows_with_ids, salts_per_key
 from landfall.runtime.sizes import Measured
 from landfall.schemas import STRING
 
 # Links that land this much on average fill a Parquet file each, wherever they are unpacked.
 FULL_FILE_BYTES = 32 * 2**20
 
+# Opening fewer small bodies than this is not worth a task and a file of their own.
+BODIES_PER_SHARE = 4000
+
 # Of bodies named by a path, about how many one task tests and how much it unpacks.
 _PATHS_PER_TASK = 1000
 TASK_BYTES = 512 * 2**20
@@ -43,9 +46,20 @@ def bodies_to_unpack(
         return parts.repartitionByRange(n_tasks, "datasource", spread).drop("part")
     if deliveries.total >= deliveries.n_rows * FULL_FILE_BYTES:
         return wanted
-    # Left alone, each task would write a tiny file per datasource. The bodies move while they are
-    # still packed, and rebalancing splits a dominant datasource.
-    return wanted.hint("rebalance", "datasource")
+    return _by_datasource(wanted, deliveries)
+
+
+def _by_datasource(bodies: DataFrame, deliveries: Measured) -> DataFrame:
+    """Group small bodies while they are still packed; else each task would write many tiny files.
+
+    A dominant datasource is split by a salt where it has many bodies, and by Spark's rebalancing
+    where it has many bytes.
+    """
+    n_cores = bodies.sparkSession.sparkContext.defaultParallelism
+    n_shares = min(deliveries.n_rows // BODIES_PER_SHARE, 4 * n_cores)
+    n_salts = salts_per_key(deliveries.rows, ["datasource"], n_shares)
+    salted = bodies.withColumn("salt", F.pmod(F.hash("response_id"), n_salts))
+    return salted.hint("rebalance", "datasource", "salt").drop("salt")
 
 
 def _in_parts(deliveries: DataFrame, task_bytes: int) -> DataFrame:

@@ -51,12 +51,32 @@ def salted_join(
     A key gets salts in proportion to its share of ``rows``, and its row of ``table`` is copied for
     each. All other keys have a single salt and cost what they would in a plain join.
     """
-    n_salts = _salts_per_key(rows, on)
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_salts = salts_per_key(rows, on, max(_MIN_SHARES, _SHARES_PER_PARTITION * n_partitions))
     salted = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), n_salts))
     copies = table.withColumn("_salt", F.explode_outer(F.sequence(F.lit(0), n_salts - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def salts_per_key(rows: DataFrame, on: Sequence[str], n_shares: int) -> Column:
+    """How many of ``n_shares`` equal shares of the rows a key fills, rounded up to a power of two.
+
+    Only hashes of the keys are counted. Fewer keys than there are shares can fill more than one,
+    which bounds what is collected.
+    """
+    if n_shares <= 1:
+        return F.lit(1)
+    key = F.xxhash64(*on)
+    counts = rows.groupBy(key.alias("key")).count()
+    shares = F.col("count") * n_shares / counts.select(F.sum("count")).scalar()
+    hot = counts.where((shares > 1) & (F.col("count") > 1)).select("key", F.ceil(F.log2(shares)))
+    by_power = defaultdict(list)
+    for hashed, power in hot.collect():
+        by_power[power].append(hashed)
+    cases = [F.when(key.isin(hashes), 2**power) for power, hashes in by_power.items()]
+    return F.coalesce(*cases, F.lit(1))
+
+
 def narrowed(history: DataFrame, batch: Measured, on: Sequence[str]) -> DataFrame:
     """Thin a long history out to about the keys of a batch, before anything shuffles it.
 
@@ -105,25 +125,6 @@ def fits_broadcast(table: Measured) -> bool:
     return table.n_bytes <= _limit(table.rows)
 
 
-def _salts_per_key(rows: DataFrame, on: Sequence[str]) -> Column:
-    """How many shares a row's key fills, rounded up to a power of two.
-
-    Only hashes of the keys are counted. Fewer keys than there are shares can fill more than one,
-    which bounds what is collected.
-    """
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shares = max(_MIN_SHARES, _SHARES_PER_PARTITION * n_partitions)
-    key = F.xxhash64(*on)
-    counts = rows.groupBy(key.alias("key")).count()
-    shares = F.col("count") * n_shares / counts.select(F.sum("count")).scalar()
-    hot = counts.where((shares > 1) & (F.col("count") > 1)).select("key", F.ceil(F.log2(shares)))
-    by_power = defaultdict(list)
-    for hashed, power in hot.collect():
-        by_power[power].append(hashed)
-    cases = [F.when(key.isin(hashes), 2**power) for power, hashes in by_power.items()]
-    return F.coalesce(*cases, F.lit(1))
-
-
 def _filtered_in_scan(table: DataFrame, ids: Measured, name: str) -> tuple[DataFrame, bool]:
     """The table without the other ids as far as a broadcast can tell, and whether that is all."""
     in_range = _in_range(table, ids, name)

@@ -35,6 +35,7 @@ def test_a_lake_from_import_to_export(input_dir, out, tmp_path, capsys):
 
 def test_any_report_runs_by_name(spark, input_dir, out):
     assert {"new_links", "archive_extract", "stream_ingest"} <= jobs().keys()
+    assert "current_ledger" not in jobs()
     main(["run", "new_links", "--input", input_dir, "--save", out])
     assert values(spark.read.parquet(out), "url") == [(B,), (C,)]
 

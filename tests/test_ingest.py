@@ -1,5 +1,6 @@
 """The ingest job's effects on store, ledger and quarantine. All files here are made up."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -7,7 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from landfall.operators.bodies import FULL_FILE_BYTES
+from landfall.operators.bodies import BODIES_PER_SHARE, FULL_FILE_BYTES
 from landfall.operators.landing import LandingRules, plan_landing
 from landfall.operators.rejects import RejectedInput
 from landfall.operators.skip import queued_links, unrecorded_links
@@ -146,6 +147,17 @@ def test_only_small_bodies_are_shuffled_and_only_while_packed(spark, tables, siz
     assert ("hashpartitioning" in before_unpacking) == (size < FULL_FILE_BYTES)
 
 
+def test_only_a_dominant_datasource_is_written_by_several_tasks(spark, tables, out, as_if_large):
+    urls = {n: f"https://x.example/{n}.csv" for n in range(8 * BODIES_PER_SHARE)}
+    data_dir = tables(
+        link_queue=[link(n, urls[n], datasource="hot" if n % 20 else "rare") for n in urls],
+        downloads=[response(n, urls[n], b"") for n in urls],
+    )
+    assert run_ingest(spark, data_dir, Locations.below(out), MAY).store.keys().count() == len(urls)
+    n_files = Counter(file.parent.name for file in Path(out, "bronze").rglob("*.parquet"))
+    assert n_files["folder=hot"] >= 4 and n_files["folder=rare"] == 1
+
+
 def test_the_ledger_can_keep_a_record_per_file(spark, tables, out):
     rules = LandingRules(ledger_keys=("url", "filename"))
     lake = run_ingest(spark, tables(**ROWS), Locations.below(out), MAY, rules)
