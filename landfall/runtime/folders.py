@@ -16,6 +16,10 @@ class Folder:
         self._path = self._to_path(path)
         self._fs = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its file system spelled out, so that no task takes it for a local one."""
+        return self._fs.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether there is anything at the path. A failure to find out is raised."""
         return self._fs.exists(self._path)

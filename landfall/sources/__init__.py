@@ -1 +1 @@
-"""Readers for the input tables and for drop folders."""
+"""Readers for the input tables, the current ledger and store, and drop folders."""

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall.operators.archives import EXTRACTED
+from landfall.runtime.folders import Folder
 from landfall.runtime.sizes import measured_checkpoint
 from landfall.schemas import INT, LONG, STRING, schema
 from landfall.tasks.dropped_files import DropFolder
@@ -31,8 +32,8 @@ def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
     Names starting with ``.`` or ``_`` are ignored, which lets a sender upload under such a name
     and then rename.
     """
-    one_task = spark.range(1, numPartitions=1)
-    files = flat_map(one_task, lambda _: DropFolder(folder).files(), ["id"], _LISTING, [])
+    source, one_task = DropFolder(Folder(spark, folder).uri()), spark.range(1, numPartitions=1)
+    files = flat_map(one_task, lambda _: source.files(), ["id"], _LISTING, [])
     return files.where(F.col("drop_name").rlike(r"(?s)^[^._].*\.(?:csv|zip)\z"))
 
 
@@ -51,7 +52,7 @@ def read_drop_folder(
         files = files.join(done.select("drop_name").distinct(), "drop_name", "left_anti")
     listing = measured_checkpoint(files, range_of="length", total_of="length")
 
-    source = DropFolder(folder)
+    source = DropFolder(Folder(spark, folder).uri())
     name, is_large = ["drop_name"], F.col("length") > portion_bytes
     cost = (listing.total or 0) + listing.n_rows * _OPEN_COST_BYTES
     n_tasks = max(spark.sparkContext.defaultParallelism, min(listing.n_rows, cost // portion_bytes))

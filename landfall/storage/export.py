@@ -29,7 +29,8 @@ def export_files(chunks: DataFrame, folder: str) -> DataFrame:
     manifest's ``path`` shows. The manifest is stored last, in ``<folder>/manifest``, and so marks
     the export as complete.
     """
-    if Folder(chunks.sparkSession, folder).last_match("*"):
+    target = Folder(chunks.sparkSession, folder)
+    if target.last_match("*"):
         raise FileExistsError(f"{folder} is not empty")
     path = object_key(*[safe_name(F.col(part), _PLAIN_NAME) for part in ("datasource", "filename")])
     in_order = (
@@ -37,7 +38,7 @@ def export_files(chunks: DataFrame, folder: str) -> DataFrame:
         .repartition("object_key")
         .sortWithinPartitions("object_key", "chunk_no")
     )
-    written = in_order.mapInArrow(partial(_write_partition, folder), _MANIFEST)
+    written = in_order.mapInArrow(partial(_write_partition, target.uri()), _MANIFEST)
     return save_table(written, f"{folder}/manifest")
 
 

@@ -151,8 +151,9 @@ def backfill(
 
 def _fills_several_batches(spark: SparkSession, data_dir: str, tables: Sequence[str]) -> bool:
     stored = [Folder(spark, table_path(data_dir, table)) for table in tables]
-    are_folders = all(table.is_folder() for table in stored)
-    return are_folders and any(table.n_bytes() > batch_bytes(spark) for table in stored)
+    # An inbox is read without partition discovery, which would lose a partitioned table's columns.
+    can_stream = all(table.is_folder() and not table.last_match("*=*") for table in stored)
+    return can_stream and any(table.n_bytes() > batch_bytes(spark) for table in stored)
 
 
 def _release(inbox: Folder, number: int) -> None:

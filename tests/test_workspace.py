@@ -5,7 +5,9 @@ from unittest.mock import Mock
 
 import pytest
 
+from landfall.runtime.folders import Folder
 from landfall.runtime.workspace import new_folder, shared_root, staging_folder
+from landfall.tasks.files import Files
 
 
 def session_without_setting(master):
@@ -35,3 +37,9 @@ def test_staging_removes_only_its_own_folder(spark):
             spark.range(1).write.parquet(f"{inner}/rows")
         assert not Path(inner.removeprefix("file:")).exists()
         assert Path(outer.removeprefix("file:")).exists()
+
+
+def test_tasks_are_told_the_file_system_of_a_bare_path(spark, tmp_path):
+    path = str(tmp_path / "a b%20c")
+    uri = Folder(spark, path).uri()
+    assert uri == f"file:{path}" and Files().locate(uri)[1] == path
