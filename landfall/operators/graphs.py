@@ -71,6 +71,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 def _roots_by_task(edges: DataFrame, step: int) -> DataFrame:
     """A ``root`` for a ``node`` from each batch that holds an edge of it."""
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
+    kind = edges.schema["a"].dataType.simpleString()
     ranks = {f"{end}_rank": F.xxhash64(F.lit(step), end) for end in ("a", "b")}
     return (
         edges.select(F.inline(F.array(F.struct("a", "b"), reverse)))
@@ -79,5 +80,5 @@ def _roots_by_task(edges: DataFrame, step: int) -> DataFrame:
         .repartitionByRange("a", "b")
         .sortWithinPartitions("a", "b")
         .withColumns(ranks)
-        .mapInArrow(local_roots, "node string, root string")
+        .mapInArrow(local_roots, f"node {kind}, root {kind}")
     )
