@@ -1,6 +1,6 @@
 """Working on many texts at once as one run of bytes."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -15,6 +15,7 @@ from landfall.llm.arrays import bounds_of, eight_bytes_at, mix, owners_of, range
 # A byte that UTF-8 never uses. One follows every text of a block.
 END = b"\xff"
 WHITE_SPACE = b" \t\n\v\f\r"
+NOT_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
 # Arrays made from this much text stay in the processor's cache.
 BLOCK_BYTES = 2**19
@@ -29,17 +30,19 @@ def readable(text: Column | str) -> Column:
 
 def map_texts(
     text: Column | str,
-    function: Callable[[pa.Array], pa.Array],
+    function: Callable[..., pa.Array],
     result_type: str,
     block_bytes: int = BLOCK_BYTES,
+    along_with: Sequence[Column | str] = (),
 ) -> Column:
     """A column of what ``function`` makes of the :func:`readable` texts, a block at a time."""
 
-    def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([function(texts[rows]) for rows in blocks(texts, block_bytes)])
+    def apply(*columns: pa.Array) -> pa.Array:
+        parts = blocks(columns[0], block_bytes)
+        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
 
     # The mark keeps the optimizer from running the function again for a filter on its result.
-    return F.arrow_udf(apply, result_type).asNondeterministic()(readable(text))
+    return F.arrow_udf(apply, result_type).asNondeterministic()(readable(text), *along_with)
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
