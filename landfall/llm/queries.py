@@ -11,17 +11,25 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.chat_layouts import canonical_turns
+from landfall.llm.chat_template import audit_conversations, format_chat
+from landfall.llm.decontamination import find_contamination
+from landfall.llm.near_duplicates import near_duplicate_groups
 from landfall.llm.piece_model import PieceModel, load_piece_model
 from landfall.llm.pieces import round_trip
 from landfall.llm.pii.candidates import CERTAIN
 from landfall.llm.pii.detector import default_detector, personal_spans
 from landfall.llm.quality import QualityRules, repetition_measures
+from landfall.llm.repeats import remove_repeats
 from landfall.llm.secret_scan import CORE_RULES, secret_spans
 from landfall.llm.tables import corpus_table
+from landfall.llm.toxicity import toxicity_score, train_toxicity
 from landfall.llm.url_filter import UrlRule, judge_urls, url_path
-from landfall.operators.joins import lookup
+from landfall.operators.joins import join_by_id, lookup
+from landfall.runtime.sizes import measured_checkpoint
 
 TOKENIZER_FILE = "piece_bpe_32k.model"
+TOXICITY_THRESHOLD = 0.7
 
 URL_RULES = (
     UrlRule("block", "net"),
@@ -91,6 +99,62 @@ def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return judge_urls(pages, outcomes, URL_RULES).select("page_id", "judgement.*")
 
 
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how much of it repeats earlier text, and the digest of the rest."""
+    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return remove_repeats(documents).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("repeats.kept")).alias("n_removed"),
+        F.size("repeats.spans").cast("long").alias("n_spans"),
+        F.sha2("repeats.kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its number of shingles and the least id among its near duplicates."""
+    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+
+
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its toxicity score and whether that is high enough to act on.
+
+    A third of the ids is held out: the model never sees their labels, so they show how good it is.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    labels = corpus_table(spark, data_dir, "labels").where(~held_out)
+    labels = labels.select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
+    labelled = join_by_id(documents, measured_checkpoint(labels, range_of="doc_id"), "doc_id")
+    score = toxicity_score("text", train_toxicity(labelled))
+    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
+
+
+def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, how many of its words stem from the benchmark, and from which items."""
+    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return find_contamination(documents, corpus_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "contamination.n_words",
+        "contamination.n_hit",
+        F.size("contamination.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("contamination.items", ","), 256).alias("items_sha256"),
+        (F.col("contamination.n_hit") > 0).alias("contaminated"),
+    )
+
+
+def chat_report(records: DataFrame) -> DataFrame:
+    """Format JSON records of any known layout, and digest each conversation as it reads back.
+
+    Each row has a ``conv_id``, a ``record``, and a ``part`` that orders a conversation's records.
+    """
+    formatted = format_chat(canonical_turns("record")["turns"]).alias("formatted")
+    parts = records.select("conv_id", "part", formatted)
+    return audit_conversations(parts.select("conv_id", "part", "formatted.*"))
+
+
 def _span_report(
     spark: SparkSession, data_dir: str, spans: Column, base_kinds: Sequence[str]
 ) -> DataFrame:
