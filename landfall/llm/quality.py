@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import GOLDEN, bounds_of, merge_spans, mix, tally
+from landfall.llm.arrays import GOLDEN, bounds_of, mix, tally
 from landfall.llm.texts import TextBlock, Words, map_texts, struct_of
 
 # Characters typical of markup, menus and shell output.
@@ -105,17 +105,19 @@ def _measure(lengths: list[int], texts: pa.Array) -> pa.StructArray:
     chars_before = bounds_of(block.n_chars(words.starts, words.ends))
     word_chars = np.diff(chars_before[words.bounds])
 
-    def per_text(first_words: np.ndarray, amounts: np.ndarray | None = None) -> np.ndarray:
-        return np.bincount(owners[first_words], amounts, len(texts)).astype(np.int64)
+    def covered(starts: np.ndarray, ends: np.ndarray, amount_before: np.ndarray) -> np.ndarray:
+        """How much of each text lies in ranges of words, which ascend in both start and end."""
+        new_from = np.maximum(starts, np.append(0, ends[:-1]))
+        amounts = amount_before[ends] - amount_before[new_from]
+        return np.bincount(owners[starts], amounts, len(texts)).astype(np.int64)
 
     def share(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        starts, ends = merge_spans(starts, ends)
-        return per_text(starts, chars_before[ends] - chars_before[starts]) / word_chars.clip(1)
+        return covered(starts, ends, chars_before) / word_chars.clip(1)
 
     shares = {}
     for n, starts, is_first in _recurring_ngrams(words, max([_WINDOW_WORDS, *lengths])):
         if n == _WINDOW_WORDS:
-            repeat_starts, repeat_ends = merge_spans(starts, starts + n)
+            n_repeat_words = covered(starts, starts + n, np.arange(len(chars_before)))
         if n in lengths:
             shares[_share_name(n)] = share(starts[~is_first], starts[~is_first] + n)
     line_starts, line_ends = _repeated_lines(block, words)
@@ -123,8 +125,8 @@ def _measure(lengths: list[int], texts: pa.Array) -> pa.StructArray:
         n_words=words.per_text(),
         word_chars=word_chars,
         n_symbols=np.diff(np.searchsorted(np.flatnonzero(block.is_any_of(SYMBOLS)), block.bounds)),
-        n_dup_lines=per_text(line_starts),
-        n_repeat_words=per_text(repeat_starts, repeat_ends - repeat_starts),
+        n_dup_lines=np.bincount(owners[line_starts], minlength=len(texts)),
+        n_repeat_words=n_repeat_words,
         dup_line_share=share(line_starts, line_ends),
         **shares,
     )
