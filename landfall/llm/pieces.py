@@ -8,6 +8,7 @@ The table of last pieces is filled from the left and read from the right, in tim
 word's length. Each distinct word of a block of texts is encoded once.
 """
 
+from itertools import pairwise
 from math import inf
 
 import ahocorasick
@@ -190,12 +191,18 @@ class Decoder:
 
     def _text(self, ids: pa.Array) -> str:
         surfaces, numbers = self._surfaces.take(ids), ids.to_numpy()
-        bounds = bounds_of(self._lengths[numbers])
-        if not bounds[-1]:
+        lengths = self._lengths[numbers]
+        if not lengths.any():
             return ""
-        first_visible = numbers[np.searchsorted(bounds, 0, "right") - 1]
-        data = surfaces.buffers()[2][int(self._has_added_space[first_visible]) : bounds[-1]]
-        try:
-            return str(data, "utf-8")
-        except UnicodeDecodeError:
-            return str(data, "utf-8", "surrogateescape").translate(_STRAY_BYTES)
+        # A control id decodes to nothing, but no character reaches across it.
+        start = int(self._has_added_space[numbers[np.argmax(lengths > 0)]])
+        cuts = bounds_of(lengths)[np.append(lengths == 0, True)].clip(start).tolist()
+        data = memoryview(surfaces.buffers()[2])
+        return "".join(_decoded(data[first:end]) for first, end in pairwise([start, *cuts]))
+
+
+def _decoded(data: memoryview) -> str:
+    try:
+        return str(data, "utf-8")
+    except UnicodeDecodeError:
+        return str(data, "utf-8", "surrogateescape").translate(_STRAY_BYTES)
