@@ -77,26 +77,19 @@ CERTAIN = (
 _AT = r"(?: ?[(\[]at[)\]] ?| at | @ )"
 _DOT = r"(?: ?[(\[]dot[)\]] ?| dot |\.)"
 
-# Loose shapes that also match much that is harmless. Their proposals overlap freely.
+# Loose shapes that also match much that is harmless. Their proposals overlap freely, and a span
+# that several propose is named after the first, so the more telling shapes come first.
 DOUBTFUL = (
     Generator(
         "spelled_email",
         rf"(?i){_AT}[a-z0-9-]+{_DOT}[a-z0-9-]",
-        rf"(?i)[a-z0-9._%+-]++(*SKIP){_AT}[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++",
+        rf"(?i)[a-z0-9._%+-]++(*SKIP){_AT}(?:[a-z0-9-]++{_DOT})+[a-z]{{2,}}+",
     ),
     Generator(
-        "local_phone",
-        r"[0-9]{3}",
-        r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-])?[0-9]{3,5}[ .-]?[0-9]{4,5}(?![0-9])",
+        "iban",
+        r"[A-Z]{2}[0-9]{2}",
+        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7} ?[0-9]{1,4}\b",
     ),
-    Generator(
-        "national_id",
-        r"[0-9]{3}",
-        r"\b(?:[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}"
-        r"|[A-Z]{1,2}[0-9]{6,9})\b",
-    ),
-    Generator("account", r"[0-9][ -]?[0-9]", r"(?<![0-9])[0-9](?:[ -]?[0-9]){7,18}(?![0-9])"),
-    Generator("iban", r"[A-Z]{2}[0-9]{2}", r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7} ?[0-9]{1,4}\b"),
     Generator(
         "ipv6",
         r":[0-9A-Fa-f]*:",
@@ -107,6 +100,18 @@ DOUBTFUL = (
         r"[0-9][./-][0-9]",
         r"\b(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{1,2}[./][0-9]{1,2}[./][0-9]{4})\b",
     ),
+    Generator(
+        "national_id",
+        r"[0-9]{3}",
+        r"\b(?:[0-9]{3}[ -]?[0-9]{2}[ -]?[0-9]{4}|[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}"
+        r"|[A-Z]{1,2}[0-9]{6,9})\b",
+    ),
+    Generator(
+        "local_phone",
+        r"[0-9]{3}",
+        r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-])?[0-9]{3,5}[ .-]?[0-9]{4,5}(?![0-9])",
+    ),
+    Generator("account", r"[0-9][ -]?[0-9]", r"(?<![0-9])[0-9](?:[ -]?[0-9]){7,18}(?![0-9])"),
 )
 
 # Words that tend to stand near each sort of value, in English, German, French and Spanish.

@@ -150,7 +150,7 @@ def _threshold(scores: np.ndarray, is_personal: np.ndarray, min_precision: float
 
 def _combine(certain: list[Span], selected: list[Span]) -> list[Span]:
     """All certain spans, and each selected one that reaches beyond the spans before it."""
-    selected.sort(key=lambda span: (-span.end, -span.score))
+    selected.sort(key=lambda span: -span.end)
     listed = [(span, True) for span in certain] + [(span, False) for span in selected]
     combined, reach = [], 0
     for span, is_certain in sorted(listed, key=lambda entry: entry[0].start):
