@@ -38,6 +38,24 @@ URL_RULES = (
     UrlRule("allow", "org", "/fr/"),
 )
 
+# In DuckDB SQL, the part of :func:`url_report` that the rules decide.
+URL_RULES_SQL = """
+WITH rules(host, path, verdict) AS (
+    VALUES ('net', '/', 'block'), ('example.net', '/en/', 'allow'),
+           ('example.com', '/de/', 'block'), ('org', '/fr/', 'allow')
+), located AS (
+    SELECT page_id,
+           translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS host,
+           regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages
+)
+SELECT page_id, l.host, l.path, r.host || r.path AS rule, r.verdict
+FROM located l
+LEFT JOIN rules r ON ends_with('.' || l.host, '.' || r.host) AND starts_with(l.path, r.path)
+QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(rule) DESC) = 1
+"""
+
 
 def production_tokenizer(tokenizer_dir: str | None = None) -> PieceModel:
     """The model in ``tokenizer_dir``, or else in the folder that ``TOKENIZER_DIR`` names."""

@@ -10,6 +10,7 @@ from the start. Everything here is built from Spark's own functions.
 import string
 from collections.abc import Sequence
 from dataclasses import dataclass
+from math import isclose
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
@@ -174,22 +175,26 @@ def _posteriors(units: DataFrame, levels: Sequence[str]) -> DataFrame:
 
 
 def _prior_strength(units: DataFrame, parent: str) -> float:
-    """From how much more siblings differ than chance explains (Kleinman, 1973)."""
+    """From how much more siblings differ than chance explains (Kleinman, 1973).
+
+    A unit's weight ``w`` levels off with its size, so that no single huge one sets the prior.
+    """
     families = (
         units.where("n > 0")
+        .selectExpr(parent, "n", "n_bad / n AS share", f"n / (n + {_DEFAULT_STRENGTH}) AS w")
         .groupBy(parent)
         .agg(
-            F.sum("n").alias("total"),
-            F.sum("n_bad").alias("bad"),
-            F.expr("count(*) - 1").alias("freedom"),
-            F.expr("sum(n_bad * n_bad / n) - pow(sum(n_bad), 2) / sum(n)").alias("scatter"),
-            F.expr("sum(n) - sum(n * n) / sum(n)").alias("reach"),
+            F.expr("sum(w) AS total"),
+            F.expr("sum(w * share) AS bad"),
+            F.expr("sum(w * share * share) - pow(sum(w * share), 2) / sum(w) AS scatter"),
+            F.expr("sum(w / n) - sum(w * w / n) / sum(w) AS by_chance"),
+            F.expr("sum(w) - sum(w * w) / sum(w) AS at_most"),
         )
     )
     sums = families.select(*(F.sum(name) for name in families.columns[1:])).first()
-    total, bad, freedom, scatter, reach = (value or 0 for value in sums)
-    if not freedom or reach <= freedom or not 0 < bad < total:
+    total, bad, scatter, by_chance, at_most = (value or 0 for value in sums)
+    if isclose(at_most, by_chance, abs_tol=1e-6) or not 0 < bad < total:
         return _DEFAULT_STRENGTH
     variance = bad / total * (1 - bad / total)
-    correlation = (scatter / variance - freedom) / (reach - freedom)
+    correlation = (scatter / variance - by_chance) / (at_most - by_chance)
     return max(_MIN_STRENGTH, 1 / max(correlation, 1 / (_MAX_STRENGTH + 1)) - 1)
