@@ -86,7 +86,8 @@ def _gathered(blocks: Iterator[Sequence[np.ndarray]]) -> Iterator[list[np.ndarra
 def _addressed(columns: list[np.ndarray], n_buckets: int) -> np.ndarray:
     keys, *fields = columns
     counts, is_first = tally(keys)
-    keys = mix(keys.view(np.int64) + np.where(is_first, 0, np.arange(len(keys))))
+    keys = mix(keys)
+    keys[~is_first] += mix(np.flatnonzero(~is_first))
     buckets = (keys >> _KEY_BITS) * np.uint64(n_buckets) >> _KEY_BITS
     addresses = (buckets << _KEY_BITS | keys & (2**_KEY_BITS - 1)).view(np.int64)
     return np.stack([addresses, counts > 1, *fields])
