@@ -15,12 +15,10 @@ from typing import BinaryIO, NamedTuple
 from zipfile import BadZipFile, ZipFile, ZipInfo
 
 from landfall import reasons
+from landfall.tasks.forward_reader import ForwardReader
 
 CHUNK_BYTES = 8 * 2**20
 
-# An inner archive up to this size is opened in memory, a larger one through its parent.
-_INNER_ARCHIVE_BYTES = 256 * 2**20
-
 # What the zip reader and its codecs raise for bad, encrypted or unsupported data.
 _BAD_DATA = (
     BadZipFile,
@@ -140,14 +138,17 @@ def archive_entries(
 def nested_entries(
     source: BinaryIO, rule: str, max_depth: int, parents: tuple[str, ...] = ()
 ) -> Iterator[Entry]:
-    """Extract the matching members of the archives inside an archive, depth first."""
+    """Extract the matching members of the archives inside an archive, depth first.
+
+    Members are taken in the order in which they are stored, so reading only ever moves forwards.
+    """
     try:
         archive = ZipFile(source)
     except _BAD_DATA:
         yield Entry(member_path="/".join(parents), reason=reasons.CORRUPT_ARCHIVE)
         return
     matches = re.compile(rule, re.ASCII).search
-    for pos, info in enumerate(archive.infolist()):
+    for pos, info in sorted(enumerate(archive.infolist()), key=lambda pair: pair[1].header_offset):
         path = (*parents, str(pos))
         if info.orig_filename.lower().endswith(".zip"):
             yield from _inner_entries(archive, info, rule, max_depth, path)
@@ -164,12 +165,9 @@ def _inner_entries(
     if entry.reason or len(path) > max_depth:
         reason = entry.reason or reasons.NESTED_TOO_DEEP
         yield entry._replace(member_path="/".join(path), reason=reason)
-    elif entry.n_bytes <= _INNER_ARCHIVE_BYTES:
-        content = last_chunk if entry.n_bytes == len(last_chunk) else archive.read(info)
-        yield from nested_entries(io.BytesIO(content), rule, max_depth, path)
     else:
-        with archive.open(info) as stream:
-            yield from nested_entries(stream, rule, max_depth, path)
+        with ForwardReader(lambda: archive.open(info), entry.n_bytes, last_chunk) as inner:
+            yield from nested_entries(inner, rule, max_depth, path)
 
 
 def _verified(archive: ZipFile, pos: int, info: ZipInfo) -> tuple[Entry, bytes]:
