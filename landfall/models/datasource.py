@@ -8,12 +8,11 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Words are hashed to this many features, which bounds the size of an example.
-_N_FEATURES = 2**13
+# Words are hashed to this many features whatever the data, which bounds the size of an example.
+N_FEATURES = 2**13
 
-# The model has a weight per label and feature, and goes to every executor. With very many labels
-# it gets fewer features, so that the weights stay within 64 MiB.
-_MAX_WEIGHTS = 2**23
+# The model has a weight per label and feature, and goes to every executor. These take 512 MiB.
+MAX_WEIGHTS = 2**26
 
 # Files tend to be named after their datasource, so a word from any datasource's name counts more.
 _NAME_WORD_WEIGHT = 6
@@ -33,14 +32,20 @@ def examples(ledger: DataFrame) -> DataFrame:
     )
 
 
-def fit(labelled: DataFrame) -> PipelineModel | None:
-    """Fit a naive Bayes classifier in one pass; None if there is nothing to learn from."""
+def fit(labelled: DataFrame, n_features: int = N_FEATURES) -> PipelineModel | None:
+    """Fit a naive Bayes classifier on all examples in one pass; None if there are none.
+
+    Raises ``ValueError`` if the labels are too many for ``n_features``. Choosing fewer features,
+    which costs accuracy, is left to the caller.
+    """
     indexer = StringIndexer(inputCol="label", outputCol="label_no", stringOrderType="alphabetAsc")
     indexed = indexer.fit(labelled)
     labels = indexed.labels
     if not labels:
         return None
-    n_features = min(_N_FEATURES, _MAX_WEIGHTS // len(labels))
+    if len(labels) * n_features > MAX_WEIGHTS:
+        most = MAX_WEIGHTS // len(labels)
+        raise ValueError(f"{len(labels)} labels leave room for {most} features, not {n_features}")
     hashing = HashingTF(inputCol="words", outputCol="present", numFeatures=n_features, binary=True)
     weighting = _name_word_weighting(labelled, hashing)
     features = weighting.transform(hashing.transform(indexed.transform(labelled)))
@@ -73,4 +78,4 @@ def _words(field: str) -> Column:
     """The hashes of the field's words. Anything with a digit is an id, not a word."""
     text = F.lower(F.coalesce(field, F.lit("")))
     words = F.regexp_extract_all(text, F.lit(r"(?<![\p{L}\d])\p{L}++(?!\d)"), 0)
-    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(_N_FEATURES)))
+    return F.transform(words, lambda word: F.pmod(F.hash(word), F.lit(N_FEATURES)))

@@ -109,3 +109,12 @@ def test_outcomes_of_scored_attempts_change_no_score(spark, sample_dir, tables):
 def test_without_training_rows_failure_is_a_coin_toss(spark, tables):
     data_dir = tables(downloads=[response(1, "u", b"", fetched_at=datetime(2024, 2, 1))])
     assert values(predict_download_failure(spark, data_dir)) == [(1, False, 0.5)]
+
+
+def test_the_features_do_not_depend_on_the_number_of_labels(spark):
+    def examples(n_labels):
+        return spark.range(n_labels).selectExpr("string(id) AS label", "array(int(id)) AS words")
+
+    assert datasource.fit(examples(1100)).stages[0].getNumFeatures() == datasource.N_FEATURES
+    with pytest.raises(ValueError, match="10000 labels"):
+        datasource.fit(examples(10_000))
