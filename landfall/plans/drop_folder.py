@@ -3,29 +3,42 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import reasons
 from landfall.functions.names import basename
 from landfall.operators.archives import EXTRACTED, archive_rejects, intact_members
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, describe_files
+from landfall.operators.keyed import last_per_key
+from landfall.operators.rejects import accepted, rejected
 from landfall.plans.outputs import output_folder, quarantine_in
-from landfall.schemas import STRING, schema
-from landfall.sources.drop_folder import read_drop_folder
+from landfall.schemas import LONG, schema
+from landfall.sources.drop_folder import DROPPED_FILE, list_drop_folder, read_drop_folder
 from landfall.storage.versioned import VersionedTable
 
-_MEMBERS = schema(*EXTRACTED, drop_name=STRING)
+_MEMBERS = schema(*EXTRACTED, *DROPPED_FILE, run=LONG)
 
 
 def ingest_folder(spark: SparkSession, drop_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land a folder's csv files and the data members of its zip files in the ``members`` table.
 
-    Unreadable archives and damaged members go to the quarantine. Running it again skips the names
-    from which anything has been landed. Returns all landed files, as read back from the table.
+    Every other file, unreadable archives and damaged members go to the quarantine. A later run opens
+    only files that are new or whose length or time has changed, and such a file replaces the earlier
+    one of its name unless it is unreadable. Returns the current files, as read back from the table.
     """
     out = output_folder(spark, out_dir)
     table = VersionedTable(spark, f"{out}/members", _MEMBERS, write_options=CHUNK_WRITE_OPTIONS)
-    chunks = read_drop_folder(spark, drop_dir, done=intact_members(table.read()))
-    stored = table.read(table.append(chunks))
-    quarantine_in(spark, out).add("archives", archive_rejects(stored, "drop_name").distinct())
-    return describe_files(intact_members(stored)).select(
+    listing, quarantine = list_drop_folder(spark, drop_dir), quarantine_in(spark, out)
+    quarantine.add("dropped_files", rejected(listing))
+
+    opened = last_per_key(table.read().select(*DROPPED_FILE.names, "run"), ["drop_name"], ["run"])
+    changed = accepted(listing).join(opened, DROPPED_FILE.names, "left_anti")
+    chunks = read_drop_folder(spark, drop_dir, changed)
+    stored = table.read(table.append(chunks.withColumn("run", F.lit(table.commit().version))))
+    quarantine.add("archives", archive_rejects(stored, "drop_name").distinct())
+
+    readable = stored.where(~F.col("reason").eqNullSafe(reasons.CORRUPT_ARCHIVE))
+    current = readable.groupBy("drop_name").agg(F.max("run").alias("run"))
+    files = describe_files(intact_members(stored)).join(current, current.columns)
+    return files.select(
         "drop_name",
         "member_pos",
         basename(F.coalesce("member", "drop_name")).alias("filename"),

@@ -19,6 +19,9 @@ OVERWRITTEN = "overwritten"
 MALFORMED_KEY = "malformed_key"
 BINARY_CONTENT = "binary_content"
 UNCLAIMED_OBJECT = "unclaimed_object"
+UNFINISHED_UPLOAD = "unfinished_upload"
+BAD_HEADER = "bad_header"
+RAGGED_RECORD = "ragged_record"
 
 # Ledger records
 NULL_URL = "null_url"

@@ -4,15 +4,17 @@ Spark deals out the names, and each task opens its own files. The binary file so
 it skips empty files, fails on one above 2 GB, and cannot share a large one among tasks.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall import reasons
 from landfall.operators.archives import EXTRACTED
+from landfall.operators.rejects import accepted
 from landfall.runtime.folders import Folder
 from landfall.runtime.sizes import measured_checkpoint
-from landfall.schemas import INT, LONG, STRING, schema
+from landfall.schemas import BOOLEAN, INT, LONG, STRING, schema
 from landfall.tasks.dropped_files import DropFolder
 from landfall.tasks.rows import flat_map
 
@@ -22,48 +24,60 @@ PORTION_BYTES = 128 * 2**20
 # Opening a file counts as reading this much.
 _OPEN_COST_BYTES = 16 * 2**10
 
-_LISTING = schema(drop_name=STRING, length=LONG)
+# What tells one dropped file from another, and from an earlier one of the same name.
+DROPPED_FILE = schema(drop_name=STRING, length=LONG, modified_ns=LONG)
+
+_LISTING = schema(*DROPPED_FILE, is_folder=BOOLEAN)
 _PORTIONS = schema(start=INT, stop=INT)
 
 
 def list_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``drop_name`` and ``length`` of each csv and zip file.
+    """Every file at any depth, with a ``reason`` if it is not to be landed. None is opened.
 
-    Names starting with ``.`` or ``_`` are ignored, which lets a sender upload under such a name
-    and then rename.
+    Only csv and zip files are landed, in either case. A name that starts with ``.`` or ``_`` counts
+    as an upload in progress, which the sender renames when it is whole. Subfolders are listed side
+    by side, so a sender with very many files should spread them over several.
     """
-    source, one_task = DropFolder(Folder(spark, folder).uri()), spark.range(1, numPartitions=1)
-    files = flat_map(one_task, lambda _: source.files(), ["id"], _LISTING, [])
-    return files.where(F.col("drop_name").rlike(r"(?s)^[^._].*\.(?:csv|zip)\z"))
+    source, name = DropFolder(Folder(spark, folder).uri()), F.col("drop_name")
+    levels, subfolders = [], spark.range(1, numPartitions=1).select(F.lit("").alias("drop_name"))
+    while not levels or levels[-1].greatest:
+        listed = flat_map(subfolders, source.listing, [name], _LISTING, [])
+        levels.append(measured_checkpoint(listed, range_of="is_folder"))
+        subfolders = levels[-1].rows.where("is_folder")
+        subfolders = subfolders.repartition(spark.sparkContext.defaultParallelism)
+
+    reason = F.when(name.rlike(r"(?:^|/)[._]"), reasons.UNFINISHED_UPLOAD).when(
+        ~name.rlike(r"(?i)\.(?:csv|zip)\z"), reasons.UNSUPPORTED_FORMAT
+    )
+    files = reduce(DataFrame.union, (level.rows for level in levels)).where(~F.col("is_folder"))
+    return files.select(*DROPPED_FILE.names, reason.alias("reason"))
 
 
 def read_drop_folder(
     spark: SparkSession,
     folder: str,
-    done: DataFrame | None = None,
+    files: DataFrame | None = None,
     portion_bytes: int = PORTION_BYTES,
 ) -> DataFrame:
-    """Each ``.csv`` file whole and the data members of each ``.zip``, under their ``drop_name``.
+    """Each csv file whole and the data members of each zip file, with the ``DROPPED_FILE`` columns.
 
-    Files whose name is in ``done`` are not opened.
+    ``files`` names the ones to open; by default they are all that the listing accepts.
     """
-    files = list_drop_folder(spark, folder)
-    if done is not None:
-        files = files.join(done.select("drop_name").distinct(), "drop_name", "left_anti")
+    files = accepted(list_drop_folder(spark, folder)) if files is None else files
     listing = measured_checkpoint(files, range_of="length", total_of="length")
 
     source = DropFolder(Folder(spark, folder).uri())
-    name, is_large = ["drop_name"], F.col("length") > portion_bytes
+    file, is_large = DROPPED_FILE.names, F.col("length") > portion_bytes
     cost = (listing.total or 0) + listing.n_rows * _OPEN_COST_BYTES
     n_tasks = max(spark.sparkContext.defaultParallelism, min(listing.n_rows, cost // portion_bytes))
 
     small = listing.rows.where(~is_large).repartition(n_tasks)
-    chunks = flat_map(small, source.read, name, EXTRACTED, name)
+    chunks = flat_map(small, source.read, ["drop_name"], EXTRACTED, file)
     if (listing.greatest or 0) <= portion_bytes:
         return chunks
 
     large = listing.rows.where(is_large).repartition(n_tasks)
     divide = partial(source.divide, portion_bytes=portion_bytes)
-    portions = measured_checkpoint(flat_map(large, divide, [*name, "length"], _PORTIONS, name))
-    spread = portions.rows.repartition(portions.n_rows)
-    return chunks.union(flat_map(spread, source.read, [*name, "start", "stop"], EXTRACTED, name))
+    parts = measured_checkpoint(flat_map(large, divide, ["drop_name", "length"], _PORTIONS, file))
+    spread, portion = parts.rows.repartition(parts.n_rows), ["drop_name", *_PORTIONS.names]
+    return chunks.union(flat_map(spread, source.read, portion, EXTRACTED, file))

@@ -12,10 +12,12 @@ from landfall.tasks.files import Files
 
 
 class ListedFile(NamedTuple):
-    """A file in the folder."""
+    """A file or a subfolder, named by its path below the folder."""
 
     drop_name: str
-    length: int
+    length: int | None
+    modified_ns: int | None
+    is_folder: bool
 
 
 class Portion(NamedTuple):
@@ -32,16 +34,17 @@ class DropFolder:
         self._location = location
         self._files = Files()
 
-    def files(self) -> Iterator[ListedFile]:
-        """The names and lengths of the folder's files; none is opened."""
-        system, path = self._files.locate(self._location)
-        for file in system.get_file_info(fs.FileSelector(path)):
-            if file.is_file:
-                yield ListedFile(file.base_name, file.size)
+    def listing(self, subfolder: str) -> Iterator[ListedFile]:
+        """What lies directly in the folder, or in a subfolder named with its slash."""
+        system, path = self._files.locate(f"{self._location}/{subfolder}")
+        for found in system.get_file_info(fs.FileSelector(path)):
+            is_folder = found.type == fs.FileType.Directory
+            name = subfolder + found.base_name + "/" * is_folder
+            yield ListedFile(name, found.size, found.mtime_ns, is_folder)
 
     def divide(self, name: str, length: int, portion_bytes: int) -> Iterator[Portion]:
         """Portions that unpack to about ``portion_bytes``, going by an archive's directory."""
-        if name.endswith(".zip"):
+        if _is_archive(name):
             with self._open(name) as stream:
                 listed = entries.archive_entries(stream, ANY_MEMBER, entries.describe_member)
                 sizes = [entry.n_bytes or 0 for entry in listed]
@@ -58,7 +61,7 @@ class DropFolder:
         """The chunks of a file, or of one portion. A plain file's first also takes its digest."""
         span = None if stop is None else range(start, stop)
         with self._open(name) as file:
-            if name.endswith(".zip"):
+            if _is_archive(name):
                 yield from entries.archive_entries(file, DATA_MEMBER, entries.extract_member, span)
             else:
                 whole = entries.whole_file(file, with_digest=not start)
@@ -67,3 +70,7 @@ class DropFolder:
 
     def _open(self, name: str) -> BinaryIO:
         return self._files.open(f"{self._location}/{name}")
+
+
+def _is_archive(name: str) -> bool:
+    return name.lower().endswith(".zip")

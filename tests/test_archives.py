@@ -1,18 +1,21 @@
 """Unpacking archives. They are made up for the tests, and some are damaged on purpose."""
 
 import hashlib
+import io
 import random
 import zipfile
 from pathlib import Path
 
 import pytest
 
+from landfall.functions.names import DATA_MEMBER
 from landfall.operators.archives import extract_members, list_members
 from landfall.plans import archives
 from landfall.plans.drop_folder import ingest_folder
 from landfall.plans.outputs import quarantine_in
 from landfall.sources.drop_folder import read_drop_folder
 from landfall.storage.versioned import read_saved
+from landfall.tasks import entries
 from landfall.tasks.entries import CHUNK_BYTES
 from tests.support import bytes_by_key, response, values, zip_of
 
@@ -103,12 +106,40 @@ def test_nested_files_are_stored_whole(spark, tables, out):
     assert bytes_by_key(stored, "member") == files
 
 
+class CountedReads(io.BytesIO):
+    n_read = 0
+
+    def read(self, size=-1):
+        data = super().read(size)
+        self.n_read += len(data)
+        return data
+
+
+@pytest.mark.parametrize("depth", [1, 2])
+def test_reading_an_inner_archive_grows_linearly_with_it(monkeypatch, depth):
+    monkeypatch.setattr(entries, "CHUNK_BYTES", 20_000)
+
+    def n_passes(n_members):
+        files = {f"{n}.csv": random.Random(n).randbytes(50_000) for n in range(n_members)}
+        content = zip_of(*files.items())
+        for _ in range(depth):
+            content = zip_of(("in.zip", content))
+        source, found = CountedReads(content), dict.fromkeys(files, b"")
+        for entry in entries.nested_entries(source, DATA_MEMBER, max_depth=8):
+            found[entry.member] += entry.content
+        assert found == files
+        return source.n_read / len(content)
+
+    assert all(n_passes(n_members) < 2.1 + 2 * depth for n_members in (10, 40, 160))
+
+
 @pytest.fixture
 def drop(tmp_path):
     def fill(files):
         folder = tmp_path / "drop box"
         folder.mkdir()
         for name, content in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
             (folder / name).write_bytes(content)
         return str(folder)
 
@@ -122,12 +153,16 @@ def test_drop_folder(spark, drop, out):
             "empty.csv": b"",
             "b.zip": zip_of(("d/x.csv", b"x"), ("y.pdf", b"y"), ("z.txt", b"zzzz"), damage=[2]),
             "empty.zip": b"",
-            "other.bin": b"ignored",
+            "B.CSV": b"B",
+            "2023/05/c.csv": b"c",
+            "other.bin": b"neither format",
             ".uploading.csv": b"",
             "_uploading.csv": b"half",
         }
     )
     assert values(ingest_folder(spark, folder, out)) == [
+        ("2023/05/c.csv", 0, "c.csv", 1, digest(b"c")),
+        ("B.CSV", 0, "B.CSV", 1, digest(b"B")),
         ("a 100%20.csv", 0, "a 100%20.csv", 1, digest(b"a")),
         ("b.zip", 0, "x.csv", 1, digest(b"x")),
         ("empty.csv", 0, "empty.csv", 0, digest(b"")),
@@ -136,18 +171,26 @@ def test_drop_folder(spark, drop, out):
         ("b.zip", "damaged_member"),
         ("empty.zip", "corrupt_archive"),
     ]
+    assert values(quarantine_in(spark, out).read("dropped_files"), "drop_name", "reason") == [
+        (".uploading.csv", "unfinished_upload"),
+        ("_uploading.csv", "unfinished_upload"),
+        ("other.bin", "unsupported_format"),
+    ]
 
 
-def test_a_second_run_takes_new_files_and_those_that_landed_nothing(spark, drop, out):
-    folder = drop({"a.csv": b"a", "mended.zip": b"cut", "broken.zip": b"cut"})
+def test_a_second_run_takes_just_the_new_and_the_changed_files(spark, drop, out):
+    first = {"a.csv": b"a", "same.csv": b"s", "mended.zip": b"cut", "broken.zip": b"cut"}
+    folder = drop(first | {"spoiled.zip": zip_of(("d.csv", b"dddd"))})
     ingest_folder(spark, folder, out)
-    later = {"a.csv": b"not read", "b.csv": b"bb", "mended.zip": zip_of(("c.csv", b"ccc"))}
-    for name, content in later.items():
+    later = {"a.csv": b"dropped again", "b.csv": b"bb", "mended.zip": zip_of(("c.csv", b"ccc"))}
+    for name, content in (later | {"spoiled.zip": b"cut"}).items():
         Path(folder, name).write_bytes(content)
     landed = values(ingest_folder(spark, folder, out), "filename", "n_bytes")
-    assert landed == [("a.csv", 1), ("b.csv", 2), ("c.csv", 3)]
+    assert landed == [("a.csv", 13), ("b.csv", 2), ("c.csv", 3), ("d.csv", 4), ("same.csv", 1)]
+    opened = values(read_saved(spark, f"{out}/members").where("run = 1"), "drop_name")
+    assert opened == [("a.csv",), ("b.csv",), ("mended.zip",), ("spoiled.zip",)]
     rejects = values(quarantine_in(spark, out).read("archives"), "drop_name")
-    assert rejects == [("broken.zip",), ("mended.zip",)]
+    assert rejects == [("broken.zip",), ("mended.zip",), ("spoiled.zip",)]
 
 
 def test_empty_drop_folder(spark, drop):
