@@ -21,11 +21,16 @@ from landfall.operators.discovery import (
 from landfall.operators.rejects import accepted, rejected
 from landfall.plans.outputs import output_folder, quarantine_in
 from landfall.runtime.workspace import checkpoint
+from landfall.schemas import INT, LONG, STRING, schema
 from landfall.sources.tables import read_for_parsing, read_table
-from landfall.storage.versioned import save_table
+from landfall.storage.versioned import VersionedTable, save_table
 
 log = logging.getLogger(__name__)
 
+_FINDINGS = schema(
+    fetch_id=LONG, pos=INT, datasource=STRING, url=STRING, display_name=STRING, reason=STRING
+)
+
 
 def page_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every anchor of every fetched page, failed ones too, as raw material for any link rule.
@@ -42,15 +47,26 @@ def discover_links(
 ) -> DataFrame:
     """Turn the pages into link records for the zip and csv files they offer.
 
-    Writes the records to ``links``, the number found per datasource to ``link_counts``, and failed
-    pages and nameless links to the quarantine. Returns the stored records.
+    What the pages yield is written once, to ``links``, in a folder for each outcome. The number found
+    per datasource goes to ``link_counts``, and failed pages and nameless links to the quarantine.
+    Returns the stored records, as :func:`stored_links` reads them.
     """
     out = output_folder(spark, out_dir)
-    findings = checkpoint(find_links(read_for_parsing(spark, data_dir, "catalog_pages"), rule))
+    found = find_links(read_for_parsing(spark, data_dir, "catalog_pages"), rule)
+    table = _link_table(spark, f"{out}/links")
+    findings = table.read(table.rewrite(lambda _: found))
     quarantine_in(spark, out).add("discovery", rejected(findings))
     save_table(links_per_datasource(findings), f"{out}/link_counts")
     log.info("links found per datasource are in %s/link_counts", out)
-    return save_table(accepted(findings), f"{out}/links")
+    return accepted(findings)
+
+
+def stored_links(spark: SparkSession, path: str) -> DataFrame:
+    """The link records that a discovery job stored at ``path``. Raises if none ever has."""
+    table = _link_table(spark, path)
+    if not table.commit().version:
+        raise FileNotFoundError(f"no link records have been stored at {path}")
+    return accepted(table.read())
 
 
 def discover_links_repaired_html(
@@ -61,6 +77,9 @@ def discover_links_repaired_html(
     Unclosed anchors count, and link text is normalised as such a parser writes it: lower-case
     tags, sorted attributes and no entities but ``&amp;``, ``&lt;`` and ``&gt;``. Without that,
     every link whose text is spelled differently on the page would be downloaded again.
+
+    An open anchor ends with the element around it, or with the page. Unlike in a browser, a further
+    anchor does not end it but becomes part of its name, and is also a link of its own.
     """
     return discover_links(spark, data_dir, out_dir, LinkRule(anchors=repaired_anchors))
 
@@ -153,3 +172,7 @@ def page_link_lists(spark: SparkSession, data_dir: str, pick: int = 1) -> DataFr
             F.get(links, pick)["display_name"].alias("picked_name"),
         )
     )
+
+
+def _link_table(spark: SparkSession, path: str) -> VersionedTable:
+    return VersionedTable(spark, path, _FINDINGS, partition_by=["reason"])

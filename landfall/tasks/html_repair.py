@@ -23,30 +23,33 @@ def parse_page(html: str) -> list[tuple[str | None, str]]:
     parser = _AnchorParser()
     parser.feed(html)
     parser.close()
-    return [(href, "".join(content)) for href, content in parser.anchors]
+    return parser.anchors
 
 
 class _AnchorParser(HTMLParser):
     """Tracks the open elements and writes out whatever lies inside an anchor.
 
     An end tag closes everything opened after its start tag; one without a start tag is dropped.
-    Anchors don't nest: a new one closes the one before, as in a browser.
+    Anchors nest like any other element.
     """
 
     def __init__(self) -> None:
         super().__init__()
-        self.anchors: list[tuple[str | None, list[str]]] = []
+        self.anchors: list[tuple[str | None, str]] = []
         self._text: list[str] = []
+        self._written: list[str] = []
         self._stack: list[str] = []
         self._open: Counter[str] = Counter()
+        # For each open anchor, its place among the anchors and where its content begins.
+        self._begun: list[tuple[int, int]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         attributes = {name: value or "" for name, value in attrs}
-        if tag == "a":
-            self.handle_endtag("a")
-            self.anchors.append((attributes.get("href"), []))
-        elif self._open["a"]:
+        if self._begun:
             self._write(_start_tag(tag, attributes))
+        if tag == "a":
+            self._begun.append((len(self.anchors), len(self._written)))
+            self.anchors.append((attributes.get("href"), ""))
         if tag not in _VOID_ELEMENTS:
             self._stack.append(tag)
             self._open[tag] += 1
@@ -55,11 +58,15 @@ class _AnchorParser(HTMLParser):
         remaining = max(self._open[tag] - 1, 0)
         while self._open[tag] > remaining:
             innermost = self._stack.pop()
-            self._write("" if innermost == "a" else f"</{innermost}>")
             self._open[innermost] -= 1
+            if innermost == "a":
+                self._write("")
+                place, start = self._begun.pop()
+                self.anchors[place] = self.anchors[place][0], "".join(self._written[start:])
+            self._write(f"</{innermost}>")
 
     def handle_data(self, data: str) -> None:
-        if self._open["a"]:
+        if self._begun:
             self._text.append(data if self.cdata_elem else escape(data, quote=False))
 
     def handle_comment(self, data: str) -> None:
@@ -67,16 +74,17 @@ class _AnchorParser(HTMLParser):
 
     def close(self) -> None:
         super().close()
-        self.handle_endtag("a")
+        while self._begun:
+            self.handle_endtag("a")
 
     def _write(self, markup: str) -> None:
-        """Add the text so far and then the markup to the open anchor, if there is one."""
-        if not self._open["a"]:
+        """Add the text so far and then the markup to the open anchors, if there are any."""
+        if not self._begun:
             return
         text, self._text = "".join(self._text), []
         if text and not text.strip(" \t\n\r\f"):
             text = "\n" if "\n" in text else " "
-        self.anchors[-1][1].append(text + markup)
+        self._written.append(text + markup)
 
 
 def _start_tag(tag: str, attributes: dict[str, str]) -> str:

@@ -115,7 +115,7 @@ def test_repaired_anchors(spark):
     expected = {
         None: [],
         '<li><a href="u">x</li><li>y</li>': [("u", "x")],
-        '<a href="u">x<b>y<a href="v">z': [("u", "x<b>y</b>"), ("v", "z")],
+        '<a href="u">x<b>y<a href="v">z': [("u", 'x<b>y<a href="v">z</a></b>'), ("v", "z")],
         "<a>pr&eacute;via&nbsp;&amp; a & b &#60; c</a>": [
             (None, "prévia\xa0&amp; a &amp; b &lt; c")
         ],

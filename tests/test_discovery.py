@@ -1,9 +1,13 @@
 """What the discovery jobs store besides their result."""
 
+import pytest
+
+from landfall.operators.skip import unrecorded_links
 from landfall.plans.discovery import (
     discover_links,
     discover_links_repaired_html,
     discover_links_strict,
+    stored_links,
 )
 from landfall.plans.outputs import quarantine_in
 from landfall.storage.versioned import read_saved
@@ -22,7 +26,8 @@ def test_links_rejects_and_counts_are_stored_once(spark, tables, out):
     data_dir = tables(catalog_pages=PAGES)
     for _ in range(2):
         discover_links(spark, data_dir, out)
-    assert values(read_saved(spark, f"{out}/links"), "fetch_id", "pos") == [(1, 0), (3, 0), (3, 1)]
+    links = stored_links(spark, f"{out}/links")
+    assert values(links, "fetch_id", "pos") == [(1, 0), (3, 0), (3, 1)]
     assert values(read_saved(spark, f"{out}/link_counts")) == [("census", 1, 2), ("schools", 2, 0)]
     assert values(quarantine_in(spark, out).read("discovery"), "fetch_id", "url", "reason") == [
         (1, B, "no_display_name"),
@@ -32,7 +37,7 @@ def test_links_rejects_and_counts_are_stored_once(spark, tables, out):
 
 def test_strict_discovery_stores_only_passing_pages(spark, tables, out):
     discover_links_strict(spark, tables(catalog_pages=PAGES), out)
-    assert values(read_saved(spark, f"{out}/links"), "fetch_id", "pos") == [(3, 0), (3, 1)]
+    assert values(stored_links(spark, f"{out}/links"), "fetch_id", "pos") == [(3, 0), (3, 1)]
 
 
 def test_repair_finds_open_anchors_and_rewrites_names(spark, tables):
@@ -49,3 +54,17 @@ def test_repair_keeps_every_link_that_needs_none(spark, sample_dir):
         if "&" not in link["display_name"]
     }
     assert plain < set(values(discover_links_repaired_html(spark, sample_dir), *columns))
+
+
+def test_repaired_names_match_a_ledger_written_with_nested_anchors(spark, tables):
+    html = f'<p><a href="{A}">2022 <A HREF={B}>2023</a> data</p>more'
+    found = discover_links_repaired_html(spark, tables(catalog_pages=[page(1, html)]))
+    recorded = [(A, f'2022 <a href="{B}">2023</a> data'), (B, "2023")]
+    ledger = spark.createDataFrame(recorded, ["url", "display_name"])
+    assert found.count() == 2
+    assert unrecorded_links(found.withColumnRenamed("fetch_id", "link_id"), ledger).isEmpty()
+
+
+def test_links_that_were_never_stored_are_not_taken_for_none(spark, out):
+    with pytest.raises(FileNotFoundError):
+        stored_links(spark, out)
