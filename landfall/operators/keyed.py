@@ -35,14 +35,6 @@ def first_n_per_key(
     return rows.withColumn(rank, place).where(F.col(rank) <= n)
 
 
-def nth_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], place: int
-) -> DataFrame:
-    """Each key's row at the 0-based ``place``; a key with fewer rows gives none."""
-    leading = first_n_per_key(rows, keys, order, place + 1, "_rank")
-    return leading.where(F.col("_rank") > place).drop("_rank")
-
-
 def preview(rows: DataFrame, order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows, whole, numbered from 1 in ``row_no``."""
     row_no = F.row_number().over(Window.orderBy(*order))

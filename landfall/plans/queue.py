@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from landfall.functions.names import basename, file_format, object_key
 from landfall.functions.responses import is_good
 from landfall.functions.times import month_of
-from landfall.operators.joins import lookup
+from landfall.operators.joins import lookup, narrowed
 from landfall.operators.keyed import first_n_per_key, first_per_key
 from landfall.operators.skip import link_pair, queued_links, recorded_urls, unrecorded_links
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.current import current_ledger
 from landfall.sources.tables import read_table
@@ -59,16 +60,19 @@ def renamed_links(spark: SparkSession, data_dir: str) -> DataFrame:
     These are the new links whose url the ledger knows. A change of case, spacing or Unicode form is
     enough.
     """
+    fresh = measured_checkpoint(new_links(spark, data_dir))
     known = (
-        current_ledger(spark, data_dir)
-        .where(F.col("url").isNotNull())
+        narrowed(current_ledger(spark, data_dir), fresh, ["url"])
+        .groupBy("url", "display_name")
+        .agg(F.max("downloaded_at").alias("downloaded_at"))
+        .join(fresh.rows.select("url").distinct(), "url")
         .groupBy("url")
         .agg(
             F.sort_array(F.collect_set("display_name")).alias("recorded_names"),
             F.max("downloaded_at").alias("last_downloaded_at"),
         )
     )
-    renamed = lookup(new_links(spark, data_dir), known, ["url"], spread_by=["link_id"], how="inner")
+    renamed = lookup(fresh.rows, known, ["url"], spread_by=["link_id"], how="inner")
     return renamed.select("link_id", "url", "display_name", "recorded_names", "last_downloaded_at")
 
 

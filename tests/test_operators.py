@@ -16,7 +16,7 @@ from landfall.operators.joins import (
     narrowed,
     rows_with_ids,
 )
-from landfall.operators.keyed import first_per_key, last_per_key, nth_per_key
+from landfall.operators.keyed import first_n_per_key, first_per_key, last_per_key
 from landfall.operators.ordered import (
     Next,
     Previous,
@@ -55,7 +55,7 @@ def test_picking_by_order(skewed):
     groups = grouped(map(tuple, skewed.collect()), lambda row: row[0]).values()
     picks = {
         0: first_per_key(skewed, ["key"], ["id"]),
-        1: nth_per_key(skewed, ["key"], ["id"], 1),
+        1: first_n_per_key(skewed, ["key"], ["id"], 2, "rank").where("rank = 2").drop("rank"),
         -1: last_per_key(skewed, ["key"], ["id"]),
     }
     for place, picked in picks.items():
