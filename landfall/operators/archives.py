@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from landfall import reasons
 from landfall.functions.names import ANY_MEMBER, DATA_MEMBER, file_format
-from landfall.functions.responses import is_good
+from landfall.functions.responses import byte_length, is_good
 from landfall.operators.rejects import rejected
 from landfall.schemas import BYTES, INT, LONG, STRING, schema
 from landfall.tasks import entries
@@ -64,11 +64,9 @@ def verify_members(
     return _open(bodies, rule, route, entries.verify_member, _VERIFIED)
 
 
-def extract_members(
-    bodies: DataFrame, rule: str = DATA_MEMBER, route: Column | None = None
-) -> DataFrame:
+def extract_members(bodies: DataFrame, rule: str = DATA_MEMBER) -> DataFrame:
     """The chunks of the members that match ``rule``; a damaged one is one row without bytes."""
-    return _open(bodies, rule, route, entries.extract_member, EXTRACTED)
+    return _open(bodies, rule, None, entries.extract_member, EXTRACTED)
 
 
 def unpack_verified(bodies: DataFrame) -> DataFrame:
@@ -117,25 +115,32 @@ def _open(
 ) -> DataFrame:
     """Open every body as an archive, or as ``route`` says.
 
-    A ``PLAIN`` body is its own only member, without a name. It takes the same pass as the archives
-    because a second branch would read the whole content column a second time.
+    A ``PLAIN`` body is its own only member, without a name. Its row takes the same pass as the
+    archives, because a second branch would read the whole content column again. But Spark measures
+    it, and only the bytes of archives go to Python.
     """
-    wants_digest, wants_bytes = "sha256" in outputs.names, "content" in outputs.names
+    wants_digest = "sha256" in outputs.names
     storage = Files()
 
-    def open_body(kind: str, content: bytes | str | None) -> Iterator[Entry]:
-        if kind not in (PLAIN, ARCHIVE):
+    def open_body(kind: str, content: bytes | str | None, plain: dict | None) -> Iterator[Entry]:
+        if plain:
+            yield Entry(member_pos=0, **plain)
+        elif kind not in (PLAIN, ARCHIVE):
             yield Entry(reason=kind)
-            return
-        with storage.open_body(content) as source:
-            if kind == ARCHIVE:
-                yield from entries.archive_entries(source, rule, read)
-            else:
-                whole = entries.whole_file(source, wants_digest)
-                yield from entries.chunks_of(whole, source) if wants_bytes else [whole]
+        else:
+            with storage.open_body(content) as source:
+                if kind == ARCHIVE:
+                    yield from entries.archive_entries(source, rule, read)
+                else:
+                    yield entries.whole_file(source, wants_digest)
 
     kind = F.lit(ARCHIVE) if route is None else route
-    return flat_map(bodies, open_body, [kind, "content"], outputs, _other_columns(bodies))
+    is_held = F.lit(bodies.schema["content"].dataType == BYTES)
+    digest = F.when(F.lit(wants_digest), F.sha2("content", 256))
+    figures = F.struct(byte_length("content").alias("n_bytes"), digest.alias("sha256"))
+    to_open = F.when(~is_held | (kind == ARCHIVE), F.col("content"))
+    inputs = [kind, to_open, F.when(is_held & (kind == PLAIN), figures)]
+    return flat_map(bodies, open_body, inputs, outputs, _other_columns(bodies))
 
 
 def _other_columns(bodies: DataFrame) -> list[str]:

@@ -1,14 +1,14 @@
 """Bringing the bodies that a run needs to the tasks that open them.
 
-Bodies held in the table are heavy, and move as little as possible. Bodies named by a path weigh
+Bodies held in the table are heavy, and are shuffled once at most. Bodies named by a path weigh
 nothing in a shuffle, and are dealt out freely.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import join_by_id, rows_with_ids, salts_per_key
-from landfall.runtime.sizes import Measured
+from landfall.operators.joins import fits_broadcast, join_by_id, rows_with_ids, salts_per_key
+from landfall.runtime.sizes import Measured, measure
 from landfall.schemas import STRING
 
 # Links that land this much on average fill a Parquet file each, wherever they are unpacked.
@@ -36,25 +36,34 @@ def bodies_to_unpack(
     """Each delivery with its body, placed so that its task writes few and full files.
 
     ``deliveries`` has a ``response_id``, a ``datasource`` and the ``files`` to take, and its total
-    is the size of those.
+    is the size of those. Each is placed by its own size: a large one stays where it is read.
     """
-    wanted = join_by_id(responses.select("response_id", "content"), deliveries, "response_id")
+    bodies = responses.select("response_id", "content")
     if _names_files(responses):
-        n_tasks = _n_tasks(wanted, deliveries.total // task_bytes)
-        parts = _in_parts(wanted, task_bytes)
+        parts = _in_parts(join_by_id(bodies, deliveries, "response_id"), task_bytes)
+        n_tasks = _n_tasks(parts, deliveries.total // task_bytes)
         spread = F.hash("response_id", "part")
         return parts.repartitionByRange(n_tasks, "datasource", spread).drop("part")
-    if deliveries.total >= deliveries.n_rows * FULL_FILE_BYTES:
-        return wanted
-    return _by_datasource(wanted, deliveries)
+    if deliveries.most < FULL_FILE_BYTES:
+        return _gathered(bodies, deliveries)
 
+    is_large = _delivered_bytes() >= FULL_FILE_BYTES
+    large = measure(deliveries.rows.where(is_large), range_of="response_id")
+    small = measure(deliveries.rows.where(~is_large), range_of="response_id")
+    in_place = join_by_id(bodies, large, "response_id")
+    return in_place.unionByName(_gathered(bodies, small)) if small.n_rows else in_place
 
-def _by_datasource(bodies: DataFrame, deliveries: Measured) -> DataFrame:
-    """Group small bodies while they are still packed; else each task would write many tiny files.
 
-    A dominant datasource is split by a salt where it has many bodies, and by Spark's rebalancing
-    where it has many bytes.
+def _gathered(responses: DataFrame, deliveries: Measured) -> DataFrame:
+    """Gather small bodies while they are still packed; else each task would write many tiny files.
+
+    Where the deliveries are too many to broadcast, the join's own shuffle does that. Otherwise they
+    are grouped by datasource, and a dominant one is split by a salt where it has many bodies, and by
+    Spark's rebalancing where it has many bytes.
     """
+    bodies = join_by_id(responses, deliveries, "response_id")
+    if not fits_broadcast(deliveries):
+        return bodies
     n_cores = bodies.sparkSession.sparkContext.defaultParallelism
     n_shares = min(deliveries.n_rows // BODIES_PER_SHARE, 4 * n_cores)
     n_salts = salts_per_key(deliveries.rows, ["datasource"], n_shares)
@@ -64,8 +73,7 @@ def _by_datasource(bodies: DataFrame, deliveries: Measured) -> DataFrame:
 
 def _in_parts(deliveries: DataFrame, task_bytes: int) -> DataFrame:
     """Share the files of a large archive among several rows."""
-    n_bytes = F.aggregate("files.n_bytes", F.lit(0).cast("long"), lambda total, n: total + n)
-    n_parts = F.least(F.floor(n_bytes / task_bytes) + 1, F.array_size("files"))
+    n_parts = F.least(F.floor(_delivered_bytes() / task_bytes) + 1, F.array_size("files"))
     return (
         deliveries.withColumn("n_parts", n_parts)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
@@ -74,6 +82,10 @@ def _in_parts(deliveries: DataFrame, task_bytes: int) -> DataFrame:
     )
 
 
+def _delivered_bytes() -> Column:
+    return F.aggregate("files.n_bytes", F.lit(0).cast("long"), lambda total, n: total + n)
+
+
 def _names_files(responses: DataFrame) -> bool:
     return responses.schema["content"].dataType == STRING
 

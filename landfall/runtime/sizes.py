@@ -22,8 +22,8 @@ ROW_BYTES = 16
 class Measured:
     """Stored rows with upper bounds on their number and their size in memory.
 
-    ``least`` and ``greatest`` span one column and ``total`` sums one, where that was asked for and
-    the column holds a value.
+    ``least`` and ``greatest`` span one column, and ``total`` and ``most`` are the sum and the maximum
+    of one, where that was asked for and the column holds a value.
     """
 
     rows: DataFrame
@@ -32,6 +32,7 @@ class Measured:
     least: Any = None
     greatest: Any = None
     total: int | None = None
+    most: int | None = None
 
     def select(self, *columns: Column | str) -> "Measured":
         """Some of the columns, for which the same bounds hold."""
@@ -63,7 +64,7 @@ def _figures(rows: DataFrame, range_of: str | None, total_of: str | None = None)
     if range_of:
         figures |= {"least": f"min({range_of})", "greatest": f"max({range_of})"}
     if total_of:
-        figures |= {"total": f"sum({total_of})"}
+        figures |= {"total": f"sum({total_of})", "most": f"max({total_of})"}
     return [F.expr(f"{figure} AS {name}") for name, figure in figures.items()]
 
 

@@ -164,6 +164,20 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffles_of(rows, column):
+    """The plan of each shuffle that moves a column of that name."""
+
+    def below(node):
+        if node.nodeName() == "AdaptiveSparkPlan":
+            node = node.executedPlan()
+        if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+            yield node.toString()
+        for place in range(node.children().size()):
+            yield from below(node.children().apply(place))
+
+    return list(below(rows._jdf.queryExecution().executedPlan()))
+
+
 def assert_same_rows(actual, expected):
     """Compare a DataFrame with dicts: the same columns in order, and the same rows in any order."""
     expected = list(expected)

@@ -3,7 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from landfall.functions.names import DATA_MEMBER
+from landfall.operators.archives import PLAIN, verify_members
 from landfall.operators.joins import rows_with_ids
 from landfall.operators.responses import latest_response_ids
 from landfall.plans import archives, csv_files, discovery, downloads, ledger_reports, queue
@@ -32,6 +35,12 @@ def test_archives_are_opened_where_they_are_read(spark, sample_dir):
     assert "Exchange" not in plan and "EqualNullSafe(status,200)" in plan
 
 
+def test_plain_files_are_measured_without_python(spark, sample_dir):
+    bodies = read_table(spark, sample_dir, "downloads").select("url", "status", "content")
+    plain = plan_of(verify_members(bodies, DATA_MEMBER, F.lit(PLAIN))).split("MapInArrow")[1]
+    assert "sha2(content" in plain and "null AS _1" in plain
+
+
 def test_the_skip_rule_scans_two_columns_of_the_ledger_once(spark, sample_dir):
     plan = plan_of(queue.new_links(spark, sample_dir))
     assert plan.count("FileScan") == 2
