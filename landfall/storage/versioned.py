@@ -23,10 +23,18 @@ Audit = Callable[[DataFrame], None]
 
 
 class Mark(NamedTuple):
-    """How far a writer has got. Committed with the data, it lets a repeated step be skipped."""
+    """How far a writer has got. Committed with the data, it lets a repeated step be skipped.
+
+    ``origin`` names what numbers the steps, where a writer could start counting anew.
+    """
 
     writer: str
     step: int
+    origin: str = ""
+
+
+class ForeignProgress(RuntimeError):
+    """A table's steps were numbered by other saved progress than the writer now goes by."""
 
 
 @dataclass(frozen=True)
@@ -36,10 +44,18 @@ class Commit:
     version: int = 0
     folders: Sequence[str] = ()
     marks: Mapping[str, int] = field(default_factory=dict)
+    origins: Mapping[str, str] = field(default_factory=dict)
 
     def covers(self, mark: Mark | None) -> bool:
-        """Whether the marked step has been committed already."""
-        return mark is not None and self.marks.get(mark.writer, -1) >= mark.step
+        """Whether the marked step has been committed already. Raises if there is no telling."""
+        if mark is None or mark.writer not in self.marks:
+            return False
+        if self.origins.get(mark.writer, mark.origin) != mark.origin:
+            raise ForeignProgress(
+                f"this table was written by {mark.writer} {self.origins[mark.writer]}, not by "
+                f"{mark.origin}; restore its progress folder or write to a new place"
+            )
+        return self.marks[mark.writer] >= mark.step
 
 
 class VersionedTable:
@@ -119,7 +135,8 @@ class VersionedTable:
 
     def _publish(self, base: Commit, folders: Sequence[str], mark: Mark | None) -> Commit:
         marks = {**base.marks, mark.writer: mark.step} if mark else base.marks
-        commit = Commit(base.version + 1, folders, marks)
+        origins = {**base.origins, mark.writer: mark.origin} if mark else base.origins
+        commit = Commit(base.version + 1, folders, marks, origins)
         self._commits.publish_text(_commit_name(commit.version), json.dumps(asdict(commit)))
         return commit
 

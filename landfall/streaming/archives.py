@@ -3,18 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall import reasons
+from landfall.functions.names import NO_MEMBER
 from landfall.operators.archives import (
     EXTRACTED,
     archive_rejects,
     downloaded_archives,
     extract_members,
     intact_members,
+    list_members,
 )
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS
-from landfall.operators.joins import rows_with_ids
+from landfall.operators.joins import narrowed, rows_with_ids
 from landfall.operators.keyed import last_per_key
+from landfall.operators.rejects import accepted
 from landfall.operators.responses import RESPONSE_ORDER
+from landfall.runtime.sizes import Measured, measured_checkpoint
 from landfall.schemas import LONG, STRING, TIME, schema
 from landfall.storage.merged import MergedTable
 from landfall.storage.quarantine import Quarantine
@@ -38,15 +41,20 @@ class EditionStore:
         )
         self._editions = MergedTable(spark, f"{path}/editions", _EDITIONS, _newest_per_url)
 
+    def newest_with(self, probed: Measured) -> DataFrame:
+        """The ids of the editions that are current once the probed archives count too."""
+        stored = narrowed(self._editions.read(), probed, ["url"])
+        readable = accepted(probed.rows).select(_EDITIONS.names)
+        return _newest_per_url(stored.unionByName(readable)).select("response_id")
+
     def add(self, extracted: DataFrame, mark: Mark) -> DataFrame:
         """Store a batch of unpacked archives, unseen as yet, and return its rows as stored."""
         commit = self._chunks.append(extracted, mark)
         return self._chunks.read_appended(after=commit.version - 1)
 
     def promote(self, stored: DataFrame, mark: Mark) -> None:
-        """Let the readable archives among the stored rows replace older editions of their urls."""
-        readable = stored.where(~F.col("reason").eqNullSafe(reasons.CORRUPT_ARCHIVE))
-        self._editions.update(readable.select(_EDITIONS.names), mark)
+        """Let the archives of the stored rows replace older editions of their urls."""
+        self._editions.update(stored.select(_EDITIONS.names), mark)
 
     def has_promoted(self, mark: Mark) -> bool:
         """Whether the marked batch has been handled to its end."""
@@ -67,15 +75,21 @@ class EditionStore:
 
 
 def land_newest_editions(spark: SparkSession, inbox: str, out_dir: str) -> EditionStore:
-    """Unpack the newly arrived archives; unreadable ones and damaged members are quarantined."""
+    """Unpack those newly arrived archives that are their url's newest readable one.
+
+    Of the others only the directory is read. Unreadable archives and the damaged members of unpacked
+    ones are quarantined.
+    """
     store = EditionStore(spark, f"{out_dir}/archives")
     quarantine = Quarantine(spark, f"{out_dir}/quarantine")
 
     def unpack(batch: DataFrame, mark: Mark) -> None:
         if store.has_promoted(mark):
             return
-        stored = store.add(extract_members(batch), mark)
-        quarantine.add("archives", archive_rejects(stored), mark)
+        probed = measured_checkpoint(list_members(batch, NO_MEMBER))
+        stored = store.add(extract_members(rows_with_ids(batch, store.newest_with(probed))), mark)
+        rejects = archive_rejects(probed.rows).union(archive_rejects(stored))
+        quarantine.add("archives", rejects, mark)
         store.promote(stored, mark)
 
     archives = downloaded_archives(read_inbox(spark, inbox, "downloads"))

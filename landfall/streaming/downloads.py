@@ -11,6 +11,7 @@ from landfall.functions.times import seconds_between, wall_clock
 from landfall.operators.keyed import last_per_key
 from landfall.schemas import DATE, INT, LONG, STRING, TIME, schema
 from landfall.storage.merged import MergedTable
+from landfall.storage.versioned import Mark
 from landfall.streaming.inbox import handle_arrivals, read_inbox
 
 # Failures of one url that are less than this far apart belong to one burst.
@@ -46,11 +47,15 @@ def update_download_health(spark: SparkSession, inbox: str, out_dir: str) -> Mer
             F.sum(F.when(is_good(), byte_length("content")).otherwise(0)).alias("good_bytes"),
         )
     )
-    # A replayed batch must be computed again for Spark to save its state. Its figures are totals,
-    # not increments, so storing them twice does no harm.
-    handle_arrivals(
-        figures, f"{out_dir}/progress/health", lambda batch, _: health.update(batch), "update"
-    )
+
+    def store(batch: DataFrame, mark: Mark) -> None:
+        if health.commit().covers(mark):
+            # A replayed batch must be computed again for Spark to save its state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            health.update(batch, mark)
+
+    handle_arrivals(figures, f"{out_dir}/progress/health", store, "update")
     return health
 
 

@@ -1,13 +1,14 @@
 """Reading arriving Parquet files, one committed batch after another.
 
-An inbox is laid out like the input folder, so that one can serve as an inbox itself if its tables
-are folders.
+An inbox is laid out like the input folder, so that one can serve as an inbox itself.
 """
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from landfall.runtime.folders import Folder
 from landfall.schemas import INPUT_TABLES
 from landfall.sources.tables import table_path
 from landfall.storage.versioned import Mark
@@ -18,22 +19,25 @@ _DEFAULT_BATCH_BYTES = 2**40
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: str) -> DataFrame:
-    """The rows that arrive anywhere below ``<inbox>/<table>.parquet``, in the declared schema."""
+    """The rows that arrive at ``<inbox>/<table>.parquet``, in the declared schema.
+
+    That may be one file, a partitioned table, or a folder with files at any depth.
+    """
+    path = table_path(inbox, table)
+    stored = Folder(spark, path)
+    is_file = stored.exists() and not stored.is_folder()
     return (
         spark.readStream.schema(INPUT_TABLES[table])
-        .option("recursiveFileLookup", True)
-        .option("maxBytesPerTrigger", batch_bytes(spark))
+        .option("recursiveFileLookup", is_file or not stored.last_match("*=*"))
+        .option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
         # By default a file is ignored if it is a week older than the newest one.
         .option("maxFileAge", "36500d")
-        .parquet(table_path(inbox, table))
+        # Spark streams a single file only if it is named by a pattern.
+        .parquet(table_path(inbox, f"{{{table}}}") if is_file else path)
+        .select(INPUT_TABLES[table].names)
     )
 
 
-def batch_bytes(spark: SparkSession) -> int:
-    """About how much a stream takes in one batch."""
-    return int(spark.conf.get(BATCH_BYTES, str(_DEFAULT_BATCH_BYTES)))
-
-
 def handle_arrivals(
     stream: DataFrame,
     progress_dir: str,
@@ -43,11 +47,18 @@ def handle_arrivals(
     """Pass every batch that has arrived since the last call to ``handle``, then stop.
 
     After a failure Spark replays the unfinished batch under the same mark. A handler that commits
-    its writes with that mark therefore loses nothing and doubles nothing.
+    its writes with that mark therefore loses nothing and doubles nothing. The mark also holds the id
+    of the saved progress: with other progress the batches would be numbered from zero again and pass
+    for committed, so a table refuses them.
     """
+
+    def handle_batch(batch: DataFrame, batch_id: int) -> None:
+        saved = json.loads(Folder(stream.sparkSession, progress_dir).read_text("metadata"))
+        handle(batch, Mark("stream", batch_id, origin=saved["id"]))
+
     query = (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, batch_id: handle(batch, Mark("stream", batch_id)))
+        .foreachBatch(handle_batch)
         .option("checkpointLocation", progress_dir)
         .trigger(availableNow=True)
         .start()

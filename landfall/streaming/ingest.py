@@ -38,7 +38,7 @@ def ingest_arrived_pages(
     """
     lake = Lake.open(spark, Locations.below(out_dir), inherit_from=data_dir)
     active = chosen_datasources(read_table(spark, data_dir, "datasources"))
-    downloads = read_responses(spark, data_dir, rules.by_path)
+    downloads = read_responses(spark, data_dir, rules.path_table)
     # The ledger keeps only one name per url, so the pairs met so far need a table of their own.
     handled = VersionedTable(spark, f"{out_dir}/handled_links", PAIRS)
     handled.append(lake.ledger.read(), Mark("starting ledger", 0))
