@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from landfall.operators.joins import lookup
+from landfall.operators.joins import lookup, narrowed
 from landfall.operators.keyed import last_per_key
 from landfall.runtime.sizes import measured_checkpoint
 
@@ -33,13 +33,14 @@ def merge_upsert(
     Every matching target row takes the source row's values, so a key held n times stays held n
     times. Null keys match nothing. A small source is broadcast and the target is not shuffled;
     otherwise the target rows of a key are spread by ``spread_by``, by default all their values.
+    Which rows to insert is found from the target's key columns alone.
     """
     columns = target.columns
     values = F.struct(*[name for name in columns if name not in keys])
     stored = measured_checkpoint(source.select(*keys, values.alias("_new")))
     joined = lookup(target, stored, keys, spread_by=spread_by or columns)
     updated = joined.select(*keys, F.coalesce("_new", values).alias("_new"))
-    matched = joined.where(F.isnotnull("_new")).select(*keys).distinct()
+    matched = narrowed(target.select(*keys), stored, keys).distinct()
     merged = updated.union(_without_keys(stored.rows, matched, keys))
     return merged.select([name if name in keys else f"_new.{name}" for name in columns])
 

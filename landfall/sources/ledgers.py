@@ -1,9 +1,17 @@
 """Ledgers in the older five-column layout, or in a mixture of both layouts."""
 
+from collections.abc import Iterable, Iterator
+from urllib.parse import unquote
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.schemas import LEDGER, STRING, schema
+from landfall.runtime.folders import Folder
+from landfall.schemas import LEDGER, LEGACY_LEDGER, STRING, schema
+from landfall.sources.tables import no_rows
+from landfall.tasks.files import Files
 
 # The older layout's column names and what they are called now.
 LEGACY_NAMES = {"link": "url", "file_name": "filename", "database": "datasource"}
@@ -20,8 +28,37 @@ def read_any_ledger(spark: SparkSession, path: str, file_format: str = "parquet"
     """Read a ledger that other tools wrote, in any format the session knows, into today's layout.
 
     Both layouts may have been written to the one path. Times that were stored with a zone become
-    wall-clock times of the session's zone.
+    wall-clock times of the session's zone. A missing or empty folder has no records. A file that is
+    unreadable or has neither layout fails the job, since its records would be downloaded again.
     """
+    folder = Folder(spark, path)
+    if not folder.exists() or folder.is_folder() and not folder.last_match("[!._]*"):
+        return no_rows(spark, LEDGER)
     written = spark.read.format(file_format).option("mergeSchema", True).load(path)
+    _require_layout(path, written.columns)
+    if file_format == "parquet":
+        _require_layout_of_each_file(written)
     merged = {new: F.coalesce(new, old) for old, new in LEGACY_NAMES.items()}
     return written.to(_EITHER_LAYOUT).withColumns(merged).select(LEDGER.names)
+
+
+def _require_layout(path: str, columns: Iterable[str]) -> None:
+    names = {name.lower() for name in columns}
+    if not any(names.issuperset(layout.names) for layout in (LEDGER, LEGACY_LEDGER)):
+        raise ValueError(f"{path} fits neither ledger layout: it has {sorted(names)}")
+
+
+def _require_layout_of_each_file(written: DataFrame) -> None:
+    """A merged schema hides a file that lacks columns, so tasks look at every file's own."""
+
+    def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        storage = Files()
+        for batch in batches:
+            for path in map(unquote, batch["path"].to_pylist()):
+                system, inner = storage.locate(path)
+                partitions = [part.partition("=")[0] for part in path.split("/") if "=" in part]
+                _require_layout(path, [*pq.read_schema(inner, filesystem=system).names, *partitions])
+            yield batch
+
+    files = written.sparkSession.createDataFrame(pa.table({"path": written.inputFiles()}))
+    files.mapInArrow(inspect, files.schema).write.format("noop").mode("append").save()

@@ -43,14 +43,20 @@ class Lake:
         """
         if inherit_from is None:
             return cls.at(spark, locations)
-        lake = cls.at(spark, locations, read_table(spark, inherit_from, "bronze_objects"))
-        lake.ledger.create_if_missing(read_table(spark, inherit_from, "file_ledger"))
-        return lake
+        earlier = (read_table(spark, inherit_from, name) for name in ("bronze_objects", "file_ledger"))
+        return cls.at(spark, locations, *earlier)
 
     @classmethod
     def at(
-        cls, spark: SparkSession, locations: Locations, objects: DataFrame | None = None
+        cls,
+        spark: SparkSession,
+        locations: Locations,
+        objects: DataFrame | None = None,
+        records: DataFrame | None = None,
     ) -> "Lake":
-        """A lake whose store counts the given earlier ``objects`` as its own. Writes nothing."""
-        store = BronzeStore(spark, locations.store, objects)
-        return cls(store, Ledger(spark, locations.ledger), Quarantine(spark, locations.quarantine))
+        """A lake that counts the earlier ``objects`` and ledger ``records`` as its own."""
+        return cls(
+            BronzeStore(spark, locations.store, objects),
+            Ledger(spark, locations.ledger, inherited=records),
+            Quarantine(spark, locations.quarantine),
+        )

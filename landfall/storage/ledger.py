@@ -7,15 +7,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from landfall.operators.merge import merge_unique, merge_upsert
-from landfall.schemas import LEDGER
+from landfall.schemas import LEDGER, LONG, STRING, schema
 from landfall.storage.versioned import Audit, Commit, Mark, VersionedTable
 
+_ADOPTION = "adoption"
+_ADOPTED = schema(*LEDGER, adopted_from=STRING, adoption=LONG)
+
 
 class Ledger(VersionedTable):
-    """What has been downloaded. It reads as empty until the first write creates it."""
+    """What has been downloaded.
+
+    Until the first write creates it, it reads as the ``inherited`` records of an earlier ledger, or
+    as empty. They are taken over by that write, so starting costs no copy of its own.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType = LEDGER) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType = LEDGER,
+        inherited: DataFrame | None = None,
+    ) -> None:
         super().__init__(spark, path, schema)
+        self._inherited = inherited
+
+    def read(self, commit: Commit | None = None) -> DataFrame:
+        """The records of a version, by default the latest."""
+        commit = commit or self.commit()
+        return super().read(commit) if commit.version or self._inherited is None else self._inherited
+
+    def append(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
+        """Add records without touching the earlier ones. Does nothing if ``mark`` is committed."""
+        if self._inherited is not None and not self.exists():
+            super().append(self._inherited)
+        return super().append(rows, mark)
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -27,10 +52,22 @@ class Ledger(VersionedTable):
             raise FileExistsError(f"there is a ledger at {self.path} already")
         return self.append(records)
 
-    def create_if_missing(self, records: DataFrame) -> None:
-        """Start from the records of an earlier ledger, unless this one has been started."""
-        if not self.exists():
-            self.append(records)
+    def adopt(self, records: DataFrame, source: str) -> Commit:
+        """Append another ledger's records as they are, except those adopted from there before.
+
+        Later merges change adopted rows, so a table beside the ledger remembers them as they came.
+        """
+        done = self.commit().marks.get(_ADOPTION, 0)
+        log = VersionedTable(self.spark, f"{self.path}/adopted", _ADOPTED)
+        origin = {"adopted_from": F.lit(source), "adoption": F.lit(done + 1)}
+
+        def extended(logged: DataFrame) -> DataFrame:
+            committed = logged.where(F.col("adoption") <= done)
+            known = committed.where(F.col("adopted_from") == source).select(records.columns)
+            return committed.unionByName(records.exceptAll(known).withColumns(origin))
+
+        new = log.read(log.rewrite(extended)).where(F.col("adoption") > done)
+        return self.append(new, Mark(_ADOPTION, done + 1))
 
     def records_of(self, url: str) -> DataFrame:
         """The records of one url. The filter reaches the Parquet scan."""
@@ -50,10 +87,9 @@ class Ledger(VersionedTable):
         Pass ``unique_keys`` for a ledger that has only ever been upserted, which holds no key
         twice and can take the cheaper :func:`merge_unique`.
         """
-        is_unique = unique_keys or not self.exists()
 
         def merged(current: DataFrame) -> DataFrame:
-            if is_unique:
+            if unique_keys or not current.inputFiles():
                 return merge_unique(current, records, keys)
             # A row's place in its file tells exact copies apart, and is the same on every retry.
             return merge_upsert(current, records, keys, spread_by=["_metadata.row_index"])

@@ -2,15 +2,18 @@
 
 import random
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from landfall.operators.merge import merge_upsert, winning_updates
 from landfall.plans import ledger_writes
+from landfall.plans.handover import adopt_ledger
 from landfall.plans.outputs import quarantine_in
 from landfall.schemas import LEDGER, LEDGER_UPDATES, LEGACY_LEDGER
 from landfall.sources.ledgers import read_any_ledger
+from landfall.sources.tables import read_table
 from landfall.storage.ledger import Ledger
 from landfall.storage.versioned import Mark
 from tests.support import (
@@ -22,6 +25,7 @@ from tests.support import (
     response,
     stored_object,
     values,
+    write_rows,
 )
 
 
@@ -161,3 +165,60 @@ def test_both_layouts_are_read_from_one_path(spark, out, file_format):
     assert_same_rows(
         read_any_ledger(spark, out, file_format), [r | {"downloaded_at": START} for r in expected]
     )
+
+
+@pytest.mark.parametrize(
+    "job, n_rows",
+    [
+        (ledger_writes.ledger_upsert, 3),
+        (ledger_writes.ledger_upsert_per_file, 5),
+        (ledger_writes.ledger_append, 5),
+        (ledger_writes.ledger_migrate, 3),
+    ],
+)
+def test_running_a_ledger_job_twice_equals_running_it_once(spark, tables, job, n_rows):
+    pairs = [("u", "b"), ("u", None), (None, "c")]
+    updates = [record(*pair, update_id=number - 2) for number, pair in enumerate(pairs)]
+    rows = {"file_ledger": [record("u", "a"), record(None)], "legacy_ledger": [{"link": "v"}]}
+    live = tables(ledger_updates=updates * 2, **rows)
+    once, twice = (values(job(spark, live, live)) for _ in range(2))
+    assert twice == once and len(once) == n_rows
+
+    tables(ledger_updates=[*updates, record(None, "later", update_id=7)], **rows)
+    assert job(spark, live, live).count() == n_rows + (job is not ledger_writes.ledger_migrate)
+
+
+def test_a_merge_reads_the_whole_ledger_once_and_its_keys_once_more(spark, sample_dir):
+    ledger = read_table(spark, sample_dir, "file_ledger")
+    plan = plan_of(merge_upsert(ledger, records(spark, ("u", "a")), ["url"]))
+    assert plan.count("FileScan") == 2 and plan.count("ReadSchema: struct<url:string>") == 1
+    assert plan.count("LeftOuter") == 1
+
+
+def test_adopting_again_takes_only_what_the_foreign_ledger_has_gained(spark, tmp_path, out):
+    foreign, ledger = tmp_path / "foreign 1%20", Ledger(spark, out)
+    adopt_ledger(ledger, str(foreign))
+    assert ledger.read().isEmpty()
+
+    write_rows(foreign / "1.parquet", "file_ledger", [record("u", "a"), record(None)] * 2)
+    with crash_at_commit(2):
+        adopt_ledger(ledger, str(foreign))
+    adopt_ledger(ledger, str(foreign))
+    ledger.upsert(records(spark, ("u", "merged")))
+    write_rows(foreign / "2.parquet", "legacy_ledger", [{"link": "v", "file_name": "b"}])
+    for _ in range(2):
+        adopt_ledger(ledger, str(foreign))
+    assert held(ledger.read()) == [("u", "merged")] * 2 + [("v", "b")] + [(None, None)] * 2
+    assert sorted(file.name for file in foreign.iterdir()) == ["1.parquet", "2.parquet"]
+
+
+@pytest.mark.parametrize("table", ["link_queue", None])
+def test_a_file_that_is_no_ledger_fails_the_adoption(spark, tmp_path, out, table):
+    write_rows(tmp_path / "foreign/good.parquet", "file_ledger", [record("u")])
+    if table:
+        write_rows(tmp_path / "foreign/odd.parquet", table, [link(1, "u")])
+    else:
+        Path(tmp_path, "foreign/odd.parquet").write_bytes(b"not Parquet, made up for the test")
+    with pytest.raises(Exception, match="odd.parquet"):
+        adopt_ledger(Ledger(spark, out), str(tmp_path / "foreign"))
+    assert not Ledger(spark, out).exists()
