@@ -21,7 +21,7 @@ from landfall.operators.archives import (
     verify_members,
 )
 from landfall.operators.bodies import bodies_to_test, bodies_to_unpack
-from landfall.operators.joins import hashed_side, narrowed
+from landfall.operators.joins import hashed_side, lookup, narrowed
 from landfall.operators.keyed import first_per_key, last_per_key
 from landfall.operators.rejects import accepted, raise_on_reject, with_reason
 from landfall.operators.responses import latest_response_ids
@@ -42,7 +42,8 @@ class LandingRules:
         ledger_keys: what the ledger is merged by. With ``filename`` among them every member of an
             archive gets a record, and otherwise only its last.
         route: tells for a response whether it is a plain file, an archive or a reject.
-        by_path: the downloads table has the ``path`` of each body in place of its ``content``.
+        path_table: where to read the responses instead of from the downloads table. That table
+            has the ``path`` of each body in place of its ``content``, so a body may be of any size.
         strict: fail before landing anything if a response or a member has to be rejected.
         waves: the number of commits that the files are spread over. A run that is stopped keeps
             the waves it has finished.
@@ -54,7 +55,7 @@ class LandingRules:
     members: str = DATA_MEMBER
     ledger_keys: Sequence[str] = ("url",)
     route: Callable[[], Column] = routed_by_url
-    by_path: bool = False
+    path_table: str | None = None
     strict: bool = False
     waves: int = 1
 
@@ -104,10 +105,12 @@ def plan_landing(
     taken_keys: DataFrame,
     rules: LandingRules,
     responses: DataFrame | None = None,
+    owners: DataFrame | None = None,
 ) -> LandingPlan:
     """Settle what ``links`` land. They have a ``url``, a ``datasource`` and the rules' order.
 
-    ``responses`` names the ``response_id`` to use for each url, by default its latest.
+    ``responses`` names the ``response_id`` to use for each url, by default its latest. With
+    ``owners``, pairs of ``object_key`` and ``url``, a link overwrites only keys that its url owns.
     """
     asked = measured_checkpoint(links)
     # Links with one url and datasource offer the same keys, so only one of them can win any.
@@ -119,6 +122,8 @@ def plan_landing(
     outcomes = measured_checkpoint(_outcomes(leaders, downloads, rules))
     if rules.strict:
         raise_on_reject(outcomes.rows)
+    if owners is not None:
+        outcomes = measured_checkpoint(_refusing_others_keys(outcomes, taken_keys, owners))
     offered = accepted(outcomes.rows)
     winners = rules.prevailing(offered, ["object_key"], "member_pos")
     if not rules.overwrite:
@@ -178,6 +183,19 @@ def _outcomes(leaders: Measured, downloads: DataFrame, rules: LandingRules) -> D
     return with_object_key(joined).withColumn("reason", reason)
 
 
+def _refusing_others_keys(outcomes: Measured, taken_keys: DataFrame, owners: DataFrame) -> DataFrame:
+    claim = ["object_key", "url"]
+    trespasses = (
+        accepted(outcomes.rows)
+        .select(*claim, F.lit(reasons.KEY_EXISTS).alias("refusal"))
+        .distinct()
+        .join(narrowed(owners, outcomes, claim), claim, "left_anti")
+        .join(narrowed(taken_keys, outcomes, ["object_key"]), "object_key", "left_semi")
+    )
+    judged = lookup(outcomes.rows, trespasses, claim, spread_by=["member_pos"])
+    return judged.withColumn("reason", F.coalesce("reason", "refusal")).select(outcomes.rows.columns)
+
+
 def _deliveries(winners: DataFrame, link: Sequence[str]) -> Measured:
     """The winning files, gathered by link."""
     # A group is part of one archive's directory, which came out of a single input row.

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Callable
 from datetime import datetime
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,6 @@ from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.sizes import Measured
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.tables import read_responses, read_table
-from landfall.storage.export import export_files
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.versioned import Mark
 
@@ -30,6 +30,13 @@ OVERWRITE_TAKEN_KEYS = LandingRules(overwrite=True)
 LANDED_COLUMNS = ("object_key", "datasource", "filename", "url", "n_bytes", "sha256")
 
 
+class Ingested(NamedTuple):
+    """The files that a run recorded, and the links and files that it rejected."""
+
+    landed: DataFrame
+    rejects: DataFrame
+
+
 def land(
     links: DataFrame | Measured,
     downloads: DataFrame,
@@ -39,6 +46,7 @@ def land(
     *,
     batch: Mark | None = None,
     responses: DataFrame | None = None,
+    owners: DataFrame | None = None,
     on_wave: Callable[[int], None] | None = None,
 ) -> LandingPlan:
     """Quarantine the rejects and store the files as :func:`plan_landing` settles it.
@@ -47,7 +55,7 @@ def land(
     number of waves done after each commit, or 0 if nothing is to land.
     """
     lake.store.take_inventory()
-    plan = plan_landing(links, downloads, lake.store.keys(), rules, responses)
+    plan = plan_landing(links, downloads, lake.store.keys(), rules, responses, owners)
     lake.quarantine.add(rules.job, plan.rejects, batch)
 
     stamp = {"modified_at": wall_clock(run_time), "landed_by": F.lit(rules.job)}
@@ -69,13 +77,14 @@ def ingest(
     *,
     batch: Mark | None = None,
     responses: DataFrame | None = None,
+    owners: DataFrame | None = None,
     on_wave: Callable[[int], None] | None = None,
-) -> DataFrame:
+) -> Ingested:
     """:func:`land` links that passed the skip rule, and then commit the ledger.
 
     The ledger is filled from what the store really holds, and notes the store version it has
     caught up with. So a run can be stopped anywhere and simply started again: files of the stopped
-    attempt keep their keys and are recorded with the rest. Returns the files that were recorded.
+    attempt keep their keys and are recorded with the rest.
     """
     recorded_through = lake.ledger.commit().marks.get(rules.job, 0)
     is_resumed = lake.store.version() > recorded_through
@@ -86,14 +95,15 @@ def ingest(
     # When overwriting, a finished link must compete again, or a link that it beat would replace it.
     if is_resumed and not rules.overwrite:
         links = _unfinished(links, unrecorded_files())
-    land(links, downloads, lake, run_time, rules, batch=batch, responses=responses, on_wave=on_wave)
+    options = {"batch": batch, "responses": responses, "owners": owners, "on_wave": on_wave}
+    plan = land(links, downloads, lake, run_time, rules, **options)
 
     landed = unrecorded_files()
     if is_resumed and rules.overwrite:
         landed = last_per_key(landed, ["object_key"], ["version"])
     records = ledger_records(landed, rules.ledger_keys)
     lake.ledger.upsert(records, rules.ledger_keys, mark=Mark(rules.job, lake.store.version()))
-    return landed
+    return Ingested(landed, plan.rejects)
 
 
 def ingest_queue(
@@ -107,8 +117,8 @@ def ingest_queue(
     """Ingest the queued links that the lake's ledger does not hold. Returns the recorded files."""
     queue = queued_links(read_table(spark, data_dir, "link_queue"))
     links = unrecorded_links(queue, lake.ledger.read())
-    downloads = read_responses(spark, data_dir, rules.by_path)
-    return ingest(links, downloads, lake, run_time, rules, on_wave=on_wave)
+    downloads = read_responses(spark, data_dir, rules.path_table)
+    return ingest(links, downloads, lake, run_time, rules, on_wave=on_wave).landed
 
 
 def run_ingest(
@@ -156,18 +166,6 @@ def ingest_rejects(
     return rejects.select("link_id", "url", "member_pos", "object_key", "reason")
 
 
-def ingest_to_files(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    run_time: datetime = DEFAULT_RUN_TIME,
-) -> DataFrame:
-    """Run the ingest job, then write the store out as ordinary files. Returns their manifest."""
-    out = output_folder(spark, out_dir)
-    lake = run_ingest(spark, data_dir, Locations.below(out), run_time)
-    return export_files(lake.store.chunks(), f"{out}/export-{lake.store.version()}")
-
-
 def ingest_overwrite(
     spark: SparkSession,
     data_dir: str,

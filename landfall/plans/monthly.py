@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landfall.operators.discovery import (
     DEFAULT_RULE,
@@ -12,13 +13,12 @@ from landfall.operators.discovery import (
     current_pages,
     find_links,
     link_records,
-    links_per_datasource,
 )
 from landfall.operators.joins import narrowed
-from landfall.operators.landing import LandingRules, files_per_datasource
+from landfall.operators.landing import LandingRules
 from landfall.operators.rejects import raise_on_reject, rejected
 from landfall.operators.skip import unrecorded_links
-from landfall.plans.ingest import REFUSE_TAKEN_KEYS, ingest
+from landfall.plans.ingest import REFUSE_TAKEN_KEYS, Ingested, ingest
 from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.sizes import measured_checkpoint
 from landfall.sources.tables import read_responses, read_table
@@ -40,7 +40,11 @@ def run_monthly(
     """Land what the current pages of ``datasources``, by default the active ones, newly offer.
 
     All datasources go through one plan. A failed page, link or archive becomes a quarantine row,
-    so it stops nothing else. Returns the links found and the files landed per datasource.
+    so it stops nothing else.
+
+    Returns for each datasource the ``n_links`` found, the ``n_files`` and ``n_bytes`` landed, and
+    what this run rejected: ``n_failed_pages``, ``n_rejected_links`` (nameless ones too) and
+    ``n_refused_files`` (damaged, or beaten to their key).
     """
     lake = Lake.open(spark, locations, inherit_from=data_dir)
     chosen = chosen_datasources(read_table(spark, data_dir, "datasources"), datasources)
@@ -52,12 +56,8 @@ def run_monthly(
 
     recorded = narrowed(lake.ledger.read(), findings, ["url"])
     links = unrecorded_links(link_records(findings.rows), recorded)
-    landed = ingest(links, read_responses(spark, data_dir, rules.by_path), lake, run_time, rules)
-    return (
-        chosen.rows.join(links_per_datasource(findings.rows), "datasource", "left")
-        .join(files_per_datasource(landed), "datasource", "left")
-        .fillna(0)
-    )
+    downloads = read_responses(spark, data_dir, rules.path_table)
+    return _figures(chosen.rows, findings.rows, ingest(links, downloads, lake, run_time, rules))
 
 
 def monthly_run_report(
@@ -82,3 +82,21 @@ def monthly_bronze_run(
     out = output_folder(spark, out_dir)
     monthly_run_report(spark, data_dir, out, run_time)
     return Ledger(spark, Locations.below(out).ledger).read()
+
+
+def _figures(datasources: DataFrame, findings: DataFrame, ingested: Ingested) -> DataFrame:
+    """Every finding, reject and landed file counts towards exactly one figure."""
+    finding = F.when(F.isnull("reason"), "links").when(F.isnull("url"), "failed_pages")
+    reject = F.when(F.isnotnull("member_pos"), "refused_files")
+    files = ingested.landed.select("datasource", F.lit("files").alias("kind"), "n_bytes")
+    events = (
+        findings.select("datasource", finding.otherwise("rejected_links").alias("kind"))
+        .union(ingested.rejects.select("datasource", reject.otherwise("rejected_links")))
+        .unionByName(files, allowMissingColumns=True)
+        .unionByName(datasources, allowMissingColumns=True)
+    )
+    kinds = ("links", "failed_pages", "rejected_links", "refused_files", "files")
+    return events.groupBy("datasource").agg(
+        *(F.count_if(F.col("kind") == kind).alias(f"n_{kind}") for kind in kinds),
+        F.zeroifnull(F.sum("n_bytes")).alias("n_bytes"),
+    )

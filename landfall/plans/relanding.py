@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landfall import reasons
-from landfall.functions.names import DATA_MEMBER, PROTOTYPE_MEMBER, file_format
+from landfall.functions.names import DATA_MEMBER, PROTOTYPE_MEMBER, file_format, object_key
 from landfall.functions.responses import status_ok
 from landfall.functions.times import wall_clock
 from landfall.operators.archives import ARCHIVE, PLAIN, downloaded_archives, list_members, members
@@ -31,7 +31,7 @@ def _always_as_archive() -> Column:
 
 
 _REFRESH = LandingRules(job="refresh", overwrite=True)
-_REPUBLISHED = LandingRules(job="republished", overwrite=True)
+_REPUBLISHED = LandingRules(job="republished", overwrite=True, ledger_keys=("url", "datasource"))
 _REPAIR = LandingRules(job="repair", order=("url",))
 _PROTOTYPE = LandingRules(
     job="prototype", overwrite=True, members=PROTOTYPE_MEMBER, route=_always_as_archive
@@ -63,8 +63,9 @@ def refresh_republished_files(
 ) -> DataFrame:
     """Land the new edition of each file that changed after it was recorded, and record it anew.
 
-    It replaces the stored files in every datasource that the ledger names for its url; of two urls
-    that claim one key, the later response wins. Returns what this run landed.
+    The edition goes to every datasource that the ledger names for its url, and each of them keeps
+    its own record. It replaces only files that came from the same url and takes free keys, where the
+    later response wins; any other file of it is quarantined. Returns what this run landed.
     """
     lake = Lake.open(spark, Locations.below(output_folder(spark, out_dir)), inherit_from=data_dir)
     downloads, ledger = read_table(spark, data_dir, "downloads"), lake.ledger.read()
@@ -77,7 +78,7 @@ def refresh_republished_files(
         .transform(queued_links)
     )
     version_before = lake.store.version()
-    ingest(links, downloads, lake, run_time, _REPUBLISHED, responses=responses)
+    ingest(links, downloads, lake, run_time, _REPUBLISHED, responses=responses, owners=_owners(lake))
     return lake.store.files(after=version_before).select(*LANDED_COLUMNS)
 
 
@@ -145,6 +146,15 @@ def prototype_ingest(
         F.col("filename").alias("file_name"),
         F.col("datasource").alias("database"),
     )
-    ledger = Ledger(spark, f"{out}/legacy_ledger", LEGACY_LEDGER)
-    ledger.create_if_missing(read_table(spark, data_dir, "legacy_ledger"))
+    earlier = read_table(spark, data_dir, "legacy_ledger")
+    ledger = Ledger(spark, f"{out}/legacy_ledger", LEGACY_LEDGER, earlier)
     return ledger.read(ledger.upsert(records, ["link"]))
+
+
+def _owners(lake: Lake) -> DataFrame:
+    """Where each key's file came from: as the store noted it, or else as the ledger records it."""
+    landings = lake.store.landings().where(F.isnotnull("url")).select("object_key", "url", "version")
+    noted = last_per_key(landings, ["object_key"], ["version"]).drop("version")
+    key = object_key("datasource", "filename").alias("object_key")
+    recorded = lake.ledger.read().select(key, "url").dropna().distinct()
+    return noted.union(recorded.join(noted, "object_key", "left_anti"))

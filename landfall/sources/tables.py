@@ -30,11 +30,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise
 
 
-def read_responses(spark: SparkSession, data_dir: str, by_path: bool) -> DataFrame:
-    """The downloads for landing. With ``by_path``, ``content`` names the file with the body."""
-    if not by_path:
+def read_responses(spark: SparkSession, data_dir: str, path_table: str | None) -> DataFrame:
+    """The responses to land from. In those of a ``path_table``, ``content`` names the body's file."""
+    if path_table is None:
         return read_table(spark, data_dir, "downloads")
-    responses = spark.read.schema(DOWNLOADS_BY_PATH).parquet(table_path(data_dir, "downloads"))
+    responses = spark.read.schema(DOWNLOADS_BY_PATH).parquet(path_table)
     return responses.withColumnRenamed("path", "content")
 
 

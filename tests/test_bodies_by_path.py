@@ -17,7 +17,6 @@ from landfall.storage.lake import Locations
 from tests.brute_force import landing as brute_landing
 from tests.support import assert_same_rows, bytes_by_key, link, load_tables, response, zip_of
 
-BY_PATH = LandingRules(by_path=True)
 MAY = datetime(2024, 5, 1)
 
 
@@ -33,9 +32,14 @@ def with_bodies_as_files(data_dir, folder):
     return str(folder)
 
 
+def run_by_path(spark, data_dir, out):
+    rules = LandingRules(path_table=f"{data_dir}/downloads.parquet")
+    return run_ingest(spark, data_dir, Locations.below(out), MAY, rules)
+
+
 def test_the_same_files_land(spark, awkward_dir, tmp_path, out):
     data_dir = with_bodies_as_files(awkward_dir, tmp_path / "copy")
-    lake = run_ingest(spark, data_dir, Locations.below(out), MAY, BY_PATH)
+    lake = run_by_path(spark, data_dir, out)
     expected = brute_landing.ingest_links(load_tables(awkward_dir))
     assert_same_rows(lake.store.files().select(*LANDED_COLUMNS), expected)
 
@@ -46,7 +50,16 @@ def test_a_missing_file_fails_the_run_instead_of_rejecting_the_link(spark, table
     data_dir = with_bodies_as_files(inline, tmp_path / "copy")
     next(tmp_path.glob("copy/body*")).unlink()
     with pytest.raises(Exception, match="FileNotFoundError"):
-        run_ingest(spark, data_dir, Locations.below(out), MAY, BY_PATH)
+        run_by_path(spark, data_dir, out)
+
+
+def test_the_body_of_a_skipped_link_is_not_opened(spark, tables, tmp_path, out):
+    url = "https://x.example/a.zip"
+    rows = {"link_queue": [link(1, url)], "file_ledger": [{"url": url, "display_name": "name"}]}
+    inline = tables(downloads=[response(1, url, zip_of())], **rows)
+    data_dir = with_bodies_as_files(inline, tmp_path / "copy")
+    next(tmp_path.glob("copy/body*")).unlink()
+    assert run_by_path(spark, data_dir, out).quarantine.read("ingest").isEmpty()
 
 
 def test_a_large_archive_is_unpacked_by_several_tasks(spark, tmp_path):

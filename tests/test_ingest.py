@@ -12,7 +12,7 @@ from landfall.operators.bodies import BODIES_PER_SHARE, FULL_FILE_BYTES
 from landfall.operators.landing import LandingRules, plan_landing
 from landfall.operators.rejects import RejectedInput
 from landfall.operators.skip import queued_links, unrecorded_links
-from landfall.plans.ingest import ingest, ingest_queue, ingest_to_files, run_ingest
+from landfall.plans.ingest import ingest, ingest_queue, run_ingest
 from landfall.plans.monthly import run_monthly
 from landfall.plans.outputs import quarantine_in
 from landfall.plans.relanding import (
@@ -24,18 +24,16 @@ from landfall.sources.tables import read_table
 from landfall.storage.bronze import BronzeStore
 from landfall.storage.lake import Lake, Locations
 from landfall.tasks.entries import CHUNK_BYTES
-from tests.brute_force import landing as brute_landing
-from tests.brute_force.common import measured
 from tests.support import (
     anchor,
     at,
     bytes_by_key,
     crash_at_commit,
     link,
-    load_tables,
     page,
     plan_of,
     response,
+    shuffles_of,
     stored_object,
     values,
     zip_of,
@@ -77,30 +75,30 @@ def test_a_repeated_run_changes_nothing(spark, tables, out):
         assert_run_is_complete(run_ingest(spark, data_dir, Locations.below(out), MAY))
 
 
-@pytest.mark.parametrize("commit", [2, 3, 4, 5], ids=["quarantine", "wave 1", "wave 2", "ledger"])
+@pytest.mark.parametrize("commit", [1, 2, 3, 4], ids=["quarantine", "wave 1", "wave 2", "ledger"])
 def test_a_crash_at_any_commit_is_made_good(spark, tables, out, commit):
     data_dir, locations = tables(**ROWS), Locations.below(out)
     with crash_at_commit(commit):
         run_ingest(spark, data_dir, locations, MAY, LandingRules(waves=2))
 
-    stopped = Lake.open(spark, locations)
+    stopped = Lake.open(spark, locations, inherit_from=data_dir)
     visible = bytes_by_key(stopped.store.chunks())
     assert values(stopped.ledger.read(), "url") == [(OLD,)]
     assert visible.items() <= LANDED.items()
-    assert (bool(visible), visible == LANDED) == (commit > 3, commit > 4)
+    assert (bool(visible), visible == LANDED) == (commit > 2, commit > 3)
 
     assert_run_is_complete(run_ingest(spark, data_dir, locations, MAY))
 
 
 def test_a_later_run_records_what_a_crashed_one_landed(spark, tables, out):
-    with crash_at_commit(4):
+    with crash_at_commit(3):
         run_ingest(spark, tables(**ROWS), Locations.below(out), MAY)
     lake = run_ingest(spark, tables(**ROWS | {"link_queue": []}), Locations.below(out), JUNE)
     assert values(lake.ledger.records_of(ZIP), "filename", "downloaded_at") == [("m7.csv", MAY)]
 
 
 def test_a_resumed_run_does_not_open_what_was_landed(spark, tables, out):
-    with crash_at_commit(4):
+    with crash_at_commit(3):
         run_ingest(spark, tables(**ROWS), Locations.below(out), MAY)
     spoiled = [row | {"content": b"spoiled on purpose"} for row in ROWS["downloads"]]
     data_dir = tables(**ROWS | {"downloads": spoiled})
@@ -133,18 +131,34 @@ def test_tasks_that_fail_once_lose_and_double_nothing(spark, tables, out):
     assert_run_is_complete(lake)
 
 
-@pytest.mark.parametrize("size", [1, FULL_FILE_BYTES])
-def test_only_small_bodies_are_shuffled_and_only_while_packed(spark, tables, size):
-    content = zip_of(("m.csv", b"x" * size))
-    data_dir = tables(link_queue=[link(1, ZIP)], downloads=[response(1, ZIP, content)])
+def chunks_to_land(spark, tables, sizes):
+    urls = [f"https://x.example/{size}.zip" for size in sizes]
+    data_dir = tables(
+        link_queue=[link(n, url) for n, url in enumerate(urls)],
+        downloads=[response(n, urls[n], zip_of((f"{s}.csv", b"x" * s))) for n, s in enumerate(sizes)],
+    )
     queue, downloads, objects = (
         read_table(spark, data_dir, name) for name in ("link_queue", "downloads", "bronze_objects")
     )
     plan = plan_landing(queued_links(queue), downloads, objects, LandingRules())
     [chunks] = plan.waves(downloads, 1)
-    after_unpacking, before_unpacking = plan_of(chunks).split("MapInArrow")
-    assert "Exchange" not in after_unpacking
-    assert ("hashpartitioning" in before_unpacking) == (size < FULL_FILE_BYTES)
+    return chunks
+
+
+@pytest.mark.parametrize("sizes", [[1], [FULL_FILE_BYTES], [1, 2, 3, FULL_FILE_BYTES]])
+def test_only_small_bodies_are_shuffled_and_only_while_packed(spark, tables, sizes):
+    chunks = chunks_to_land(spark, tables, sizes)
+    assert "Exchange" not in plan_of(chunks).split("MapInArrow")[0]
+    shuffles, n_small = shuffles_of(chunks, "content"), len(set(sizes) - {FULL_FILE_BYTES})
+    assert len(shuffles) == bool(n_small)
+    assert all(f" <= {n_small - 1})" in shuffle for shuffle in shuffles)
+    assert values(chunks.where("chunk_no = 0"), "n_bytes") == [(size,) for size in sizes]
+
+
+def test_bodies_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, tables, as_if_large):
+    chunks = chunks_to_land(spark, tables, [1, 2, 3])
+    assert len(shuffles_of(chunks, "content")) == 1 and "Broadcast" not in plan_of(chunks)
+    assert bytes_by_key(chunks, "member") == {f"{size}.csv": b"x" * size for size in (1, 2, 3)}
 
 
 def test_only_a_dominant_datasource_is_written_by_several_tasks(spark, tables, out, as_if_large):
@@ -211,18 +225,61 @@ def test_a_republished_file_is_landed_again_once(spark, tables, out):
     assert values(lake.ledger.read(), "display_name", "downloaded_at") == [("name", MAY)]
 
 
-def test_monthly_run_goes_on_past_a_failed_datasource(spark, tables, out):
-    configured = [{"datasource": name, "active": False} for name in ("census", "down", "other")]
+def test_a_republished_file_never_replaces_another_urls_file(spark, tables, out):
+    other = "https://x.example/other.zip"
+    filed = {"datasource": "census", "downloaded_at": at(1)}
+    edition = zip_of(*[(name, b"new") for name in ("own.csv", "README.txt", "added.csv")])
+    data_dir = tables(
+        downloads=[response(1, ZIP, zip_of(("own.csv", b"old"))), response(2, ZIP, edition)],
+        file_ledger=[
+            {"url": ZIP, "filename": "own.csv", **filed},
+            {"url": other, "filename": "README.txt", **filed},
+        ],
+        bronze_objects=[stored_object(CENSUS + name, b"old") for name in ("own.csv", "README.txt")],
+    )
+    landed = refresh_republished_files(spark, data_dir, out, MAY)
+    assert values(landed, "filename") == [("added.csv",), ("own.csv",)]
+    rejects = quarantine_in(spark, out).read("republished")
+    assert values(rejects, "member", "reason") == [("README.txt", "key_exists")]
+
+
+def test_a_url_in_two_datasources_is_refreshed_in_both_each_time(spark, tables, out):
+    datasources, names = ("census", "schools"), ("a.csv", "b.csv")
+    records = [{"url": ZIP, "datasource": name, "downloaded_at": at(1)} for name in datasources]
+    responses = [response(1, ZIP, zip_of())]
+    for number, served, run_time in [(2, at(2), MAY), (3, datetime(2024, 5, 9), JUNE)]:
+        edition = zip_of(*[(name, b"%d" % number) for name in names])
+        responses.append(response(number, ZIP, edition, fetched_at=served))
+        data_dir = tables(downloads=responses, file_ledger=records)
+        refresh_republished_files(spark, data_dir, out, run_time)
+    lake = Lake.open(spark, Locations.below(out))
+    keys = [f"bronze/portal/{datasource}/{name}" for datasource in datasources for name in names]
+    assert bytes_by_key(lake.store.chunks()) == dict.fromkeys(keys, b"3")
+    assert values(lake.ledger.read(), "datasource", "downloaded_at") == [
+        (datasource, JUNE) for datasource in datasources
+    ]
+
+
+def test_monthly_run_goes_on_past_failures_and_counts_them_all(spark, tables, out):
+    names = ["census", "dead", "down", "quiet", "other"]
     pages = [
-        page(1, anchor(CSV) + anchor(OLD) + anchor(ZIP, "\nnameless")),
+        page(1, anchor(CSV) + anchor(OLD) + anchor(ZIP, "\nnameless") + anchor(ZIP)),
         page(2, None, datasource="down", status=None),
         page(3, anchor(ZIP), datasource="other"),
+        page(4, anchor(DEAD) + anchor("https://x.example/never.csv"), datasource="dead"),
     ]
+    configured = [{"datasource": name, "active": False} for name in names]
     data_dir = tables(**ROWS, datasources=configured, catalog_pages=pages)
-    report = run_monthly(spark, data_dir, Locations.below(out), MAY, ["census", "down"])
-    assert values(report) == [("census", 2, 1, 1, 5), ("down", 0, 1, 0, 0)]
-    rejects = quarantine_in(spark, out).read("discovery")
-    assert values(rejects, "fetch_id", "reason") == [(1, "no_display_name"), (2, "bad_status")]
+    report = values(run_monthly(spark, data_dir, Locations.below(out), MAY, names[:4]))
+    assert report == [
+        ("census", 3, 0, 1, 1, 9, 33),
+        ("dead", 2, 0, 2, 0, 0, 0),
+        ("down", 0, 1, 0, 0, 0, 0),
+        ("quiet", 0, 0, 0, 0, 0, 0),
+    ]
+    found, refused = map(quarantine_in(spark, out).read, ("discovery", "ingest"))
+    assert values(found, "fetch_id", "reason") == [(1, "no_display_name"), (2, "bad_status")]
+    assert sum(sum(row[2:5]) for row in report) == found.count() + refused.count()
 
 
 def test_repair_lands_only_what_is_missing(spark, tables, out):
@@ -249,14 +306,3 @@ def test_prototype_lands_the_later_of_two_files(spark, tables, out):
     assert bytes_by_key(written) == {f"{CENSUS}x.csv": b"second"}
     rejects = quarantine_in(spark, out).read("prototype")
     assert values(rejects, "url", "reason") == [(CSV, "corrupt_archive"), (ZIP, "overwritten")]
-
-
-def test_exported_files_hold_the_served_bytes(spark, data_dir, out):
-    manifest = ingest_to_files(spark, data_dir, out).collect()
-    on_disk = {
-        row["object_key"]: measured(Path(out, "export-1", row["path"]).read_bytes())
-        for row in manifest
-    }
-    for files in (manifest, brute_landing.ingest_links(load_tables(data_dir))):
-        listed = {f["object_key"]: {"n_bytes": f["n_bytes"], "sha256": f["sha256"]} for f in files}
-        assert listed == on_disk
