@@ -10,11 +10,13 @@ KEY_PREFIX = f"bronze/{SOURCE}/"
 # Member rules are patterns searched in an entry's full name. They mean the same in Java and in
 # Python, so that one definition serves both column filters and the archive reader.
 ANY_MEMBER = r"^"
+NO_MEMBER = r"(?!)"
 DATA_MEMBER = r"(?is)(?:^|\.)(?:csv|txt)(?!.)"
 PROTOTYPE_MEMBER = r"(?s)\.csv.*+(?<!/)"
 
-# File systems allow 255 bytes per path segment; this leaves room for a prefix.
-_MAX_NAME_BYTES = 240
+# What file systems allow per path segment, and how much of that leaves room for a prefix.
+_MAX_SEGMENT_BYTES = 255
+_MAX_FOLDER_BYTES = 240
 
 
 def basename(path: Column | str) -> Column:
@@ -56,12 +58,20 @@ def key_datasource(key: Column | str) -> Column:
     return F.substring_index(F.substring_index(key, "/", -2), "/", 1)
 
 
-def safe_name(name: Column, allowed: str) -> Column:
-    """The name itself if it matches ``allowed`` and fits a path segment, else a stand-in.
+def is_usable_path(key: Column) -> Column:
+    """Whether a key is well formed, and a file system can take both its parts as they are."""
+    parts = F.array(key_datasource(key), basename(key))
+    fits = F.forall(parts, lambda part: F.octet_length(part) <= _MAX_SEGMENT_BYTES)
+    return is_well_formed(key) & fits & ~key.rlike(r"\x00|/\.\.?(?:/|\z)")
 
-    A stand-in is a hash of the name followed by the plain characters at its end.
+
+def folder_of(datasource: Column) -> Column:
+    """A folder name for a datasource: its own if that is short lower-case ASCII, else a stand-in.
+
+    Some file systems ignore case or encoding. A stand-in is a hash of the name followed by the
+    plain characters at its end.
     """
-    readable = F.right(F.regexp_replace(name, "[^A-Za-z0-9._]+", "-"), F.lit(64))
-    stand_in = F.concat_ws("-", F.substring(F.sha2(name, 256), 1, 32), readable)
-    is_safe = name.rlike(rf"^(?:{allowed})\z") & (F.octet_length(name) <= _MAX_NAME_BYTES)
-    return F.when(is_safe, name).otherwise(stand_in)
+    readable = F.right(F.regexp_replace(datasource, "[^A-Za-z0-9._]+", "-"), F.lit(64))
+    stand_in = F.concat_ws("-", F.substring(F.sha2(datasource, 256), 1, 32), readable)
+    is_plain = datasource.rlike(rf"^[a-z0-9][a-z0-9_-]{{0,{_MAX_FOLDER_BYTES - 1}}}\z")
+    return F.when(is_plain, datasource).otherwise(stand_in)

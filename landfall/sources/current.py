@@ -6,7 +6,7 @@ store among the input tables.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_for_parsing, read_table
 from landfall.storage.bronze import BronzeStore
 from landfall.storage.lake import Locations
 from landfall.storage.ledger import Ledger
@@ -18,7 +18,12 @@ def current_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger.read() if ledger.exists() else read_table(spark, data_dir, "file_ledger")
 
 
+def current_store(spark: SparkSession, data_dir: str, for_parsing: bool = False) -> BronzeStore:
+    """The earlier objects together with all that has been landed since."""
+    inherited = (read_for_parsing if for_parsing else read_table)(spark, data_dir, "bronze_objects")
+    return BronzeStore(spark, Locations.below(data_dir).store, inherited)
+
+
 def current_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stored object's key, time, size and digest."""
-    inherited = read_table(spark, data_dir, "bronze_objects")
-    return BronzeStore(spark, Locations.below(data_dir).store, inherited).objects()
+    return current_store(spark, data_dir).objects()

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landfall.functions.names import safe_name
+from landfall.functions.names import folder_of
 from landfall.functions.responses import fingerprint
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, describe_files
 from landfall.operators.joins import hashed_side
@@ -13,6 +13,7 @@ from landfall.runtime.sizes import measured_checkpoint
 from landfall.schemas import BRONZE_OBJECTS, BYTES, INT, LONG, STRING, TIME, schema
 from landfall.sources.tables import no_rows
 from landfall.storage.versioned import Mark, VersionedTable
+from landfall.tasks.entries import CHUNK_BYTES
 
 # One row per landed file. From ``landed_by`` to ``member`` the columns tell where it came from.
 LANDINGS = schema(
@@ -56,7 +57,7 @@ class BronzeStore:
 
     def write(self, chunks: DataFrame) -> None:
         """Add files in one commit. Each task writes a Parquet file per datasource that it holds."""
-        place = {"version": F.lit(self.version() + 1), "folder": _folder_of(F.col("datasource"))}
+        place = {"version": F.lit(self.version() + 1), "folder": folder_of(F.col("datasource"))}
         self._table.append(chunks.withColumns(place))
 
     def take_inventory(self) -> None:
@@ -91,11 +92,11 @@ class BronzeStore:
         return last_per_key(files, ["object_key"], ["version"])
 
     def chunks(self, datasource: str | None = None) -> DataFrame:
-        """The bytes of the current files. Naming a datasource reads only its folder."""
+        """The bytes of the current written files. Naming a datasource reads only its folder."""
         commit = self._table.commit()
         chunks = self._table.read(commit)
         if datasource is not None:
-            chunks = chunks.where(F.col("folder") == _folder_of(F.lit(datasource)))
+            chunks = chunks.where(F.col("folder") == folder_of(F.lit(datasource)))
             chunks = chunks.where(F.col("datasource") == datasource)
         if commit.version <= 1:
             return chunks
@@ -104,6 +105,22 @@ class BronzeStore:
         replaced = measured_checkpoint(written.join(current, written.columns, "left_anti"))
         return chunks.join(hashed_side(replaced), written.columns, "left_anti")
 
+    def whole_objects(self) -> DataFrame:
+        """The key, ``modified_at`` and ``content`` of every object that one row holds.
+
+        These are the inherited objects that were not replaced, and the files of a single chunk.
+        """
+        if not self.version():
+            return self._inherited
+        inherited_keys = self._inherited.select("object_key")
+        replaced = measured_checkpoint(inherited_keys.join(self.landings(), "object_key", "left_semi"))
+        kept = self._inherited.join(hashed_side(replaced), "object_key", "left_anti")
+        return kept.union(self.chunks().where(~_is_long()).select(kept.columns))
+
+    def long_files(self) -> DataFrame:
+        """The chunks of all objects that are not among the :meth:`whole_objects`."""
+        return self.chunks().where(_is_long()).select(*BRONZE_OBJECTS.names, "chunk_no")
+
     def objects(self) -> DataFrame:
         """Every object, inherited or written, with its ``modified_at``, ``n_bytes`` and ``sha256``.
 
@@ -135,6 +152,5 @@ class BronzeStore:
         )
 
 
-def _folder_of(datasource: Column) -> Column:
-    """Only lower-case ASCII is kept as it is, since some file systems ignore case or encoding."""
-    return safe_name(datasource, r"[a-z0-9][a-z0-9_-]*")
+def _is_long() -> Column:
+    return F.col("n_bytes") > CHUNK_BYTES

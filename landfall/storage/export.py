@@ -1,66 +1,58 @@
-"""Writing landed files out as ordinary objects, for tools that cannot read the bronze table."""
+"""Keeping the store as ordinary files under stable keys, for tools that cannot read its table."""
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from functools import cache, partial
-from itertools import batched, groupby
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from landfall.functions.names import object_key, safe_name
+from landfall import reasons
+from landfall.functions.names import is_usable_path, key_datasource
+from landfall.operators.joins import hashed_side
+from landfall.operators.merge import merge_unique
+from landfall.operators.rejects import with_reason
 from landfall.runtime.folders import Folder
+from landfall.runtime.sizes import measure
+from landfall.runtime.workspace import checkpoint
 from landfall.schemas import LONG, STRING, schema
-from landfall.storage.versioned import save_table
-from landfall.tasks.files import Files, write_file
-
-_MANIFEST = schema(object_key=STRING, path=STRING, n_bytes=LONG, sha256=STRING)
+from landfall.storage.lake import Lake
+from landfall.storage.versioned import VersionedTable
+from landfall.tasks.exported_files import KEPT, ExportFolder
+from landfall.tasks.rows import flat_map
 
-# One path segment that is not hidden, cannot leave its folder, and that Hadoop can parse.
-_PLAIN_NAME = r"(?![._])[^/\\:\p{Cntrl}]+"
+_MANIFEST = schema(object_key=STRING, action=STRING, n_bytes=LONG, sha256=STRING, modified_ns=LONG)
 
 
-def export_files(chunks: DataFrame, folder: str) -> DataFrame:
-    """Put each file together under ``<folder>/<object_key>``, and return a manifest of them all.
+def export_store(lake: Lake, folder: str, datasource: str | None = None) -> DataFrame:
+    """Bring ``<folder>/<object_key>`` up to date for every object, or for one datasource's.
 
-    The folder must be new. A name that is no safe path segment gets a stand-in, which the
-    manifest's ``path`` shows. The manifest is stored last, in ``<folder>/manifest``, and so marks
-    the export as complete.
+    Only files that are missing or hold other bytes are written, each appears whole, and none is ever
+    removed. Objects whose key cannot be a path go to the quarantine. Returns the manifest, which is
+    kept in ``<folder>/_manifest``: each file's size and digest as read from the folder, and whether
+    this export ``added``, ``replaced`` or ``kept`` it.
     """
-    target = Folder(chunks.sparkSession, folder)
-    if target.last_match("*"):
-        raise FileExistsError(f"{folder} is not empty")
-    path = object_key(*[safe_name(F.col(part), _PLAIN_NAME) for part in ("datasource", "filename")])
-    in_order = (
-        chunks.select("object_key", path.alias("path"), "chunk_no", "content")
-        .repartition("object_key")
-        .sortWithinPartitions("object_key", "chunk_no")
-    )
-    written = in_order.mapInArrow(partial(_write_partition, target.uri()), _MANIFEST)
-    return save_table(written, f"{folder}/manifest")
-
-
-def _write_partition(folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    system, root = Files().locate(folder)
-    make_folder = cache(system.create_dir)
-
-    def write(key: str, path: str, chunks: Iterable[dict]) -> dict:
-        digest = hashlib.sha256()
-
-        def pieces() -> Iterator[bytes]:
-            for chunk in chunks:
-                digest.update(chunk["content"])
-                yield chunk["content"]
-
-        target = f"{root}/{path}"
-        make_folder(target.rpartition("/")[0])
-        write_file(system, target, pieces())
-        size = system.get_file_info(target).size
-        return {"object_key": key, "path": path, "n_bytes": size, "sha256": digest.hexdigest()}
-
-    rows = (row for batch in batches for row in batch.to_pylist())
-    files = groupby(rows, key=lambda row: (row["object_key"], row["path"]))
-    for entries in batched((write(*names, chunks) for names, chunks in files), 1000):
-        yield pa.RecordBatch.from_pylist(entries, to_arrow_schema(_MANIFEST))
+    objects, key = lake.store.objects().drop("modified_at"), F.col("object_key")
+    if datasource is not None:
+        objects = objects.where(key_datasource(key) == datasource)
+    objects = checkpoint(objects)
+    strays = objects.where(~is_usable_path(key))
+    lake.quarantine.add("export", with_reason(strays, reasons.MALFORMED_KEY))
+
+    target = ExportFolder(Folder(objects.sparkSession, folder).uri())
+    manifest = VersionedTable(objects.sparkSession, f"{folder}/_manifest", _MANIFEST)
+    before = manifest.read().withColumn("action", F.lit(KEPT))
+    noted = before.select(key, F.struct("*").alias("noted"))
+    wanted = objects.where(is_usable_path(key)).join(noted, "object_key", "left")
+    files = checkpoint(flat_map(wanted, target.inspect, [key, "sha256", "noted"], _MANIFEST, []))
+
+    is_kept = F.col("action") == KEPT
+    changed = measure(files.where(~is_kept).select(key, "action"))
+    if changed.n_rows:
+        written = _pieces(lake, hashed_side(changed)).mapInArrow(target.write, _MANIFEST)
+        files = files.where(is_kept).union(checkpoint(written))
+    commit = manifest.rewrite(lambda _: merge_unique(before, files, ["object_key"]))
+    return manifest.read(commit).drop("modified_ns")
+
+
+def _pieces(lake: Lake, changed: DataFrame) -> DataFrame:
+    """The bytes to write, each file's together and in order. Only long files need gathering."""
+    whole = lake.store.whole_objects().join(changed, "object_key")
+    chunks = lake.store.long_files().join(changed, "object_key").repartition("object_key")
+    return whole.union(chunks.sortWithinPartitions("object_key", "chunk_no").select(whole.columns))

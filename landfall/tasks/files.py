@@ -46,9 +46,14 @@ class Files:
         return self.open(body) if isinstance(body, str) else io.BytesIO(body)
 
 
-def write_file(system: fs.FileSystem, path: str, pieces: Iterable[bytes]) -> None:
-    """Write a file so that it appears whole, however many attempts of a task write it."""
-    draft = f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}"
+def write_file(
+    system: fs.FileSystem, path: str, pieces: Iterable[bytes], drafts: str | None = None
+) -> None:
+    """Write a file so that it appears whole, however many attempts of a task write it.
+
+    Until then it has a hidden name in the folder ``drafts``, by default its own.
+    """
+    draft = f"{drafts or path.rpartition('/')[0]}/.draft-{uuid4().hex}"
     with system.open_output_stream(draft, compression=None) as stream:
         for piece in pieces:
             stream.write(piece)
