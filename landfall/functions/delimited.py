@@ -40,10 +40,10 @@ def is_utf8(content: Column) -> Column:
     return F.is_valid_utf8(content.cast("string"))
 
 
-def decode_text(content: Column) -> Column:
-    """The bytes as UTF-8 where they are valid, else as Latin-1."""
-    latin_1 = F.decode(content, "ISO-8859-1")
-    return F.when(is_utf8(content), content.cast("string")).otherwise(latin_1)
+def decode_text(content: Column, as_utf8: Column | None = None) -> Column:
+    """The bytes as UTF-8 where they are valid, or where ``as_utf8`` says so, else as Latin-1."""
+    as_utf8 = is_utf8(content) if as_utf8 is None else as_utf8
+    return F.when(as_utf8, content.cast("string")).otherwise(F.decode(content, "ISO-8859-1"))
 
 
 def first_line_bytes(content: Column) -> Column:
@@ -83,12 +83,16 @@ def split_blocks(text: Column, delimiter: Column, n_records: int) -> Column:
     """The text in pieces of ``n_records`` non-empty records; only the last may have fewer."""
 
     def blocks(separator: str) -> Column:
-        block = rf"(?:{_record_pattern(separator)}[\r\n]*){{1,{n_records}}}+"
-        return F.regexp_extract_all(text, F.lit(block), 0)
+        return F.regexp_extract_all(text, F.lit(block_pattern(separator, n_records)), 0)
 
     return _by_delimiter(delimiter, blocks)
 
 
+def block_pattern(separator: str, n_records: int) -> str:
+    """Up to ``n_records`` records with their line breaks. It means the same in Java and Python."""
+    return rf"(?:{_record_pattern(separator)}[\r\n]*){{1,{n_records}}}+"
+
+
 def split_fields(record: Column, delimiter: Column) -> Column:
     """The values of a record, unquoted. Text after a closing quote is kept."""
 

@@ -1,54 +1,118 @@
-"""From whole delimited files to one row per record."""
+"""From delimited files to what they are like, and to one row per record.
+
+Quotes may hide line breaks, so one task has to find where a file can be cut. For a large file it
+does only that, and all tasks share the parsing of its *blocks*. A file that is stored in several
+chunks is cut as they pass by, and so may be of any size.
+"""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.functions import delimited
+from landfall.operators.joins import lookup
+from landfall.runtime.workspace import checkpoint
+from landfall.schemas import BYTES, LONG, STRING, TIME, schema
+from landfall.tasks.record_blocks import cut_files
 
-# The records of a large file go to other tasks in blocks of this many.
 _RECORDS_PER_BLOCK = 1000
 
+_BLOCKS = schema(object_key=STRING, modified_at=TIME, delimiter=STRING, block_no=LONG, content=BYTES)
 
-def read_records(objects: DataFrame, spread: bool = False) -> DataFrame:
-    """The records after each object's header, numbered from 1.
 
-    ``ragged`` marks a record with more or fewer fields than the header. Quotes may hide line
-    breaks, so one task has to find where a file can be cut. With ``spread`` it does only that, and
-    all tasks share the parsing; without, nothing is shuffled.
-    """
-    texts = _decoded(objects)
-    blocks = _spread_in_blocks(texts) if spread else texts.withColumn("block_no", F.lit(0))
-    delimiter = F.col("delimiter")
-    # An inner explode would have Spark add a filter that splits every text a second time.
-    records = F.posexplode_outer(delimited.split_records(F.col("text"), delimiter))
-    record_no = F.col("block_no").cast("long") * _RECORDS_PER_BLOCK + F.col("place")
+def cut_into_blocks(chunks: DataFrame) -> DataFrame:
+    """The chunks of long files as blocks of whole records, stored and spread over the tasks."""
+    in_order = chunks.repartition("object_key").sortWithinPartitions("object_key", "chunk_no")
+    blocks = in_order.mapInArrow(partial(cut_files, _RECORDS_PER_BLOCK), _BLOCKS)
+    return checkpoint(blocks.repartition("object_key", "block_no"))
+
+
+def describe_texts(objects: DataFrame) -> DataFrame:
+    """Replace each ``content`` by what a reader must know. ``first_line`` is still in bytes."""
+    content, raw = F.col("content"), F.col("raw")
+    traits = {
+        "has_bom": delimited.has_bom(content),
+        "first_line": F.substring_index(raw, "\n", 1).cast("binary"),
+        "is_utf8": delimited.is_utf8(content),
+        "is_binary": delimited.is_binary(content),
+        "n_feeds": delimited.occurrences(raw, "\n").cast("long"),
+        "ends_open": (raw != "") & ~raw.endswith("\n"),
+    }
+    undecoded = objects.withColumn("raw", delimited.without_bom(content).cast("string"))
+    return undecoded.withColumns(traits).drop("content", "raw")
+
+
+def describe_blocks(blocks: DataFrame) -> DataFrame:
+    """:func:`describe_texts` for the files that the blocks add up to."""
     return (
-        blocks.select("*", records.alias("place", "record"))
-        .withColumn("record_no", record_no)
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", delimited.split_fields(F.col("record"), delimiter))
-        .withColumn("ragged", F.array_size("fields") != F.col("width"))
-        .select("object_key", "record_no", "fields", "ragged")
+        describe_texts(blocks)
+        .groupBy("object_key", "modified_at")
+        .agg(
+            F.min_by("has_bom", "block_no").alias("has_bom"),
+            F.min_by("first_line", "block_no").alias("first_line"),
+            F.bool_and("is_utf8").alias("is_utf8"),
+            F.bool_or("is_binary").alias("is_binary"),
+            F.sum("n_feeds").alias("n_feeds"),
+            F.max_by("ends_open", "block_no").alias("ends_open"),
+        )
     )
 
 
-def _decoded(objects: DataFrame) -> DataFrame:
-    """Each object's ``text``, its ``delimiter`` and the ``width`` of its header."""
-    text, delimiter = F.col("text"), F.col("delimiter")
+def read_records(objects: DataFrame, spread: bool = False) -> DataFrame:
+    """The ``fields`` of each object's records, with the lower-cased ``names`` in its header.
+
+    The header is record 0, which even an empty file has. ``ragged`` marks a record with more or
+    fewer fields. Without ``spread`` nothing is shuffled.
+    """
     sniffed = delimited.likely_delimiter(F.col("first_line"))
-    return (
+    texts = _with_header(
         objects.withColumn("body", delimited.without_bom(F.col("content")))
         .withColumn("text", delimited.decode_text(F.col("body")))
-        .withColumn("first_line", F.substring_index(text, "\n", 1))
+        .withColumn("first_line", F.substring_index("text", "\n", 1))
         .withColumn("delimiter", F.coalesce(sniffed, F.lit(delimited.DELIMITERS[0])))
-        .withColumn("header", delimited.first_record(text, delimiter))
-        .withColumn("width", F.array_size(delimited.split_fields(F.col("header"), delimiter)))
-        .select("object_key", "delimiter", "width", "text")
+    )
+    return _records(_spread_in_blocks(texts) if spread else texts.withColumn("block_no", F.lit(0)))
+
+
+def read_block_records(blocks: DataFrame) -> DataFrame:
+    """:func:`read_records` for the files that the blocks add up to, binary ones left out."""
+    by_file = partial(lookup, on=["object_key"], spread_by=["block_no"], how="inner")
+    encodings = describe_blocks(blocks).where(~F.col("is_binary")).select("object_key", "is_utf8")
+    content, is_first = F.col("content"), F.col("block_no") == 0
+    body = F.when(is_first, delimited.without_bom(content)).otherwise(content)
+    text = delimited.decode_text(body, F.col("is_utf8"))
+    texts = by_file(blocks, encodings).withColumn("text", text)
+    headers = _with_header(texts.where(is_first)).select("object_key", "names", "width")
+    return _records(by_file(texts, headers))
+
+
+def _with_header(texts: DataFrame) -> DataFrame:
+    delimiter = F.col("delimiter")
+    names = F.transform(delimited.split_fields(F.col("header"), delimiter), F.lower)
+    return (
+        texts.withColumn("header", delimited.first_record(F.col("text"), delimiter))
+        .withColumn("names", names)
+        .select("object_key", "delimiter", "names", F.array_size("names").alias("width"), "text")
     )
 
 
 def _spread_in_blocks(texts: DataFrame) -> DataFrame:
     blocks = delimited.split_blocks(F.col("text"), F.col("delimiter"), _RECORDS_PER_BLOCK)
     numbered = F.posexplode_outer(blocks).alias("block_no", "text")
-    cut = texts.select("object_key", "delimiter", "width", numbered)
+    cut = texts.select("object_key", "delimiter", "names", "width", numbered)
     return cut.repartition("object_key", "block_no")
+
+
+def _records(blocks: DataFrame) -> DataFrame:
+    delimiter = F.col("delimiter")
+    # An inner explode would have Spark add a filter that splits every text a second time.
+    records = F.posexplode_outer(delimited.split_records(F.col("text"), delimiter))
+    record_no = F.col("block_no").cast("long") * _RECORDS_PER_BLOCK + F.col("place")
+    return (
+        blocks.select("*", records.alias("place", "record"))
+        .withColumn("record_no", F.zeroifnull(record_no))
+        .withColumn("fields", delimited.split_fields(F.col("record"), delimiter))
+        .withColumn("ragged", F.array_size("fields") != F.col("width"))
+        .select("object_key", "record_no", "fields", "ragged", "names")
+    )

@@ -1,4 +1,4 @@
-"""Reading the landed data files, whose encodings, delimiters and columns are not uniform."""
+"""Reading the store's data files, whose encodings, delimiters and columns are not uniform."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,11 +7,19 @@ from landfall import reasons
 from landfall.functions import delimited
 from landfall.functions.names import basename, is_well_formed, key_datasource
 from landfall.operators.ordered import RunningSum, over_ordered
-from landfall.operators.records import read_records
-from landfall.operators.rejects import rejected
+from landfall.operators.records import (
+    cut_into_blocks,
+    describe_blocks,
+    describe_texts,
+    read_block_records,
+    read_records,
+)
+from landfall.operators.rejects import with_reason
 from landfall.plans.outputs import output_folder, quarantine_in
 from landfall.runtime.sizes import measured_checkpoint
-from landfall.sources.tables import read_for_parsing, read_table
+from landfall.sources.current import current_store
+from landfall.storage.bronze import BronzeStore
+from landfall.storage.quarantine import Quarantine
 
 LARGE_FILE_BYTES = 4 * 2**20
 
@@ -22,23 +30,18 @@ def bronze_file_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     A file is ``utf-8`` if all its bytes are valid as such, and otherwise ``latin-1``. Line ending
     and delimiter are judged from the first line. ``n_lines`` counts physical lines, not records.
     """
-    content, body, text, line = map(F.col, ("content", "body", "text", "first_line"))
-    n_feeds = delimited.occurrences(text, "\n")
-    ends_open = (text != "") & ~text.endswith("\n")
+    line, n_lines = F.col("line"), F.col("n_feeds") + F.col("ends_open").cast("long")
     line_ending = F.when(line.endswith("\r"), "crlf").otherwise("lf")
     return (
-        read_table(spark, data_dir, "bronze_objects")
-        .where(_key_ends_in("csv|txt"))
-        .withColumn("body", delimited.without_bom(content))
-        .withColumn("text", delimited.decode_text(body))
-        .withColumn("first_line", F.substring_index(text, "\n", 1))
+        _described(current_store(spark, data_dir), _key_ends_in("csv|txt"))
+        .withColumn("line", delimited.decode_text(F.col("first_line"), F.col("is_utf8")))
         .select(
             "object_key",
-            delimited.has_bom(content).alias("has_bom"),
-            F.when(delimited.is_utf8(body), "utf-8").otherwise("latin-1").alias("encoding"),
-            (n_feeds + ends_open.cast("long")).alias("n_lines"),
-            F.when(text != "", F.regexp_replace(line, r"\r\z", "")).alias("header"),
-            F.when(text.contains("\n"), line_ending).alias("line_ending"),
+            "has_bom",
+            F.when(F.col("is_utf8"), "utf-8").otherwise("latin-1").alias("encoding"),
+            n_lines.alias("n_lines"),
+            F.when(n_lines > 0, F.regexp_replace(line, r"\r\z", "")).alias("header"),
+            F.when(F.col("n_feeds") > 0, line_ending).alias("line_ending"),
         )
         .withColumn("delimiter", delimited.likely_delimiter(F.col("header")))
     )
@@ -52,26 +55,45 @@ def bronze_read_records(
 ) -> DataFrame:
     """All csv objects as one table of records, whatever their encoding and delimiter.
 
-    Objects holding binary data are quarantined. The pass that finds them also tells whether any
-    file is too large to leave to one task; only the records of such files are shuffled.
+    Records are numbered from 1, after the header. Objects holding binary data are quarantined.
     """
-    is_csv, is_binary = _key_ends_in("csv"), delimited.is_binary(F.col("content"))
-    size = F.octet_length("content")
-    is_large = size > large_file_bytes
-    reason = F.when(is_binary, reasons.BINARY_CONTENT).alias("reason")
+    quarantine = quarantine_in(spark, output_folder(spark, out_dir))
+    records = csv_records(spark, data_dir, quarantine, large_file_bytes)
+    return records.where(F.col("record_no") > 0).drop("names")
+
+
+def csv_records(
+    spark: SparkSession,
+    data_dir: str,
+    quarantine: Quarantine,
+    large_file_bytes: int = LARGE_FILE_BYTES,
+) -> DataFrame:
+    """:func:`read_records` for every csv object of the store; binary ones are quarantined.
+
+    The pass that finds those also tells whether any file is too large to leave to one task. Only
+    the records of such files are shuffled.
+    """
+    store, is_csv = current_store(spark, data_dir), _key_ends_in("csv")
+    size, is_binary = F.octet_length("content"), delimited.is_binary(F.col("content"))
+    is_large, file = size > large_file_bytes, ["object_key", "modified_at"]
     unusual = measured_checkpoint(
-        read_table(spark, data_dir, "bronze_objects")
+        store.whole_objects()
         .where(is_csv & (is_binary | is_large))
-        .select("object_key", "modified_at", size.alias("n_bytes"), reason),
+        .select(*file, size.alias("n_bytes"), is_binary.alias("is_binary")),
         range_of="n_bytes",
     )
-    quarantine = quarantine_in(spark, output_folder(spark, out_dir))
-    quarantine.add("objects", rejected(unusual.rows).drop("n_bytes"))
+    binary = unusual.rows.where("is_binary").select(*file)
 
-    texts = read_for_parsing(spark, data_dir, "bronze_objects").where(is_csv & ~is_binary)
+    objects = current_store(spark, data_dir, for_parsing=True).whole_objects()
+    texts = objects.where(is_csv & ~is_binary)
     records = read_records(texts.where(~is_large))
     if (unusual.greatest or 0) > large_file_bytes:
         records = records.union(read_records(texts.where(is_large), spread=True))
+    if store.version():
+        blocks = cut_into_blocks(store.long_files().where(is_csv))
+        binary = binary.union(describe_blocks(blocks).where("is_binary").select(*file))
+        records = records.union(read_block_records(blocks))
+    quarantine.add("objects", with_reason(binary, reasons.BINARY_CONTENT))
     return records
 
 
@@ -82,13 +104,13 @@ def bronze_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     headers name the same columns in the same order, whatever their case, encoding or delimiter.
     Binary files and headers without a delimiter are left out.
     """
-    content, header = F.col("content"), F.col("header")
+    header, is_wanted = F.col("header"), _key_ends_in("csv") & is_well_formed("object_key")
     headers = (
-        read_table(spark, data_dir, "bronze_objects")
-        .where(_key_ends_in("csv") & is_well_formed("object_key") & ~delimited.is_binary(content))
+        _described(current_store(spark, data_dir), is_wanted)
+        .where(~F.col("is_binary"))
         .groupBy(
             key_datasource("object_key").alias("datasource"),
-            delimited.first_line_bytes(delimited.without_bom(content)).alias("header"),
+            delimited.first_line_bytes(F.col("first_line")).alias("header"),
         )
         .agg(F.count("*").alias("n_files"), F.min(basename("object_key")).alias("filename"))
     )
@@ -114,5 +136,12 @@ def bronze_header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _described(store: BronzeStore, is_wanted: Column) -> DataFrame:
+    whole = describe_texts(store.whole_objects().where(is_wanted))
+    if not store.version():
+        return whole
+    return whole.unionByName(describe_blocks(cut_into_blocks(store.long_files().where(is_wanted))))
+
+
 def _key_ends_in(extensions: str) -> Column:
     return F.col("object_key").rlike(rf"(?i)\.(?:{extensions})\z")

@@ -1,27 +1,35 @@
 """Reports on an input folder that also holds a lake."""
 
-import shutil
 from datetime import datetime
 
 import pytest
 
-from landfall.plans import catalog, downloads, ledger_writes, queue, store
+from landfall.plans import catalog, csv_files, downloads, ledger_writes, queue, store, typed_tables
 from landfall.plans.ingest import OVERWRITE_TAKEN_KEYS, run_ingest
 from landfall.storage.lake import Locations
+from landfall.tasks.entries import CHUNK_BYTES
 from tests.expected import assert_exact
-from tests.support import bytes_by_key, load_tables, write_tables
+from tests.support import bytes_by_key, link, load_tables, response, write_tables
 
 MAY = datetime(2024, 5, 1)
 
+# A file of two chunks, with line breaks inside quotes. Only its last byte shows it to be Latin-1.
+LONG_URL = "https://x.example/long.csv"
+LONG_FILE = b"n;note\n" + (b'1;"' + b"line \n" * 500 + b'"\n') * (CHUNK_BYTES // 2900) + b"2;\xe9"
+
 
 @pytest.fixture(scope="module")
 def folders(spark, awkward_dir, tmp_path_factory):
     """A folder with a lake in it, and the same state written out as plain input tables."""
-    live = str(shutil.copytree(awkward_dir, tmp_path_factory.mktemp("live") / "input"))
+    tables = load_tables(awkward_dir)
+    tables = tables | {
+        "link_queue": [*tables["link_queue"], link(10**6, LONG_URL)],
+        "downloads": [*tables["downloads"], response(10**6, LONG_URL, LONG_FILE)],
+    }
+    live = write_tables(tmp_path_factory.mktemp("live"), **tables)
     for _ in range(2):
         lake = run_ingest(spark, live, Locations.below(live), MAY, OVERWRITE_TAKEN_KEYS)
 
-    tables = load_tables(awkward_dir)
     objects = {row["object_key"]: row for row in tables["bronze_objects"]}
     for key, content in bytes_by_key(lake.store.chunks()).items():
         objects[key] = {"object_key": key, "modified_at": MAY, "content": content}
@@ -43,6 +51,10 @@ def folders(spark, awkward_dir, tmp_path_factory):
         store.bronze_duplicate_files,
         store.bronze_verify_bytes,
         store.key_collisions,
+        csv_files.bronze_file_profile,
+        csv_files.bronze_read_records,
+        csv_files.bronze_header_drift,
+        typed_tables.datasource_tables,
         ledger_writes.ledger_rebuild,
     ],
 )

@@ -5,11 +5,16 @@ from pathlib import Path
 
 import pytest
 
+from landfall.operators import records
 from landfall.plans import csv_files
 from landfall.plans.outputs import quarantine_in
 from landfall.plans.store import bronze_table_write
+from landfall.plans.typed_tables import datasource_tables
+from landfall.schemas import BRONZE_OBJECTS, INT, schema
 from landfall.storage.bronze import BronzeStore
-from landfall.storage.export import export_files
+from landfall.storage.export import export_store
+from landfall.storage.lake import Lake, Locations
+from landfall.storage.versioned import read_saved
 from landfall.tasks.entries import CHUNK_BYTES
 from tests.brute_force import store as brute_store
 from tests.brute_force.common import measured
@@ -71,14 +76,66 @@ def test_packing_again_takes_only_what_changed(spark, packed, tables, out):
     assert values(rejects, "object_key", "reason") == [("stray", "malformed_key")]
 
 
-def test_export_keeps_plain_names_and_never_leaves_its_folder(packed, tmp_path):
-    target = tmp_path / "export"
-    paths = dict(values(export_files(packed.chunks(), str(target)), "object_key", "path"))
-    assert {key: (target / path).read_bytes() for key, path in paths.items()} == FILES
-    assert paths["bronze/portal/saúde/é 1%20.csv"] == "bronze/portal/saúde/é 1%20.csv"
-    assert len(list(target.glob("bronze/portal/*/*"))) == len(FILES)
-    with pytest.raises(FileExistsError):
-        export_files(packed.chunks(), str(target))
+def exported_files(folder):
+    return {str(file.relative_to(folder)): file for file in folder.glob("bronze/*/*/*")}
+
+
+def test_an_export_keeps_keys_exactly_and_writes_only_what_differs(spark, packed, tables, tmp_path, out):
+    lake, target = Lake.open(spark, Locations.below(out)), tmp_path / "export 100%20"
+    usable = {key: data for key, data in FILES.items() if ".." not in key and len(key) < 300}
+    assert set(values(export_store(lake, str(target)), "action")) == {("added",)}
+    assert {key: file.read_bytes() for key, file in exported_files(target).items()} == usable
+    set_aside = {key for (key,) in values(lake.quarantine.read("export"), "object_key")}
+    assert set_aside == FILES.keys() - usable.keys()
+
+    def stamps():
+        return {key: file.stat().st_mtime_ns for key, file in exported_files(target).items()}
+
+    before = stamps()
+    assert set(values(export_store(lake, str(target)), "action")) == {("kept",)}
+    assert stamps() == before
+
+    changed, same, new, spoiled = (f"bronze/portal/census/{n}" for n in ("a.csv", "_a", "n", "large"))
+    landed = {changed: b"changed", same: FILES[same], new: b""}
+    later = [row | {"modified_at": at(1)} for row in objects(landed)]
+    bronze_table_write(spark, tables(bronze_objects=later), out)
+    (target / spoiled).write_bytes(b"spoiled on purpose")
+    actions = dict(values(export_store(lake, str(target), "census"), "object_key", "action"))
+    written = {changed: "replaced", new: "added", spoiled: "replaced"}
+    assert actions == dict.fromkeys(usable, "kept") | written
+    assert {key for key, stamp in stamps().items() if stamp != before.get(key)} == written.keys()
+    assert {key: file.read_bytes() for key, file in exported_files(target).items()} == usable | landed
+
+
+def test_a_datasource_table_has_typed_columns_by_name(spark, tables, out):
+    files = {
+        "2022.csv": "Ano;Nota Média;_origin\n2022;7,5;x\nragged\n;-1;\n".encode("latin-1"),
+        "2023.csv": '"a.b`c",nota média,ANO\n007,8.25,2023\n'.encode(),
+        "twice.csv": b"a;A\n1;2",
+        "empty.csv": b"",
+        "deep/er.csv": b"a;b\n1;2",
+    }
+    data_dir = tables(bronze_objects=objects({f"bronze/portal/census/{n}": files[n] for n in files}))
+    for _ in range(2):
+        datasource_tables(spark, data_dir, out)
+    table = read_saved(spark, f"{out}/tables/census")
+    assert table.dtypes[:-1] == [
+        ("_origin", "string"),
+        ("a.b`c", "bigint"),
+        ("ano", "bigint"),
+        ("nota média", "double"),
+    ]
+    assert set(table.collect()) == {
+        ("x", None, 2022, 7.5, ("bronze/portal/census/2022.csv", 1)),
+        (None, None, None, -1.0, ("bronze/portal/census/2022.csv", 3)),
+        (None, 7, 2023, 8.25, ("bronze/portal/census/2023.csv", 1)),
+    }
+    assert values(quarantine_in(spark, out).read("records"), "record_no", "reason") == [
+        (0, "bad_header"),
+        (0, "bad_header"),
+        (0, "malformed_key"),
+        (2, "ragged_record"),
+    ]
 
 
 def test_binary_objects_are_set_aside(spark, tables, out):
@@ -116,5 +173,23 @@ def test_files_cut_into_blocks_give_the_same_records(spark, tables):
 def test_a_large_file_is_parsed_by_many_tasks(spark, tables, as_if_large):
     large = b"a;" + b"b" * 97 + b"\n"
     data_dir = tables(bronze_objects=objects({"a.csv": large * (csv_files.LARGE_FILE_BYTES // 99)}))
-    records = csv_files.bronze_read_records(spark, data_dir)
-    assert records.selectExpr("spark_partition_id()").distinct().count() > 4
+    parsed = csv_files.bronze_read_records(spark, data_dir)
+    assert parsed.selectExpr("spark_partition_id()").distinct().count() > 4
+
+
+def test_files_that_pass_by_in_chunks_read_like_whole_ones(spark, monkeypatch):
+    monkeypatch.setattr(records, "_RECORDS_PER_BLOCK", 2)
+    starts = [b"a;b\n", b'\xef\xbb\xbf"a\n",b\r\n', b"\n\na|b"]
+    drawn = enumerate(random_objects()[:400])
+    whole = [row | {"content": starts[n % 3] + row["content"] * 3} for n, row in drawn]
+    chunks = [
+        row | {"chunk_no": start // 8, "content": row["content"][start : start + 8]}
+        for row in whole
+        for start in range(0, len(row["content"]), 8)
+    ]
+    stored = spark.createDataFrame(chunks, schema(*BRONZE_OBJECTS, chunk_no=INT))
+    blocks = records.cut_into_blocks(stored)
+    found = records.read_block_records(blocks).where("record_no > 0").drop("names")
+    assert_same_rows(found, brute_store.bronze_read_records({"bronze_objects": whole}))
+    described = records.describe_texts(spark.createDataFrame(whole, BRONZE_OBJECTS))
+    assert values(records.describe_blocks(blocks)) == values(described)
