@@ -16,13 +16,14 @@ from landfall.functions.anchors import FILE_LINK, closed_anchors, repaired_ancho
 from landfall.operators.discovery import LinkRule
 from landfall.operators.landing import LandingRules, files_per_datasource
 from landfall.plans.drop_folder import ingest_folder
+from landfall.plans.handover import adopt_ledger, ingest_discovered
 from landfall.plans.ingest import ingest_queue
 from landfall.plans.monthly import run_monthly
 from landfall.sources.current import current_ledger
-from landfall.sources.ledgers import read_any_ledger
-from landfall.storage.export import export_files
+from landfall.storage.export import export_store
 from landfall.storage.lake import Lake, Locations
-from landfall.streaming import archives, backfill, downloads, fulfilment, ingest, ledger, links
+from landfall.streaming import archives, downloads, fulfilment, ingest, ledger, links
+from landfall.streaming import jobs as streams
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -57,7 +58,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     ]
     return {
         name: function
-        for module in [*modules, backfill]
+        for module in [*modules, streams]
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
         and not name.startswith("_")
@@ -73,9 +74,10 @@ def _monthly(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Land and record the new files of the link queue."""
+    """Land and record the new files of the link queue, or of the links that discovery stored."""
     lake = Lake.open(spark, _locations(args), inherit_from=args.input)
-    landed = ingest_queue(spark, args.input, lake, args.run_time, _landing_rules(args))
+    run = args.input, lake, args.run_time, _landing_rules(args)
+    landed = ingest_discovered(spark, args.links, *run) if args.links else ingest_queue(spark, *run)
     return files_per_datasource(landed)
 
 
@@ -99,9 +101,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _import_ledger(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Create the lake's ledger from an existing one in either layout."""
-    records = read_any_ledger(spark, args.path, args.format)
-    Lake.open(spark, _locations(args)).ledger.create(records)
+    """Add the records of a ledger that other tools wrote, in either layout, to the lake's."""
+    adopt_ledger(Lake.open(spark, _locations(args), args.input).ledger, args.path, args.format)
 
 
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -110,9 +111,9 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Write the landed files into a new folder as ordinary files."""
-    chunks = Lake.open(spark, _locations(args)).store.chunks(args.datasource)
-    return export_files(chunks, args.folder)
+    """Bring a folder of ordinary files up to date with the store."""
+    lake = Lake.open(spark, _locations(args), inherit_from=args.input or args.lake)
+    return export_store(lake, args.folder, args.datasource)
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -136,7 +137,7 @@ def _parser() -> argparse.ArgumentParser:
     landing.add_argument("--overwrite", action="store_true", help="replace files under taken keys")
     landing.add_argument("--strict", action="store_true", help="fail on bad input, landing nothing")
     landing.add_argument("--record-each-file", action="store_true", help="not only a url's last")
-    landing.add_argument("--by-path", action="store_true", help="downloads name files, not bytes")
+    landing.add_argument("--path-table", help="responses that name their bodies' files")
     landing.add_argument("--waves", type=int, default=1, help="land in this many commits")
 
     parser = argparse.ArgumentParser(prog="landfall")
@@ -152,7 +153,8 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--pattern", default=FILE_LINK, help="what makes an href a file link")
     command.add_argument("--repair-html", action="store_true", help="parse pages forgivingly")
 
-    add("ingest", _ingest, tables, lake, clock, landing)
+    command = add("ingest", _ingest, tables, lake, clock, landing)
+    command.add_argument("--links", help="link records of a discovery job, instead of the queue")
 
     command = add("drop-folder", _drop_folder)
     command.add_argument("folder")
@@ -167,12 +169,14 @@ def _parser() -> argparse.ArgumentParser:
     command = add("import-ledger", _import_ledger, lake)
     command.add_argument("path")
     command.add_argument("--format", default="parquet")
+    command.add_argument("--input", help="folder of an earlier file_ledger to carry on from too")
 
     add("lookup", _lookup, lake).add_argument("url")
 
     command = add("export", _export, lake)
     command.add_argument("folder")
     command.add_argument("--datasource", help="default: all")
+    command.add_argument("--input", help="folder of the earlier store; default: the lake's")
 
     command = add("run", _run, tables, clock)
     command.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of %(choices)s")
@@ -189,7 +193,7 @@ def _landing_rules(args: argparse.Namespace) -> LandingRules:
     return LandingRules(
         overwrite=args.overwrite,
         ledger_keys=("url", "filename") if args.record_each_file else ("url",),
-        by_path=args.by_path,
+        path_table=args.path_table,
         strict=args.strict,
         waves=args.waves,
     )

@@ -31,7 +31,7 @@ def pair(row):
     return row["url"], row["display_name"]
 
 
-def run(t, links, overwrite=False):
+def run(t, links, overwrite=False, refused=lambda key, url: False):
     """Handle the links one after another. Returns the landed files and each url's record."""
     seen = {pair(row) for row in t["file_ledger"]}
     taken = {row["object_key"] for row in t["bronze_objects"]}
@@ -43,7 +43,7 @@ def run(t, links, overwrite=False):
         seen.add(pair(link))
         for member in intact(offered(latest.get(link["url"]))):
             key = key_of(link["datasource"], member.name)
-            if key in taken and not overwrite:
+            if key in taken and not overwrite or refused(key, link["url"]):
                 continue
             taken.add(key)
             files[key] = {
@@ -121,6 +121,56 @@ def ingest_overwrite(t):
     return [{"object_key": key, **state} for key, state in store.items()]
 
 
+def stored_objects(t):
+    return {row["object_key"]: measured(row["content"]) for row in t["bronze_objects"]}
+
+
+def exported(before, t, landed):
+    after = stored_objects(t) | {key: pick(f, "n_bytes", "sha256") for key, f in landed.items()}
+    for key, file in after.items():
+        parts = key.split("/")
+        usable = [p for p in parts if 0 < len(p.encode()) < 256 and p not in (".", "..")]
+        if key.startswith("bronze/portal/") and len(parts) == len(usable) == 4 and "\0" not in key:
+            action = "added" if key not in before else "kept" if before[key] == file else "replaced"
+            yield {"object_key": key, "action": action, **file}
+
+
+def ingest_to_files(t):
+    return exported({}, t, run(t, queue(t))[0])
+
+
+def export_incremental(t):
+    return exported(stored_objects(t), t, run(t, queue(t), overwrite=True)[0])
+
+
+def ingest_stored_links(t):
+    recorded = set(map(pair, t["file_ledger"]))
+    by_pair = grouped(pages.link_records(t["catalog_pages"]), pair)
+    links = [same[0] for key, same in by_pair.items() if key not in recorded]
+    rivals = grouped(links, lambda link: (link["url"], link["datasource"]))
+    for key, file in run(t, links)[0].items():
+        yield {
+            "object_key": key,
+            **pick(rivals[file["url"], file["datasource"]][0], "fetch_id", "pos"),
+            **pick(file, "datasource", "url", "filename", "n_bytes", "sha256"),
+        }
+
+
+def ledger_takeover(t):
+    adopted = t["file_ledger"] + [
+        {
+            "url": row["link"],
+            "display_name": row["display_name"],
+            "source": None,
+            "downloaded_at": row["downloaded_at"],
+            "filename": row["file_name"],
+            "datasource": row["database"],
+        }
+        for row in t["legacy_ledger"]
+    ]
+    return merged(adopted, run({**t, "file_ledger": adopted}, queue(t))[1], "url")
+
+
 def monthly_bronze_run(t):
     links = pages.link_records(pages.of_active(t, pages.current(t)))
     return merged(t["file_ledger"], run(t, links)[1], "url")
@@ -128,15 +178,22 @@ def monthly_bronze_run(t):
 
 def monthly_run_report(t):
     current = pages.of_active(t, pages.current(t))
-    files = grouped(run(t, pages.link_records(current))[0].values(), lambda f: f["datasource"])
+    links = [link | {"link_id": n} for n, link in enumerate(pages.link_records(current))]
+    files = grouped(run(t, links)[0].values(), lambda f: f["datasource"])
+    rejects = Counter(
+        (links[reject["link_id"]]["datasource"], "link" if reject["member_pos"] is None else "file")
+        for reject in ingest_rejects({**t, "link_queue": links})
+    )
     for name in (row["datasource"] for row in t["datasources"] if row["active"]):
         own = [page for page in current if page["datasource"] == name]
         n_links = len(pages.link_records(own))
-        n_findings = sum(len(pages.matches(page)) + (page["status"] != 200) for page in own)
+        n_nameless = sum(len(pages.matches(page)) for page in own) - n_links
         yield {
             "datasource": name,
             "n_links": n_links,
-            "n_rejected": n_findings - n_links,
+            "n_failed_pages": sum(page["status"] != 200 for page in own),
+            "n_rejected_links": n_nameless + rejects[name, "link"],
+            "n_refused_files": rejects[name, "file"],
             "n_files": len(files[name]),
             "n_bytes": sum(file["n_bytes"] for file in files[name]),
         }
@@ -215,7 +272,14 @@ def refresh_republished_files(t):
                 link = {"url": url, "display_name": name, "datasource": name}
                 links.append({"link_id": new["response_id"], **link})
     unskipped = {**t, "file_ledger": [], "downloads": editions}
-    return run(unskipped, sorted(links, key=link_id), overwrite=True)[0].values()
+    named = [row for row in t["file_ledger"] if None not in (row["datasource"], row["filename"])]
+    owned = {(f"bronze/portal/{row['datasource']}/{row['filename']}", row["url"]) for row in named}
+    stored = stored_objects(t)
+
+    def is_anothers(key, url):
+        return key in stored and (key, url) not in owned
+
+    return run(unskipped, sorted(links, key=link_id), True, is_anothers)[0].values()
 
 
 def replay_monthly_runs(t):

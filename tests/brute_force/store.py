@@ -2,6 +2,8 @@ import codecs
 import csv
 import io
 import re
+from collections import defaultdict
+from fractions import Fraction
 
 from tests.brute_force.common import (
     base,
@@ -54,16 +56,38 @@ def bronze_file_profile(t):
             }
 
 
-def bronze_read_records(t):
+def parsed_files(t):
     for key, content in text_files(t):
         text, _ = decoded(content)
         delimiter = delimiter_of(text.partition("\n")[0]) or ";"
-        records = list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)))
+        yield key, list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)))
+
+
+def bronze_read_records(t):
+    for key, records in parsed_files(t):
         for number, fields in enumerate(records[1:], 1):
             ragged = len(fields) != len(records[0])
             yield {"object_key": key, "record_no": number, "fields": fields, "ragged": ragged}
 
 
+def datasource_tables(t):
+    tables = defaultdict(list)
+    for key, records in parsed_files(t):
+        names = [name.lower() for name in records[0]] if records else []
+        place = re.fullmatch("bronze/portal/([^/]+)/[^/]+", key)
+        if place and len(set(names) - {""}) == len(names) >= 2:
+            tables[place[1]] += [dict(zip(names, f)) for f in records[1:] if len(f) == len(names)]
+    for datasource, rows in tables.items():
+        for name in set().union(*rows):
+            fields = [row[name] for row in rows if row.get(name)]
+            data_type, total = "string", None
+            if fields and all(re.fullmatch(r"-?[0-9]{1,18}([.,][0-9]+)?", f) for f in fields):
+                data_type = "double" if re.search("[.,]", "".join(fields)) else "bigint"
+                total = float(sum(Fraction(field.replace(",", ".")) for field in fields))
+            column = {"datasource": datasource, "column_name": name, "data_type": data_type}
+            yield {**column, "n_rows": len(rows), "n_values": len(fields), "total": total}
+
+
 def bronze_header_drift(t):
     files = []
     for key, content in text_files(t):

@@ -8,6 +8,8 @@ from landfall.plans import (
     discovery,
     downloads,
     dry_run,
+    exports,
+    handover,
     ingest,
     ledger_reports,
     ledger_writes,
@@ -16,8 +18,9 @@ from landfall.plans import (
     redirects,
     relanding,
     store,
+    typed_tables,
 )
-from landfall.streaming import backfill
+from landfall.streaming import jobs as streams
 from tests.brute_force import archives as brute_archives
 from tests.brute_force import landing as brute_landing
 from tests.brute_force import pages as brute_pages
@@ -52,11 +55,11 @@ WITH_SQL = [
     store.bronze_duplicate_files,
     redirects.resolve_redirects,
     redirects.redirected_to_recorded,
-    backfill.stream_new_links,
-    backfill.stream_ledger_upsert,
-    backfill.stream_download_health,
-    backfill.stream_link_fulfilment,
-    backfill.stream_retry_bursts,
+    streams.stream_new_links,
+    streams.stream_ledger_upsert,
+    streams.stream_download_health,
+    streams.stream_link_fulfilment,
+    streams.stream_retry_bursts,
 ]
 
 WITH_BRUTE_FORCE = {
@@ -70,7 +73,7 @@ WITH_BRUTE_FORCE = {
     catalog.link_lifetimes: brute_pages.link_lifetimes,
     catalog.withdrawn_files: brute_pages.withdrawn_files,
     catalog.datasource_coverage: brute_pages.datasource_coverage,
-    backfill.stream_link_catalog: brute_pages.stream_link_catalog,
+    streams.stream_link_catalog: brute_pages.stream_link_catalog,
     archives.archive_members: brute_archives.archive_members,
     archives.archive_extract: brute_archives.archive_extract,
     archives.archive_member_chunks: brute_archives.archive_member_chunks,
@@ -79,12 +82,15 @@ WITH_BRUTE_FORCE = {
     archives.archive_yield: brute_archives.archive_yield,
     archives.archive_version_diff: brute_archives.archive_version_diff,
     archives.nested_archive_expand: brute_archives.nested_archive_expand,
-    backfill.stream_archive_landing: brute_archives.stream_archive_landing,
+    streams.stream_archive_landing: brute_archives.stream_archive_landing,
     ingest.ingest_links: brute_landing.ingest_links,
     ingest.ingest_rejects: brute_landing.ingest_rejects,
     ingest.first_load: brute_landing.first_load,
     ingest.ingest_resume: brute_landing.ingest_resume,
     ingest.ingest_overwrite: brute_landing.ingest_overwrite,
+    exports.ingest_to_files: brute_landing.ingest_to_files,
+    exports.export_incremental: brute_landing.export_incremental,
+    handover.ingest_stored_links: brute_landing.ingest_stored_links,
     dry_run.ingest_link_outcomes: brute_landing.ingest_link_outcomes,
     monthly.monthly_bronze_run: brute_landing.monthly_bronze_run,
     monthly.monthly_run_report: brute_landing.monthly_run_report,
@@ -92,10 +98,11 @@ WITH_BRUTE_FORCE = {
     relanding.repair_partial_landings: brute_landing.repair_partial_landings,
     relanding.refresh_republished_files: brute_landing.refresh_republished_files,
     queue.replay_monthly_runs: brute_landing.replay_monthly_runs,
-    backfill.stream_ingest: brute_landing.stream_ingest,
+    streams.stream_ingest: brute_landing.stream_ingest,
     csv_files.bronze_file_profile: brute_store.bronze_file_profile,
     csv_files.bronze_read_records: brute_store.bronze_read_records,
     csv_files.bronze_header_drift: brute_store.bronze_header_drift,
+    typed_tables.datasource_tables: brute_store.datasource_tables,
     store.key_collisions: brute_store.key_collisions,
     store.bronze_verify_bytes: brute_store.bronze_verify_bytes,
     ledger_writes.ledger_rebuild: brute_store.ledger_rebuild,
@@ -106,7 +113,10 @@ EXACT_JOBS = [*WITH_SQL, *WITH_BRUTE_FORCE]
 
 
 def assert_exact(job, spark, data_dir, expected_from=None):
-    actual, folder = job(spark, data_dir), expected_from or data_dir
+    assert_result_of(job, job(spark, data_dir), expected_from or data_dir)
+
+
+def assert_result_of(job, actual, folder):
     if job in WITH_BRUTE_FORCE:
         assert_same_rows(actual, WITH_BRUTE_FORCE[job](load_tables(folder)))
     else:

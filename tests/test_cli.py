@@ -52,3 +52,11 @@ def test_a_stream_shows_its_stored_result(input_dir, out, tmp_path, capsys):
         main(arguments)
     main([*arguments, "--input", input_dir])
     assert C in capsys.readouterr().out
+
+
+def test_discovery_hands_its_stored_links_to_ingest(input_dir, out, capsys):
+    main(["run", "discover_links", "--input", input_dir, "--out", out])
+    Path(input_dir, "catalog_pages.parquet").unlink()
+    main(["ingest", "--input", input_dir, "--lake", out, "--links", f"{out}/links"])
+    main(["lookup", A, "--lake", out])
+    assert "|a.csv" in capsys.readouterr().out
