@@ -23,7 +23,7 @@ from landfall.llm.piece_model import SPACE_MARK, PieceModel
 from landfall.llm.texts import END, TextBlock, Words, lists_of, map_texts, struct_of
 
 _BLOCK_BYTES = 2**22
-_MAX_KNOWN_PAIRS = 2**18
+_MAX_KNOWN_PAIRS = 2**20
 
 # SentencePiece decodes each byte that is not part of a character as U+FFFD.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
@@ -69,27 +69,26 @@ class PrefixTable:
 
     def __init__(self, scores: dict[str, float]) -> None:
         self._scores = scores
+        self._histories: dict[str, list[tuple[str, str, float]]] = {}
+        # Each piece remembers which pieces it has been found to fit after, and which not.
+        self._n_known_pairs = 0
         self._automaton = ahocorasick.Automaton()
         for piece in scores:
             if len(piece) > 1:
-                self._automaton.add_word(piece, piece)
+                self._automaton.add_word(piece, (piece, len(piece) - 1, {}))
         self._automaton.make_automaton()
-        self._known_pairs: dict[tuple[str, str], bool] = {}
-        self._histories: dict[str, list[tuple[str, str, float]]] = {}
 
     def split(self, word: str) -> list[str]:
         """The pieces of a word, in order. A character that merges with nothing stands alone."""
-        known = self._known_pairs
         # last[n] is the last piece of word[:n]. Where no longer one fits, it is one character.
         last, settled = ["", *word], None
-        for end, piece in self._automaton.iter(word):
+        for end, (piece, reach, fits_after) in self._automaton.iter(word):
             if end != settled:
-                pair = last[end + 1 - len(piece)], piece
-                fits = known.get(pair)
+                fits = fits_after.get(last[end - reach])
                 if fits is None:
-                    if len(known) == _MAX_KNOWN_PAIRS:
-                        known.clear()
-                    fits = known[pair] = self._are_compatible(*pair)
+                    self._make_room()
+                    before = last[end - reach]
+                    fits = fits_after[before] = self._are_compatible(before, piece)
                 if fits:
                     last[end + 1], settled = piece, end
 
@@ -99,6 +98,12 @@ class PrefixTable:
             length -= len(last[length])
         return pieces[::-1]
 
+    def _make_room(self) -> None:
+        self._n_known_pairs += 1
+        if self._n_known_pairs % _MAX_KNOWN_PAIRS == 0:
+            for _, _, fits_after in self._automaton.values():
+                fits_after.clear()
+
     def _are_compatible(self, left: str, right: str) -> bool:
         """Replay the merges of both pieces in their joint order, watching the seam between them."""
         right_steps = self._history(right)
@@ -142,8 +147,7 @@ class Encoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         words = self._words(TextBlock.of(self._normalised(texts)))
         distinct = words.strings().dictionary_encode()
-        spelled = [self._ids(word) for word in distinct.dictionary.to_numpy(zero_copy_only=False)]
-        by_word = pa.array(spelled, pa.list_(pa.int32())).take(distinct.indices)
+        by_word = self._spelled(distinct.dictionary).take(distinct.indices)
         ids, bounds = by_word.values.to_numpy(), by_word.offsets.to_numpy()[words.bounds]
         if self._with_ends:
             ends = np.tile([self._model.begin_id, self._model.end_id], len(texts))
@@ -165,14 +169,18 @@ class Encoder:
         cuts = np.flatnonzero(is_cut)
         return Words(block.data, cuts[:-1], cuts[1:], np.searchsorted(cuts, block.bounds))
 
-    def _ids(self, word: bytes) -> list[int]:
-        ids, known = [], self._model.ids
-        for piece in self._table.split(word.removesuffix(END).decode()):
-            if piece in known:
-                ids.append(known[piece])
-            else:
-                ids += [self._model.byte_ids[byte] for byte in piece.encode()]
-        return ids
+    def _spelled(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. In sorted order, words take much the same way through the table."""
+        order, known = pc.sort_indices(words), self._model.ids
+        ids, bounds = [], [0]
+        for word in words.take(order).to_numpy(zero_copy_only=False):
+            for piece in self._table.split(word.removesuffix(END).decode()):
+                if piece in known:
+                    ids.append(known[piece])
+                else:
+                    ids += [self._model.byte_ids[byte] for byte in piece.encode()]
+            bounds.append(len(ids))
+        return lists_of(np.array(ids, np.int32), np.array(bounds)).take(np.argsort(order))
 
 
 class Decoder:
