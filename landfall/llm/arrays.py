@@ -1,5 +1,8 @@
 """Hashing, runs and ranges on numpy arrays."""
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 import pandas as pd
 
@@ -57,6 +60,12 @@ def runs(*columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.diff(starts, append=len(columns[0]))
 
 
+def slices_of(lengths: np.ndarray, about: int) -> Iterator[slice]:
+    """Consecutive pieces that add up to about the given length. There is always one slice."""
+    starts, _ = runs(bounds_of(lengths)[:-1] // about)
+    return (slice(*pair) for pair in pairwise([0, *starts[1:].tolist(), len(lengths)]))
+
+
 def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each element, how often its key occurs and whether this is the first time."""
     codes, _ = pd.factorize(keys)

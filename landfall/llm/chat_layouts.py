@@ -150,7 +150,7 @@ def _paths(record: Any) -> Iterator[str]:
     while waiting:
         path, value = waiting.pop()
         if isinstance(value, dict):
-            children = [(f"{path}.{name}" if path else name, child) for name, child in value.items()]
+            children = [(f"{path}.{key}" if path else key, child) for key, child in value.items()]
             yield from (child_path for child_path, _ in children)
             waiting += children
         elif isinstance(value, list):

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _FORMATTED = "text string, loss_spans array<struct<start: long, end: long>>"
-_ARROW_FORMATTED = pa.struct(
-    {"text": pa.string(), "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))}
-)
+_ARROW_SPAN = pa.struct({"start": pa.int64(), "end": pa.int64()})
+_ARROW_FORMATTED = pa.struct({"text": pa.string(), "loss_spans": pa.list_(_ARROW_SPAN)})
 _AUDIT = (
     "conv_id long, n_turns long, turns_sha256 string, "
     "loss_chars long, loss_sha256 string, formatted_chars long"
@@ -102,12 +101,14 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
     be of any length. Null ids form one conversation, and a null text adds nothing.
 
     The result has ``n_turns``, ``turns_sha256`` (of role and text, each followed by a line feed),
-    ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and ``formatted_chars``.
+    ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
+    ``formatted_chars``.
     """
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (part for batch in batches for part in batch.to_pylist())
-        audits = ((key, _audit(own, template)) for key, own in groupby(parts, itemgetter("conv_id")))
+        conversations = groupby(parts, itemgetter("conv_id"))
+        audits = ((key, _audit(own, template)) for key, own in conversations)
         for chunk in batched(audits, _AUDITS_PER_BATCH):
             keys, figures = zip(*chunk)
             batch = pa.RecordBatch.from_pylist(list(figures))

@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import bounds_of, merge_spans, owners_of, ranges
 from landfall.llm.fm_index import NO_SYMBOL, FmIndex
 from landfall.llm.spans import Span, replace_spans
-from landfall.llm.texts import NOT_ALPHANUMERIC, TextBlock, Words, lists_of, map_texts, readable, struct_of
+from landfall.llm.texts import (
+    NOT_ALPHANUMERIC,
+    TextBlock,
+    Words,
+    lists_of,
+    map_texts,
+    readable,
+    struct_of,
+)
 from landfall.runtime.workspace import checkpoint
 
 # The symbol after each text, which no window holds, and that of the first word.
@@ -27,7 +35,8 @@ _SEPARATOR, _FIRST_WORD = 1, 2
 
 _FINDINGS = (
     "struct<n_words: long, n_hit: long, items: array<string>, "
-    "spans: array<struct<start: long, end: long, first_word: long, n_words: long>>, cleaned: string>"
+    "spans: array<struct<start: long, end: long, first_word: long, n_words: long>>, "
+    "cleaned: string>"
 )
 
 
@@ -47,8 +56,8 @@ def find_contamination(
     item, or all of a shorter one, and a document's word is hit if it lies in an occurrence of one.
 
     The struct has ``n_words``, ``n_hit``, the sorted ids of the ``items`` that occur (as strings),
-    the merged ``spans`` in code points and in words, and the ``cleaned`` text with ``[REMOVED]`` for
-    each span, which is null where nothing was hit.
+    the merged ``spans`` in code points and in words, and the ``cleaned`` text with ``[REMOVED]``
+    for each span, which is null where nothing was hit.
 
     Null and empty texts have no words. Each document is judged alone, so repeated rows get equal
     results. A repeated item counts once, and one with a null id hits words but is not listed.
@@ -116,17 +125,17 @@ class _Windows:
         places = ranges(words.bounds[1:] - n_windows, n_windows)[:, None] + np.arange(1 - window, 1)
         is_inside = places >= words.bounds[owners, None]
         phrases = np.where(is_inside, coded.indices.to_numpy()[places.clip(0)], NO_SYMBOL)
-        phrases, numbers, n_items = np.unique(phrases, axis=0, return_inverse=True, return_counts=True)
+        phrases, numbers = np.unique(phrases, axis=0, return_inverse=True)
         by_phrase = ids.take(owners[np.argsort(numbers)])
-        return cls(coded.dictionary, phrases, lists_of(by_phrase, bounds_of(n_items)))
+        return cls(coded.dictionary, phrases, lists_of(by_phrase, bounds_of(np.bincount(numbers))))
 
     def occurrences(self, words: Words, firsts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Index a shard whose texts begin at ``firsts``, and give each hit's window and position."""
+        """Index a shard whose texts begin at ``firsts``. Gives each hit's window and position."""
         coded = words.strings().dictionary_encode()
         symbols = np.full(firsts[-1], _SEPARATOR, np.int32)
         symbols[ranges(firsts[:-1], words.per_text())] = coded.indices.to_numpy() + _FIRST_WORD
 
-        # A word that the shard lacks gets a zero. The last entry translates ``NO_SYMBOL`` to itself.
+        # A word that the shard lacks gets a zero. The last entry leaves ``NO_SYMBOL`` as it is.
         translation = np.zeros(len(self.vocabulary) + 1, np.int32)
         known = pc.index_in(coded.dictionary, self.vocabulary).fill_null(NO_SYMBOL).to_numpy()
         translation[known] = np.arange(len(known)) + _FIRST_WORD
@@ -152,7 +161,7 @@ def _search_shard(windows: _Windows, texts: pa.Array, earlier: pa.StructArray) -
 
     known = pc.struct_field(earlier, "spans")
     known_rows = pc.list_parent_indices(known).to_numpy()
-    known_first, known_length = (known.flatten().field(f).to_numpy() for f in ("first_word", "n_words"))
+    _, _, known_first, known_length = (field.to_numpy() for field in known.flatten().flatten())
     starts = np.append(positions, firsts[known_rows] + known_first)
     lengths = np.append((windows.phrases[numbers] != NO_SYMBOL).sum(axis=1), known_length)
     spans = _removal_spans(block, words, firsts, *merge_spans(starts, starts + lengths))

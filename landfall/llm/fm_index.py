@@ -63,7 +63,7 @@ class FmIndex:
         self._is_sampled, self._samples = RankedBits(is_sampled), suffixes[is_sampled]
 
     def occurrences(self, phrases: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The row of ``phrases`` and the position of each occurrence. Symbols are the text's own."""
+        """The row of ``phrases``, made of the text's symbols, and the position of each hit."""
         numbers, (first, end) = self._search(phrases)
         return np.repeat(numbers, end - first), self._locate(ranges(first, end - first))
 

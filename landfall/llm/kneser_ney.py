@@ -31,7 +31,11 @@ class BigramModel:
 
 
 def class_models(
-    firsts: np.ndarray, seconds: np.ndarray, counts: list[np.ndarray], n_tokens: int, discount: float
+    firsts: np.ndarray,
+    seconds: np.ndarray,
+    counts: list[np.ndarray],
+    n_tokens: int,
+    discount: float,
 ) -> list[BigramModel]:
     """A model for each class, from how often it has each of the distinct pairs."""
     pairs = firsts * n_tokens + seconds

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import bounds_of, mix
+from landfall.llm.arrays import bounds_of, mix, slices_of
 from landfall.llm.screening import recurring_entries
 from landfall.llm.sketches import ShingleSets, block_keys, spanning_links
 from landfall.llm.staging import IDENTITY, Save, identity, saved_steps, text_bytes
@@ -37,7 +37,7 @@ CELL_MEMBERS = 2**10
 CELL_SHINGLES = 2**19
 
 _BYTES_PER_KEY = 10
-_NODES_PER_BLOCK = 256
+_BLOCK_SHINGLES = 2**17
 
 _PROFILES = (
     "doc long, version long, doc_id long, n_shared long, "
@@ -68,10 +68,10 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """For each row its ``doc_id``, ``n_shingles``, and the least id that links lead to from it.
 
-    That id is the ``component_id``. Words are split at ASCII white space, with A to Z in lower case,
-    and shingles are compared by a 64-bit hash. A text with too few words is one shingle; a null or
-    empty one has none and links with nothing. Repeated rows each get a row, a null id counts as the
-    largest, and other columns are ignored.
+    That id is the ``component_id``. Words are split at ASCII white space, with A to Z in lower
+    case, and shingles are compared by a 64-bit hash. A text with too few words is one shingle; a
+    null or empty one has none and links with nothing. Repeated rows each get a row, a null id
+    counts as the largest, and other columns are ignored.
     """
     groups = _groups(documents, similarity, doc_id, text)
     return groups.select("doc_id", "n_shingles", F.col("first.doc").alias("component_id"))
@@ -84,7 +84,7 @@ def drop_near_duplicates(
     doc_id: str = "doc_id",
     text: str = "text",
 ) -> DataFrame:
-    """Of each of the :func:`near_duplicate_groups`, one row with the least id and all its columns."""
+    """Of each of the :func:`near_duplicate_groups`, one whole row with the least id."""
     groups = _groups(documents, similarity, doc_id, text)
     firsts = groups.where(F.col("first") == F.struct(*IDENTITY)).select(*IDENTITY)
     rows = documents.select(*identity(doc_id, text), F.struct("*").alias("row"))
@@ -159,7 +159,8 @@ def _postings(nodes: DataFrame, percent: int, save: Save) -> DataFrame:
     All nodes rank keys alike, by how many nodes hold them. Two that share ``needed`` keys therefore
     still share one after each has left out its ``needed - 1`` most common.
     """
-    keys = nodes.select("node", "n_shared", "shingles").mapInArrow(partial(_node_keys, percent), _KEYS)
+    sets = nodes.select("node", "n_shared", "shingles")
+    keys = sets.mapInArrow(partial(_node_keys, percent), _KEYS)
     holders = keys.groupBy("key").agg(
         F.count("*").alias("n_holders"), F.max_by("node", "centrality").alias("leader")
     )
@@ -207,9 +208,9 @@ def _open_members(postings: DataFrame, followers: DataFrame, save: Save) -> Data
 def _visits(members: DataFrame, save: Save) -> DataFrame:
     """Which nodes attend the meeting of the cells ``low`` and ``high``.
 
-    A node visits each cell that has a member in one of its buckets, unless both are of that bucket's
-    majority and so connected already. Nodes without a leader are seated apart from the others, which
-    keeps a large party's cells from having to meet each other.
+    A node visits each cell that has a member in one of its buckets, unless both are of that
+    bucket's majority and so connected already. Nodes without a leader are seated apart from the
+    others, which keeps a large party's cells from having to meet each other.
     """
     row = ["anchor", "band", "is_alone"]
     members = members.withColumn("is_alone", F.col("party") == F.col("node"))
@@ -236,11 +237,14 @@ def _ordered(one: str, other: str) -> list[Column]:
 
 def _document_keys(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[list[np.ndarray]]:
     for block in (batch[rows] for rows in blocks(batch["text"])):
-        found = block_keys(ShingleSets.of_texts(block["text"], similarity.n_words), similarity.percent)
+        sets = ShingleSets.of_texts(block["text"], similarity.n_words)
+        found = block_keys(sets, similarity.percent)
         yield [found.keys, block["doc"].to_numpy()[found.sets], found.needed]
 
 
-def _profiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _profiles(
+    similarity: Similarity, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """The size of every document's set. Only a suspect gets the set itself and its fingerprint."""
     for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
         sets = ShingleSets.of_texts(block["text"], similarity.n_words)
@@ -264,8 +268,8 @@ def _profiles(similarity: Similarity, batches: Iterator[pa.RecordBatch]) -> Iter
 def _node_keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A node is the more central, the more of its keys others have. A hash settles ties."""
     for batch in batches:
-        for start in range(0, len(batch), _NODES_PER_BLOCK):
-            block = batch.slice(start, _NODES_PER_BLOCK)
+        for rows in slices_of(batch["shingles"].value_lengths().to_numpy(), _BLOCK_SHINGLES):
+            block = batch[rows]
             found = block_keys(ShingleSets.of_lists(block["shingles"]), percent)
             nodes = block["node"].to_numpy()
             per_mille = 1000 * block["n_shared"].to_numpy() // np.bincount(found.sets)

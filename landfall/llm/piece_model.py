@@ -12,7 +12,8 @@ SPACE_MARK = "▁"
 _PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
 _TEXT, _SCORE, _TYPE = 1, 2, 3
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK, _BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 3, 24, 35, 41, 42, 44
+_MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
+_BEGIN_ID, _END_ID, _UNKNOWN_TEXT = 41, 42, 44
 _CHARACTER_MAP, _ADDS_SPACE, _TRIMS_SPACES, _MARKS_SPACES = 2, 3, 4, 5
 _BPE = 2
 
@@ -21,8 +22,8 @@ _BPE = 2
 class PieceModel:
     """A byte-pair model, with plain spaces in its pieces.
 
-    ``ids`` and ``scores`` hold the pieces that text can be merged into, ``byte_ids`` spell any other
-    character, and ``surfaces[id]`` is what an id decodes to.
+    ``ids`` and ``scores`` hold the pieces that text can be merged into, ``byte_ids`` spell any
+    other character, and ``surfaces[id]`` is what an id decodes to.
     """
 
     ids: dict[str, int]
@@ -78,7 +79,7 @@ def _check_supported(trainer: dict, normalizer: dict, piece_types: set[int]) ->
         "leave characters as they are": not normalizer.get(_CHARACTER_MAP),
         "keep all spaces": not normalizer.get(_TRIMS_SPACES, True),
         "mark spaces": normalizer.get(_MARKS_SPACES, True),
-        "have no user-defined or unused pieces": piece_types <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
+        "have no user-defined pieces": piece_types <= {_NORMAL, _UNKNOWN, _CONTROL, _BYTE},
     }
     if unmet := [need for need, is_met in needs.items() if not is_met]:
         raise ValueError(f"the model must {' and '.join(unmet)}")

@@ -122,7 +122,7 @@ class PrefixTable:
             i, j = (i + 1, j) if left_score >= right_score else (i, j + 1)
 
     def _history(self, piece: str) -> list[tuple[str, str, float]]:
-        """At each step of merging a piece's characters: first part, last part and the next score."""
+        """For each step of merging a piece's characters: first part, last part, next score."""
         if piece not in self._histories:
             steps, parts, best = [], list(piece), None
             while best != -inf:

@@ -16,7 +16,7 @@ _LEAF_PENALTY = 1.0
 
 @dataclass(frozen=True)
 class Tree:
-    """A complete tree. At each level, node ``n`` goes right if ``features[n]`` exceeds ``cuts[n]``."""
+    """A complete tree. A level has a feature and a cut for each node; greater values go right."""
 
     levels: list[tuple[np.ndarray, np.ndarray]]
     leaves: np.ndarray
@@ -57,7 +57,9 @@ def _grow(rows: np.ndarray, residuals: np.ndarray, curvatures: np.ndarray, depth
     return Tree(levels, _LEARNING_RATE * residual / (curvature + _LEAF_PENALTY))
 
 
-def _sums_up_to(rows: np.ndarray, nodes: np.ndarray, n_nodes: int, values: np.ndarray) -> np.ndarray:
+def _sums_up_to(
+    rows: np.ndarray, nodes: np.ndarray, n_nodes: int, values: np.ndarray
+) -> np.ndarray:
     """By node, feature and cut: the sum of ``values`` over the rows that would go left."""
     shape = n_nodes, rows.shape[1], int(rows.max()) + 1
     cells = (nodes[:, None] * shape[1] + np.arange(shape[1])) * shape[2] + rows

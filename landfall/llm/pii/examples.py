@@ -43,14 +43,18 @@ _SHAPES = (
     _Shapes(
         "mail",
         True,
-        ("~ (at) ~ (dot) com", "~.~[at]~.org", "~ at ~ dot net", "~## [at] ~ [dot] de", "~ @ ~.com"),
+        ("~ (at) ~ (dot) com", "~.~[at]~.org", "~ at ~ dot net", "~# [at] ~ [dot] de", "~ @ ~.com"),
         ("~ at ~.com",),
     ),
-    _Shapes("identity", True, ("###-##-####", "###.###.###-##"), ("#" * 9, "^########", "^^######")),
+    _Shapes(
+        "identity", True, ("###-##-####", "###.###.###-##"), ("#" * 9, "^########", "^^######")
+    ),
     _Shapes("bank", True, _CARDS + _IBANS, _NUMBERS[1:]),
     _Shapes("network", True, (":".join(["%%%%"] * 8), "2001:db8::%%%:%%%%", "fe80::%%%%:%%:%%%")),
     _Shapes("birth", True, (), _DATES),
-    _Shapes("commerce", False, ("978-#-###-#####-#", "^^######", "^########", *_NUMBERS), _CARDS[:2]),
+    _Shapes(
+        "commerce", False, ("978-#-###-#####-#", "^^######", "^########", *_NUMBERS), _CARDS[:2]
+    ),
     _Shapes(
         "technical",
         False,
@@ -73,7 +77,7 @@ _ALPHABETS = {"#": string.digits, "^": string.ascii_uppercase, "%": "0123456789a
 
 
 def labelled_sentences(spark: SparkSession, n_sentences: int = 6000, seed: int = 0) -> DataFrame:
-    """A ``text`` and the ``spans`` (start, end) of its personal data; the same for the same seed."""
+    """A ``text`` and the ``spans`` (start, end) of its personal data. A seed fixes them all."""
     chance = random.Random(seed)
     rows = [_sentence(chance) for _ in range(n_sentences)]
     spans = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))

@@ -111,9 +111,8 @@ def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = corpus_table(spark, data_dir, "labels").groupBy("doc_id")
     is_bad = F.bool_or(F.greatest(F.col("quality") == 0, F.col("toxic") == 1)).alias("is_bad")
     doc_id = F.regexp_extract(url_path("url"), "/([0-9]+)", 1).try_cast("long").alias("doc_id")
-    outcomes = lookup(
-        pages.select("*", doc_id), labels.agg(is_bad), ["doc_id"], spread_by=["page_id"], how="inner"
-    )
+    shown = pages.select("*", doc_id)
+    outcomes = lookup(shown, labels.agg(is_bad), ["doc_id"], spread_by=["page_id"], how="inner")
     return judge_urls(pages, outcomes, URL_RULES).select("page_id", "judgement.*")
 
 

@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import begins_run, bounds_of, merge_spans, ranges
 from landfall.llm.screening import recurring_entries
 from landfall.llm.segments import Stretch, cut_segments
-from landfall.llm.staging import IDENTITY, Save, identity, saved_steps, shuffle_partitions, text_bytes
+from landfall.llm.staging import (
+    IDENTITY,
+    Save,
+    identity,
+    saved_steps,
+    shuffle_partitions,
+    text_bytes,
+)
 from landfall.llm.suffix_array import common_prefixes, suffix_array
 from landfall.llm.texts import blocks, lists_of, struct_of
 from landfall.operators.joins import lookup
@@ -77,7 +84,9 @@ def remove_repeats(
     )
 
 
-def _sharded_segments(texts: DataFrame, window: int, shard_bytes: int, save: Save) -> list[DataFrame]:
+def _sharded_segments(
+    texts: DataFrame, window: int, shard_bytes: int, save: Save
+) -> list[DataFrame]:
     """Tables of segments, such that equal windows are in the same table and ``shard``."""
     segments = _sharded(save(_recurring_segments(texts, window, 1 + window // 3)), shard_bytes)
     sizes = segments.groupBy("shard").agg(F.sum(F.octet_length("data")).alias("shard_size"))
@@ -172,7 +181,7 @@ def _without_copied_data(segments: pa.Table) -> pa.Table:
 
 
 def _in_corpus_order(segments: pa.Table) -> tuple[pa.Table, np.ndarray]:
-    """The sorted segments, and a number for each one's place: its document's first row and start."""
+    """The sorted segments, and each one's place as one number: document's first row, and start."""
     segments = segments.sort_by([(name, "ascending") for name in (*IDENTITY, "start")])
     begins_document = begins_run(*(segments[name].to_numpy() for name in IDENTITY))
     first_rows = np.maximum.accumulate(begins_document * np.arange(len(segments)))

@@ -38,8 +38,9 @@ def recurring_entries(
     run again deals exactly as it did before.
 
     A key that recurs within a task's block needs no further proof, so all but one of its entries go
-    to arbitrary buckets, and no key is hot. Where there are more buckets than ``MAX_FAN_OUT``, packs
-    stay full because they get there in several hops, each settling one digit of the bucket's number.
+    to arbitrary buckets, and no key is hot. Where there are more buckets than ``MAX_FAN_OUT``,
+    packs stay full because they get there in several hops, each settling one digit of the bucket's
+    number.
     """
     n_buckets = max(2 * shuffle_partitions(rows.sparkSession), n_entries // BUCKET_ENTRIES)
     n_hops = ceil(log(n_buckets, MAX_FAN_OUT))

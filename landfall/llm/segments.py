@@ -19,7 +19,7 @@ Stretch = tuple[int, int, bytes]
 
 @dataclass(frozen=True)
 class Segments:
-    """Segment ``i`` is ``lengths[i]`` bytes from ``starts[i]`` in its row, ``places[i]`` in data."""
+    """Segments by where they start in their rows' texts, and by their ``places`` in ``data``."""
 
     keys: np.ndarray
     rows: np.ndarray

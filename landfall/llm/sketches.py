@@ -10,7 +10,8 @@ two ways:
   other. Empty blocks get no key, as every short set has them.
 - The whole sketch is folded into a few bits per shingle, to rule out a pair before comparing it.
 
-Band ``b`` serves the pairs whose smaller set has over ``2 ** (b - 1)`` and up to ``2 ** b`` shingles.
+Band ``b`` serves the pairs whose smaller set has over ``2 ** (b - 1)`` and up to ``2 ** b``
+shingles.
 """
 
 from collections.abc import Iterator
@@ -70,7 +71,7 @@ class ShingleSets:
 
 @dataclass(frozen=True)
 class BlockKeys:
-    """Keys with their set and band. A similar set shares at least ``needed`` of that band's keys."""
+    """Keys with their set and band. A similar set shares ``needed`` or more of a band's keys."""
 
     keys: np.ndarray
     sets: np.ndarray

@@ -29,7 +29,11 @@ _ARROW_SPANS = pa.list_(
 
 def found_spans(text: Column | str, scanner: Scanner, block_bytes: int = BLOCK_BYTES) -> Column:
     """An array with a struct for each :class:`Span` of the text."""
-    return map_texts(text, lambda texts: pa.array(scanner(texts), _ARROW_SPANS), _SPANS, block_bytes)
+
+    def scan(texts: pa.Array) -> pa.Array:
+        return pa.array(scanner(texts), _ARROW_SPANS)
+
+    return map_texts(text, scan, _SPANS, block_bytes)
 
 
 def redacted(text: Column | str, scanner: Scanner, block_bytes: int = BLOCK_BYTES) -> Column:

@@ -56,6 +56,6 @@ def _induced(text: np.ndarray, smaller: np.ndarray, run_so_far: np.ndarray) -> n
         before = before[(text[before] > byte) & (before >= 0)]
         before = before[np.argsort(text[before], kind="stable")]
         starts, lengths = runs(text[before])
-        for to, start, length in zip(*(a.tolist() for a in (text[before[starts]], starts, lengths))):
-            handed[to].append(before[start : start + length])
+        for start, length in zip(starts.tolist(), lengths.tolist()):
+            handed[text[before[start]]].append(before[start : start + length])
     return np.concatenate(buckets)

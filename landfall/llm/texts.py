@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from landfall.llm.arrays import bounds_of, eight_bytes_at, mix, owners_of, ranges, runs
+from landfall.llm.arrays import bounds_of, eight_bytes_at, mix, owners_of, ranges, slices_of
 
 # A byte that UTF-8 never uses. One follows every text of a block.
 END = b"\xff"
@@ -47,9 +46,7 @@ def map_texts(
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive rows that hold about ``block_bytes``. No text is ever cut."""
-    offsets = bounds_of(pc.binary_length(texts).to_numpy() + len(END))[:-1]
-    starts, _ = runs(offsets // block_bytes)
-    return (slice(*pair) for pair in pairwise([0, *starts[1:].tolist(), len(texts)]))
+    return slices_of(pc.binary_length(texts).to_numpy() + len(END), block_bytes)
 
 
 def struct_of(**columns: np.ndarray | pa.Array) -> pa.StructArray:
@@ -93,7 +90,7 @@ class Words:
         long = np.flatnonzero(lengths > 8)
         n_more = (lengths[long] - 1) // 8
         word, offset = np.repeat(long, n_more), 8 * ranges(1, n_more)
-        more = chunks[self.starts[word] + offset] & _LOW_BYTES[np.minimum(lengths[word] - offset, 8)]
+        more = chunks[self.starts[word] + offset] & _LOW_BYTES[(lengths[word] - offset).clip(max=8)]
         hashes[long] += np.add.reduceat(mix(more ^ mix(offset)), bounds_of(n_more)[:-1])
         return mix(hashes + lengths.view(np.uint64))
 

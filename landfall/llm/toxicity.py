@@ -33,6 +33,9 @@ _BEGIN, _COMMON, _FIRST_WORD = range(3)
 # Calibration sees the evidence rounded to so many digits, which bounds what it collects.
 _EVIDENCE_DIGITS = 3
 
+_WORD_COUNTS = "word binary, n_toxic long, n_ordinary long"
+_PAIR_COUNTS = "first long, second long, n_toxic long, n_ordinary long"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -51,7 +54,8 @@ class ToxicityModel:
         """How much likelier the toxic model finds a text, in nats per word; null without words."""
         words = _words(texts)
         codes, firsts, seconds = _token_pairs(words, self.vocabulary)
-        toxic, ordinary = (m.log_probabilities(firsts, seconds) for m in (self.toxic, self.ordinary))
+        toxic = self.toxic.log_probabilities(firsts, seconds)
+        ordinary = self.ordinary.log_probabilities(firsts, seconds)
         totals = np.bincount(words.owners(), (toxic - ordinary)[codes], len(texts))
         return pa.array(totals / words.per_text().clip(1), mask=words.per_text() == 0)
 
@@ -71,18 +75,18 @@ def train_toxicity(
     min_significance: float = 20.0,
     discount: float = 0.75,
 ) -> ToxicityModel:
-    """Train on all rows with a ``text`` and a label ``is_toxic``. Rows with a null label are left out.
+    """Train on all rows that have a ``text`` and whose label ``is_toxic`` is not null.
 
     The vocabulary is the words with the highest G-statistic between the classes, counted by texts,
     if that reaches ``min_significance``. Repeated rows each count. If no word qualifies, all texts
     with words score the share of toxic labels, or one half if there are no labels either.
     """
     with saved_steps(labelled.sparkSession) as save:
-        examples = labelled.select(readable("text").alias("text"), F.col("is_toxic").cast("boolean"))
+        examples = labelled.select(readable("text").alias("text"), "is_toxic")
         examples = save(examples.where("is_toxic IS NOT NULL"))
         vocabulary = _vocabulary(examples, vocabulary_size, min_significance)
         counts = (
-            examples.mapInArrow(partial(_pair_counts, vocabulary), _counts_of("first long, second long"))
+            examples.mapInArrow(partial(_pair_counts, vocabulary), _PAIR_COUNTS)
             .groupBy("first", "second")
             .sum("n_toxic", "n_ordinary")
             .toArrow()
@@ -95,7 +99,7 @@ def train_toxicity(
 
 def _vocabulary(examples: DataFrame, size: int, min_significance: float) -> pa.Array:
     all_toxic, all_texts = examples.select(F.count_if("is_toxic"), F.count("*")).first()
-    counts = examples.mapInArrow(_word_counts, _counts_of("word binary")).groupBy("word")
+    counts = examples.mapInArrow(_word_counts, _WORD_COUNTS).groupBy("word")
     toxic, ordinary = F.sum("n_toxic"), F.sum("n_ordinary")
     statistic = 2 * (
         _log_likelihood(toxic, ordinary)
@@ -125,10 +129,6 @@ def _calibration(examples: DataFrame, model: ToxicityModel) -> Calibration:
     return calibrate(*(column.to_numpy() for column in histogram.columns))
 
 
-def _counts_of(key: str) -> str:
-    return f"{key}, n_toxic long, n_ordinary long"
-
-
 def _words(texts: pa.Array) -> Words:
     return TextBlock.of(pc.utf8_lower(texts)).words(NOT_ALPHANUMERIC)
 
@@ -160,12 +160,15 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each class a block has each word."""
     for words, is_toxic in _labelled_words(batches):
         coded = words.strings().dictionary_encode()
-        texts, codes = np.divmod(pd.unique((words.owners() << 32) + coded.indices.to_numpy()), 2**32)
+        distinct = pd.unique((words.owners() << 32) + coded.indices.to_numpy())
+        texts, codes = np.divmod(distinct, 2**32)
         counts = _by_class(codes, is_toxic[texts], len(coded.dictionary))
         yield pa.record_batch({"word": coded.dictionary.cast(pa.binary()), **counts})
 
 
-def _pair_counts(vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pair_counts(
+    vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for words, is_toxic in _labelled_words(batches):
         codes, firsts, seconds = _token_pairs(words, vocabulary)
         counts = _by_class(codes, is_toxic[words.owners()], len(firsts))

@@ -42,6 +42,10 @@ class UrlRule:
         if self.verdict not in ("allow", "block"):
             raise ValueError(f"a rule must allow or block, not {self.verdict!r}")
 
+    def name(self) -> str:
+        """The host and the path, as in ``example.net/en/``."""
+        return self.host + self.path
+
 
 def url_host(url: Column | str) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A to Z in lower case."""
@@ -130,9 +134,9 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     fitting = [
         F.when(
             ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("name"), F.lit(rule.verdict).alias("verdict")),
+            F.struct(F.lit(rule.name()).alias("name"), F.lit(rule.verdict).alias("verdict")),
         )
-        for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
+        for rule in sorted(rules, key=lambda rule: -len(rule.name()))
     ]
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 

@@ -37,7 +37,8 @@ def documents(spark, texts):
     """Rows of ``doc_id`` and ``text`` from a list of texts or of such pairs."""
     pairs = [text if isinstance(text, tuple) else (at, text) for at, text in enumerate(texts)]
     schema = pa.schema({"doc_id": pa.int64(), "text": pa.string()})
-    return spark.createDataFrame(pa.table([[p[0] for p in pairs], [p[1] for p in pairs]], schema=schema))
+    columns = [[pair[field] for pair in pairs] for field in (0, 1)]
+    return spark.createDataFrame(pa.table(columns, schema=schema))
 
 
 def with_clashing_columns(rows, *more):

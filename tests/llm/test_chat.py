@@ -15,31 +15,35 @@ EXCHANGE = [("user", "Q"), ("assistant", "A")]
 RECORDS = [
     ({"prompt": "Q", "completion": "A", "meta": {"tags": [{"id": 1}]}}, EXCHANGE),
     ({"instruction": "Q", "input": "", "output": "A"}, EXCHANGE),
-    ({"instruction": "Q", "input": "I", "output": 4.50}, [("user", "Q\n\nI"), ("assistant", "4.5")]),
+    ({"instruction": "Q", "input": "I", "output": 42}, [("user", "Q\n\nI"), ("assistant", "42")]),
     ({"system": "S", "question": "Q", "answer": "A"}, [("system", "S"), *EXCHANGE]),
     ({"conversations": [{"from": "human", "value": "Q"}, {"from": "gpt", "value": "A"}]}, EXCHANGE),
     ({"history": [{"user": "Q", "assistant": "A"}] * 2}, EXCHANGE * 2),
     ({"contents": [{"role": "model", "parts": [{"text": "A"}]}]}, EXCHANGE[1:]),
     ({"messages": [{"role": "user", "content": [{"text": "Q"}, {"image": "x"}]}]}, EXCHANGE[:1]),
-    ({"messages": [{"role": "gpt", "content": None}, {"content": "\ud800"}]}, [("gpt", ""), ("", "?")]),
+    ({"messages": [{"role": "x", "content": None}, {"content": "\ud800"}]}, [("x", ""), ("", "?")]),
     ({"title": "no layout has this"}, None),
 ]
 
-TRICKY = st.lists(st.sampled_from(["<", "/s>", "s>", "[", "INST]", "/INST]", "\\", "é", "\n"])).map("".join)
+FRAGMENTS = ["<", "/s>", "s>", "[", "INST]", "/INST]", "\\", "é", "\n"]
+TRICKY = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 def test_every_layout_gives_canonical_turns(spark):
     unreadable = [None, "", "{broken", "[" * 200_000, "7"]
     texts = [json.dumps(record) for record, _ in RECORDS] + unreadable
     expected = [turns for _, turns in RECORDS] + [None] * len(unreadable)
-    assert [reading.turns for reading in column_of(spark, texts, canonical_turns("text"))] == expected
+    readings = column_of(spark, texts, canonical_turns("text"))
+    assert [reading.turns for reading in readings] == expected
 
 
 def test_the_fingerprint_depends_on_paths_alone_and_a_new_layout_is_only_data(spark):
-    texts = ['{"log": {"lines": [{"by": "a", "say": "x"}]}}', '{"log": {"lines": [{"say": 1}, {"by": 2}]}}']
+    logs = [[{"by": "a", "say": "x"}], [{"say": 1}, {"by": 2}]]
+    texts = [json.dumps({"log": {"lines": lines}}) for lines in logs]
     records = documents(spark, [*texts, '{"log": {"by": "a"}}'])
     assert sorted(row["count"] for row in layout_census(records, "text").collect()) == [1, 2]
-    log = Layout("log", ("log.lines[].by",), (Each("log.lines[]", (Turn(("say",), role_at="by"),)),))
+    lines = Each("log.lines[]", (Turn(("say",), role_at="by"),))
+    log = Layout("log", ("log.lines[].by",), (lines,))
     census = layout_census(records, "text", (*LAYOUTS, log)).collect()
     assert {row.layout: row["count"] for row in census} == {"log": 2, None: 1}
 
@@ -65,16 +69,20 @@ def test_null_and_empty_turns(spark):
     rows = [(None,), ([],), ([None, ("assistant", None)],)]
     turns = spark.createDataFrame(rows, "turns array<struct<role: string, text: string>>")
     formatted = [row[0] for row in turns.select(format_chat("turns")).collect()]
-    assert formatted == [None, ("", []), ("[INST][/INST]</s>[INST]assistant[/INST]</s>", [(39, 39)])]
+    text = "[INST][/INST]</s>[INST]assistant[/INST]</s>"
+    assert formatted == [None, ("", []), (text, [(39, 39)])]
 
 
 def test_the_report_joins_a_conversations_parts_in_order(spark, as_if_large):
     answers = [f"é</s>{part}" for part in range(40)] + ["x" * 2_000_000]
-    rows = [(1, part, json.dumps({"prompt": "Q", "completion": a})) for part, a in enumerate(answers)]
+    rows = [(1, n, json.dumps({"prompt": "Q", "completion": a})) for n, a in enumerate(answers)]
     rows = [*rows[::-1], rows[-1], (None, None, None)]
     records = spark.createDataFrame(rows, "conv_id long, part long, record string")
     report = by_id(chat_report(with_clashing_columns(records)).drop("formatted_chars"))
     answers.append(answers[-1])
     turns, loss = "".join(f"user\nQ\nassistant\n{answer}\n" for answer in answers), "".join(answers)
-    assert report == {1: (84, sha256(turns), len(loss), sha256(loss)), None: (0, sha256(""), 0, sha256(""))}
+    assert report == {
+        1: (84, sha256(turns), len(loss), sha256(loss)),
+        None: (0, sha256(""), 0, sha256("")),
+    }
     assert chat_report(records.limit(0)).collect() == []

@@ -25,7 +25,7 @@ def benchmark(spark, items):
 
 def findings(spark, texts, items, **options):
     found = find_contamination(documents(spark, texts), benchmark(spark, items), **options)
-    return by_id(found.select("doc_id", *(f"contamination.{f}" for f in ("n_words", "n_hit", "items"))))
+    return by_id(found.select("doc_id", "contamination.*").drop("spans", "cleaned"))
 
 
 @pytest.mark.parametrize("n_symbols", [1, 2, 7, 300])
@@ -63,7 +63,8 @@ def test_passages_are_cut_out_and_clean_rows_left_alone(spark):
     item = prose(1, 25)
     first, second = item.split()[:9], item.split()[9:18]
     texts = [f"Él dijo: {item.upper()}. Fin", item, " ".join(first), " ".join(second), None, ""]
-    rows = with_clashing_columns(documents(spark, [*enumerate(texts), (2, texts[2])]), "contamination")
+    rows = documents(spark, [*enumerate(texts), (2, texts[2])])
+    rows = with_clashing_columns(rows, "contamination")
     kept = remove_contamination(rows, benchmark(spark, [item])).collect()
     assert [row.text for row in kept] == ["Él dijo: [REMOVED]. Fin", *texts[2:], texts[2]]
     assert all(keeps_clashing_columns(row) and row.contamination == "contamination" for row in kept)

@@ -46,7 +46,8 @@ def test_groups_equal_comparing_all_pairs(spark, as_if_large, monkeypatch):
     texts = [edited(prose(3, 130), seed, seed % 7) for seed in range(120)]
     texts += [f"{passage} {prose(seed, seed % 30)}" for seed in range(100, 220)]
     texts += [" ".join(chain[at : at + 74]) for at in range(0, 300, 10)]
-    texts += [prose(4, n) for n in (7, 8, 52, 68, 90)] + [prose(seed, 60) for seed in range(300, 330)]
+    texts += [prose(4, n) for n in (7, 8, 52, 68, 90)]
+    texts += [prose(seed, 60) for seed in range(300, 330)]
     texts += [*ODD_TEXTS, *ODD_TEXTS, "Few Words", "few  words", "ÉA", "éa", "few words more"]
     texts += [prose(5, 30_000), edited(prose(5, 30_000), 1, 500)]
     chance.shuffle(texts)

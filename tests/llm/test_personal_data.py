@@ -43,9 +43,10 @@ def detector(spark):
 
 def test_certain_spans_equal_their_regular_expressions(spark, detector):
     chance = random.Random(1)
-    pieces = ["a", "_", "@", "b.c", ".", ".", "1", "0255.", "256", "1.2.3", " ", "-", "+1", "(", "é"]
-    pieces += ["4111", "1111", "4111111111111111", "555-0143"]
-    texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(2000)] + ODD_TEXTS
+    pieces = ["a", "_", "@", "b.c", ".", ".", "1", "0255.", "256", "1.2.3", " ", "-", "+1", "("]
+    pieces += ["é", "4111", "1111", "4111111111111111", "555-0143"]
+    texts = ["".join(chance.choices(pieces, k=chance.randrange(40))) for _ in range(2000)]
+    texts += ODD_TEXTS
     found = column_of(spark, texts, personal_spans("text", detector))
     certain = [[span[:3] for span in spans if span.kind in PERSONAL_PATTERNS] for spans in found]
     assert certain == [brute_force.matches(text, PERSONAL_PATTERNS) for text in texts]

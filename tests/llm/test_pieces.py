@@ -1,7 +1,7 @@
 import os
 import random
 import struct
-from itertools import product
+from itertools import pairwise, product
 from pathlib import Path
 
 import pytest
@@ -31,10 +31,13 @@ def library(model_file):
 
 def merged(word, scores):
     parts = list(word)
-    while pairs := [(-scores[a + b], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in scores]:
-        _, at = min(pairs)
+    while True:
+        joined = enumerate(map("".join, pairwise(parts)))
+        ranked = [(-scores[piece], at) for at, piece in joined if piece in scores]
+        if not ranked:
+            return parts
+        _, at = min(ranked)
         parts[at : at + 2] = [parts[at] + parts[at + 1]]
-    return parts
 
 
 @pytest.mark.parametrize("seed", range(20))
@@ -50,7 +53,7 @@ def test_the_table_equals_merging_even_with_tied_and_disordered_scores(seed):
 def test_ids_equal_the_librarys(spark, model, library):
     chance, vocabulary = random.Random(1), list(model.ids)
     texts = ["".join(chance.choices(vocabulary, k=chance.randrange(30))) for _ in range(1000)]
-    awkward = [" ", " ", "   ", "▁", "\n", "\t", "a", "the", "<s>", "<0x41>", "🦩", "\x00", "\ufffd", "7"]
+    awkward = [*"  ▁\n\ta🦩\x00\ufffd7", "   ", "the", "<s>", "<0x41>"]
     texts += ["".join(chance.choices(awkward, k=chance.randrange(40))) for _ in range(1000)]
     texts += [" " * n + "x" for n in range(70)] + [*ODD_TEXTS, prose(1, 50_000), "ab" * 100_000]
     expected = library.encode([text or "" for text in texts], add_bos=True, add_eos=True)

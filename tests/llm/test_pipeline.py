@@ -18,7 +18,8 @@ ITEM = prose(1, 55)
 
 
 def corpus(spark, texts):
-    rows = documents(spark, texts).withColumns({"lang": F.lit(None).cast("string"), "source": F.lit("s")})
+    described = {"lang": F.lit(None).cast("string"), "source": F.lit("s")}
+    rows = documents(spark, texts).withColumns(described)
     return with_clashing_columns(rows.withColumn("n_chars", F.length("text").cast("long")), "ids")
 
 
@@ -32,7 +33,8 @@ def folder(spark, tmp_path):
 def test_every_stage_takes_effect_and_a_second_run_carries_on(spark, folder, out, monkeypatch):
     clean, before, after, long = prose(2, 90), prose(3, 60), prose(4, 60), prose(5, 100_000)
     # The address is made up for the test.
-    texts = [clean, edited(clean, 1, 1), f"{before} {ITEM} end", ITEM, f"{after} a@example.org", long]
+    personal = f"{after} a@example.org"
+    texts = [clean, edited(clean, 1, 1), f"{before} {ITEM} end", ITEM, personal, long]
     rows = [*enumerate([*texts, *ODD_TEXTS]), (0, clean)]
     corpus(spark, rows).write.parquet(f"{folder}/documents.parquet")
 
@@ -43,7 +45,8 @@ def test_every_stage_takes_effect_and_a_second_run_carries_on(spark, folder, out
     monkeypatch.setattr(corpus_pipeline, "STAGES", [*stages[:3], (stages[3][0], failing)])
     with pytest.raises(Exception, match="stopped"):
         corpus_pipeline.run(spark, folder, out)
-    monkeypatch.setattr(corpus_pipeline, "STAGES", [(n, failing) for n, _ in stages[:3]] + stages[3:])
+    not_again = [(name, failing) for name, _ in stages[:3]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", not_again + stages[3:])
     result = corpus_pipeline.run(spark, folder, out)
 
     expected = {0: clean, 2: f"{before} [REMOVED] end", 4: f"{after} [EMAIL]", 5: long}

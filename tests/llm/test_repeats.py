@@ -44,7 +44,8 @@ def test_copies_passages_and_periodic_texts(spark):
     passage, long = prose(1, 60), prose(2, 40_000)
     texts = [f"{prose(seed, 30)} {passage} {prose(-seed, 30)}" for seed in range(10, 40)]
     texts += [edited(texts[0], seed, 2) for seed in range(10)] + [texts[3]] * 3 + ODD_TEXTS
-    texts += ["x" * 100, "y" * 101, "é" * 300, "abc" * 34 + "a", "-" * 200_000, long, long[500:] + long]
+    texts += ["x" * 100, "y" * 101, "é" * 300, "abc" * 34 + "a", "-" * 200_000]
+    texts += [long, long[500:] + long]
     texts += [passage[:99], passage[:100], passage[:50], passage[50:120]]
     assert_exact(spark, texts, window=100)
 

@@ -32,7 +32,8 @@ def test_automata_agree_with_regular_expressions():
     compiled = [re.compile(pattern.encode()) for pattern in PATTERNS]
     for at in range(len(data)):
         ends = range(at, min(at + 80, len(data)) + 1)
-        longest = [max((e for e in ends if c.fullmatch(data, at, e)), default=None) for c in compiled]
+        fitting = [[end for end in ends if one.fullmatch(data, at, end)] for one in compiled]
+        longest = [max(own, default=None) for own in fitting]
         assert anchored.longest_matches(data, at) == longest
         assert marks[at].tolist() == [end is not None for end in longest]
 
@@ -58,7 +59,8 @@ def test_core_rules_equal_their_regular_expressions(spark):
     pieces = ["token", "Secret", "API_KEY", "passwd", "=", "=", ":", " ", '"', "'", "é", "\n"]
     pieces += ["AKIA", "ZZ99ZZ99", "0123abcd", "0123abcd", "to\u212aen"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(60))) for _ in range(1500)]
-    texts += [*ODD_TEXTS, "token=secret = made-up-long-value", "0123abcd", "0123abcd", "f" * 3_000_000]
+    texts += [*ODD_TEXTS, "token=secret = made-up-long-value", "0123abcd", "0123abcd"]
+    texts += ["f" * 3_000_000]
     found = column_of(spark, texts, secret_spans("text", CORE_RULES))
     expected = [brute_force.matches(text, brute_force.SECRET_PATTERNS) for text in texts]
     assert [[span[:3] for span in spans] for spans in found] == expected

@@ -30,7 +30,8 @@ def test_each_context_has_a_distribution_and_unseen_pairs_borrow_from_the_other_
     firsts, seconds = np.array([0, 1, 1, 2, 3]), np.array([1, 1, 2, 2, 2])
     counts = [np.array([5, 9, 0, 0, 0]), np.array([1, 4, 2, 1, 1]), np.zeros(5, np.int64)]
     models = class_models(firsts, seconds, counts, n_tokens=5, discount=0.75)
-    tables = [np.exp(m.log_probabilities(*np.divmod(np.arange(25), 5))).reshape(5, 5) for m in models]
+    all_pairs = np.divmod(np.arange(25), 5)
+    tables = [np.exp(model.log_probabilities(*all_pairs)).reshape(5, 5) for model in models]
     assert all(table.sum(axis=1) == pytest.approx(np.ones(5)) for table in tables)
     assert tables[0][1, 2] == pytest.approx(0.75 / 9 * 0.75 / 2 * 4 / 10)
     assert tables[0][1, 2] == pytest.approx(4 * tables[0][1, 4])

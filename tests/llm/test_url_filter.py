@@ -28,7 +28,7 @@ def pages(spark, urls):
 
 def outcomes(spark, counts):
     """From the number of bad pages and of all pages of each host."""
-    rows = [(f"http://{h}/{n}", n < bad) for h, (bad, total) in counts.items() for n in range(total)]
+    rows = [(f"://{h}/{n}", n < bad) for h, (bad, total) in counts.items() for n in range(total)]
     return spark.createDataFrame([*rows, (None, None)], "url string, is_bad boolean")
 
 
@@ -60,7 +60,8 @@ def test_hosts_are_judged_by_reputation(spark, as_if_large, outliers, expected):
     counts |= {"unlucky.site1.example": (2, 2), **outliers}
     expected = {"h1.spam.example/": "block", "unlucky.site1.example/": "allow", **expected}
     rows = pages(spark, [f"://{address}" for address in expected])
-    judged = judge_urls(rows, outcomes(spark, counts), [UrlRule("allow", "site2.example", "/docs/")])
+    rules = [UrlRule("allow", "site2.example", "/docs/")]
+    judged = judge_urls(rows, outcomes(spark, counts), rules)
     assert {row.url[3:]: row.judgement.verdict for row in judged.collect()} == expected
 
 
@@ -68,7 +69,11 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
     chance = random.Random(1)
     truth = {f"h{n}.site.example": chance.betavariate(4, 12) for n in range(400)}
     counts = {host: (chance.binomialvariate(10, share), 10) for host, share in truth.items()}
-    named = {"a.b.co.uk:80": ("b.co.uk", "co.uk"), "u@b.uk.": ("b.uk", "uk"), "10.0.0.1": ("10.0.0.1", "")}
+    named = {
+        "a.b.co.uk:80": ("b.co.uk", "co.uk"),
+        "u@b.uk.": ("b.uk", "uk"),
+        "10.0.0.1": ("10.0.0.1", ""),
+    }
     found = host_reputations(outcomes(spark, counts | dict.fromkeys(named, (0, 1)))).collect()
     assert {row.host: (row.domain, row.suffix) for row in found if row.host in named} == named
 
@@ -87,5 +92,6 @@ def test_the_report_applies_the_rules_as_sql_does(spark, sample_dir):
     database.read_parquet(f"{sample_dir}/pages.parquet").create_view("pages")
     expected = {row[0]: row[1:] for row in database.sql(URL_RULES_SQL).fetchall()}
     report = by_id(url_report(spark, sample_dir))
-    assert {page_id: row[:3] for page_id, row in report.items()} == {k: v[:3] for k, v in expected.items()}
+    assert report.keys() == expected.keys()
+    assert all(report[page_id][:3] == row[:3] for page_id, row in expected.items())
     assert all(report[page_id][3] == (row[3] or "allow") for page_id, row in expected.items())
