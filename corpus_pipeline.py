@@ -24,7 +24,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near duplicates, and of repeated rows one.
+    """Keep the least id of each group of near duplicates, and one of several equal rows.
 
     Texts without words are like no other, and stay.
     """
@@ -38,7 +38,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders. Every row stays, and a null text stays null."""
-    return _recounted(docs.withColumn("text", redact_personal_data("text", default_detector(spark))))
+    text = redact_personal_data("text", default_detector(spark))
+    return _recounted(docs.withColumn("text", text))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
