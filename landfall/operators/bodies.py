@@ -58,8 +58,8 @@ def _gathered(responses: DataFrame, deliveries: Measured) -> DataFrame:
     """Gather small bodies while they are still packed; else each task would write many tiny files.
 
     Where the deliveries are too many to broadcast, the join's own shuffle does that. Otherwise they
-    are grouped by datasource, and a dominant one is split by a salt where it has many bodies, and by
-    Spark's rebalancing where it has many bytes.
+    are grouped by datasource, and a dominant one is split by a salt where it has many bodies, and
+    by Spark's rebalancing where it has many bytes.
     """
     bodies = join_by_id(responses, deliveries, "response_id")
     if not fits_broadcast(deliveries):

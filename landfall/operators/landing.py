@@ -183,7 +183,9 @@ def _outcomes(leaders: Measured, downloads: DataFrame, rules: LandingRules) -> D
     return with_object_key(joined).withColumn("reason", reason)
 
 
-def _refusing_others_keys(outcomes: Measured, taken_keys: DataFrame, owners: DataFrame) -> DataFrame:
+def _refusing_others_keys(
+    outcomes: Measured, taken_keys: DataFrame, owners: DataFrame
+) -> DataFrame:
     claim = ["object_key", "url"]
     trespasses = (
         accepted(outcomes.rows)
@@ -193,7 +195,8 @@ def _refusing_others_keys(outcomes: Measured, taken_keys: DataFrame, owners: Dat
         .join(narrowed(taken_keys, outcomes, ["object_key"]), "object_key", "left_semi")
     )
     judged = lookup(outcomes.rows, trespasses, claim, spread_by=["member_pos"])
-    return judged.withColumn("reason", F.coalesce("reason", "refusal")).select(outcomes.rows.columns)
+    reason = F.coalesce("reason", "refusal")
+    return judged.withColumn("reason", reason).select(outcomes.rows.columns)
 
 
 def _deliveries(winners: DataFrame, link: Sequence[str]) -> Measured:

@@ -18,7 +18,9 @@ from landfall.tasks.record_blocks import cut_files
 
 _RECORDS_PER_BLOCK = 1000
 
-_BLOCKS = schema(object_key=STRING, modified_at=TIME, delimiter=STRING, block_no=LONG, content=BYTES)
+_BLOCKS = schema(
+    object_key=STRING, modified_at=TIME, delimiter=STRING, block_no=LONG, content=BYTES
+)
 
 
 def cut_into_blocks(chunks: DataFrame) -> DataFrame:

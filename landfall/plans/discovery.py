@@ -47,9 +47,9 @@ def discover_links(
 ) -> DataFrame:
     """Turn the pages into link records for the zip and csv files they offer.
 
-    What the pages yield is written once, to ``links``, in a folder for each outcome. The number found
-    per datasource goes to ``link_counts``, and failed pages and nameless links to the quarantine.
-    Returns the stored records, as :func:`stored_links` reads them.
+    What the pages yield is written once, to ``links``, in a folder for each outcome. The number
+    found per datasource goes to ``link_counts``, and failed pages and nameless links to the
+    quarantine. Returns the stored records, as :func:`stored_links` reads them.
     """
     out = output_folder(spark, out_dir)
     found = find_links(read_for_parsing(spark, data_dir, "catalog_pages"), rule)

@@ -20,9 +20,10 @@ _MEMBERS = schema(*EXTRACTED, *DROPPED_FILE, run=LONG)
 def ingest_folder(spark: SparkSession, drop_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land a folder's csv files and the data members of its zip files in the ``members`` table.
 
-    Every other file, unreadable archives and damaged members go to the quarantine. A later run opens
-    only files that are new or whose length or time has changed, and such a file replaces the earlier
-    one of its name unless it is unreadable. Returns the current files, as read back from the table.
+    Every other file, unreadable archives and damaged members go to the quarantine. A later run
+    opens only files that are new or whose length or time has changed, and such a file replaces the
+    earlier one of its name unless it is unreadable. Returns the current files, as read back from
+    the table.
     """
     out = output_folder(spark, out_dir)
     table = VersionedTable(spark, f"{out}/members", _MEMBERS, write_options=CHUNK_WRITE_OPTIONS)

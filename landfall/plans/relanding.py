@@ -64,8 +64,8 @@ def refresh_republished_files(
     """Land the new edition of each file that changed after it was recorded, and record it anew.
 
     The edition goes to every datasource that the ledger names for its url, and each of them keeps
-    its own record. It replaces only files that came from the same url and takes free keys, where the
-    later response wins; any other file of it is quarantined. Returns what this run landed.
+    its own record. It replaces only files that came from the same url and takes free keys, where
+    the later response wins; any other file of it is quarantined. Returns what this run landed.
     """
     lake = Lake.open(spark, Locations.below(output_folder(spark, out_dir)), inherit_from=data_dir)
     downloads, ledger = read_table(spark, data_dir, "downloads"), lake.ledger.read()
@@ -78,7 +78,8 @@ def refresh_republished_files(
         .transform(queued_links)
     )
     version_before = lake.store.version()
-    ingest(links, downloads, lake, run_time, _REPUBLISHED, responses=responses, owners=_owners(lake))
+    owners = _owners(lake)
+    ingest(links, downloads, lake, run_time, _REPUBLISHED, responses=responses, owners=owners)
     return lake.store.files(after=version_before).select(*LANDED_COLUMNS)
 
 
@@ -153,7 +154,7 @@ def prototype_ingest(
 
 def _owners(lake: Lake) -> DataFrame:
     """Where each key's file came from: as the store noted it, or else as the ledger records it."""
-    landings = lake.store.landings().where(F.isnotnull("url")).select("object_key", "url", "version")
+    landings = lake.store.landings().select("object_key", "url", "version").dropna()
     noted = last_per_key(landings, ["object_key"], ["version"]).drop("version")
     key = object_key("datasource", "filename").alias("object_key")
     recorded = lake.ledger.read().select(key, "url").dropna().distinct()

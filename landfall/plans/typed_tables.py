@@ -28,7 +28,12 @@ _CONCURRENT_WRITES = 8
 _EXACT = "decimal(38, 10)"
 
 _SUMMARY = schema(
-    datasource=STRING, column_name=STRING, data_type=STRING, n_rows=LONG, n_values=LONG, total=DOUBLE
+    datasource=STRING,
+    column_name=STRING,
+    data_type=STRING,
+    n_rows=LONG,
+    n_values=LONG,
+    total=DOUBLE,
 )
 
 
@@ -53,11 +58,12 @@ def datasource_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
     Columns are matched by their lower-cased header names, and empty or absent fields are null. A
     column is ``bigint`` if all its values are whole numbers, ``double`` if they are decimals with a
-    point or a comma, and else ``string``. ``_origin`` holds each row's object key and record number.
+    point or a comma, and else ``string``. ``_origin`` holds each row's object key and record
+    number.
 
-    Ragged records go to the quarantine, as do files with a malformed key, binary content, fewer than
-    two names, or an empty or repeated one. Each run replaces the tables. Returns every column as read
-    back from its table: the number of rows and of values, and the sum of a numeric one.
+    Ragged records go to the quarantine, as do files with a malformed key, binary content, fewer
+    than two names, or an empty or repeated one. Each run replaces the tables. Returns every column
+    as read back from its table: the number of rows and of values, and the sum of a numeric one.
     """
     out = output_folder(spark, out_dir)
     quarantine = quarantine_in(spark, out)
@@ -84,7 +90,7 @@ def datasource_tables(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def _judged(records: DataFrame) -> DataFrame:
-    """The records of good files, and just the header of any other, with a ``reason`` if set aside."""
+    """The records of good files and the header of any other, with a ``reason`` if set aside."""
     names = F.col("names")
     n_usable = F.size(F.array_remove(F.array_distinct(names), ""))
     flaw = F.when(~is_well_formed("object_key"), reasons.MALFORMED_KEY).when(

@@ -22,8 +22,8 @@ ROW_BYTES = 16
 class Measured:
     """Stored rows with upper bounds on their number and their size in memory.
 
-    ``least`` and ``greatest`` span one column, and ``total`` and ``most`` are the sum and the maximum
-    of one, where that was asked for and the column holds a value.
+    ``least`` and ``greatest`` span one column, and ``total`` and ``most`` are the sum and the
+    maximum of one, where that was asked for and the column holds a value.
     """
 
     rows: DataFrame

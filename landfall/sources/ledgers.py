@@ -57,7 +57,7 @@ def _require_layout_of_each_file(written: DataFrame) -> None:
             for path in map(unquote, batch["path"].to_pylist()):
                 system, inner = storage.locate(path)
                 partitions = [part.partition("=")[0] for part in path.split("/") if "=" in part]
-                _require_layout(path, [*pq.read_schema(inner, filesystem=system).names, *partitions])
+                _require_layout(path, pq.read_schema(inner, filesystem=system).names + partitions)
             yield batch
 
     files = written.sparkSession.createDataFrame(pa.table({"path": written.inputFiles()}))

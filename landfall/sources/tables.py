@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, data_dir: str, path_table: str | None) -> DataFrame:
-    """The responses to land from. In those of a ``path_table``, ``content`` names the body's file."""
+    """The responses to land from. In those of a ``path_table``, ``content`` names a file."""
     if path_table is None:
         return read_table(spark, data_dir, "downloads")
     responses = spark.read.schema(DOWNLOADS_BY_PATH).parquet(path_table)

@@ -112,8 +112,8 @@ class BronzeStore:
         """
         if not self.version():
             return self._inherited
-        inherited_keys = self._inherited.select("object_key")
-        replaced = measured_checkpoint(inherited_keys.join(self.landings(), "object_key", "left_semi"))
+        keys = self._inherited.select("object_key")
+        replaced = measured_checkpoint(keys.join(self.landings(), "object_key", "left_semi"))
         kept = self._inherited.join(hashed_side(replaced), "object_key", "left_anti")
         return kept.union(self.chunks().where(~_is_long()).select(kept.columns))
 

@@ -23,10 +23,10 @@ _MANIFEST = schema(object_key=STRING, action=STRING, n_bytes=LONG, sha256=STRING
 def export_store(lake: Lake, folder: str, datasource: str | None = None) -> DataFrame:
     """Bring ``<folder>/<object_key>`` up to date for every object, or for one datasource's.
 
-    Only files that are missing or hold other bytes are written, each appears whole, and none is ever
-    removed. Objects whose key cannot be a path go to the quarantine. Returns the manifest, which is
-    kept in ``<folder>/_manifest``: each file's size and digest as read from the folder, and whether
-    this export ``added``, ``replaced`` or ``kept`` it.
+    Only files that are missing or hold other bytes are written, each appears whole, and none is
+    ever removed. Objects whose key cannot be a path go to the quarantine. Returns the manifest,
+    which is kept in ``<folder>/_manifest``: each file's size and digest as read from the folder,
+    and whether this export ``added``, ``replaced`` or ``kept`` it.
     """
     objects, key = lake.store.objects().drop("modified_at"), F.col("object_key")
     if datasource is not None:

@@ -43,7 +43,8 @@ class Lake:
         """
         if inherit_from is None:
             return cls.at(spark, locations)
-        earlier = (read_table(spark, inherit_from, name) for name in ("bronze_objects", "file_ledger"))
+        names = "bronze_objects", "file_ledger"
+        earlier = (read_table(spark, inherit_from, name) for name in names)
         return cls.at(spark, locations, *earlier)
 
     @classmethod

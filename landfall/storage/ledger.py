@@ -34,7 +34,9 @@ class Ledger(VersionedTable):
     def read(self, commit: Commit | None = None) -> DataFrame:
         """The records of a version, by default the latest."""
         commit = commit or self.commit()
-        return super().read(commit) if commit.version or self._inherited is None else self._inherited
+        if commit.version or self._inherited is None:
+            return super().read(commit)
+        return self._inherited
 
     def append(self, rows: DataFrame, mark: Mark | None = None) -> Commit:
         """Add records without touching the earlier ones. Does nothing if ``mark`` is committed."""

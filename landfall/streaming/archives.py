@@ -77,8 +77,8 @@ class EditionStore:
 def land_newest_editions(spark: SparkSession, inbox: str, out_dir: str) -> EditionStore:
     """Unpack those newly arrived archives that are their url's newest readable one.
 
-    Of the others only the directory is read. Unreadable archives and the damaged members of unpacked
-    ones are quarantined.
+    Of the others only the directory is read. Unreadable archives and the damaged members of
+    unpacked ones are quarantined.
     """
     store = EditionStore(spark, f"{out_dir}/archives")
     quarantine = Quarantine(spark, f"{out_dir}/quarantine")

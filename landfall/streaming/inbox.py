@@ -47,9 +47,9 @@ def handle_arrivals(
     """Pass every batch that has arrived since the last call to ``handle``, then stop.
 
     After a failure Spark replays the unfinished batch under the same mark. A handler that commits
-    its writes with that mark therefore loses nothing and doubles nothing. The mark also holds the id
-    of the saved progress: with other progress the batches would be numbered from zero again and pass
-    for committed, so a table refuses them.
+    its writes with that mark therefore loses nothing and doubles nothing. The mark also holds the
+    id of the saved progress: with other progress the batches would be numbered from zero again and
+    pass for committed, so a table refuses them.
     """
 
     def handle_batch(batch: DataFrame, batch_id: int) -> None:

@@ -34,7 +34,7 @@ class ExportFolder:
         self._files = Files()
 
     def inspect(self, key: str, sha256: str, noted: dict | None) -> Iterator[ExportedFile]:
-        """What to do about an object. A file is read only if it is not as the manifest ``noted``."""
+        """What to do about an object. A file is read only if it differs from what was noted."""
         found = self._found(key, KEPT, noted and ExportedFile(**noted))
         if found is None:
             yield ExportedFile(key, ADDED)
@@ -57,7 +57,9 @@ class ExportFolder:
         for entries in batched((written(*names, own) for names, own in files), _FILES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(entries))
 
-    def _found(self, key: str, action: str, noted: ExportedFile | None = None) -> ExportedFile | None:
+    def _found(
+        self, key: str, action: str, noted: ExportedFile | None = None
+    ) -> ExportedFile | None:
         system, path = self._files.locate(f"{self._location}/{key}")
         file = system.get_file_info(path)
         if not file.is_file:

@@ -11,8 +11,9 @@ class ForwardReader(io.RawIOBase):
     """A seekable view of a stream that can only be opened at its start and read on from there.
 
     A read continues whichever open stream is closest behind it. Reading the members of an inner
-    archive in their order, each twice, thus keeps two streams that each make a single pass. ``tail``
-    is the end of the stream, where an archive has its directory, and may be all of a short one.
+    archive in their order, each twice, thus keeps two streams that each make a single pass.
+    ``tail`` is the end of the stream, where an archive has its directory, and may be all of a short
+    one.
     """
 
     def __init__(self, open_stream: Callable[[], BinaryIO], n_bytes: int, tail: bytes) -> None:

@@ -60,7 +60,8 @@ def parsed_files(t):
     for key, content in text_files(t):
         text, _ = decoded(content)
         delimiter = delimiter_of(text.partition("\n")[0]) or ";"
-        yield key, list(filter(None, csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)))
+        records = csv.reader(io.StringIO(text, newline=""), delimiter=delimiter)
+        yield key, list(filter(None, records))
 
 
 def bronze_read_records(t):

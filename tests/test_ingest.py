@@ -133,9 +133,10 @@ def test_tasks_that_fail_once_lose_and_double_nothing(spark, tables, out):
 
 def chunks_to_land(spark, tables, sizes):
     urls = [f"https://x.example/{size}.zip" for size in sizes]
+    archives = [zip_of((f"{size}.csv", b"x" * size)) for size in sizes]
     data_dir = tables(
         link_queue=[link(n, url) for n, url in enumerate(urls)],
-        downloads=[response(n, urls[n], zip_of((f"{s}.csv", b"x" * s))) for n, s in enumerate(sizes)],
+        downloads=[response(n, url, archives[n]) for n, url in enumerate(urls)],
     )
     queue, downloads, objects = (
         read_table(spark, data_dir, name) for name in ("link_queue", "downloads", "bronze_objects")

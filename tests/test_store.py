@@ -80,7 +80,7 @@ def exported_files(folder):
     return {str(file.relative_to(folder)): file for file in folder.glob("bronze/*/*/*")}
 
 
-def test_an_export_keeps_keys_exactly_and_writes_only_what_differs(spark, packed, tables, tmp_path, out):
+def test_an_export_has_exact_keys_and_writes_only_changes(spark, packed, tables, tmp_path, out):
     lake, target = Lake.open(spark, Locations.below(out)), tmp_path / "export 100%20"
     usable = {key: data for key, data in FILES.items() if ".." not in key and len(key) < 300}
     assert set(values(export_store(lake, str(target)), "action")) == {("added",)}
@@ -95,7 +95,8 @@ def test_an_export_keeps_keys_exactly_and_writes_only_what_differs(spark, packed
     assert set(values(export_store(lake, str(target)), "action")) == {("kept",)}
     assert stamps() == before
 
-    changed, same, new, spoiled = (f"bronze/portal/census/{n}" for n in ("a.csv", "_a", "n", "large"))
+    names = "a.csv", "_a", "n", "large"
+    changed, same, new, spoiled = (f"bronze/portal/census/{name}" for name in names)
     landed = {changed: b"changed", same: FILES[same], new: b""}
     later = [row | {"modified_at": at(1)} for row in objects(landed)]
     bronze_table_write(spark, tables(bronze_objects=later), out)
@@ -104,7 +105,8 @@ def test_an_export_keeps_keys_exactly_and_writes_only_what_differs(spark, packed
     written = {changed: "replaced", new: "added", spoiled: "replaced"}
     assert actions == dict.fromkeys(usable, "kept") | written
     assert {key for key, stamp in stamps().items() if stamp != before.get(key)} == written.keys()
-    assert {key: file.read_bytes() for key, file in exported_files(target).items()} == usable | landed
+    on_disk = {key: file.read_bytes() for key, file in exported_files(target).items()}
+    assert on_disk == usable | landed
 
 
 def test_a_datasource_table_has_typed_columns_by_name(spark, tables, out):
@@ -115,7 +117,9 @@ def test_a_datasource_table_has_typed_columns_by_name(spark, tables, out):
         "empty.csv": b"",
         "deep/er.csv": b"a;b\n1;2",
     }
-    data_dir = tables(bronze_objects=objects({f"bronze/portal/census/{n}": files[n] for n in files}))
+    data_dir = tables(
+        bronze_objects=objects({f"bronze/portal/census/{n}": files[n] for n in files})
+    )
     for _ in range(2):
         datasource_tables(spark, data_dir, out)
     table = read_saved(spark, f"{out}/tables/census")
