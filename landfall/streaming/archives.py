@@ -1,7 +1,6 @@
 """Unpacking archives as they arrive, and showing only each url's newest edition."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from landfall.functions.names import NO_MEMBER
 from landfall.operators.archives import (
