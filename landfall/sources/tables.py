@@ -39,16 +39,21 @@ def read_responses(spark: SparkSession, data_dir: str, path_table: str | None) -
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """:func:`read_table` for a job that parses every row's text.
+    """:func:`read_table` for a job that parses every row's text."""
+    return keeping_cores_busy(read_table(spark, data_dir, name), table_path(data_dir, name))
+
+
+def keeping_cores_busy(rows: DataFrame, path: str) -> DataFrame:
+    """The rows read from ``path``, for a job that does much work on each.
 
     Spark sizes its splits by compressed bytes, so a table of a few megabytes would keep one core
     busy and the others idle. Such a table is dealt out by its id; a larger one is never shuffled.
     """
-    rows = read_table(spark, data_dir, name)
+    spark = rows.sparkSession
     n_cores, n_splits = spark.sparkContext.defaultParallelism, rows.rdd.getNumPartitions()
     if not 0 < n_splits <= n_cores // 2:
         return rows
-    n_tasks = min(n_cores, Folder(spark, table_path(data_dir, name)).n_bytes() // _BYTES_PER_TASK)
+    n_tasks = min(n_cores, Folder(spark, path).n_bytes() // _BYTES_PER_TASK)
     return rows.repartition(n_tasks, rows.columns[0]) if n_tasks >= 2 * n_splits else rows
 
 
