@@ -22,7 +22,7 @@ from landfall.llm.pii.detector import default_detector, personal_spans
 from landfall.llm.quality import QualityRules, repetition_measures
 from landfall.llm.repeats import remove_repeats
 from landfall.llm.secret_scan import CORE_RULES, secret_spans
-from landfall.llm.tables import corpus_table
+from landfall.llm.tables import corpus_table, read_documents
 from landfall.llm.toxicity import toxicity_score, train_toxicity
 from landfall.llm.url_filter import UrlRule, judge_urls, url_path
 from landfall.operators.joins import join_by_id, lookup
@@ -76,7 +76,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """For each document, the number and the digest of its ids and of the text they decode to."""
     trip = round_trip("text", production_tokenizer(tokenizer_dir))
-    encoded = corpus_table(spark, data_dir, "documents").select("doc_id", trip.alias("trip"))
+    encoded = read_documents(spark, data_dir).select("doc_id", trip.alias("trip"))
     return encoded.select(
         "doc_id",
         F.expr("length(trip.packed) div 4").alias("n_tokens"),
@@ -88,7 +88,7 @@ def token_report(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, what the quality rules measure and whether they keep it."""
     rules, measures = QualityRules(), F.col("measures")
-    measured = corpus_table(spark, data_dir, "documents").select(
+    measured = read_documents(spark, data_dir).select(
         "doc_id", repetition_measures("text", rules).alias("measures")
     )
     names = measured.schema["measures"].dataType.names
@@ -118,7 +118,7 @@ def url_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how much of it repeats earlier text, and the digest of the rest."""
-    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return remove_repeats(documents).select(
         "doc_id",
@@ -131,7 +131,7 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, its number of shingles and the least id among its near duplicates."""
-    return near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+    return near_duplicate_groups(read_documents(spark, data_dir))
 
 
 def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     A third of the ids is held out: the model never sees their labels, so they show how good it is.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     labels = corpus_table(spark, data_dir, "labels").where(~held_out)
     labels = labels.select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
     labelled = join_by_id(documents, measured_checkpoint(labels, range_of="doc_id"), "doc_id")
@@ -151,7 +151,7 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many of its words stem from the benchmark, and from which items."""
-    documents = corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    documents = read_documents(spark, data_dir).select("doc_id", "text")
     return find_contamination(documents, corpus_table(spark, data_dir, "benchmark")).select(
         "doc_id",
         "contamination.n_words",
@@ -182,7 +182,7 @@ def _span_report(
         entries = F.transform(chosen, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(entries, ",")
 
-    found = corpus_table(spark, data_dir, "documents").select("doc_id", spans.alias("spans"))
+    found = read_documents(spark, data_dir).select("doc_id", spans.alias("spans"))
     return found.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base_kinds),

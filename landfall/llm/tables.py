@@ -11,9 +11,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from landfall.sources.tables import table_path
+from landfall.sources.tables import keeping_cores_busy, table_path
 
 
 def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``, which may be a file or a folder."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents, shared among the cores even if they all lie in one small file."""
+    documents = corpus_table(spark, data_dir, "documents")
+    return keeping_cores_busy(documents, table_path(data_dir, "documents"))
