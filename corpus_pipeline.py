@@ -2,8 +2,12 @@
 
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
 of the corpus. All but the last return the columns that they were given.
+
+    spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from landfall.llm.pieces import encode
 from landfall.llm.pii.detector import default_detector, redact_personal_data
 from landfall.llm.quality import keep_good_texts
 from landfall.llm.queries import production_tokenizer
-from landfall.llm.tables import corpus_table
+from landfall.llm.tables import corpus_table, read_documents
 from landfall.runtime.folders import Folder
 from landfall.runtime.workspace import new_folder
 
@@ -68,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     carries on after the last stage that is complete.
     """
     out = Folder(spark, out_dir or new_folder(spark, "corpus"))
-    docs = corpus_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         path = f"{out.uri()}/{name}"
         if not Folder(spark, path).exists():
@@ -81,3 +85,11 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="folder that gets a table for each stage")
+    arguments = parser.parse_args()
+    run(SparkSession.builder.getOrCreate(), arguments.corpus, arguments.out)
