@@ -29,12 +29,14 @@ class Automaton:
     """``table[state, classes[byte]]`` is the next state, and ``accepts[state, i]`` ends pattern i.
 
     No pattern matches the byte that ends a text, so no match crosses from one text into the next.
+    No match at all follows the ``dead`` state, of which a minimal automaton has at most one.
     """
 
     classes: bytes
     table: np.ndarray
     accepts: np.ndarray
     start: int
+    dead: int | None
 
     def trace(self, data: bytes) -> np.ndarray:
         """The state after each byte.
@@ -62,11 +64,10 @@ class Automaton:
 
     def longest_matches(self, data: bytes, start: int) -> list[int | None]:
         """For each pattern, where its longest match from ``start`` ends."""
-        step, can_accept = memoryview(self.table), self._can_accept().tolist()
-        state, last_seen = self.start, {self.start: start}
+        step, state, last_seen = memoryview(self.table), self.start, {self.start: start}
         for at in range(start, len(data)):
             state = step[state, self.classes[data[at]]]
-            if not can_accept[state]:
+            if state == self.dead:
                 break
             last_seen[state] = at + 1
         return [
@@ -74,11 +75,6 @@ class Automaton:
             for accepts in self.accepts.T
         ]
 
-    def _can_accept(self) -> np.ndarray:
-        """False for the one state of a minimal automaton from which no match follows."""
-        leaves = self.table != np.arange(len(self.table))[:, None]
-        return leaves.any(axis=1) | self.accepts.any(axis=1)
-
 
 def matching(patterns: Sequence[str]) -> Automaton:
     """An automaton that, fed from the start of a match, accepts wherever the match may end."""
@@ -166,15 +162,21 @@ def _compile(patterns: Sequence[str], backwards: bool) -> Automaton:
     by_class, classes = np.unique(by_byte, axis=0, return_inverse=True)
     members = [frozenset(np.flatnonzero(row).tolist()) for row in by_class]
     table, accepts = map(np.array, zip(*_subsets(positions, wholes, members, backwards)))
+    return _minimised(bytes(classes.tolist()), table, accepts)
+
 
-    # States stay together for as long as nothing that they accept or lead to tells them apart.
+def _minimised(classes: bytes, table: np.ndarray, accepts: np.ndarray) -> Automaton:
+    """States stay together for as long as nothing that they accept or lead to tells them apart."""
     n_groups, traits = 0, accepts
     while True:
         _, chosen, group = np.unique(traits, axis=0, return_index=True, return_inverse=True)
         if len(chosen) == n_groups:
-            minimal = group[table[chosen]].astype(np.int32)
-            return Automaton(bytes(classes.tolist()), minimal, accepts[chosen], int(group[0]))
+            break
         n_groups, traits = len(chosen), np.column_stack([group, group[table]])
+    table, accepts = group[table[chosen]].astype(np.int32), accepts[chosen]
+    is_dead = (table.T == np.arange(n_groups)).all(axis=0) & ~accepts.any(axis=1)
+    dead = int(is_dead.argmax()) if is_dead.any() else None
+    return Automaton(classes, table, accepts, int(group[0]), dead)
 
 
 def _subsets(
