@@ -3,6 +3,10 @@
 Each stage is a function of the session, the documents that the stage before it kept, and the folder
 of the corpus. All but the last return the columns that they were given.
 
+Every stage reads whole texts of any length and gives an empty table for an empty one. Further
+columns, whatever their names, are carried along unread and may hold nulls. Repeated rows are
+treated alike by all stages but the second, which keeps one of them.
+
     spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER
 """
 
@@ -36,7 +40,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the benchmark's passages, and drop documents that hold nothing else."""
+    """Cut out the benchmark's passages, and drop documents that hold nothing else.
+
+    Null and empty texts hold no passage, and stay.
+    """
     return _recounted(remove_contamination(docs, corpus_table(spark, sf_dir, "benchmark")))
 
 
@@ -84,6 +91,8 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
+    if "n_chars" not in docs.columns:
+        return docs
     return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
