@@ -89,7 +89,7 @@ class FmIndex:
 
 
 def _suffix_order(text: np.ndarray) -> np.ndarray:
-    """Prefix doubling on a text that ends in its only zero. Each round sorts just the ties."""
+    """Prefix doubling on a text that ends in its only zero. Each pass sorts just the ties."""
     bits = max(1, int(text.max()).bit_length())
     depth = 63 // bits
     padded, keys = np.append(text, np.zeros(depth, np.int64)), np.zeros(len(text), np.int64)

@@ -5,8 +5,8 @@ words in many, and chance differences between the models on all the other words
 only words whose use differs significantly between the classes are tokens of their own. The rest
 share one token, which amounts to giving them one distribution in both models.
 
-Training counts every labelled text. Only the counts of token pairs reach the Spark driver and then
-the tasks, and there are at most ``(vocabulary_size + 2) ** 2`` of those.
+Training counts every labelled text. Only the counts of token pairs are collected and sent on to the
+tasks, and there are at most ``(vocabulary_size + 2) ** 2`` of those.
 """
 
 from collections.abc import Iterator
