@@ -90,6 +90,7 @@ DOUBTFUL = (
         r"[A-Z]{2}[0-9]{2}",
         r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7} ?[0-9]{1,4}\b",
     ),
+    Generator("card_number", r"[0-9]{4}", r"\b(?:[0-9]{13,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b"),
     Generator(
         "ipv6",
         r":[0-9A-Fa-f]*:",
@@ -109,7 +110,8 @@ DOUBTFUL = (
     Generator(
         "local_phone",
         r"[0-9]{3}",
-        r"(?<![0-9])(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-])?[0-9]{3,5}[ .-]?[0-9]{4,5}(?![0-9])",
+        r"(?<![0-9])(?:\+[0-9]{1,3} )?(?:\([0-9]{2,4}\) ?|[0-9]{2,4}[ ./-])?"
+        r"[0-9]{3,5}[ .-]?[0-9]{4,5}(?![0-9])",
     ),
     Generator("account", r"[0-9][ -]?[0-9]", r"(?<![0-9])[0-9](?:[ -]?[0-9]){7,18}(?![0-9])"),
 )

@@ -23,7 +23,7 @@ from landfall.llm.texts import readable
 _BLOCK_BYTES = 2**22
 
 # A proposal is right if it and a labelled span share this much of what they cover together.
-_MIN_OVERLAP = 0.8
+_MIN_OVERLAP = 0.9
 _HOLD_OUT_ONE_IN = 3
 
 _EXAMPLES = "kind string, features binary, is_personal boolean, held_out boolean"

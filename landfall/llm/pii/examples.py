@@ -1,8 +1,9 @@
 """Made-up labelled sentences, to train a detector where no annotated texts exist.
 
-Each sentence holds one random value, personal or a harmless look-alike, with or without a word that
-announces it. The table of shapes is thus the redaction policy: a shape listed as ``bare`` is
-decided by its format alone, and any other by the words around it.
+Each sentence holds a random value, personal or a harmless look-alike, with or without a word that
+announces it. Some hold several in a row, as a table's line does. The table of shapes is thus the
+redaction policy: a shape listed as ``bare`` is decided by its format alone, and any other by the
+words around it.
 """
 
 import random
@@ -30,6 +31,7 @@ class _Shapes:
 
 _DATES = ("19##-0#-1#", "20##-1#-2#", "#/##/19##", "##.0#.20##")
 _NUMBERS = tuple("#" * n for n in range(7, 14))
+_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "(##) #####-####", "0## #### ####")
 _CARDS = ("#" * 15, "#" * 16, "#### #### #### ####", "####-####-####-####")
 _IBANS = ("DE00" + "#" * 18, "GB00 ^^^^ #### #### #### ##", "FR00 #### #### #### #### #### ###")
 
@@ -37,7 +39,7 @@ _SHAPES = (
     _Shapes(
         "phone",
         True,
-        ("(###) ###-####", "###-###-####", "###.###.####", "(##) #####-####", "0## #### ####"),
+        _PHONES + tuple(f"+# {shape}" for shape in _PHONES[:2]),
         ("###-####", "#" * 10, "0###/#######"),
     ),
     _Shapes(
@@ -72,6 +74,7 @@ _SHAPES = (
 
 _FILLER = "the a of and to in is was for with on this that from it we see please our new".split()
 _LINKS = (" ", " ", ": ", " is ", " number ", " no. ", " = ")
+_VALUES_PER_SENTENCE = (1, 1, 1, 1, 2, 3)
 _FRAMES = ("{}", "{}", "{}", "{}.", "{},", '"{}"', "({})", "{}!")
 _ALPHABETS = {"#": string.digits, "^": string.ascii_uppercase, "%": "0123456789abcdef"}
 
@@ -86,21 +89,29 @@ def labelled_sentences(spark: SparkSession, n_sentences: int = 6000, seed: int =
 
 
 def _sentence(chance: random.Random) -> dict:
-    is_personal = chance.random() < 0.5
-    shapes = chance.choice([shapes for shapes in _SHAPES if shapes.is_personal == is_personal])
-    template = chance.choice(shapes.bare + shapes.announced)
+    text, spans = _filler(chance), []
+    for _ in range(chance.choice(_VALUES_PER_SENTENCE)):
+        is_personal = chance.random() < 0.5
+        shapes = chance.choice([shapes for shapes in _SHAPES if shapes.is_personal == is_personal])
+        template = chance.choice(shapes.bare + shapes.announced)
+        if template not in shapes.bare or chance.random() < 0.4:
+            text += chance.choice(CUES[shapes.cue].split()) + chance.choice(_LINKS)
+        value, (opening, closing) = _value(template, chance), chance.choice(_FRAMES).split("{}")
+        if is_personal:
+            spans.append({"start": len(text + opening), "end": len(text + opening + value)})
+        text += f"{opening}{value}{closing} "
+    return {"text": (text + _filler(chance)).rstrip(), "spans": spans}
+
+
+def _filler(chance: random.Random) -> str:
+    return "".join(f"{word} " for word in chance.choices(_FILLER, k=chance.randrange(6)))
+
+
+def _value(template: str, chance: random.Random) -> str:
     value = "".join(_fill(mark, chance) for mark in template)
     if template in _IBANS:
-        value = f"{value[:2]}{98 - iban_remainder(value):02}{value[4:]}"
-
-    lead = "".join(f"{word} " for word in chance.choices(_FILLER, k=chance.randrange(6)))
-    if template not in shapes.bare or chance.random() < 0.4:
-        lead += chance.choice(CUES[shapes.cue].split()) + chance.choice(_LINKS)
-    opening, closing = chance.choice(_FRAMES).split("{}")
-    rest = "".join(f" {word}" for word in chance.choices(_FILLER, k=chance.randrange(6)))
-    start = len(lead + opening)
-    spans = [{"start": start, "end": start + len(value)}] if is_personal else []
-    return {"text": lead + opening + value + closing + rest, "spans": spans}
+        return f"{value[:2]}{98 - iban_remainder(value):02}{value[4:]}"
+    return value
 
 
 def _fill(mark: str, chance: random.Random) -> str:

@@ -27,6 +27,7 @@ REDACTIONS = {
     "the SSN is 078-05-1120": "the SSN is [NATIONAL_ID]",
     "born 1984-03-12 in town": "born [BIRTH_DATE] in town",
     "send it to DE89370400440532013000 now": "send it to [IBAN] now",
+    "+1 (202) 555-0143 4012888888881881 203.0.113.9": "[LOCAL_PHONE] [CARD_NUMBER] [IP]",
 }
 HARMLESS = [
     "published 1984-03-12 in town",
@@ -68,9 +69,11 @@ def test_very_long_texts_are_scanned_to_their_end(spark, detector):
 def test_unseen_sentences_are_judged_well(spark, detector):
     unseen = labelled_sentences(spark, 2000, seed=99)
     rows = unseen.select("spans", personal_spans("text", detector)).collect()
-    n_right = sum(bool(labels and found) for labels, found in rows)
-    assert n_right >= 0.96 * sum(bool(labels) for labels, _ in rows)
-    assert n_right >= 0.96 * sum(bool(found) for _, found in rows)
+    labelled, found = (
+        {(row, at) for row, spans in enumerate(side) for s in spans for at in range(s.start, s.end)}
+        for side in zip(*rows)
+    )
+    assert len(labelled & found) >= 0.96 * max(len(labelled), len(found))
 
 
 def test_empty_tables(spark, detector):
