@@ -119,8 +119,10 @@ def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run any other job or report by name."""
     job = jobs()[args.job]
-    offered = {"out_dir": args.out, "run_time": args.run_time}
+    offered = {"out_dir": args.out, "run_time": args.run_time, "path_table": args.path_table}
     taken = offered.keys() & inspect.signature(job).parameters.keys()
+    if args.path_table and "path_table" not in taken:
+        raise SystemExit(f"{args.job} cannot read bodies by path")
     return job(spark, args.input, **{name: offered[name] for name in taken})
 
 
@@ -181,6 +183,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("run", _run, tables, clock)
     command.add_argument("job", choices=sorted(jobs()), metavar="job", help="one of %(choices)s")
     command.add_argument("--out", help="folder to write to, for a job that writes")
+    command.add_argument("--path-table", help="responses that name their bodies' files")
     return parser
 
 

@@ -25,9 +25,12 @@ TASK_BYTES = 512 * 2**20
 def bodies_to_test(responses: DataFrame, ids: Measured) -> DataFrame:
     """The ``url``, ``status`` and ``content`` of the responses with the given ids."""
     bodies = rows_with_ids(responses, ids).select("url", "status", "content")
-    if _names_files(responses):
-        return bodies.repartition(_n_tasks(bodies, ids.n_rows // _PATHS_PER_TASK))
-    return bodies
+    return spread_paths(bodies, ids.n_rows) if _names_files(responses) else bodies
+
+
+def spread_paths(bodies: DataFrame, n_bodies: int) -> DataFrame:
+    """Deal out rows that only name their bodies, which Spark would take for very little work."""
+    return bodies.repartition(_n_tasks(bodies, n_bodies // _PATHS_PER_TASK))
 
 
 def bodies_to_unpack(

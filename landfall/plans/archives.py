@@ -1,4 +1,7 @@
-"""Jobs over the downloaded zip archives: listing, testing, unpacking and comparing them."""
+"""Jobs over the downloaded zip archives: listing, testing, unpacking and comparing them.
+
+Each job reads the downloads table, or a ``path_table`` that names each body as a file of any size.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,23 +19,26 @@ from landfall.operators.archives import (
     members,
     verify_members,
 )
+from landfall.operators.bodies import spread_paths
 from landfall.operators.chunks import CHUNK_WRITE_OPTIONS, without_bytes
 from landfall.operators.editions import change_kind, edition_changes
 from landfall.operators.rejects import accepted, rejected
 from landfall.operators.responses import RESPONSE_ORDER, of_latest_responses
 from landfall.plans.outputs import output_folder, quarantine_in
 from landfall.runtime.workspace import checkpoint
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_responses
 from landfall.storage.versioned import save_table
 
 
-def archive_members(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_members(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, path_table: str | None = None
+) -> DataFrame:
     """An inventory of every entry of every archive. Unreadable archives go to the quarantine.
 
     Folders and repeated names are entries too, numbered from 0 in ``member_pos``. Sizes and
     checksum are what the central directory claims, since nothing is unpacked.
     """
-    listed = checkpoint(list_members(_archives(spark, data_dir)))
+    listed = checkpoint(list_members(_archives(spark, data_dir, path_table)))
     quarantine_in(spark, output_folder(spark, out_dir)).add("archives", archive_rejects(listed))
     return members(listed).select(
         "response_id",
@@ -45,13 +51,15 @@ def archive_members(spark: SparkSession, data_dir: str, out_dir: str | None = No
     )
 
 
-def archive_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archive_extract(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, path_table: str | None = None
+) -> DataFrame:
     """Unpack all csv and txt members into the ``members`` table, and tell which are damaged.
 
     A member is ``intact`` if it unpacks and matches its checksum. Only then are its bytes stored
     and its size and digest reported; a damaged one does not affect the rest of its archive.
     """
-    stored = _store_members(spark, data_dir, output_folder(spark, out_dir))
+    stored = _store_members(_archives(spark, data_dir, path_table), output_folder(spark, out_dir))
     return members(without_bytes(stored)).select(
         "response_id",
         "member_pos",
@@ -63,14 +71,14 @@ def archive_extract(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def archive_member_chunks(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, path_table: str | None = None
 ) -> DataFrame:
     """Unpack all csv and txt members into the ``members`` table, and list its 8 MiB chunks.
 
     Joining a member's chunks by ``chunk_no`` gives its bytes back. An empty member has one empty
     chunk and a damaged one has none. Sizes and digests are taken from the stored chunks.
     """
-    stored = _store_members(spark, data_dir, output_folder(spark, out_dir))
+    stored = _store_members(_archives(spark, data_dir, path_table), output_folder(spark, out_dir))
     return intact_members(stored).select(
         "response_id",
         "member_pos",
@@ -80,7 +88,9 @@ def archive_member_chunks(
     )
 
 
-def archive_member_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_member_rules(
+    spark: SparkSession, data_dir: str, path_table: str | None = None
+) -> DataFrame:
     """The members that only one of the job's and the prototype's selection rules keeps.
 
     The job goes by the extension in any case, so only it keeps ``x.CSV`` and ``y.txt``. The
@@ -89,13 +99,15 @@ def archive_member_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     by_job = F.col("member").rlike(DATA_MEMBER)
     kept_by = F.when(by_job, "job").otherwise("prototype")
     return (
-        list_members(_archives(spark, data_dir))
+        list_members(_archives(spark, data_dir, path_table))
         .where(by_job != F.col("member").rlike(PROTOTYPE_MEMBER))
         .select("response_id", "member_pos", "member", kept_by.alias("kept_by"))
     )
 
 
-def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_report(
+    spark: SparkSession, data_dir: str, path_table: str | None = None
+) -> DataFrame:
     """Test every entry of every archive; give a verdict and the intact data files it holds.
 
     An archive is ``unreadable`` without a central directory, ``damaged`` if any entry fails its
@@ -105,7 +117,7 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # A group is one archive's directory, which came out of a single input row.
     data_members = F.sort_array(F.collect_list(F.when(is_data, F.struct("member_pos", "member"))))
     tested = (
-        verify_members(_archives(spark, data_dir))
+        verify_members(_archives(spark, data_dir, path_table))
         .groupBy("response_id")
         .agg(
             F.every(~F.col("reason").eqNullSafe(reasons.CORRUPT_ARCHIVE)).alias("readable"),
@@ -129,13 +141,15 @@ def archive_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archive_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_yield(
+    spark: SparkSession, data_dir: str, path_table: str | None = None
+) -> DataFrame:
     """By file extension, what the member filter keeps and drops from each url's latest archive.
 
     Folders are left out, and sizes are those that the directories state. A large total under an
     extension that is not ``kept`` points at data which never reaches the store.
     """
-    listed = checkpoint(list_members(_archives(spark, data_dir, "url", "fetched_at")))
+    listed = checkpoint(list_members(_archives(spark, data_dir, path_table, "url", "fetched_at")))
     totals = (
         of_latest_responses(listed)
         .where(~F.col("member").endswith("/"))
@@ -151,13 +165,15 @@ def archive_yield(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.select("extension", kept, *totals.columns[1:])
 
 
-def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_version_diff(
+    spark: SparkSession, data_dir: str, path_table: str | None = None
+) -> DataFrame:
     """The data files that were added, removed or changed each time an archive was republished.
 
     Each readable download of a url is compared with the one before it. Members are matched by their
     full name and differ if checksum or size does, so only central directories are read.
     """
-    archives = _archives(spark, data_dir, "url", "fetched_at")
+    archives = _archives(spark, data_dir, path_table, "url", "fetched_at")
     listed = checkpoint(accepted(list_members(archives, DATA_MEMBER)))
     editions = listed.select("url", *RESPONSE_ORDER).distinct()
     files = (
@@ -175,7 +191,11 @@ def archive_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_archive_expand(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_depth: int = 8
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_depth: int = 8,
+    path_table: str | None = None,
 ) -> DataFrame:
     """Recover the data files in archives inside archives, which the member filter throws away.
 
@@ -184,7 +204,7 @@ def nested_archive_expand(
     ``max_depth`` goes to the quarantine.
     """
     out = output_folder(spark, out_dir)
-    extracted = extract_nested_members(_archives(spark, data_dir), max_depth)
+    extracted = extract_nested_members(_archives(spark, data_dir, path_table), max_depth)
     found = without_bytes(save_table(extracted, f"{out}/nested_members", CHUNK_WRITE_OPTIONS))
     quarantine_in(spark, out).add("nested_archives", rejected(found).drop("n_bytes", "sha256"))
     return accepted(found).select(
@@ -197,18 +217,20 @@ def nested_archive_expand(
     )
 
 
-def _store_members(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
+def _store_members(archives: DataFrame, out: str) -> DataFrame:
     """Unpack straight into the ``members`` table, and quarantine what was damaged.
 
     A damaged member or unreadable archive keeps a row there, with its reason and without bytes, so
     that the bodies are read once and nothing is staged or shuffled.
     """
-    extracted = extract_members(_archives(spark, data_dir))
-    stored = save_table(extracted, f"{out}/members", CHUNK_WRITE_OPTIONS)
-    quarantine_in(spark, out).add("archives", archive_rejects(stored))
+    stored = save_table(extract_members(archives), f"{out}/members", CHUNK_WRITE_OPTIONS)
+    quarantine_in(archives.sparkSession, out).add("archives", archive_rejects(stored))
     return stored
 
 
-def _archives(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    archives = downloaded_archives(read_table(spark, data_dir, "downloads"))
-    return archives.select("response_id", *columns, "content")
+def _archives(
+    spark: SparkSession, data_dir: str, path_table: str | None, *columns: str
+) -> DataFrame:
+    archives = downloaded_archives(read_responses(spark, data_dir, path_table))
+    bodies = archives.select("response_id", *columns, "content")
+    return spread_paths(bodies, bodies.count()) if path_table else bodies

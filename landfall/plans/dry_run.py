@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from landfall import reasons
 from landfall.functions.names import DATA_MEMBER
 from landfall.operators.archives import routed_by_url, verify_members
-from landfall.operators.joins import lookup, rows_with_ids
+from landfall.operators.bodies import bodies_to_test
+from landfall.operators.joins import lookup
 from landfall.operators.responses import latest_response_ids
 from landfall.operators.skip import held_pairs, link_pair
 from landfall.plans.outputs import output_folder, quarantine_in
 from landfall.runtime.sizes import measured_checkpoint
 from landfall.runtime.workspace import checkpoint
 from landfall.sources.current import current_ledger
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_responses, read_table
 
 
 def ingest_link_outcomes(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, path_table: str | None = None
 ) -> DataFrame:
     """Tell for every queued link whether it is skipped, rejected or accepted.
 
@@ -30,7 +31,7 @@ def ingest_link_outcomes(
     firsts = queue.groupBy(link_pair()).agg(F.min("link_id").alias("first_id"))
     pairs = measured_checkpoint(firsts.join(held, "pair", "left"))
     new_urls = pairs.rows.where(F.col("seen").isNull()).select("pair.url").distinct()
-    verdicts = _response_verdicts(read_table(spark, data_dir, "downloads"), new_urls)
+    verdicts = _response_verdicts(read_responses(spark, data_dir, path_table), new_urls)
 
     skipped = F.when(F.col("seen"), "seen").when(F.col("link_id") > F.col("first_id"), "repeat")
     judged = checkpoint(
@@ -52,8 +53,8 @@ def ingest_link_outcomes(
 def _response_verdicts(downloads: DataFrame, urls: DataFrame) -> DataFrame:
     """What the latest response of each of the urls would yield."""
     latest = latest_response_ids(downloads).join(urls, "url")
-    bodies = rows_with_ids(downloads, latest.select("response_id"))
-    opened = verify_members(bodies.select("url", "status", "content"), DATA_MEMBER, routed_by_url())
+    ids = measured_checkpoint(latest.select("response_id"), range_of="response_id")
+    opened = verify_members(bodies_to_test(downloads, ids), DATA_MEMBER, routed_by_url())
     is_member, reason = F.col("member_pos").isNotNull(), F.col("reason")
     n_files = F.count_if(is_member & reason.isNull())
     verdict = F.coalesce(

@@ -21,7 +21,7 @@ from landfall.plans.outputs import DEFAULT_RUN_TIME, output_folder
 from landfall.runtime.workspace import checkpoint
 from landfall.schemas import LEGACY_LEDGER
 from landfall.sources.current import current_ledger
-from landfall.sources.tables import read_table
+from landfall.sources.tables import read_responses, read_table
 from landfall.storage.lake import Lake, Locations
 from landfall.storage.ledger import Ledger
 
@@ -43,6 +43,7 @@ def land_plain_files(
     data_dir: str,
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    path_table: str | None = None,
 ) -> DataFrame:
     """Refresh every queued csv file under each datasource that queued it. Returns the store.
 
@@ -51,7 +52,7 @@ def land_plain_files(
     lake = Lake.open(spark, Locations.below(output_folder(spark, out_dir)))
     queue = read_table(spark, data_dir, "link_queue").where(file_format("url") == PLAIN)
     links = last_per_key(queued_links(queue), ["url", "datasource"], LINK_ORDER)
-    land(links, read_table(spark, data_dir, "downloads"), lake, run_time, _REFRESH)
+    land(links, read_responses(spark, data_dir, path_table), lake, run_time, _REFRESH)
     return lake.store.files().select(*LANDED_COLUMNS)
 
 
@@ -88,6 +89,7 @@ def repair_partial_landings(
     data_dir: str,
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    path_table: str | None = None,
 ) -> DataFrame:
     """Complete recorded archives of which the store lacks members. Returns what this run landed.
 
@@ -96,7 +98,7 @@ def repair_partial_landings(
     inherited = read_table(spark, data_dir, "bronze_objects")
     lake = Lake.at(spark, Locations.below(output_folder(spark, out_dir)), inherited)
     store = lake.store
-    archives = downloaded_archives(read_table(spark, data_dir, "downloads"))
+    archives = downloaded_archives(read_responses(spark, data_dir, path_table))
     directories = list_members(archives.select("url", *RESPONSE_ORDER, "content"), DATA_MEMBER)
     expected = members(of_latest_responses(checkpoint(directories)))
     recorded = (
@@ -126,6 +128,7 @@ def prototype_ingest(
     data_dir: str,
     out_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
+    path_table: str | None = None,
 ) -> DataFrame:
     """The notebook flow, for teams that still keep the five-column ledger. Returns that ledger.
 
@@ -137,7 +140,7 @@ def prototype_ingest(
     second_link = F.inline(F.slice(DEFAULT_RULE.named_links(), 2, 1))
     links = pages.select(F.col("fetch_id").alias("link_id"), second_link, "datasource")
     lake = Lake.open(spark, Locations.below(out))
-    landing = land(links, read_table(spark, data_dir, "downloads"), lake, run_time, _PROTOTYPE)
+    landing = land(links, read_responses(spark, data_dir, path_table), lake, run_time, _PROTOTYPE)
 
     offered = landing.offered.withColumn("earliness", -F.col("member_pos"))
     records = last_per_key(offered, ["url"], ["link_id", "earliness"]).select(

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from landfall.operators.archives import VERIFIED_FILE, unpack_verified, verify_members
 from landfall.operators.bodies import bodies_to_unpack
 from landfall.operators.landing import LandingRules
+from landfall.plans import archives, dry_run, relanding
 from landfall.plans.ingest import LANDED_COLUMNS, run_ingest
 from landfall.runtime.sizes import measured_checkpoint
 from landfall.storage.lake import Locations
 from tests.brute_force import landing as brute_landing
+from tests.expected import assert_result_of
 from tests.support import assert_same_rows, bytes_by_key, link, load_tables, response, zip_of
 
 MAY = datetime(2024, 5, 1)
@@ -44,6 +46,21 @@ def test_the_same_files_land(spark, awkward_dir, tmp_path, out):
     assert_same_rows(lake.store.files().select(*LANDED_COLUMNS), expected)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        archives.archive_extract,
+        archives.nested_archive_expand,
+        dry_run.ingest_link_outcomes,
+        relanding.repair_partial_landings,
+    ],
+)
+def test_other_jobs_give_the_same_rows(spark, awkward_dir, tmp_path, job):
+    data_dir = with_bodies_as_files(awkward_dir, tmp_path / "copy")
+    actual = job(spark, data_dir, path_table=f"{data_dir}/downloads.parquet")
+    assert_result_of(job, actual, awkward_dir)
+
+
 def test_a_missing_file_fails_the_run_instead_of_rejecting_the_link(spark, tables, tmp_path, out):
     url = "https://x.example/a.zip"
     inline = tables(link_queue=[link(1, url)], downloads=[response(1, url, zip_of())])
