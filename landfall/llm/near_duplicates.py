@@ -185,23 +185,20 @@ def _verified_followers(postings: DataFrame, sets: DataFrame, percent: int) -> D
 
 
 def _open_members(postings: DataFrame, followers: DataFrame, save: Save) -> DataFrame:
-    """Each node and band with its ``buckets`` that hold more than one ``party`` of connected nodes.
-
-    Members of the same buckets mostly get the same ``anchor``, the least node in any of them.
-    """
-    entries = postings.drop("leader").join(followers, "node", "left")
-    entries = entries.withColumn("party", F.coalesce("leader", "node"))
-    parties = entries.groupBy("key", "party").agg(F.count("*").alias("n"), F.min("node").alias("node"))
-    buckets = parties.groupBy("key").agg(
-        F.count("*").alias("n_parties"),
-        F.max_by("party", "n").alias("majority"),
-        F.min("node").alias("anchor"),
+    """Each node and band with its open ``buckets``: those with more than one connected party."""
+    entries = postings.join(followers.toDF("node", "party"), "node", "left")
+    entries = entries.withColumn("party", F.coalesce("party", "node"))
+    buckets = (
+        entries.groupBy("key", "party")
+        .count()
+        .groupBy("key")
+        .agg(F.count("*").alias("n_parties"), F.max_by("party", "count").alias("majority"))
     )
     seat = F.struct("key", (F.col("party") == F.col("majority")).alias("in_majority"))
     return (
         entries.join(save(buckets.where("n_parties > 1")), "key")
-        .groupBy("node", "band", "party")
-        .agg(F.min("anchor").alias("anchor"), F.collect_list(seat).alias("buckets"))
+        .groupBy("node", "band", "leader", "party")
+        .agg(F.collect_list(seat).alias("buckets"))
     )
 
 
@@ -209,10 +206,11 @@ def _visits(members: DataFrame, save: Save) -> DataFrame:
     """Which nodes attend the meeting of the cells ``low`` and ``high``.
 
     A node visits each cell that has a member in one of its buckets, unless both are of that
-    bucket's majority and so connected already. Nodes without a leader are seated apart from the
-    others, which keeps a large party's cells from having to meet each other.
+    bucket's majority and so connected already. Nodes that name the same leader share most of their
+    buckets, and are seated together. Those that are not similar to it get cells of their own, which
+    keeps a large party's cells from having to meet each other.
     """
-    row = ["anchor", "band", "is_alone"]
+    row = ["leader", "band", "is_alone"]
     members = members.withColumn("is_alone", F.col("party") == F.col("node"))
     seats = F.least(F.lit(CELL_MEMBERS), F.ceil(CELL_SHINGLES / F.pow(F.lit(2), "band")))
     n_cells = members.groupBy(*row).agg(F.ceil(F.count("*") / seats).alias("n_cells"))
