@@ -14,6 +14,9 @@ from landfall.runtime.sizes import measured_checkpoint
 from landfall.runtime.workspace import checkpoint
 from landfall.tasks.local_groups import local_roots
 
+# After the first step, a task gets about this many of the nodes that are still tied to others.
+_NODES_PER_TASK = 100_000
+
 
 def follow(hops: DataFrame, length: int) -> DataFrame:
     """For each ``node``, the ``trail`` of nodes that following ``next`` leads through.
@@ -41,20 +44,22 @@ def connected_groups(edges: DataFrame) -> DataFrame:
 
     In each step every task merges the nodes that its own edges connect. A node that comes out of
     several tasks with different roots ties those roots together, and these ties are the next step's
-    much smaller graph. Roots are chosen by a fresh hash each step, which shrinks even a long chain
-    by a constant factor (Łącki, Mirrokni and Włodarczyk, 2018).
+    much smaller graph, which needs fewer tasks. Roots are chosen by a fresh hash each step, which
+    shrinks even a long chain by a constant factor (Łącki, Mirrokni and Włodarczyk, 2018).
     """
-    levels = []
+    levels, n_tasks = [], int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for step in count():
-        found = checkpoint(_roots_by_task(edges, step))
+        found = checkpoint(_roots_by_task(edges, step, n_tasks))
         is_split = F.min("root") != F.max("root")
         level = measured_checkpoint(
-            found.groupBy("node").agg(F.min("root").alias("root"), is_split.alias("is_split"))
+            found.groupBy("node").agg(F.min("root").alias("root"), is_split.alias("is_split")),
+            total_of="int(is_split)",
         )
         levels.append(level.rows.drop("is_split"))
-        split = level.where("is_split").select("node", F.col("root").alias("a"))
-        if split.rows.isEmpty():
+        if not level.total:
             break
+        n_tasks = 1 + level.total // _NODES_PER_TASK
+        split = level.where("is_split").select("node", F.col("root").alias("a"))
         others = found.withColumnRenamed("root", "b")
         ties = lookup(others, split, ["node"], spread_by=["b"], how="inner")
         edges = ties.where(F.col("a") != F.col("b"))
@@ -68,7 +73,7 @@ def connected_groups(edges: DataFrame) -> DataFrame:
     return groups
 
 
-def _roots_by_task(edges: DataFrame, step: int) -> DataFrame:
+def _roots_by_task(edges: DataFrame, step: int, n_tasks: int) -> DataFrame:
     """A ``root`` for a ``node`` from each batch that holds an edge of it."""
     reverse = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
     kind = edges.schema["a"].dataType.simpleString()
@@ -79,6 +84,7 @@ def _roots_by_task(edges: DataFrame, step: int) -> DataFrame:
         # Ranges keep a node's edges together, yet split those of a hub over many tasks.
         .repartitionByRange("a", "b")
         .sortWithinPartitions("a", "b")
+        .coalesce(n_tasks)
         .withColumns(ranks)
         .mapInArrow(local_roots, f"node {kind}, root {kind}")
     )
