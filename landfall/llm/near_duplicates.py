@@ -12,6 +12,8 @@ every link is verified on the sets themselves. See ``sketches`` for the bounds.
    with one comparison each, and closes every bucket whose members are then all connected.
 5. The members of the other buckets meet in cells of bounded size, where Hamming distances rule out
    nearly all pairs and the rest are verified. A meeting emits fewer links than it has members.
+
+:func:`similar_pairs` needs every link, not just enough to connect each group, so it skips step 4.
 """
 
 import hashlib
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.arrays import bounds_of, mix, slices_of
 from landfall.llm.screening import recurring_entries
-from landfall.llm.sketches import ShingleSets, block_keys, spanning_links
+from landfall.llm.sketches import ShingleSets, block_keys, verified_links
 from landfall.llm.staging import IDENTITY, Save, identity, saved_steps, text_bytes
 from landfall.llm.texts import blocks, lists_of, readable
 from landfall.operators.graphs import connected_groups
@@ -44,6 +46,7 @@ _PROFILES = (
     "n_shingles long, fingerprint binary, shingles array<long>"
 )
 _KEYS = "key long, node long, band long, needed long, centrality long"
+_LINKS = "a long, b long, jaccard double"
 
 
 @dataclass(frozen=True)
@@ -92,17 +95,46 @@ def drop_near_duplicates(
     return distinct.join(firsts.distinct(), IDENTITY, "left_semi").select("row.*")
 
 
+def similar_pairs(
+    documents: DataFrame,
+    similarity: Similarity = Similarity(),
+    *,
+    doc_id: str = "doc_id",
+    text: str = "text",
+) -> DataFrame:
+    """The whole join: each link once, as ``doc_id``, a later ``other_id`` and their ``jaccard``.
+
+    Documents with equal sets are paired only with the first of them, which stands for all in its
+    further links. Texts are read as in :func:`near_duplicate_groups`. Use that where the groups are
+    all you need, since the links among near copies grow with the square of their number.
+    """
+    with saved_steps(documents.sparkSession) as save:
+        profiles = save(_profiled(documents, similarity, doc_id, text))
+        nodes = save(_distinct_sets(profiles))
+        seat = F.struct("key", F.lit(False).alias("in_majority"))
+        members = (
+            _postings(nodes, similarity.percent, save)
+            .groupBy("node", "band", "leader", F.col("node").alias("party"))
+            .agg(F.collect_list(seat).alias("buckets"))
+        )
+        guests = _visits(save(members), save).drop("party")
+        links = _meetings(guests, nodes, similarity.percent).distinct()
+        for end in ("a", "b"):
+            ids = nodes.select("node", "first.doc").toDF(end, f"{end}_id")
+            links = links.join(ids, end)
+
+        copies = profiles.join(nodes.select("fingerprint", "first"), "fingerprint")
+        copies = copies.where(F.col("first") != F.struct(*IDENTITY))
+        pairs = links.select(*_ordered("a_id", "b_id"), "jaccard").union(
+            copies.select(*_ordered("first.doc", "doc"), F.lit(1.0)).distinct()
+        )
+        return checkpoint(pairs.toDF("doc_id", "other_id", "jaccard"))
+
+
 def _groups(documents: DataFrame, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
     """Each row's identity and size, with the identity of the ``first`` document of its group."""
-    texts = documents.select(
-        *identity(doc_id, text),
-        F.col(doc_id).cast("long").alias("doc_id"),
-        readable(text).alias("text"),
-    )
-    suspects = _suspects(texts, similarity, text_bytes(documents, text) // _BYTES_PER_KEY)
     with saved_steps(documents.sparkSession) as save:
-        marked = texts.join(suspects.hint("shuffle_hash"), "doc", "left")
-        profiles = save(marked.mapInArrow(partial(_profiles, similarity), _PROFILES))
+        profiles = save(_profiled(documents, similarity, doc_id, text))
         nodes = save(_distinct_sets(profiles))
         roots = connected_groups(_links(nodes, similarity.percent, save))
 
@@ -115,6 +147,18 @@ def _groups(documents: DataFrame, similarity: Similarity, doc_id: str, text: str
         return checkpoint(linked.select(*columns).union(alone.select(*columns)))
 
 
+def _profiled(documents: DataFrame, similarity: Similarity, doc_id: str, text: str) -> DataFrame:
+    """The size of every row's set. Only a suspect gets the set itself and its fingerprint."""
+    texts = documents.select(
+        *identity(doc_id, text),
+        F.col(doc_id).cast("long").alias("doc_id"),
+        readable(text).alias("text"),
+    )
+    suspects = _suspects(texts, similarity, text_bytes(documents, text) // _BYTES_PER_KEY)
+    marked = texts.join(suspects.hint("shuffle_hash"), "doc", "left")
+    return marked.mapInArrow(partial(_profiles, similarity), _PROFILES)
+
+
 def _suspects(texts: DataFrame, similarity: Similarity, n_keys: int) -> DataFrame:
     """Each ``doc`` that shares enough keys to have a partner, and how many it shares."""
     entries = partial(_document_keys, similarity)
@@ -148,9 +192,8 @@ def _links(nodes: DataFrame, percent: int, save: Save) -> DataFrame:
     postings = save(_postings(nodes, percent, save))
     followers = save(_verified_followers(postings, sets, percent))
     members = save(_open_members(postings, followers, save))
-    meetings = _visits(members, save).join(sets, "node").groupBy("low", "high")
-    met = meetings.applyInArrow(lambda guests: _meet(guests, percent), "a long, b long")
-    return save(met.union(followers))
+    met = _meetings(_visits(members, save), nodes, percent)
+    return save(met.select("a", "b").union(followers))
 
 
 def _postings(nodes: DataFrame, percent: int, save: Save) -> DataFrame:
@@ -229,6 +272,12 @@ def _visits(members: DataFrame, save: Save) -> DataFrame:
     )
 
 
+def _meetings(visits: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
+    """The links that meetings find: all of them, unless each visitor has a ``party``."""
+    meetings = visits.join(nodes.select("node", "shingles"), "node").groupBy("low", "high")
+    return meetings.applyInArrow(lambda guests: _meet(guests, percent), _LINKS)
+
+
 def _ordered(one: str, other: str) -> list[Column]:
     return [F.least(one, other).alias("low"), F.greatest(one, other).alias("high")]
 
@@ -243,7 +292,6 @@ def _document_keys(similarity: Similarity, batch: pa.RecordBatch) -> Iterator[li
 def _profiles(
     similarity: Similarity, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The size of every document's set. Only a suspect gets the set itself and its fingerprint."""
     for block in (batch[rows] for batch in batches for rows in blocks(batch["text"])):
         sets = ShingleSets.of_texts(block["text"], similarity.n_words)
         sizes = sets.sizes()
@@ -285,8 +333,10 @@ def _node_keys(percent: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 def _meet(guests: pa.Table, percent: int) -> pa.Table:
     """Links between the two cells of a meeting, or within a cell that meets itself."""
-    sides = guests["node" if guests["low"][0] == guests["high"][0] else "cell"].to_numpy()
+    guests = guests.sort_by("node")
+    nodes = guests["node"].to_numpy()
     sets = ShingleSets.of_lists(guests["shingles"].combine_chunks())
-    pairs = list(spanning_links(sets, guests["party"].to_numpy(), sides, percent))
-    a, b = guests["node"].to_numpy()[np.array(pairs, np.int64).reshape(-1, 2).T]
-    return pa.table({"a": a, "b": b})
+    sides = nodes if guests["low"][0] == guests["high"][0] else guests["cell"].to_numpy()
+    parties = guests["party"].to_numpy() if "party" in guests.column_names else None
+    found = np.fromiter(verified_links(sets, sides, percent, parties), "i8, i8, f8")
+    return pa.table({"a": nodes[found["f0"]], "b": nodes[found["f1"]], "jaccard": found["f2"]})

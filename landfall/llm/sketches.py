@@ -102,22 +102,28 @@ def block_keys(sets: ShingleSets, percent: int) -> BlockKeys:
     return BlockKeys(keys, chosen[owners], bands[owners], needed.clip(1)[owners])
 
 
-def spanning_links(
-    sets: ShingleSets, groups: np.ndarray, sides: np.ndarray, percent: int
-) -> Iterator[tuple[int, int]]:
-    """Enough similar pairs from different ``sides`` to connect all that such pairs connect.
+def verified_links(
+    sets: ShingleSets, sides: np.ndarray, percent: int, parties: np.ndarray | None = None
+) -> Iterator[tuple[int, int, float]]:
+    """The similar pairs from different ``sides``, with their Jaccard similarity.
 
-    Sets with equal ``groups`` count as connected already.
+    With ``parties``, which say what is connected already, only pairs that connect more are sought.
     """
-    sizes, sketches, groups = sets.sizes(), folded_sketches(sets), groups.copy()
+    sizes, sketches = sets.sizes(), folded_sketches(sets)
+    groups = np.arange(len(sizes)) if parties is None else parties.copy()
     for one in range(1, len(sizes)):
         others = np.flatnonzero((groups[:one] != groups[one]) & (sides[:one] != sides[one]))
         distances = np.bitwise_count(sketches[others] ^ sketches[one]).sum(axis=1, dtype=np.int64)
         max_differences = (sizes[others] + sizes[one]) * (100 - percent) // (100 + percent)
         for other in others[distances <= max_differences].tolist():
-            if groups[other] != groups[one] and _are_similar(sets[one], sets[other], percent):
-                groups[groups == groups[other]] = groups[one]
-                yield other, one
+            if groups[other] == groups[one]:
+                continue
+            n_shared = len(np.intersect1d(sets[one], sets[other], assume_unique=True))
+            n_either = sizes[one] + sizes[other] - n_shared
+            if 100 * n_shared >= percent * n_either:
+                if parties is not None:
+                    groups[groups == groups[other]] = groups[one]
+                yield other, one, n_shared / n_either
 
 
 def folded_sketches(sets: ShingleSets) -> np.ndarray:
@@ -131,10 +137,5 @@ def folded_sketches(sets: ShingleSets) -> np.ndarray:
     return sketches.reshape(len(sizes), n_words)
 
 
-def _are_similar(one: np.ndarray, other: np.ndarray, percent: int) -> bool:
-    n_shared = len(np.intersect1d(one, other, assume_unique=True))
-    return 100 * n_shared >= percent * (len(one) + len(other) - n_shared)
-
-
 def _band(sizes: np.ndarray) -> np.ndarray:
     return np.searchsorted(1 << np.arange(32), sizes)

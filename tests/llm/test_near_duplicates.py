@@ -1,11 +1,17 @@
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
 
 from landfall.llm import near_duplicates
 from landfall.llm.arrays import bounds_of
-from landfall.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
+from landfall.llm.near_duplicates import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from landfall.llm.queries import near_duplicate_report
 from landfall.llm.sketches import ShingleSets, block_keys, folded_sketches
 from tests.llm import brute_force
@@ -61,6 +67,19 @@ def test_other_shingle_lengths_and_thresholds(spark):
     assert found == brute_force.near_duplicates(dict(enumerate(texts)), 2, 90)
 
 
+def test_the_join_has_every_link_between_different_texts_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_MEMBERS", 16)
+    texts = [edited(prose(seed % 2, 126 + seed % 13), seed, seed % 3) for seed in range(90)]
+    texts += [texts[0].upper(), None, ""]
+    sets = [frozenset(brute_force.shingles(text)) for text in texts]
+    firsts = sorted({sets.index(own) for own in sets if own})
+    expected = [(sets.index(own), n, 1.0) for n, own in enumerate(sets) if own and n not in firsts]
+    for one, other in combinations(firsts, 2):
+        if (jaccard := len(sets[one] & sets[other]) / len(sets[one] | sets[other])) >= 0.75:
+            expected.append((one, other, jaccard))
+    assert sorted(similar_pairs(documents(spark, texts)).collect()) == sorted(expected)
+
+
 def test_one_row_of_each_group_stays(spark):
     text, other = prose(1, 100), prose(2, 100)
     rows = [(9, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (3, other), (None, other)]
