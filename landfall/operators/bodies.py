@@ -4,11 +4,13 @@ Bodies held in the table are heavy, and are shuffled once at most. Bodies named
 nothing in a shuffle, and are dealt out freely.
 """
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import fits_broadcast, join_by_id, rows_with_ids, salts_per_key
-from landfall.runtime.sizes import Measured, measure
+from landfall.runtime.sizes import ROW_BYTES, SLOT_BYTES, Measured, measured_checkpoint
 from landfall.schemas import STRING
 
 # Links that land this much on average fill a Parquet file each, wherever they are unpacked.
@@ -17,10 +19,15 @@ FULL_FILE_BYTES = 32 * 2**20
 # Opening fewer small bodies than this is not worth a task and a file of their own.
 BODIES_PER_SHARE = 4000
 
-# Of bodies named by a path, about how many one task tests and how much it unpacks.
+# About how many bodies named by a path one task tests, and how much any task unpacks.
 _PATHS_PER_TASK = 1000
 TASK_BYTES = 512 * 2**20
 
+# A route is a response's id and the group that its body goes to.
+_ROUTE_BYTES = ROW_BYTES + 2 * SLOT_BYTES
+
+_DELIVERED_BYTES = "aggregate(files.n_bytes, 0L, (total, n) -> total + n)"
+
 
 def bodies_to_test(responses: DataFrame, ids: Measured) -> DataFrame:
     """The ``url``, ``status`` and ``content`` of the responses with the given ids."""
@@ -48,35 +55,49 @@ def bodies_to_unpack(
         spread = F.hash("response_id", "part")
         return parts.repartitionByRange(n_tasks, "datasource", spread).drop("part")
     if deliveries.most < FULL_FILE_BYTES:
-        return _gathered(bodies, deliveries)
+        return _gathered(bodies, deliveries, deliveries.total)
 
-    is_large = _delivered_bytes() >= FULL_FILE_BYTES
-    large = measure(deliveries.rows.where(is_large), range_of="response_id")
-    small = measure(deliveries.rows.where(~is_large), range_of="response_id")
+    is_large = F.expr(_DELIVERED_BYTES) >= FULL_FILE_BYTES
+    large, small = (
+        measured_checkpoint(deliveries.rows.where(side), "response_id", total_of=_DELIVERED_BYTES)
+        for side in (is_large, ~is_large)
+    )
     in_place = join_by_id(bodies, large, "response_id")
-    return in_place.unionByName(_gathered(bodies, small)) if small.n_rows else in_place
+    return in_place.unionByName(_gathered(bodies, small, small.total)) if small.n_rows else in_place
 
 
-def _gathered(responses: DataFrame, deliveries: Measured) -> DataFrame:
-    """Gather small bodies while they are still packed; else each task would write many tiny files.
+def _gathered(responses: DataFrame, deliveries: Measured, n_bytes: int) -> DataFrame:
+    """Group small bodies by datasource while packed; else each task would write many tiny files.
 
-    Where the deliveries are too many to broadcast, the join's own shuffle does that. Otherwise they
-    are grouped by datasource, and a dominant one is split by a salt where it has many bodies, and
-    by Spark's rebalancing where it has many bytes.
+    A dominant datasource is split by a salt. If the deliveries are too large to broadcast, only
+    their routes are, and they meet their bodies after the shuffle. If those are too many as well,
+    the join's shuffle has to be the only one, and each of its tasks writes to every datasource.
     """
-    bodies = join_by_id(responses, deliveries, "response_id")
-    if not fits_broadcast(deliveries):
-        return bodies
-    n_cores = bodies.sparkSession.sparkContext.defaultParallelism
-    n_shares = min(deliveries.n_rows // BODIES_PER_SHARE, 4 * n_cores)
-    n_salts = salts_per_key(deliveries.rows, ["datasource"], n_shares)
-    salted = bodies.withColumn("salt", F.pmod(F.hash("response_id"), n_salts))
-    return salted.hint("rebalance", "datasource", "salt").drop("salt")
+    if not fits_broadcast(routes := replace(deliveries, n_bytes=deliveries.n_rows * _ROUTE_BYTES)):
+        return join_by_id(responses, deliveries, "response_id")
+
+    n_cores = responses.sparkSession.sparkContext.defaultParallelism
+    n_shares = max(min(deliveries.n_rows // BODIES_PER_SHARE, 4 * n_cores), n_bytes // TASK_BYTES)
+    salt = F.pmod(F.hash("response_id"), salts_per_key(deliveries.rows, ["datasource"], n_shares))
+    route = F.xxhash64("datasource", salt).alias("route")
+    if fits_broadcast(deliveries):
+        bodies = join_by_id(responses, deliveries, "response_id")
+        return bodies.select("*", route).hint("rebalance", "route").drop("route")
+
+    details = deliveries.rows.select("response_id", route, F.struct("*").alias("delivery"))
+    return (
+        join_by_id(responses, routes.select("response_id", route), "response_id")
+        .unionByName(details, allowMissingColumns=True)
+        .repartition("route")
+        .groupBy("route", "response_id")
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in ("content", "delivery")))
+        .select("content", "delivery.*")
+    )
 
 
 def _in_parts(deliveries: DataFrame, task_bytes: int) -> DataFrame:
     """Share the files of a large archive among several rows."""
-    n_parts = F.least(F.floor(_delivered_bytes() / task_bytes) + 1, F.array_size("files"))
+    n_parts = F.least(F.floor(F.expr(_DELIVERED_BYTES) / task_bytes) + 1, F.array_size("files"))
     return (
         deliveries.withColumn("n_parts", n_parts)
         .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
@@ -85,10 +106,6 @@ def _in_parts(deliveries: DataFrame, task_bytes: int) -> DataFrame:
     )
 
 
-def _delivered_bytes() -> Column:
-    return F.aggregate("files.n_bytes", F.lit(0).cast("long"), lambda total, n: total + n)
-
-
 def _names_files(responses: DataFrame) -> bool:
     return responses.schema["content"].dataType == STRING
 

@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from landfall.operators.bodies import BODIES_PER_SHARE, FULL_FILE_BYTES
+from landfall.operators.joins import BROADCAST_LIMIT
 from landfall.operators.landing import LandingRules, plan_landing
 from landfall.operators.rejects import RejectedInput
 from landfall.operators.skip import queued_links, unrecorded_links
@@ -33,6 +34,7 @@ from tests.support import (
     page,
     plan_of,
     response,
+    settings,
     shuffles_of,
     stored_object,
     values,
@@ -162,13 +164,24 @@ def test_bodies_are_shuffled_once_even_if_nothing_can_be_broadcast(spark, tables
     assert bytes_by_key(chunks, "member") == {f"{size}.csv": b"x" * size for size in (1, 2, 3)}
 
 
+def test_bodies_are_shuffled_once_if_only_their_routes_can_be_broadcast(spark, tables, as_if_large):
+    with settings(spark, {BROADCAST_LIMIT: "100"}):
+        chunks = chunks_to_land(spark, tables, [1, 2, 3])
+    [shuffle] = shuffles_of(chunks, "content")
+    assert shuffle.startswith("Exchange hashpartitioning(route")
+    assert bytes_by_key(chunks, "member") == {f"{size}.csv": b"x" * size for size in (1, 2, 3)}
+
+
 def test_only_a_dominant_datasource_is_written_by_several_tasks(spark, tables, out, as_if_large):
     urls = {n: f"https://x.example/{n}.csv" for n in range(8 * BODIES_PER_SHARE)}
     data_dir = tables(
         link_queue=[link(n, urls[n], datasource="hot" if n % 20 else "rare") for n in urls],
         downloads=[response(n, urls[n], b"") for n in urls],
     )
-    assert run_ingest(spark, data_dir, Locations.below(out), MAY).store.keys().count() == len(urls)
+    # The routes fit this limit, and nothing wider does.
+    with settings(spark, {BROADCAST_LIMIT: str(32 * len(urls))}):
+        lake = run_ingest(spark, data_dir, Locations.below(out), MAY)
+    assert lake.store.keys().count() == len(urls)
     n_files = Counter(file.parent.name for file in Path(out, "bronze").rglob("*.parquet"))
     assert n_files["folder=hot"] >= 4 and n_files["folder=rare"] == 1
 
