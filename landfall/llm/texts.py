@@ -36,9 +36,12 @@ def map_texts(
 ) -> Column:
     """A column of what ``function`` makes of the :func:`readable` texts, a block at a time."""
 
-    def apply(*columns: pa.Array) -> pa.Array:
-        parts = blocks(columns[0], block_bytes)
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for rows in blocks(columns[0], block_bytes):
+                yield function(*(column[rows] for column in columns))
+            pa.default_memory_pool().release_unused()
 
     # The mark keeps the optimizer from running the function again for a filter on its result.
     return F.arrow_udf(apply, result_type).asNondeterministic()(readable(text), *along_with)
