@@ -47,13 +47,23 @@ def saved_steps(spark: SparkSession) -> Iterator[Save]:
     numbers = count()
 
     def save(rows: DataFrame) -> DataFrame:
-        path, before = f"{folder}/{next(numbers)}", spark.conf.get(_FREE_SHUFFLE_FILES)
-        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
-        try:
+        path = f"{folder}/{next(numbers)}"
+        with _freeing_shuffle_files(spark):
             rows.write.option("parquet.enable.dictionary", "false").parquet(path)
-        finally:
-            spark.conf.set(_FREE_SHUFFLE_FILES, before)
         return spark.read.schema(rows.schema).parquet(path)
 
     with staging_folder(spark) as folder:
         yield save
+
+
+@contextmanager
+def _freeing_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Only whoever switches the setting on switches it off, so concurrent jobs leave no trace."""
+    was_on = spark.conf.get(_FREE_SHUFFLE_FILES) == "true"
+    if not was_on:
+        spark.conf.set(_FREE_SHUFFLE_FILES, "true")
+    try:
+        yield
+    finally:
+        if not was_on:
+            spark.conf.set(_FREE_SHUFFLE_FILES, "false")

@@ -4,6 +4,7 @@ import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 ODD_TEXTS = [
@@ -41,6 +42,18 @@ def documents(spark, texts):
     return spark.createDataFrame(pa.table(columns, schema=schema))
 
 
+def failing_once(rows):
+    """The same rows, but every task that reads them is lost on its first attempt."""
+
+    @F.udf("boolean")
+    def on_second_attempt(_):
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("made-up loss of a task")
+        return True
+
+    return rows.where(on_second_attempt("doc_id"))
+
+
 def with_clashing_columns(rows, *more):
     return rows.select("*", *(F.lit(name).alias(name) for name in [*CLASHING, *more]))
 

@@ -8,12 +8,15 @@ from landfall.llm import screening
 from landfall.llm.queries import repeat_report
 from landfall.llm.repeats import remove_repeats
 from landfall.llm.suffix_array import common_prefixes, suffix_array
+from landfall.runtime.folders import Folder
+from landfall.runtime.workspace import shared_root
 from tests.llm import brute_force
 from tests.llm.support import (
     ODD_TEXTS,
     by_id,
     documents,
     edited,
+    failing_once,
     keeps_clashing_columns,
     prose,
     sample_texts,
@@ -66,6 +69,15 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
     assert all(row.repeats.kept == (row.text.encode() if row.doc_id == 5 else b"") for row in found)
 
 
+def test_lost_tasks_change_nothing_and_no_step_is_left_behind(spark):
+    texts = [edited(prose(seed % 3, 80), seed, 1) for seed in range(12)]
+    shared = Folder(spark, f"{shared_root(spark)}/landfall")
+    rows = remove_repeats(failing_once(documents(spark, texts))).collect()
+    found = {row.doc_id: (row.repeats.spans, row.repeats.kept) for row in rows}
+    assert found == brute_force.without_repeats(dict(enumerate(texts)), 100)
+    assert shared.last_match("staging-*") is None
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
