@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from landfall.functions.names import DATA_MEMBER
 from landfall.operators.archives import PLAIN, verify_members
-from landfall.operators.joins import rows_with_ids
+from landfall.operators.joins import lookup, rows_with_ids
 from landfall.operators.responses import latest_response_ids
 from landfall.plans import archives, csv_files, discovery, downloads, ledger_reports, queue
 from landfall.sources.current import current_objects
@@ -64,3 +64,22 @@ def test_asking_for_the_stored_keys_reads_no_body(spark, sample_dir):
 def test_the_preview_does_not_sort_the_ledger(spark, sample_dir):
     plan = plan_of(ledger_reports.ledger_preview(spark, sample_dir))
     assert "TakeOrderedAndProject" in plan and "Exchange" not in plan
+
+
+def test_discovered_links_are_read_from_their_own_folder_of_the_findings(spark, sample_dir):
+    plan = plan_of(discovery.discover_links(spark, sample_dir))
+    assert plan.count("FileScan") == 1 and "PartitionFilters: [isnull(reason" in plan
+
+
+def test_recorded_names_are_gathered_only_for_urls_with_new_links(spark, sample_dir, monkeypatch):
+    tables = []
+
+    def noting_the_table(rows, table, *args, **options):
+        tables.append(table)
+        return lookup(rows, table, *args, **options)
+
+    monkeypatch.setattr(queue, "lookup", noting_the_table)
+    renamed = queue.renamed_links(spark, sample_dir)
+    [gathered] = tables
+    assert plan_of(gathered).count("FileScan") == 1
+    assert gathered.count() == renamed.select("url").distinct().count()
