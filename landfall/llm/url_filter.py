@@ -74,9 +74,10 @@ def judge_urls(
     host's ``bad_share`` and its lower bound ``least_bad_share``, and the ``verdict``: the rule's,
     or else ``block`` if the bound exceeds ``max_bad_share``, or else ``allow``.
 
-    Of equally long rules the first listed wins. A url that is null or lacks ``://`` has an empty
-    host and path. Repeated pages are judged alike, and repeated outcomes each count. Without any
-    outcome only the rules block.
+    The rules become one expression, which suits up to some hundreds of them, and of equally long
+    ones the first listed wins. A url that is null or lacks ``://`` has an empty host and path.
+    Repeated pages are judged alike, and repeated outcomes each count. Without any outcome only the
+    rules block.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("is_bad"))
     reputations = host_reputations(
