@@ -1,20 +1,32 @@
-"""Two interpolated Kneser-Ney bigram models that back off to counts they share.
+"""Interpolated Kneser-Ney bigram models of several classes, which back off to counts they share.
 
 For each class, a pair's discounted count backs off to how many different tokens the second one
-follows in that class, and that to how many it follows in either class. An expression that one class
-has rarely or never seen thus borrows its probability from the other, instead of getting a floor.
+follows in that class, and that to how many it follows in any class. An expression that one class
+has rarely or never seen thus borrows its probability from the others, instead of getting a floor.
+
+The models are tables, so they may be of any size.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from landfall.operators.joins import lookup
+from landfall.runtime.sizes import Measured, measured_checkpoint
+
+PAIR = ["first", "second"]
 
 
 @dataclass(frozen=True)
 class BigramModel:
-    """``P(second | first)`` is the pair's ``direct`` share plus ``backoff[first] * lower[second]``.
+    """One class's model as arrays, for numbered tokens.
 
-    ``pairs`` holds ``first * n_tokens + second`` in order, for the pairs that have a share.
+    ``pairs`` holds ``first * n_tokens + second`` in order, and ``direct`` the share of each.
     """
 
     pairs: np.ndarray
@@ -30,33 +42,91 @@ class BigramModel:
         return np.log(direct + self.backoff[firsts] * self.lower[seconds])
 
 
-def class_models(
-    firsts: np.ndarray,
-    seconds: np.ndarray,
-    counts: list[np.ndarray],
-    n_tokens: int,
-    discount: float,
-) -> list[BigramModel]:
-    """A model for each class, from how often it has each of the distinct pairs."""
-    pairs = firsts * n_tokens + seconds
-    order = np.argsort(pairs)
-    shared = (np.bincount(seconds, minlength=n_tokens) + 1) / (len(pairs) + n_tokens)
-    models = []
-    for own in counts:
-        continuations = np.bincount(seconds, own > 0, n_tokens)
-        kept, [freed] = _discounted(continuations, np.zeros(n_tokens, np.int64), 1, discount)
-        direct, backoff = _discounted(own, firsts, n_tokens, discount)
-        # A last pair beyond all others gives every search a place to end.
-        listed = np.append(pairs[order], n_tokens**2), np.append(direct[order], 0)
-        models.append(BigramModel(*listed, backoff, kept + freed * shared))
-    return models
-
-
-def _discounted(
-    counts: np.ndarray, contexts: np.ndarray, n_contexts: int, discount: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each count's share of its context after the discount, and what each context has left over."""
-    totals = np.bincount(contexts, counts, n_contexts)
-    n_seen = np.bincount(contexts, counts > 0, n_contexts)
-    shares = (counts - discount).clip(0) / totals.clip(1)[contexts]
-    return shares, np.where(totals > 0, discount * n_seen / totals.clip(1), 1)
+@dataclass(frozen=True)
+class ClassModels:
+    """``P(second | first) = kept / total(first) + backoff(first) * lower(second)``.
+
+    ``pairs`` has the discounted count ``kept`` of each pair seen, and ``tokens`` the other three
+    for each ``token``. All four are structs with a field for each of the ``classes``.
+    """
+
+    classes: Sequence[str]
+    tokens: Measured
+    pairs: Measured
+
+    def with_log_probabilities(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+        """Give rows with a ``first`` and a ``second`` token a struct ``log_p``, by joins."""
+        contexts = self.tokens.select(F.col("token").alias("first"), "total", "backoff")
+        followers = self.tokens.select(F.col("token").alias("second"), "lower")
+        joined = rows
+        for table, keys in ((contexts, ["first"]), (followers, ["second"]), (self.pairs, PAIR)):
+            joined = lookup(joined, table, keys, spread_by=spread_by)
+        formula = "ln(zeroifnull(kept.{0}) / total.{0} + backoff.{0} * lower.{0}) AS {0}"
+        log_p = F.struct(*(F.expr(formula.format(name)) for name in self.classes))
+        return joined.select(*rows.columns, log_p.alias("log_p"))
+
+    def as_arrays(self, numbered: pa.Array) -> list[BigramModel]:
+        """Collect each class's model, with all tokens in the given order. Check the size first."""
+        tokens, pairs = self.tokens.rows.toArrow(), self.pairs.rows.toArrow()
+        tokens = tokens.take(pc.index_in(numbered, tokens["token"].cast(numbered.type)))
+        firsts, seconds = (
+            pc.index_in(pairs[end].cast(numbered.type), numbered).to_numpy().astype(np.int64)
+            for end in PAIR
+        )
+        codes = firsts * len(numbered) + seconds
+        order = np.argsort(codes)
+
+        def model(name: str) -> BigramModel:
+            kept, total, backoff, lower = (
+                pc.struct_field(column, name).to_numpy()
+                for column in (pairs["kept"], tokens["total"], tokens["backoff"], tokens["lower"])
+            )
+            # A last pair beyond all others gives every search a place to end.
+            direct = np.append((kept / total[firsts])[order], 0)
+            return BigramModel(np.append(codes[order], len(numbered) ** 2), direct, backoff, lower)
+
+        return [model(name) for name in self.classes]
+
+
+def class_models(counts: DataFrame, tokens: DataFrame, discount: float) -> ClassModels:
+    """Estimate the models over every ``token`` of ``tokens``.
+
+    ``counts`` has each distinct ``first`` and ``second`` once, and a column named after each class
+    that says how often the class has that pair.
+    """
+    classes = [name for name in counts.columns if name not in PAIR]
+
+    def by_class(formula: str, alias: str) -> Column:
+        fields = (F.expr(formula.format(c=name, d=f"{discount}D")).alias(name) for name in classes)
+        return F.struct(*fields).alias(alias)
+
+    pairs = measured_checkpoint(counts.select("*", by_class("greatest({c} - {d}, 0)", "kept")))
+    uses = pairs.rows.select(F.posexplode(F.array(*PAIR)).alias("side", "token"), *classes)
+    seen = measured_checkpoint(
+        uses.unionByName(tokens, allowMissingColumns=True)
+        .groupBy("token")
+        .agg(
+            by_class("sum(if(side = 0, {c}, 0))", "total"),
+            by_class("count_if(side = 0 AND {c} > 0)", "n_after"),
+            by_class("count_if(side = 1 AND {c} > 0)", "n_before"),
+            F.expr("1 + count_if(side = 1) AS n_shared"),
+        )
+    )
+    sums = F.struct(
+        by_class("sum(n_before.{c})", "n_pairs"),
+        by_class("count_if(n_before.{c} > 0)", "n_tokens"),
+        F.sum("n_shared").alias("n_shared"),
+    )
+    lower = (
+        "greatest(n_before.{c} - {d}, 0) / greatest(whole.n_pairs.{c}, 1) + n_shared"
+        " / whole.n_shared * coalesce({d} * try_divide(whole.n_tokens.{c}, whole.n_pairs.{c}), 1)"
+    )
+    estimates = seen.rows.withColumn("whole", seen.rows.select(sums).scalar()).select(
+        "token",
+        by_class("greatest(total.{c}, 1)", "total"),
+        by_class("coalesce({d} * try_divide(n_after.{c}, total.{c}), 1)", "backoff"),
+        by_class(lower, "lower"),
+    )
+    # The estimates take the place of as many counts, so the same bounds hold.
+    measured = Measured(estimates, seen.n_rows, seen.n_bytes)
+    return ClassModels(classes, measured, pairs.select(*PAIR, "kept"))

@@ -23,7 +23,7 @@ from landfall.llm.quality import QualityRules, repetition_measures
 from landfall.llm.repeats import remove_repeats
 from landfall.llm.secret_scan import CORE_RULES, secret_spans
 from landfall.llm.tables import corpus_table, read_documents
-from landfall.llm.toxicity import toxicity_score, train_toxicity
+from landfall.llm.toxicity import score_toxicity, train_toxicity
 from landfall.llm.url_filter import UrlRule, judge_urls, url_path
 from landfall.operators.joins import join_by_id, lookup
 from landfall.runtime.sizes import measured_checkpoint
@@ -144,8 +144,9 @@ def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = corpus_table(spark, data_dir, "labels").where(~held_out)
     labels = labels.select("doc_id", (F.col("toxic") == 1).alias("is_toxic"))
     labelled = join_by_id(documents, measured_checkpoint(labels, range_of="doc_id"), "doc_id")
-    score = toxicity_score("text", train_toxicity(labelled))
-    scored = documents.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    scored = score_toxicity(documents, train_toxicity(labelled)).select(
+        "doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score")
+    )
     return scored.withColumn("predicted", (F.col("score") >= TOXICITY_THRESHOLD).cast("int"))
 
 

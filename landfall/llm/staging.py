@@ -7,6 +7,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landfall.llm.texts import readable
+from landfall.operators.joins import lookup
 from landfall.runtime.workspace import staging_folder
 
 IDENTITY = ["doc", "version"]
@@ -26,6 +28,17 @@ def identity(doc_id: str, text: str) -> list[Column]:
     return [doc.alias("doc"), F.xxhash64(text).alias("version")]
 
 
+def text_digest(text: Column | str) -> Column:
+    """A ``digest`` that stands for a text in narrow rows."""
+    return F.unhex(F.sha2(readable(text), 256)).alias("digest")
+
+
+def with_results(documents: DataFrame, text: str, results: DataFrame) -> DataFrame:
+    """Each document as a struct ``row``, beside what ``results`` holds for its text's digest."""
+    rows = documents.select(F.struct("*").alias("row"), text_digest(text))
+    return lookup(rows, results, ["digest"], spread_by=[F.col("row").cast("string")]).drop("digest")
+
+
 def text_bytes(documents: DataFrame, text: str) -> int:
     """The length of all texts together, from which a job works out into how many parts to cut."""
     return documents.select(F.sum(F.octet_length(text))).first()[0] or 0

@@ -5,11 +5,12 @@ words in many, and chance differences between the models on all the other words
 only words whose use differs significantly between the classes are tokens of their own. The rest
 share one token, which amounts to giving them one distribution in both models.
 
-Training counts every labelled text. Only the counts of token pairs are collected and sent on to the
-tasks, and there are at most ``(vocabulary_size + 2) ** 2`` of those.
+Training counts every labelled text and keeps every such word and every pair of tokens, so the model
+grows with the corpus. While its measured size is within the broadcast limit it goes to the tasks
+and no text is shuffled. Beyond that, the texts' pairs are joined with its tables, for equal scores.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -21,98 +22,87 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.calibration import Calibration, calibrate
-from landfall.llm.kneser_ney import BigramModel, class_models
-from landfall.llm.staging import saved_steps
-from landfall.llm.texts import NOT_ALPHANUMERIC, TextBlock, Words, blocks, map_texts, readable
+from landfall.llm.kneser_ney import PAIR, BigramModel, ClassModels, class_models
+from landfall.llm.staging import Save, saved_steps, text_digest, with_results
+from landfall.llm.texts import (
+    BLOCK_BYTES,
+    NOT_ALPHANUMERIC,
+    TextBlock,
+    Words,
+    blocks,
+    map_texts,
+    readable,
+)
+from landfall.operators.joins import fits_broadcast, lookup
+from landfall.runtime.sizes import Measured, measured_checkpoint
 
 _COUNT_BYTES = 2**22
 
-# The token before a text, the token of all undistinctive words, and that of the first other word.
-_BEGIN, _COMMON, _FIRST_WORD = range(3)
+# The token before a text and the token of all undistinctive words, which no word can spell.
+_MARKERS = (b"^", b"*")
+_BEGIN, _COMMON = range(len(_MARKERS))
 
 # Calibration sees the evidence rounded to so many digits, which bounds what it collects.
 _EVIDENCE_DIGITS = 3
 
-_WORD_COUNTS = "word binary, n_toxic long, n_ordinary long"
-_PAIR_COUNTS = "first long, second long, n_toxic long, n_ordinary long"
+_CLASSES = ["toxic", "ordinary"]
+_WORD_COUNTS = "token binary, toxic long, ordinary long"
+_PAIR_COUNTS = "first binary, second binary, toxic long, ordinary long"
+_TEXT_PAIRS = "digest binary, first binary, second binary, n long"
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A trained scorer. Called with an Arrow array of texts, it gives the score of each."""
+    """Each word that is a ``token`` of its own, the two language models, and their calibration."""
 
-    vocabulary: pa.Array
-    toxic: BigramModel
-    ordinary: BigramModel
+    vocabulary: Measured
+    language: ClassModels
     calibration: Calibration
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        evidence = self.evidence(texts).to_numpy(zero_copy_only=False)
-        return pa.array(np.nan_to_num(self.calibration(evidence), nan=0.0))
 
-    def evidence(self, texts: pa.Array) -> pa.Array:
-        """How much likelier the toxic model finds a text, in nats per word; null without words."""
-        words = _words(texts)
-        codes, firsts, seconds = _token_pairs(words, self.vocabulary)
-        toxic = self.toxic.log_probabilities(firsts, seconds)
-        ordinary = self.ordinary.log_probabilities(firsts, seconds)
-        totals = np.bincount(words.owners(), (toxic - ordinary)[codes], len(texts))
-        return pa.array(totals / words.per_text().clip(1), mask=words.per_text() == 0)
+def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """Give each row the probability ``toxicity`` that its whole text, of any length, is toxic.
 
-
-def toxicity_score(text: Column | str, model: ToxicityModel) -> Column:
-    """The probability that a whole text is toxic; zero for one that is null or has no words.
-
-    Nothing but the text enters a score, so repeated texts score alike.
+    A column of that name is replaced and all others are kept. A text that is null or has no words
+    scores zero. Nothing but the text enters a score, so repeated texts score alike.
     """
-    return map_texts(text, model, "double")
+    margin = model.calibration.slope * F.col("evidence") + model.calibration.intercept
+    scored = F.col("row").withField("toxicity", F.zeroifnull(0.5 * (1 + F.tanh(0.5 * margin))))
+    return _with_evidence(documents, model, text).select(scored.alias("row")).select("row.*")
 
 
 def train_toxicity(
-    labelled: DataFrame,
-    *,
-    vocabulary_size: int = 2000,
-    min_significance: float = 20.0,
-    discount: float = 0.75,
+    labelled: DataFrame, *, min_significance: float = 20.0, discount: float = 0.75
 ) -> ToxicityModel:
     """Train on all rows that have a ``text`` and whose label ``is_toxic`` is not null.
 
-    The vocabulary is the words with the highest G-statistic between the classes, counted by texts,
-    if that reaches ``min_significance``. Repeated rows each count. If no word qualifies, all texts
-    with words score the share of toxic labels, or one half if there are no labels either.
+    The vocabulary is every word whose G-statistic between the classes, counted by texts, reaches
+    ``min_significance``. Repeated rows each count. If no word qualifies, all texts with words score
+    the share of toxic labels, or one half if there are no labels either.
     """
-    with saved_steps(labelled.sparkSession) as save:
+    spark = labelled.sparkSession
+    markers = spark.range(1, numPartitions=1).select(F.explode(F.array(*map(F.lit, _MARKERS))))
+    with saved_steps(spark) as save:
         examples = labelled.select(readable("text").alias("text"), "is_toxic")
         examples = save(examples.where("is_toxic IS NOT NULL"))
-        vocabulary = _vocabulary(examples, vocabulary_size, min_significance)
-        counts = (
-            examples.mapInArrow(partial(_pair_counts, vocabulary), _PAIR_COUNTS)
-            .groupBy("first", "second")
-            .sum("n_toxic", "n_ordinary")
-            .toArrow()
-        )
-        firsts, seconds, *by_class = (column.to_numpy() for column in counts.columns)
-        models = class_models(firsts, seconds, by_class, _FIRST_WORD + len(vocabulary), discount)
-        model = ToxicityModel(vocabulary, *models, Calibration(slope=1, intercept=0))
+        vocabulary = measured_checkpoint(_telling_words(examples, min_significance))
+        counts = _class_counts(examples, vocabulary, save)
+        language = class_models(counts, vocabulary.rows.union(markers), discount)
+        model = ToxicityModel(vocabulary, language, Calibration(slope=1, intercept=0))
         return replace(model, calibration=_calibration(examples, model))
 
 
-def _vocabulary(examples: DataFrame, size: int, min_significance: float) -> pa.Array:
+def _telling_words(examples: DataFrame, min_significance: float) -> DataFrame:
     all_toxic, all_texts = examples.select(F.count_if("is_toxic"), F.count("*")).first()
-    counts = examples.mapInArrow(_word_counts, _WORD_COUNTS).groupBy("word")
-    toxic, ordinary = F.sum("n_toxic"), F.sum("n_ordinary")
+    counts = examples.mapInArrow(_word_counts, _WORD_COUNTS).groupBy("token")
+    toxic, ordinary = map(F.sum, _CLASSES)
     statistic = 2 * (
         _log_likelihood(toxic, ordinary)
         + _log_likelihood(all_toxic - toxic, all_texts - all_toxic - ordinary)
         - _log_likelihood(F.lit(all_toxic), F.lit(all_texts - all_toxic))
     )
-    chosen = (
-        counts.agg(statistic.alias("significance"))
-        .where(F.col("significance") >= min_significance)
-        .orderBy(F.desc("significance"), "word")
-        .limit(size)
-    )
-    return pa.array([bytes(row.word) for row in chosen.collect()], pa.large_binary())
+    judged = counts.agg(statistic.alias("significance"))
+    return judged.where(F.col("significance") >= min_significance).select("token")
 
 
 def _log_likelihood(one: Column, other: Column) -> Column:
@@ -121,55 +111,141 @@ def _log_likelihood(one: Column, other: Column) -> Column:
     return terms[0] + terms[1]
 
 
+def _class_counts(examples: DataFrame, vocabulary: Measured, save: Save) -> DataFrame:
+    """How often each class has each pair of tokens."""
+    tokens = _numbered(vocabulary) if fits_broadcast(vocabulary) else None
+    counts = _summed(examples.mapInArrow(partial(_pair_counts, tokens), _PAIR_COUNTS), _CLASSES)
+    return _as_tokens(counts, _CLASSES, vocabulary, save) if tokens is None else counts
+
+
+def _with_evidence(documents: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
+    """Each ``row`` with how much likelier the toxic model finds its text, in nats per word."""
+    language = model.language
+    n_bytes = language.tokens.n_bytes + language.pairs.n_bytes
+    if fits_broadcast(replace(language.pairs, n_bytes=n_bytes)):
+        tokens = _numbered(model.vocabulary)
+        weigh = partial(_evidence, tokens, *language.as_arrays(tokens))
+        # Each block hashes the tokens anew, which must not cost more than its own words do.
+        evidence = map_texts(text, weigh, "double", max(BLOCK_BYTES, tokens.nbytes))
+        return documents.select(F.struct("*").alias("row"), evidence.alias("evidence"))
+
+    with saved_steps(documents.sparkSession) as save:
+        texts = documents.select(text_digest(text), readable(text).alias("text"))
+        word_pairs = texts.mapInArrow(_text_pairs, _TEXT_PAIRS)
+        pairs = save(_as_tokens(word_pairs, ["n"], model.vocabulary, save))
+        weighed = language.with_log_probabilities(pairs, ["digest"]).groupBy("digest")
+        evidence = F.expr("sum(n * (log_p.toxic - log_p.ordinary)) / sum(n) AS evidence")
+        return with_results(documents, text, weighed.agg(evidence))
+
+
+def _as_tokens(
+    pairs: DataFrame, counts: Sequence[str], vocabulary: Measured, save: Save
+) -> DataFrame:
+    """Counts of word pairs as counts of token pairs, by joins that spread the frequent words."""
+    for end in PAIR:
+        known = vocabulary.select(F.col("token").alias(end), F.lit(True).alias("is_known"))
+        joined = lookup(save(pairs), known, [end], spread_by=pairs.columns)
+        stays = F.col("is_known") | (F.col(end) == F.lit(_MARKERS[_BEGIN]))
+        token = F.when(stays, F.col(end)).otherwise(F.lit(_MARKERS[_COMMON]))
+        pairs = _summed(joined.withColumn(end, token).select(pairs.columns), counts)
+    return pairs
+
+
+def _summed(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
+    keys = [name for name in rows.columns if name not in counts]
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+
+
 def _calibration(examples: DataFrame, model: ToxicityModel) -> Calibration:
-    evidence = F.round(map_texts("text", model.evidence, "double"), _EVIDENCE_DIGITS)
-    scored = examples.select(evidence.alias("evidence"), "is_toxic").dropna()
+    evidence = F.round("evidence", _EVIDENCE_DIGITS).alias("evidence")
+    scored = _with_evidence(examples, model, "text").select(evidence, "row.is_toxic").dropna()
     histogram = scored.groupBy("evidence", "is_toxic").count().toArrow()
     histogram = histogram.sort_by([("evidence", "ascending"), ("is_toxic", "ascending")])
     return calibrate(*(column.to_numpy() for column in histogram.columns))
 
 
+def _numbered(vocabulary: Measured) -> pa.Array:
+    return _after_markers(vocabulary.rows.toArrow()["token"].combine_chunks())
+
+
+def _after_markers(words: pa.Array) -> pa.Array:
+    return pa.concat_arrays([pa.array(_MARKERS, pa.large_binary()), words.cast(pa.large_binary())])
+
+
 def _words(texts: pa.Array) -> Words:
     return TextBlock.of(pc.utf8_lower(texts)).words(NOT_ALPHANUMERIC)
 
 
-def _token_pairs(words: Words, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _token_pairs(words: Words, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each word the number of the pair that it ends, and the two tokens of each such pair."""
-    places = pc.index_in(words.strings(), vocabulary).fill_null(_COMMON - _FIRST_WORD)
-    tokens = places.to_numpy().astype(np.int64) + _FIRST_WORD
-    before = np.append(_BEGIN, tokens)
+    numbers = pc.index_in(words.strings(), tokens).fill_null(_COMMON).to_numpy().astype(np.int64)
+    before = np.append(_BEGIN, numbers)
     before[words.bounds] = _BEGIN
-    n_tokens = _FIRST_WORD + len(vocabulary)
-    codes, pairs = pd.factorize(before[:-1] * n_tokens + tokens)
-    return codes, *np.divmod(pairs, n_tokens)
+    codes, pairs = pd.factorize(before[:-1] * len(tokens) + numbers)
+    return codes, *np.divmod(pairs, len(tokens))
+
+
+def _spelled_pairs(words: Words, tokens: pa.Array | None) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """:func:`_token_pairs` with the tokens spelled out. Without ``tokens``, every word is one."""
+    tokens = _after_markers(words.strings().unique()) if tokens is None else tokens
+    codes, *ends = _token_pairs(words, tokens)
+    return codes, dict(zip(PAIR, map(tokens.take, ends)))
+
+
+def _evidence(
+    tokens: pa.Array, toxic: BigramModel, ordinary: BigramModel, texts: pa.Array
+) -> pa.Array:
+    words = _words(texts)
+    codes, *ends = _token_pairs(words, tokens)
+    ratios = toxic.log_probabilities(*ends) - ordinary.log_probabilities(*ends)
+    totals = np.bincount(words.owners(), ratios[codes], len(texts))
+    return pa.array(totals / words.per_text().clip(1), mask=words.per_text() == 0)
 
 
-def _labelled_words(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarray]]:
+def _worded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for block in (batch[rows] for batch in batches for rows in blocks(batch["text"], _COUNT_BYTES)):
-        yield _words(block["text"]), block["is_toxic"].to_numpy(zero_copy_only=False)
+        yield block, _words(block["text"])
 
 
-def _by_class(codes: np.ndarray, is_toxic: np.ndarray, n_codes: int) -> dict[str, np.ndarray]:
+def _by_class(
+    block: pa.RecordBatch, texts: np.ndarray, codes: np.ndarray, n_codes: int
+) -> dict[str, np.ndarray]:
+    is_toxic = block["is_toxic"].to_numpy(zero_copy_only=False)[texts]
     return {
-        "n_toxic": np.bincount(codes[is_toxic], minlength=n_codes),
-        "n_ordinary": np.bincount(codes[~is_toxic], minlength=n_codes),
+        "toxic": np.bincount(codes[is_toxic], minlength=n_codes),
+        "ordinary": np.bincount(codes[~is_toxic], minlength=n_codes),
     }
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many texts of each class a block has each word."""
-    for words, is_toxic in _labelled_words(batches):
+    for block, words in _worded_blocks(batches):
         coded = words.strings().dictionary_encode()
         distinct = pd.unique((words.owners() << 32) + coded.indices.to_numpy())
-        texts, codes = np.divmod(distinct, 2**32)
-        counts = _by_class(codes, is_toxic[texts], len(coded.dictionary))
-        yield pa.record_batch({"word": coded.dictionary.cast(pa.binary()), **counts})
+        counts = _by_class(block, *np.divmod(distinct, 2**32), len(coded.dictionary))
+        yield _batch(token=coded.dictionary, **counts)
 
 
 def _pair_counts(
-    vocabulary: pa.Array, batches: Iterator[pa.RecordBatch]
+    tokens: pa.Array | None, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for words, is_toxic in _labelled_words(batches):
-        codes, firsts, seconds = _token_pairs(words, vocabulary)
-        counts = _by_class(codes, is_toxic[words.owners()], len(firsts))
-        yield pa.record_batch({"first": firsts, "second": seconds, **counts})
+    """How often each class has each pair in a block."""
+    for block, words in _worded_blocks(batches):
+        codes, pairs = _spelled_pairs(words, tokens)
+        yield _batch(**pairs, **_by_class(block, words.owners(), codes, len(pairs["first"])))
+
+
+def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text has each pair of words."""
+    for block, words in _worded_blocks(batches):
+        codes, pairs = _spelled_pairs(words, None)
+        distinct, counts = np.unique((words.owners() << 32) + codes, return_counts=True)
+        texts, codes = np.divmod(distinct, 2**32)
+        ends = {end: spelled.take(codes) for end, spelled in pairs.items()}
+        yield _batch(digest=block["digest"].take(texts), **ends, n=counts)
+
+
+def _batch(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Counts as they are, and words in the Arrow type that Spark expects."""
+    arrays = [c.cast(pa.binary()) if isinstance(c, pa.Array) else c for c in columns.values()]
+    return pa.record_batch(arrays, list(columns))

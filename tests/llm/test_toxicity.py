@@ -8,8 +8,17 @@ import pytest
 
 from landfall.llm.kneser_ney import class_models
 from landfall.llm.queries import toxicity_report
-from landfall.llm.toxicity import toxicity_score, train_toxicity
-from tests.llm.support import ODD_TEXTS, by_id, column_of, prose, table_rows
+from landfall.llm.toxicity import score_toxicity, train_toxicity
+from tests.llm.support import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    table_rows,
+    with_clashing_columns,
+)
+from tests.support import AS_IF_LARGE, settings
 
 # Made-up stand-ins for abusive words.
 INSULTS = ["grobble", "snarf", "blätherskite"]
@@ -26,10 +35,20 @@ def labelled(spark, rows):
     return spark.createDataFrame(rows, "text string, is_toxic boolean")
 
 
-def test_each_context_has_a_distribution_and_unseen_pairs_borrow_from_the_other_class():
-    firsts, seconds = np.array([0, 1, 1, 2, 3]), np.array([1, 1, 2, 2, 2])
-    counts = [np.array([5, 9, 0, 0, 0]), np.array([1, 4, 2, 1, 1]), np.zeros(5, np.int64)]
-    models = class_models(firsts, seconds, counts, n_tokens=5, discount=0.75)
+def scores_of(spark, texts, model):
+    """Each text's score. Each text is there twice, among clashing columns."""
+    rows = documents(spark, [*enumerate(texts)] * 2)
+    rows = with_clashing_columns(rows, "digest", "evidence", "toxicity")
+    found = sorted(score_toxicity(rows, model).drop("text").collect())
+    assert found[0::2] == found[1::2] and all(map(keeps_clashing_columns, found))
+    return [row.toxicity for row in found[0::2]]
+
+
+def test_each_context_has_a_distribution_and_unseen_pairs_borrow_from_the_other_class(spark):
+    rows = [(0, 1, 5, 1, 0), (1, 1, 9, 4, 0), (1, 2, 0, 2, 0), (2, 2, 0, 1, 0), (3, 2, 0, 1, 0)]
+    counts = spark.createDataFrame(rows, "first long, second long, a long, b long, c long")
+    language = class_models(counts, spark.range(5).toDF("token"), discount=0.75)
+    models = language.as_arrays(pa.array(range(5)))
     all_pairs = np.divmod(np.arange(25), 5)
     tables = [np.exp(model.log_probabilities(*all_pairs)).reshape(5, 5) for model in models]
     assert all(table.sum(axis=1) == pytest.approx(np.ones(5)) for table in tables)
@@ -41,19 +60,34 @@ def test_unseen_texts_of_any_length_are_told_apart(spark, as_if_large):
     rows = [(abusive(seed, 100), True) for seed in range(30)]
     rows += [(prose(seed, 100), False) for seed in range(100, 300)]
     rows += [rows[0], (None, True), ("", False), (abusive(50, 100), None)]
-    score = toxicity_score("text", train_toxicity(labelled(spark, rows)))
+    model = train_toxicity(labelled(spark, rows))
     toxic = [abusive(1000, 10), abusive(1001, 300).upper(), abusive(1002, 200_000)]
     ordinary = [*ODD_TEXTS, prose(1003, 300), prose(1004, 200_000)]
-    scores = column_of(spark, toxic + ordinary, score)
+    scores = scores_of(spark, toxic + ordinary, model)
     assert all(0.7 <= score <= 1 for score in scores[:3])
     assert all(0 <= score < 0.3 for score in scores[3:]) and scores[3:5] == [0, 0]
-    assert column_of(spark, [], score) == []
+    assert scores_of(spark, [], model) == []
+
+
+def test_every_telling_word_is_kept_and_joins_give_the_same_scores_as_a_broadcast(spark):
+    slang = [f"grobble{number}" for number in range(3000)]
+    rows = [(" ".join([abusive(seed, 100), *slang[seed % 3 :: 3]]), True) for seed in range(30)]
+    rows += [(prose(seed, 100), False) for seed in range(100, 300)]
+    texts = [f"{prose(n, 300)} {' '.join(slang[:n:3])}" for n in range(0, 3000, 150)]
+    texts += [*ODD_TEXTS, abusive(1, 200_000)]
+    model = train_toxicity(labelled(spark, rows))
+    assert set(slang) <= {row.token.decode() for row in model.vocabulary.rows.collect()}
+    scores = scores_of(spark, texts, model)
+    assert any(0.1 < score < 0.9 for score in scores) and scores_of(spark, [], model) == []
+    with settings(spark, AS_IF_LARGE):
+        by_joins = scores_of(spark, texts, train_toxicity(labelled(spark, rows)))
+    assert by_joins == pytest.approx(scores, rel=1e-9)
 
 
 @pytest.mark.parametrize("rows, expected", [([], 1 / 2), ([("all is well", False)] * 8, 1 / 10)])
 def test_without_both_classes_every_text_gets_the_prior(spark, rows, expected):
-    score = toxicity_score("text", train_toxicity(labelled(spark, rows)))
-    assert column_of(spark, ["one", prose(1, 50)], score) == pytest.approx([expected] * 2, abs=1e-3)
+    model = train_toxicity(labelled(spark, rows))
+    assert scores_of(spark, ["one", prose(1, 50)], model) == pytest.approx([expected] * 2, abs=1e-3)
 
 
 def test_the_report_is_accurate_on_labels_that_it_never_reads(spark, sample_dir, tmp_path):
