@@ -2,13 +2,14 @@
 
 Each task cuts its documents into shards and builds an FM-index of each shard's words. Every window
 of the benchmark is searched backwards through the index, its occurrences are located from sampled
-suffix positions, and overlapping ones are merged into removal spans. Words are compared exactly,
-and no document is shuffled.
+suffix positions, and overlapping ones are merged into removal spans. Words are compared exactly.
+The search shuffles no document. Where a benchmark takes several passes, only their hits are stored,
+and these are joined with the documents once.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from landfall.llm.arrays import bounds_of, merge_spans, owners_of, ranges
 from landfall.llm.fm_index import NO_SYMBOL, FmIndex
 from landfall.llm.spans import Span, replace_spans
+from landfall.llm.staging import text_digest, with_results
 from landfall.llm.texts import (
     NOT_ALPHANUMERIC,
     TextBlock,
@@ -33,11 +35,11 @@ from landfall.runtime.workspace import checkpoint
 # The symbol after each text, which no window holds, and that of the first word.
 _SEPARATOR, _FIRST_WORD = 1, 2
 
-_FINDINGS = (
-    "struct<n_words: long, n_hit: long, items: array<string>, "
-    "spans: array<struct<start: long, end: long, first_word: long, n_words: long>>, "
-    "cleaned: string>"
+_HITS = (
+    "items: array<string>, "
+    "spans: array<struct<start: long, end: long, first_word: long, n_words: long>>"
 )
+_FINDINGS = f"struct<n_words: long, n_hit: long, {_HITS}, cleaned: string>"
 
 
 def find_contamination(
@@ -63,15 +65,24 @@ def find_contamination(
     results. A repeated item counts once, and one with a null id hits words but is not listed.
 
     The tasks get the benchmark in blocks of ``block_chars`` characters, plus at most one item. Each
-    further block costs another pass over the documents; neither size affects the result.
+    further block costs another scan of the documents; neither size affects the result.
     """
     if window < 1:
         raise ValueError("a window has at least one word")
-    rows = documents.select(F.struct("*").alias("row"), F.lit(None).cast(_FINDINGS).alias("found"))
-    for number, items in enumerate(_item_blocks(benchmark, block_chars)):
+
+    def searched(rows: DataFrame, items: list[tuple[str | None, str]]) -> DataFrame:
         search = partial(_search_shard, _Windows.of(items, window))
         found = map_texts(F.col("row")[text], search, _FINDINGS, shard_bytes, along_with=["found"])
-        rows = (checkpoint(rows) if number else rows).withColumn("found", found)
+        return rows.withColumn("found", found)
+
+    no_hits = F.lit(None).cast(f"struct<{_HITS}>")
+    rows = documents.select(F.struct("*").alias("row"), no_hits.alias("found"))
+    blocks, hits = _item_blocks(benchmark, block_chars), []
+    items = next(blocks)
+    for following in blocks:
+        hits.append(checkpoint(_hits(searched(rows, items), text)))
+        items = following
+    rows = searched(with_results(documents, text, _pooled(hits)) if hits else rows, items)
     judged = F.col("row").withField("contamination", F.col("found"))
     return rows.select(judged.alias("row")).select("row.*")
 
@@ -94,6 +105,19 @@ def remove_contamination(
     )
 
 
+def _hits(searched: DataFrame, text: str) -> DataFrame:
+    """The items and spans of each distinct text that a pass has hit."""
+    hit = searched.where("found.n_hit > 0")
+    narrow = hit.select(text_digest(F.col("row")[text]), "found.items", "found.spans")
+    return narrow.dropDuplicates(["digest"])
+
+
+def _pooled(hits: list[DataFrame]) -> DataFrame:
+    """What all passes have ``found`` in each text. A text has at most one row from each."""
+    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("items", "spans"))
+    return reduce(DataFrame.union, hits).groupBy("digest").agg(F.struct(*lists).alias("found"))
+
+
 def _item_blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple[str | None, str]]]:
     """At least one block of (id, text), so that an empty benchmark still has words counted."""
     items = benchmark.select(F.col("item_id").cast("string"), readable("text"))

@@ -6,6 +6,8 @@ import pytest
 from landfall.llm.decontamination import find_contamination, remove_contamination
 from landfall.llm.fm_index import NO_SYMBOL, FmIndex
 from landfall.llm.queries import contamination_report
+from landfall.runtime.folders import Folder
+from landfall.runtime.workspace import shared_root
 from tests.llm import brute_force
 from tests.llm.support import (
     ODD_TEXTS,
@@ -70,6 +72,16 @@ def test_passages_are_cut_out_and_clean_rows_left_alone(spark):
     assert all(keeps_clashing_columns(row) and row.contamination == "contamination" for row in kept)
 
 
+def test_a_benchmark_of_several_blocks_stores_hits_and_no_texts(spark, as_if_large):
+    items = [prose(seed, 20) for seed in range(4)]
+    texts = [f"{items[0]} {prose(9, 100_000)} {items[1]} {items[3]}", *[items[2]] * 50, None]
+    shared = Folder(spark, shared_root(spark))
+    before = shared.n_bytes()
+    expected = brute_force.contamination(dict(enumerate(texts)), list(enumerate(items)))
+    assert findings(spark, texts, items, block_chars=1) == expected
+    assert shared.n_bytes() - before < len(texts[0]) / 10
+
+
 def test_empty_tables(spark):
     assert findings(spark, [], ["an item"]) == {}
     assert findings(spark, ["two words", None], []) == {0: (2, 0, []), 1: (0, 0, [])}
