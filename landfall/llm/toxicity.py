@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from landfall.llm.calibration import Calibration, calibrate
 from landfall.llm.kneser_ney import PAIR, BigramModel, ClassModels, class_models
-from landfall.llm.staging import Save, saved_steps, text_digest, with_results
+from landfall.llm.staging import saved_steps, text_digest, with_results
 from landfall.llm.texts import (
     BLOCK_BYTES,
     NOT_ALPHANUMERIC,
@@ -86,7 +86,7 @@ def train_toxicity(
         examples = labelled.select(readable("text").alias("text"), "is_toxic")
         examples = save(examples.where("is_toxic IS NOT NULL"))
         vocabulary = measured_checkpoint(_telling_words(examples, min_significance))
-        counts = _class_counts(examples, vocabulary, save)
+        counts = _as_tokens(examples.mapInArrow(_pair_counts, _PAIR_COUNTS), _CLASSES, vocabulary)
         language = class_models(counts, vocabulary.rows.union(markers), discount)
         model = ToxicityModel(vocabulary, language, Calibration(slope=1, intercept=0))
         return replace(model, calibration=_calibration(examples, model))
@@ -111,13 +111,6 @@ def _log_likelihood(one: Column, other: Column) -> Column:
     return terms[0] + terms[1]
 
 
-def _class_counts(examples: DataFrame, vocabulary: Measured, save: Save) -> DataFrame:
-    """How often each class has each pair of tokens."""
-    tokens = _numbered(vocabulary) if fits_broadcast(vocabulary) else None
-    counts = _summed(examples.mapInArrow(partial(_pair_counts, tokens), _PAIR_COUNTS), _CLASSES)
-    return _as_tokens(counts, _CLASSES, vocabulary, save) if tokens is None else counts
-
-
 def _with_evidence(documents: DataFrame, model: ToxicityModel, text: str) -> DataFrame:
     """Each ``row`` with how much likelier the toxic model finds its text, in nats per word."""
     language = model.language
@@ -131,29 +124,23 @@ def _with_evidence(documents: DataFrame, model: ToxicityModel, text: str) -> Dat
 
     with saved_steps(documents.sparkSession) as save:
         texts = documents.select(text_digest(text), readable(text).alias("text"))
-        word_pairs = texts.mapInArrow(_text_pairs, _TEXT_PAIRS)
-        pairs = save(_as_tokens(word_pairs, ["n"], model.vocabulary, save))
+        word_pairs = save(texts.mapInArrow(_text_pairs, _TEXT_PAIRS))
+        pairs = save(_as_tokens(word_pairs, ["n"], model.vocabulary))
         weighed = language.with_log_probabilities(pairs, ["digest"]).groupBy("digest")
         evidence = F.expr("sum(n * (log_p.toxic - log_p.ordinary)) / sum(n) AS evidence")
         return with_results(documents, text, weighed.agg(evidence))
 
 
-def _as_tokens(
-    pairs: DataFrame, counts: Sequence[str], vocabulary: Measured, save: Save
-) -> DataFrame:
+def _as_tokens(pairs: DataFrame, counts: Sequence[str], vocabulary: Measured) -> DataFrame:
     """Counts of word pairs as counts of token pairs, by joins that spread the frequent words."""
     for end in PAIR:
         known = vocabulary.select(F.col("token").alias(end), F.lit(True).alias("is_known"))
-        joined = lookup(save(pairs), known, [end], spread_by=pairs.columns)
+        joined = lookup(pairs, known, [end], spread_by=pairs.columns)
         stays = F.col("is_known") | (F.col(end) == F.lit(_MARKERS[_BEGIN]))
         token = F.when(stays, F.col(end)).otherwise(F.lit(_MARKERS[_COMMON]))
-        pairs = _summed(joined.withColumn(end, token).select(pairs.columns), counts)
-    return pairs
-
-
-def _summed(rows: DataFrame, counts: Sequence[str]) -> DataFrame:
-    keys = [name for name in rows.columns if name not in counts]
-    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
+        pairs = joined.withColumn(end, token).select(pairs.columns)
+    keys = [name for name in pairs.columns if name not in counts]
+    return pairs.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))
 
 
 def _calibration(examples: DataFrame, model: ToxicityModel) -> Calibration:
@@ -185,9 +172,9 @@ def _token_pairs(words: Words, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray
     return codes, *np.divmod(pairs, len(tokens))
 
 
-def _spelled_pairs(words: Words, tokens: pa.Array | None) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """:func:`_token_pairs` with the tokens spelled out. Without ``tokens``, every word is one."""
-    tokens = _after_markers(words.strings().unique()) if tokens is None else tokens
+def _word_pairs(words: Words) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """:func:`_token_pairs` where every word is a token, and the tokens are spelled out."""
+    tokens = _after_markers(words.strings().unique())
     codes, *ends = _token_pairs(words, tokens)
     return codes, dict(zip(PAIR, map(tokens.take, ends)))
 
@@ -226,19 +213,17 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch(token=coded.dictionary, **counts)
 
 
-def _pair_counts(
-    tokens: pa.Array | None, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """How often each class has each pair in a block."""
+def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each class has each pair of words in a block."""
     for block, words in _worded_blocks(batches):
-        codes, pairs = _spelled_pairs(words, tokens)
+        codes, pairs = _word_pairs(words)
         yield _batch(**pairs, **_by_class(block, words.owners(), codes, len(pairs["first"])))
 
 
 def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each text has each pair of words."""
     for block, words in _worded_blocks(batches):
-        codes, pairs = _spelled_pairs(words, None)
+        codes, pairs = _word_pairs(words)
         distinct, counts = np.unique((words.owners() << 32) + codes, return_counts=True)
         texts, codes = np.divmod(distinct, 2**32)
         ends = {end: spelled.take(codes) for end, spelled in pairs.items()}
