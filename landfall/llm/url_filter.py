@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.operators.joins import lookup
+from landfall.runtime.sizes import measured_checkpoint
 from landfall.runtime.workspace import checkpoint
 
 # Labels under which many countries register domains, as in example.co.uk.
@@ -24,6 +25,7 @@ SECOND_LEVELS = ("ac", "co", "com", "edu", "gov", "net", "org")
 
 _URL = r"://([^/?#]*)([^?#]*)"
 _ADDRESS = r"^(\[.*\]|[0-9.]*)$"
+_PLACE = ("host", "path")
 _LEVELS = ("host", "domain", "suffix", "everything")
 
 # A prior counts for this many pages at least and at most, and where the data cannot tell.
@@ -61,7 +63,7 @@ def url_path(url: Column | str) -> Column:
 def judge_urls(
     pages: DataFrame,
     outcomes: DataFrame,
-    rules: Sequence[UrlRule] = (),
+    rules: Sequence[UrlRule] | DataFrame = (),
     *,
     max_bad_share: float = 0.4,
     confidence: float = 0.95,
@@ -74,10 +76,13 @@ def judge_urls(
     host's ``bad_share`` and its lower bound ``least_bad_share``, and the ``verdict``: the rule's,
     or else ``block`` if the bound exceeds ``max_bad_share``, or else ``allow``.
 
-    The rules become one expression, which suits up to some hundreds of them, and of equally long
-    ones the first listed wins. A url that is null or lacks ``://`` has an empty host and path.
-    Repeated pages are judged alike, and repeated outcomes each count. Without any outcome only the
-    rules block.
+    A list of rules becomes one expression, which suits up to some hundreds of them, and of equally
+    long ones the first listed wins. Give a blocklist of any size as a table with the fields of
+    :class:`UrlRule`. There a tie goes to ``block``, a null path fits every path, and a row without
+    a host or a valid verdict fits nothing.
+
+    A url that is null or lacks ``://`` has an empty host and path. Repeated pages are judged alike,
+    and repeated outcomes each count. Without any outcome only the rules block.
     """
     unlabelled = pages.select("url", F.lit(None).cast("boolean").alias("is_bad"))
     reputations = host_reputations(
@@ -88,6 +93,11 @@ def judge_urls(
     )
     known = reputations.select("host", "bad_share", "least_bad_share")
     rated = lookup(located, known, ["host"], spread_by=["page.url"])
+    if isinstance(rules, DataFrame):
+        fitting = _longest_rules(located.select(*_PLACE), rules)
+        ruled = lookup(rated, fitting, _PLACE, spread_by=[F.col("page").cast("string")])
+    else:
+        ruled = rated.withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
 
     by_reputation = F.when(F.col("least_bad_share") > max_bad_share, "block").otherwise("allow")
     judgement = F.struct(
@@ -98,11 +108,8 @@ def judge_urls(
         "bad_share",
         "least_bad_share",
     )
-    return (
-        rated.withColumn("rule", _longest_rule(F.col("host"), F.col("path"), rules))
-        .select(F.col("page").withField("judgement", judgement).alias("page"))
-        .select("page.*")
-    )
+    judged = F.col("page").withField("judgement", judgement)
+    return ruled.select(judged.alias("page")).select("page.*")
 
 
 def host_reputations(
@@ -142,6 +149,33 @@ def _longest_rule(host: Column, path: Column, rules: Sequence[UrlRule]) -> Colum
     return F.coalesce(*fitting, F.lit(None).cast("struct<name: string, verdict: string>"))
 
 
+def _longest_rules(places: DataFrame, rules: DataFrame) -> DataFrame:
+    """The ``rule`` of each distinct host and path that one fits.
+
+    A place is looked up under its host's suffixes, and then under the prefixes of its path that are
+    as long as a rule's of that suffix. A host's many pages thus never pair up with its many rules.
+    """
+    distinct = measured_checkpoint(
+        rules.where("verdict IN ('allow', 'block') AND host != ''")
+        .selectExpr("host AS suffix", "coalesce(path, '') AS prefix", "verdict")
+        .groupBy("suffix", "prefix")
+        .agg(F.max("verdict").alias("verdict")),
+        total_of="size(split(suffix, '[.]'))",
+    )
+    lengths = distinct.rows.groupBy("suffix").agg(F.expr("collect_set(length(prefix)) AS lengths"))
+    depths = f"sequence(1, {distinct.most or 1})"
+    suffixes = F.expr(f"array_distinct(transform({depths}, n -> substring_index(host, '.', -n)))")
+    prefixes = F.expr("array_distinct(transform(lengths, n -> left(path, n)))")
+
+    by_host = places.distinct().withColumn("suffix", F.explode(suffixes))
+    listed = lookup(by_host, lengths, ["suffix"], spread_by=_PLACE, how="inner")
+    by_path = listed.select(*_PLACE, "suffix", F.explode(prefixes).alias("prefix"))
+    fitting = lookup(by_path, distinct, ["suffix", "prefix"], spread_by=_PLACE, how="inner")
+    name = F.concat("suffix", "prefix").alias("name")
+    longest = F.max(F.struct(F.length(name), "verdict", name))
+    return fitting.groupBy(*_PLACE).agg(longest.alias("rule"))
+
+
 def _ancestors(host: Column, second_levels: Sequence[str]) -> dict[str, Column]:
     """The groups above a host. A numeric address is its own domain, under an empty suffix."""
     name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?$", "")

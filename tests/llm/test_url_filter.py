@@ -1,4 +1,5 @@
 import random
+from dataclasses import astuple
 
 import duckdb
 import pytest
@@ -32,13 +33,29 @@ def outcomes(spark, counts):
     return spark.createDataFrame([*rows, (None, None)], "url string, is_bad boolean")
 
 
-def test_the_longest_rule_decides(spark):
+def rule_table(spark, rows):
+    return spark.createDataFrame(rows, "verdict string, host string, path string")
+
+
+@pytest.mark.parametrize("as_table", [False, True])
+def test_the_longest_rule_decides(spark, as_table):
+    rules = rule_table(spark, list(map(astuple, URL_RULES))) if as_table else URL_RULES
     rows = with_clashing_columns(pages(spark, [*JUDGED] * 2), "judgement", "rule")
-    judged = judge_urls(rows, outcomes(spark, {}), URL_RULES).collect()
+    judged = judge_urls(rows, outcomes(spark, {}), rules).collect()
     assert len(judged) == 2 * len(JUDGED) and all(map(keeps_clashing_columns, judged))
     assert all(row.judgement[:4] == JUDGED[row.url] for row in judged)
 
 
+def test_a_long_blocklist_with_one_crowded_host_and_odd_rows(spark, as_if_large):
+    rules = [("block", "blogs.example", f"/user{n}/") for n in range(0, 4000, 2)]
+    rules += [rules[0], ("allow", "blogs.example", "/user0/"), ("block", "all.example", None)]
+    rules += [("block", None, "/"), ("block", "", None), (None, "example", "/")]
+    expected = {f"://a.blogs.example/user{n}/x": ("block", "allow")[n % 2] for n in range(4000)}
+    expected |= {"://" + "a." * 100_000 + "all.example": "block", None: "allow"}
+    judged = judge_urls(pages(spark, expected), outcomes(spark, {}), rule_table(spark, rules))
+    assert {row.url: row.judgement.verdict for row in judged.collect()} == expected
+
+
 @pytest.mark.parametrize(
     "outliers, expected",
     [
@@ -85,6 +102,8 @@ def test_shrinking_beats_raw_shares_and_the_bound_holds(spark):
 
 def test_empty_tables(spark):
     assert judge_urls(pages(spark, []), outcomes(spark, {}).limit(0), URL_RULES).collect() == []
+    unruled = judge_urls(pages(spark, ["://a.net/"]), outcomes(spark, {}), rule_table(spark, []))
+    assert [row.judgement[2:4] for row in unruled.collect()] == [(None, "allow")]
 
 
 def test_the_report_applies_the_rules_as_sql_does(spark, sample_dir):
