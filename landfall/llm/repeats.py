@@ -15,6 +15,7 @@ Hashes only decide what is compared. Nothing is removed unless the bytes are equ
 
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,6 +85,27 @@ def remove_repeats(
     )
 
 
+def cut_repeats(
+    documents: DataFrame, *, window: int = 100, doc_id: str = "doc_id", text: str = "text"
+) -> DataFrame:
+    """The documents with all their columns, and texts without what :func:`remove_repeats` finds.
+
+    A character that loses any of its bytes goes whole, so the ends of two cuts never join into a
+    character that was not there. A document with nothing left goes; one that repeats nothing stays
+    exactly as it is, even if its text is null or empty.
+    """
+    others = F.struct("*").withField(text, F.lit(""))
+    rows = documents.select(others, doc_id, text).toDF("row", "doc_id", "text")
+    is_cut = F.size("repeats.spans") > 0
+    rest = F.arrow_udf(_whole_characters, "string")(F.when(is_cut, F.col("repeats")))
+    return (
+        remove_repeats(rows, window=window)
+        .where(~is_cut | (F.length("repeats.kept") > 0))
+        .select(F.col("row").withField(text, F.coalesce(rest, "text")).alias("row"))
+        .select("row.*")
+    )
+
+
 def _sharded_segments(
     texts: DataFrame, window: int, shard_bytes: int, save: Save
 ) -> list[DataFrame]:
@@ -219,3 +241,12 @@ def _cut_out(contents: pa.Array, all_starts: pa.Array, all_ends: pa.Array) -> pa
     starts, ends = np.concatenate(spans, dtype=np.int64).T.copy()
     listed = lists_of(struct_of(start=starts, end=ends), bounds_of(list(map(len, spans))))
     return struct_of(spans=listed, kept=pa.array(kept, pa.binary()))
+
+
+def _whole_characters(repeats: pa.Array) -> pa.Array:
+    def decoded(spans: list[dict], kept: bytes) -> str:
+        removed = np.cumsum([span["end"] - span["start"] for span in spans])
+        seams = [0, *([span["end"] for span in spans] - removed), len(kept)]
+        return "".join(kept[start:end].decode(errors="ignore") for start, end in pairwise(seams))
+
+    return pa.array([found and decoded(**found) for found in repeats.to_pylist()], pa.string())

@@ -6,7 +6,7 @@ import pytest
 
 from landfall.llm import screening
 from landfall.llm.queries import repeat_report
-from landfall.llm.repeats import remove_repeats
+from landfall.llm.repeats import cut_repeats, remove_repeats
 from landfall.llm.suffix_array import common_prefixes, suffix_array
 from landfall.runtime.folders import Folder
 from landfall.runtime.workspace import shared_root
@@ -69,6 +69,18 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
     assert all(row.repeats.kept == (row.text.encode() if row.doc_id == 5 else b"") for row in found)
 
 
+def test_cut_texts_hold_only_whole_characters_of_their_own(spark):
+    passage = prose(1, 40)
+    # ä and Ĥ end in the same byte, and é and è begin with the same one.
+    texts = [f"ä{passage}é", f"oneĤ{passage}ètwo Ĥ{passage}è!", passage, *ODD_TEXTS]
+    rows = with_clashing_columns(documents(spark, texts), "repeats")
+    cut = cut_repeats(rows)
+    found = cut.collect()
+    expected = {0: texts[0], 1: "onetwo !", **dict(enumerate(ODD_TEXTS, 3))}
+    assert {row.doc_id: row.text for row in found} == expected
+    assert cut.dtypes == rows.dtypes and all(map(keeps_clashing_columns, found))
+
+
 def test_lost_tasks_change_nothing_and_no_step_is_left_behind(spark):
     texts = [edited(prose(seed % 3, 80), seed, 1) for seed in range(12)]
     shared = Folder(spark, f"{shared_root(spark)}/landfall")
@@ -80,6 +92,7 @@ def test_lost_tasks_change_nothing_and_no_step_is_left_behind(spark):
 
 def test_an_empty_table_stays_empty(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert cut_repeats(documents(spark, [])).collect() == []
 
 
 def test_screening_in_several_hops_finds_every_recurring_key(spark, monkeypatch):
