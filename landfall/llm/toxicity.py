@@ -8,6 +8,8 @@ share one token, which amounts to giving them one distribution in both models.
 Training counts every labelled text and keeps every such word and every pair of tokens, so the model
 grows with the corpus. While its measured size is within the broadcast limit it goes to the tasks
 and no text is shuffled. Beyond that, the texts' pairs are joined with its tables, for equal scores.
+A sieve of bounded size then tells the tasks most of the words that share one token, so only the
+pairs around the others become rows.
 """
 
 from collections.abc import Iterator, Sequence
@@ -38,6 +40,9 @@ from landfall.runtime.sizes import Measured, measured_checkpoint
 
 _COUNT_BYTES = 2**22
 
+# The sieve has a slot of 64 bits for each token, up to this many. A fuller one only saves less.
+_MAX_SIEVE_SLOTS = 2**21
+
 # The token before a text and the token of all undistinctive words, which no word can spell.
 _MARKERS = (b"^", b"*")
 _BEGIN, _COMMON = range(len(_MARKERS))
@@ -124,13 +129,37 @@ def _with_evidence(documents: DataFrame, model: ToxicityModel, text: str) -> Dat
 
     with saved_steps(documents.sparkSession) as save:
         texts = documents.select(text_digest(text), readable(text).alias("text"))
-        word_pairs = save(texts.mapInArrow(_text_pairs, _TEXT_PAIRS))
+        sifted_pairs = partial(_text_pairs, _sieve(model.vocabulary))
+        word_pairs = save(texts.mapInArrow(sifted_pairs, _TEXT_PAIRS))
         pairs = save(_as_tokens(word_pairs, ["n"], model.vocabulary))
         weighed = language.with_log_probabilities(pairs, ["digest"]).groupBy("digest")
         evidence = F.expr("sum(n * (log_p.toxic - log_p.ordinary)) / sum(n) AS evidence")
         return with_results(documents, text, weighed.agg(evidence))
 
 
+def _sieve(vocabulary: Measured) -> np.ndarray:
+    """Slots of 64 bits, among which each token has set the bit that its hash names."""
+    n_slots = min(1 + vocabulary.n_rows, _MAX_SIEVE_SLOTS)
+
+    def places(tokens: pa.Array) -> pa.Array:
+        return pa.array(_sieve_places(TextBlock.of(tokens).words(), n_slots))
+
+    place = map_texts(F.col("token").cast("string"), places, "long")
+    filled = (
+        vocabulary.rows.select(place.alias("place"))
+        .groupBy(F.shiftright("place", 6).alias("slot"))
+        .agg(F.expr("bit_or(shiftleft(1L, int(place & 63))) AS bits"))
+        .toArrow()
+    )
+    sieve = np.zeros(n_slots, np.int64)
+    sieve[filled["slot"].to_numpy()] = filled["bits"].to_numpy()
+    return sieve
+
+
+def _sieve_places(words: Words, n_slots: int) -> np.ndarray:
+    return (words.hashes() % (64 * n_slots)).view(np.int64)
+
+
 def _as_tokens(pairs: DataFrame, counts: Sequence[str], vocabulary: Measured) -> DataFrame:
     """Counts of word pairs as counts of token pairs, by joins that spread the frequent words."""
     for end in PAIR:
@@ -172,9 +201,9 @@ def _token_pairs(words: Words, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray
     return codes, *np.divmod(pairs, len(tokens))
 
 
-def _word_pairs(words: Words) -> tuple[np.ndarray, dict[str, pa.Array]]:
-    """:func:`_token_pairs` where every word is a token, and the tokens are spelled out."""
-    tokens = _after_markers(words.strings().unique())
+def _word_pairs(words: Words, spelled: pa.Array) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """:func:`_token_pairs` where the ``spelled`` words are the tokens, and are not numbered."""
+    tokens = _after_markers(spelled.unique())
     codes, *ends = _token_pairs(words, tokens)
     return codes, dict(zip(PAIR, map(tokens.take, ends)))
 
@@ -216,14 +245,16 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each class has each pair of words in a block."""
     for block, words in _worded_blocks(batches):
-        codes, pairs = _word_pairs(words)
+        codes, pairs = _word_pairs(words, words.strings())
         yield _batch(**pairs, **_by_class(block, words.owners(), codes, len(pairs["first"])))
 
 
-def _text_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each text has each pair of words."""
+def _text_pairs(sieve: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each text has each pair of words, with one token for all that the sieve lacks."""
     for block, words in _worded_blocks(batches):
-        codes, pairs = _word_pairs(words)
+        places = _sieve_places(words, len(sieve))
+        may_tell = sieve[places >> 6] >> (places & 63) & 1 == 1
+        codes, pairs = _word_pairs(words, words.strings().filter(may_tell))
         distinct, counts = np.unique((words.owners() << 32) + codes, return_counts=True)
         texts, codes = np.divmod(distinct, 2**32)
         ends = {end: spelled.take(codes) for end, spelled in pairs.items()}

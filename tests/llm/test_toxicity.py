@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from landfall.llm import toxicity
 from landfall.llm.kneser_ney import class_models
 from landfall.llm.queries import toxicity_report
 from landfall.llm.toxicity import score_toxicity, train_toxicity
@@ -84,6 +85,18 @@ def test_every_telling_word_is_kept_and_joins_give_the_same_scores_as_a_broadcas
     assert by_joins == pytest.approx(scores, rel=1e-9)
 
 
+def test_an_overfull_sieve_changes_no_score(spark, monkeypatch):
+    slang = " ".join(f"snarf{number}" for number in range(50))
+    rows = [(f"{abusive(seed, 100)} {slang}", True) for seed in range(30)]
+    rows += [(prose(seed, 100), False) for seed in range(100, 300)]
+    model = train_toxicity(labelled(spark, rows))
+    texts = [*ODD_TEXTS, *(f"{abusive(n, n)} {prose(n, 100)}" for n in range(0, 500, 50))]
+    scores = scores_of(spark, texts, model)
+    monkeypatch.setattr(toxicity, "_MAX_SIEVE_SLOTS", 1)
+    with settings(spark, AS_IF_LARGE):
+        assert scores_of(spark, texts, model) == pytest.approx(scores, rel=1e-9)
+
+
 @pytest.mark.parametrize("rows, expected", [([], 1 / 2), ([("all is well", False)] * 8, 1 / 10)])
 def test_without_both_classes_every_text_gets_the_prior(spark, rows, expected):
     model = train_toxicity(labelled(spark, rows))
