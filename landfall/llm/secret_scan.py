@@ -34,10 +34,12 @@ class SecretRule:
     min_length: int = 1
 
 
+_IS_SET_TO = r"""["']? *[:=] *["']?"""
+
 CORE_RULES = (
     SecretRule(
         "assign",
-        r"""(?i:password|passwd|secret|token|api_?key)["']? *[:=] *["']?""",
+        rf"(?i:password|passwd|secret|token|api_?key){_IS_SET_TO}",
         r"[A-Za-z0-9+/_.=-]+",
         12,
     ),
@@ -45,21 +47,35 @@ CORE_RULES = (
     SecretRule("hex", "", r"[0-9a-f]{16,}"),
 )
 
+_KEY_BEGIN = r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY(?: BLOCK)?-----"
+_KEY_END = _KEY_BEGIN.replace("BEGIN", "END")
+_KEY_HEADER = r"(?:Proc-Type|DEK-Info|Version|Comment): [A-Za-z0-9 ,.:/()-]+"
+_BASE64 = r"[A-Za-z0-9+/=]"
+# A line break, real or spelled as in a JSON string, and the indentation after it.
+_NEW_LINE = r"(?:[\r\n]|\\+[rn])[ \t]*"
+
 # The published shapes of widely used credentials.
 FORMAT_RULES = (
     SecretRule("github_token", r"gh[pousr]_|github_pat_", r"[A-Za-z0-9_]+", 36),
+    SecretRule("gitlab_token", r"glpat-", r"[A-Za-z0-9_-]+", 20),
+    SecretRule("registry_token", r"npm_|hf_", r"[A-Za-z0-9]+", 34),
     SecretRule("slack_token", r"xox[abprs]-", r"[A-Za-z0-9-]+", 20),
     SecretRule("stripe_key", r"[rs]k_(?:live|test)_", r"[A-Za-z0-9]+", 24),
     SecretRule("google_key", r"AIza", r"[A-Za-z0-9_-]+", 35),
+    SecretRule("storage_key", r"AccountKey=", rf"{_BASE64}+", 40),
+    SecretRule("access_secret", rf"(?i:secret_?access_?key){_IS_SET_TO}", rf"{_BASE64}+", 40),
     SecretRule("web_token", "", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 40),
     SecretRule("bearer", r"(?i:authorization: *bearer +)", r"[A-Za-z0-9+/_.=-]+", 20),
+    SecretRule("basic_auth", r"(?i:authorization: *basic +)", rf"{_BASE64}+", 16),
     SecretRule("url_password", r"://[A-Za-z0-9_.-]+:", r"[A-Za-z0-9_.%!$*+=-]+@", 7),
     SecretRule(
         "private_key",
-        r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----",
-        r"[A-Za-z0-9+/=\r\n]+(?:-----END (?:[A-Z]+ )?PRIVATE KEY-----)?",
+        _KEY_BEGIN,
+        rf"(?:(?:{_NEW_LINE})+{_KEY_HEADER})*(?:{_BASE64}|{_NEW_LINE})+(?:{_KEY_END})?",
         32,
     ),
+    # Text taken from a web page has spaces where the key had line breaks.
+    SecretRule("private_key", _KEY_BEGIN, rf"(?: +{_BASE64}+)+ +{_KEY_END}", 90),
 )
 
 DEFAULT_RULES = CORE_RULES + FORMAT_RULES

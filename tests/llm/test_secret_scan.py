@@ -1,3 +1,4 @@
+import json
 import random
 import re
 
@@ -15,11 +16,16 @@ PATTERNS = [r"ab*c", r"(?:a|bc){2,3}", r"[^a]b?a{2}", r"(?i:A)(b|)c+", r"c.{2,}a
 # All credentials in this file are made up for the tests.
 FORMATS = {
     "github_token": "ghp_" + "Zy9" * 12,
+    "gitlab_token": "glpat-" + "Zy9_" * 5,
+    "registry_token": "npm_" + "Zy9" * 12,
     "slack_token": "xoxb-" + "12Z-" * 6,
     "stripe_key": "sk_test_" + "Zy9" * 8,
     "google_key": "AIza" + "Zy9_Q" * 7,
+    "storage_key": "AccountKey=" + "Zy9+" * 21 + "Zy==",
+    "access_secret": "secret_access_key = " + "Zy9/" * 10,
     "web_token": "eyJ" + "Zy9" * 5 + ".eyJ" + "Zy9" * 5 + "." + "Zy9" * 5,
     "bearer": "Authorization: Bearer " + "Zy9" * 7,
+    "basic_auth": "Authorization: Basic " + "Zy9/" * 5,
     "url_password": "://admin:made-up-word@",
     "private_key": "-----BEGIN RSA PRIVATE KEY-----\n" + "Zy9" * 20,
 }
@@ -72,6 +78,25 @@ def test_known_formats_are_redacted(spark):
     assert column_of(spark, texts, redact_secrets("text")) == expected
 
 
+def test_a_private_key_goes_whole_however_it_is_embedded(spark):
+    def key(label, *headers):
+        lines = [f"-----BEGIN {label}-----", *headers, *["Zy9/" * 16] * 3, f"-----END {label}-----"]
+        return "\n".join(lines)
+
+    plain = key("PRIVATE KEY")
+    keys = [
+        plain,
+        key("RSA PRIVATE KEY", "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0A1B", ""),
+        key("PGP PRIVATE KEY BLOCK", "Version: Made Up v1.0 (none)", ""),
+    ]
+    embedded = [one.replace("\n", gap) for one in keys for gap in ("\n", "\r\n", "\n    ")]
+    embedded += [json.dumps(one)[1:-1] for one in embedded] + [plain.replace("\n", " ")]
+    mention = "It starts with -----BEGIN PRIVATE KEY----- and ends with -----END PRIVATE KEY-----."
+    texts = [f'key: "{one}", next' for one in embedded] + [mention]
+    expected = ['key: "[PRIVATE_KEY]", next'] * len(embedded) + [mention]
+    assert column_of(spark, texts, redact_secrets("text")) == expected
+
+
 def test_an_empty_table_has_no_secrets(spark):
     assert column_of(spark, [], secret_spans("text")) == []
 
