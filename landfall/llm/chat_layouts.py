@@ -50,7 +50,14 @@ class Layout:
     roles: Mapping[str, str] = field(default_factory=dict)
 
 
-_SYSTEM = Turn(("system", "system_prompt"), "system", optional=True)
+_SYSTEM = Turn(("system", "system[].text", "system_prompt"), "system", optional=True)
+_SYSTEM_PARTS = Turn(
+    ("system_instruction.parts[].text", "systemInstruction.parts[].text"), "system", optional=True
+)
+_MESSAGE = (
+    Turn(("content", "content[].text"), role_at="role"),
+    Each("tool_calls[].function", (Turn(("name", "arguments"), "tool_call"),)),
+)
 
 
 def _exchange(asks: str, answers: str, *context: str) -> Layout:
@@ -59,15 +66,16 @@ def _exchange(asks: str, answers: str, *context: str) -> Layout:
 
 
 LAYOUTS = (
+    Layout("messages", ("messages[].role",), (_SYSTEM, Each("messages[]", _MESSAGE))),
     Layout(
-        "messages",
-        ("messages[].role",),
-        (_SYSTEM, Each("messages[]", (Turn(("content", "content[].text"), role_at="role"),))),
+        "prompt_messages",
+        ("prompt[].role", "completion[].role"),
+        (_SYSTEM, Each("prompt[]", _MESSAGE), Each("completion[]", _MESSAGE)),
     ),
     Layout(
         "contents",
         ("contents[].role", "contents[].parts"),
-        (Each("contents[]", (Turn(("parts[].text",), role_at="role"),)),),
+        (_SYSTEM_PARTS, Each("contents[]", (Turn(("parts[].text",), role_at="role"),))),
         {"model": "assistant"},
     ),
     Layout(
@@ -109,6 +117,8 @@ def canonical_turns(record: Column | str, layouts: Sequence[Layout] = LAYOUTS) -
     first listed. Further fields do no harm. A null or missing role or text reads as empty. Where no
     layout fits, ``layout`` and ``turns`` are null; a record that is null, empty or not JSON has no
     paths either. Each row is read alone, whatever its length.
+
+    A message's tool calls follow it as turns of the role ``tool_call``, with name and arguments.
     """
     return map_texts(record, partial(_read_block, tuple(layouts)), _READING)
 

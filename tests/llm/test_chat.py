@@ -12,7 +12,22 @@ from tests.llm.support import by_id, column_of, documents, with_clashing_columns
 
 # All chat turns in this file are made up for the tests.
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
+ASKED, ANSWERED = ({"role": role, "content": text} for role, text in EXCHANGE)
+CALLS = [{"function": {"name": name, "arguments": "{}"}} for name in ("f", "g")]
 RECORDS = [
+    ({"prompt": [ASKED], "completion": [ANSWERED]}, EXCHANGE),
+    ({"system": [{"text": "S"}], "messages": [ASKED, ANSWERED]}, [("system", "S"), *EXCHANGE]),
+    (
+        {"messages": [ASKED, {**ANSWERED, "tool_calls": CALLS}, {"role": "tool", "content": "R"}]},
+        [*EXCHANGE, ("tool_call", "f\n\n{}"), ("tool_call", "g\n\n{}"), ("tool", "R")],
+    ),
+    (
+        {
+            "system_instruction": {"parts": [{"text": "S"}]},
+            "contents": [{"role": "user", "parts": [{"text": "Q"}]}],
+        },
+        [("system", "S"), ("user", "Q")],
+    ),
     ({"prompt": "Q", "completion": "A", "meta": {"tags": [{"id": 1}]}}, EXCHANGE),
     ({"instruction": "Q", "input": "", "output": "A"}, EXCHANGE),
     ({"instruction": "Q", "input": "I", "output": 42}, [("user", "Q\n\nI"), ("assistant", "42")]),
