@@ -2,8 +2,8 @@
 
 A text's evidence is the difference of the two Kneser-Ney log-likelihoods per word. Abuse is a few
 words in many, and chance differences between the models on all the other words would drown it. So
-only words whose use differs significantly between the classes are tokens of their own. The rest
-share one token, which amounts to giving them one distribution in both models.
+only words whose use differs both significantly and widely between the classes are tokens of their
+own. The rest share one token, which amounts to giving them one distribution in both models.
 
 Training counts every labelled text and keeps every such word and every pair of tokens, so the model
 grows with the corpus. While its measured size is within the broadcast limit it goes to the tasks
@@ -77,37 +77,52 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 
 
 def train_toxicity(
-    labelled: DataFrame, *, min_significance: float = 20.0, discount: float = 0.75
+    labelled: DataFrame,
+    *,
+    min_significance: float = 20.0,
+    min_odds_ratio: float = 2.0,
+    discount: float = 0.75,
 ) -> ToxicityModel:
     """Train on all rows that have a ``text`` and whose label ``is_toxic`` is not null.
 
     The vocabulary is every word whose G-statistic between the classes, counted by texts, reaches
-    ``min_significance``. Repeated rows each count. If no word qualifies, all texts with words score
-    the share of toxic labels, or one half if there are no labels either.
+    ``min_significance``, and whose odds of being in a text are ``min_odds_ratio`` times as high in
+    one class as in the other. Among enough texts the slightest difference is significant, so the
+    first test alone would in the end admit every frequent word.
+
+    Repeated rows each count. If no word qualifies, all texts with words score the share of toxic
+    labels, or one half if there are no labels either.
     """
     spark = labelled.sparkSession
     markers = spark.range(1, numPartitions=1).select(F.explode(F.array(*map(F.lit, _MARKERS))))
     with saved_steps(spark) as save:
         examples = labelled.select(readable("text").alias("text"), "is_toxic")
         examples = save(examples.where("is_toxic IS NOT NULL"))
-        vocabulary = measured_checkpoint(_telling_words(examples, min_significance))
+        vocabulary = measured_checkpoint(_telling_words(examples, min_significance, min_odds_ratio))
         counts = _as_tokens(examples.mapInArrow(_pair_counts, _PAIR_COUNTS), _CLASSES, vocabulary)
         language = class_models(counts, vocabulary.rows.union(markers), discount)
         model = ToxicityModel(vocabulary, language, Calibration(slope=1, intercept=0))
         return replace(model, calibration=_calibration(examples, model))
 
 
-def _telling_words(examples: DataFrame, min_significance: float) -> DataFrame:
+def _telling_words(examples: DataFrame, min_significance: float, min_ratio: float) -> DataFrame:
     all_toxic, all_texts = examples.select(F.count_if("is_toxic"), F.count("*")).first()
     counts = examples.mapInArrow(_word_counts, _WORD_COUNTS).groupBy("token")
     toxic, ordinary = map(F.sum, _CLASSES)
+    toxic_without, ordinary_without = all_toxic - toxic, all_texts - all_toxic - ordinary
     statistic = 2 * (
         _log_likelihood(toxic, ordinary)
-        + _log_likelihood(all_toxic - toxic, all_texts - all_toxic - ordinary)
+        + _log_likelihood(toxic_without, ordinary_without)
         - _log_likelihood(F.lit(all_toxic), F.lit(all_texts - all_toxic))
     )
-    judged = counts.agg(statistic.alias("significance"))
-    return judged.where(F.col("significance") >= min_significance).select("token")
+    ratio = _odds(toxic, toxic_without) / _odds(ordinary, ordinary_without)
+    is_telling = (statistic >= min_significance) & (F.greatest(ratio, 1 / ratio) >= min_ratio)
+    return counts.agg(is_telling.alias("is_telling")).where("is_telling").select("token")
+
+
+def _odds(n_with: Column, n_without: Column) -> Column:
+    """Half a text is added to both counts, since either may be zero."""
+    return (n_with + 0.5) / (n_without + 0.5)
 
 
 def _log_likelihood(one: Column, other: Column) -> Column:

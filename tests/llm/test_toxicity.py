@@ -85,6 +85,15 @@ def test_every_telling_word_is_kept_and_joins_give_the_same_scores_as_a_broadcas
     assert by_joins == pytest.approx(scores, rel=1e-9)
 
 
+def test_many_labels_do_not_make_a_slight_difference_telling(spark):
+    rows = spark.range(20_000).selectExpr("id % 2 = 0 AS is_toxic", "id div 2 % 100 AS percentile")
+    shares = {"often": (55, 45), "grobble": (5, 0), "thanks": (2, 10), "always": (100, 100)}
+    words = (f"if(percentile < if(is_toxic, {a}, {b}), '{w}', '')" for w, (a, b) in shares.items())
+    rows = rows.selectExpr(f"concat_ws(' ', {', '.join(words)}) AS text", "is_toxic")
+    vocabulary = train_toxicity(rows).vocabulary.rows.collect()
+    assert {row.token.decode() for row in vocabulary} == {"grobble", "thanks"}
+
+
 def test_an_overfull_sieve_changes_no_score(spark, monkeypatch):
     slang = " ".join(f"snarf{number}" for number in range(50))
     rows = [(f"{abusive(seed, 100)} {slang}", True) for seed in range(30)]
