@@ -93,12 +93,15 @@ def format_chat(turns: Column | str, template: ChatTemplate = ChatTemplate()) ->
     return F.arrow_udf(apply, _FORMATTED)(turns)
 
 
-def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
+def audit_conversations(
+    formatted: DataFrame, template: ChatTemplate = ChatTemplate(), *, in_parts: bool = True
+) -> DataFrame:
     """Read formatted conversations back, and digest what a trainer would see in each.
 
     ``formatted`` has a ``conv_id``, a ``part`` that orders its rows, and the ``text`` and
     ``loss_spans`` of :func:`format_chat`. Parts pass through one at a time, so a conversation may
-    be of any length. Null ids form one conversation, and a null text adds nothing.
+    be of any length. Null ids form one conversation, and a null text adds nothing. Where no id has
+    several rows, turn ``in_parts`` off, and nothing is shuffled.
 
     The result has ``n_turns``, ``turns_sha256`` (of role and text, each followed by a line feed),
     ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask) and
@@ -114,8 +117,10 @@ def audit_conversations(formatted: DataFrame, template: ChatTemplate = ChatTempl
             batch = pa.RecordBatch.from_pylist(list(figures))
             yield batch.add_column(0, "conv_id", pa.array(keys, pa.int64()))
 
-    parts = formatted.select("conv_id", "part", "text", "loss_spans").repartition("conv_id")
-    return parts.sortWithinPartitions("conv_id", "part", "text").mapInArrow(audit, _AUDIT)
+    parts = formatted.select("conv_id", "part", "text", "loss_spans")
+    if in_parts:
+        parts = parts.repartition("conv_id").sortWithinPartitions("conv_id", "part", "text")
+    return parts.mapInArrow(audit, _AUDIT)
 
 
 def _audit(parts: Iterable[dict], template: ChatTemplate) -> dict:

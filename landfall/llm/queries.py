@@ -167,10 +167,19 @@ def chat_report(records: DataFrame) -> DataFrame:
     """Format JSON records of any known layout, and digest each conversation as it reads back.
 
     Each row has a ``conv_id``, a ``record``, and a ``part`` that orders a conversation's records.
+    Only the conversations that have several records are brought together by a shuffle.
     """
-    formatted = format_chat(canonical_turns("record")["turns"]).alias("formatted")
-    parts = records.select("conv_id", "part", formatted)
-    return audit_conversations(parts.select("conv_id", "part", "formatted.*"))
+    # Inside a struct, null ids equal each other.
+    keyed = records.select(F.struct("conv_id").alias("key"), "part", "record")
+    split = measured_checkpoint(keyed.groupBy("key").count().where("count > 1").select("key"))
+
+    def audited(how: str, in_parts: bool) -> DataFrame:
+        formatted = format_chat(canonical_turns("record")["turns"]).alias("formatted")
+        chosen = lookup(keyed, split, ["key"], spread_by=["part"], how=how)
+        parts = chosen.select("key.conv_id", "part", formatted).select("*", "formatted.*")
+        return audit_conversations(parts, in_parts=in_parts)
+
+    return audited("left_anti", in_parts=False).union(audited("left_semi", in_parts=True))
 
 
 def _span_report(

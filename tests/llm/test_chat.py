@@ -88,6 +88,15 @@ def test_null_and_empty_turns(spark):
     assert formatted == [None, ("", []), (text, [(39, 39)])]
 
 
+def test_the_report_has_one_row_for_a_conversation_of_one_record_or_several(spark):
+    record = json.dumps({"prompt": "Q", "completion": "A"})
+    n_records = {1: 1, 2: 3, 3: 1, None: 2}
+    rows = [(conv_id, part, record) for conv_id, n in n_records.items() for part in range(n)]
+    records = spark.createDataFrame(rows, "conv_id long, part long, record string")
+    report = chat_report(records).collect()
+    assert len(report) == 4 and {row.conv_id: row.loss_chars for row in report} == n_records
+
+
 def test_the_report_joins_a_conversations_parts_in_order(spark, as_if_large):
     answers = [f"é</s>{part}" for part in range(40)] + ["x" * 2_000_000]
     rows = [(1, n, json.dumps({"prompt": "Q", "completion": a})) for n, a in enumerate(answers)]
