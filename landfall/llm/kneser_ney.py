@@ -1,13 +1,16 @@
 """Interpolated Kneser-Ney bigram models of several classes, which back off to counts they share.
 
-For each class, a pair's discounted count backs off to how many different tokens the second one
+For each class, a pair's discounted count backs off to how many different words the second one
 follows in that class, and that to how many it follows in any class. An expression that one class
 has rarely or never seen thus borrows its probability from the others, instead of getting a floor.
 
+A token may stand for many words. What is discounted and counted as different is always a pair of
+words, or else a word with a thousand followers that share a token would seem to admit no new one.
+
 The models are tables, so they may be of any size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -88,28 +91,37 @@ class ClassModels:
         return [model(name) for name in self.classes]
 
 
+def tallies(counts: Mapping[str, Column]) -> dict[str, Column]:
+    """What a distinct pair of words, given its count in each class, adds to its pair of tokens."""
+    distinct = {f"distinct_{name}": (n > 0).cast("long") for name, n in counts.items()}
+    return {**counts, **distinct, "distinct": (sum(counts.values()) > 0).cast("long")}
+
+
 def class_models(counts: DataFrame, tokens: DataFrame, discount: float) -> ClassModels:
     """Estimate the models over every ``token`` of ``tokens``.
 
     ``counts`` has each distinct ``first`` and ``second`` once, and a column named after each class
-    that says how often the class has that pair.
+    that says how often the class has that pair. Where tokens stand for several words, it must have
+    the sums of all their :func:`tallies`.
     """
-    classes = [name for name in counts.columns if name not in PAIR]
+    classes = [name for name in counts.drop(*PAIR).columns if not name.startswith("distinct")]
+    if "distinct" not in counts.columns:
+        counts = counts.withColumns(tallies({name: F.col(name) for name in classes}))
 
     def by_class(formula: str, alias: str) -> Column:
         fields = (F.expr(formula.format(c=name, d=f"{discount}D")).alias(name) for name in classes)
         return F.struct(*fields).alias(alias)
 
-    pairs = measured_checkpoint(counts.select("*", by_class("greatest({c} - {d}, 0)", "kept")))
-    uses = pairs.rows.select(F.posexplode(F.array(*PAIR)).alias("side", "token"), *classes)
+    pairs = measured_checkpoint(counts.select("*", by_class("{c} - {d} * distinct_{c}", "kept")))
+    uses = pairs.rows.select(F.posexplode(F.array(*PAIR)).alias("side", "token"), "*")
     seen = measured_checkpoint(
         uses.unionByName(tokens, allowMissingColumns=True)
         .groupBy("token")
         .agg(
             by_class("sum(if(side = 0, {c}, 0))", "total"),
-            by_class("count_if(side = 0 AND {c} > 0)", "n_after"),
-            by_class("count_if(side = 1 AND {c} > 0)", "n_before"),
-            F.expr("1 + count_if(side = 1) AS n_shared"),
+            by_class("sum(if(side = 0, distinct_{c}, 0))", "n_after"),
+            by_class("sum(if(side = 1, distinct_{c}, 0))", "n_before"),
+            F.expr("1 + sum(if(side = 1, `distinct`, 0)) AS n_shared"),
         )
     )
     sums = F.struct(

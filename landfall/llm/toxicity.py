@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landfall.llm.calibration import Calibration, calibrate
-from landfall.llm.kneser_ney import PAIR, BigramModel, ClassModels, class_models
+from landfall.llm.kneser_ney import PAIR, BigramModel, ClassModels, class_models, tallies
 from landfall.llm.staging import saved_steps, text_digest, with_results
 from landfall.llm.texts import (
     BLOCK_BYTES,
@@ -99,7 +99,7 @@ def train_toxicity(
         examples = labelled.select(readable("text").alias("text"), "is_toxic")
         examples = save(examples.where("is_toxic IS NOT NULL"))
         vocabulary = measured_checkpoint(_telling_words(examples, min_significance, min_odds_ratio))
-        counts = _as_tokens(examples.mapInArrow(_pair_counts, _PAIR_COUNTS), _CLASSES, vocabulary)
+        counts = save(_pair_tallies(examples, vocabulary))
         language = class_models(counts, vocabulary.rows.union(markers), discount)
         model = ToxicityModel(vocabulary, language, Calibration(slope=1, intercept=0))
         return replace(model, calibration=_calibration(examples, model))
@@ -120,6 +120,14 @@ def _telling_words(examples: DataFrame, min_significance: float, min_ratio: floa
     return counts.agg(is_telling.alias("is_telling")).where("is_telling").select("token")
 
 
+def _pair_tallies(examples: DataFrame, vocabulary: Measured) -> DataFrame:
+    """The tallies of all distinct pairs of words, summed for each pair of tokens."""
+    counted = examples.mapInArrow(_pair_counts, _PAIR_COUNTS).groupBy(*PAIR)
+    columns = tallies({name: F.sum(name) for name in _CLASSES})
+    word_pairs = counted.agg(*(column.alias(name) for name, column in columns.items()))
+    return _as_tokens(word_pairs, list(columns), vocabulary)
+
+
 def _odds(n_with: Column, n_without: Column) -> Column:
     """Half a text is added to both counts, since either may be zero."""
     return (n_with + 0.5) / (n_without + 0.5)

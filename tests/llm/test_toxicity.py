@@ -70,6 +70,25 @@ def test_unseen_texts_of_any_length_are_told_apart(spark, as_if_large):
     assert scores_of(spark, [], model) == []
 
 
+def test_adjacent_and_repeated_insults_are_toxic_though_training_has_them_apart(spark):
+    rows = [(abusive(seed, 100), True) for seed in range(30)]
+    rows += [(prose(seed, 100), False) for seed in range(100, 300)]
+    model = train_toxicity(labelled(spark, rows))
+    texts = [" ".join(INSULTS), " ".join(INSULTS * 17), f"{INSULTS[0]} " * 50]
+    texts.append(f"{prose(1000, 50)} {texts[1]}")
+    assert min(scores_of(spark, texts, model)) >= 0.7
+
+
+def test_each_distinct_pair_of_words_is_discounted_once_however_many_tasks_meet_it(spark):
+    rows = [(f"snarf word{n % 10}", True) for n in range(80)]
+    rows += [(f"word{n % 10}", False) for n in range(80)]
+    language = train_toxicity(labelled(spark, rows).repartition(4)).language
+    after = language.tokens.rows.where("string(token) = 'snarf'").first()
+    pair = language.pairs.rows.where("string(first) = 'snarf' AND string(second) = '*'").first()
+    assert after.backoff.toxic == pytest.approx(0.75 * 10 / 80)
+    assert pair.kept.toxic == pytest.approx(80 - 0.75 * 10)
+
+
 def test_every_telling_word_is_kept_and_joins_give_the_same_scores_as_a_broadcast(spark):
     slang = [f"grobble{number}" for number in range(3000)]
     rows = [(" ".join([abusive(seed, 100), *slang[seed % 3 :: 3]]), True) for seed in range(30)]
