@@ -23,6 +23,11 @@ class Calibration:
     def __call__(self, scores: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * scores + self.intercept)
 
+    def log_losses(self, scores: np.ndarray, is_positive: np.ndarray) -> np.ndarray:
+        """How unlikely each label is under these probabilities, in nats."""
+        margins = self.slope * scores + self.intercept
+        return np.logaddexp(0, np.where(is_positive, -margins, margins))
+
 
 def calibrate(
     scores: np.ndarray, is_positive: np.ndarray, weights: np.ndarray | None = None

@@ -50,20 +50,22 @@ class ClassModels:
     """``P(second | first) = kept / total(first) + backoff(first) * lower(second)``.
 
     ``pairs`` has the discounted count ``kept`` of each pair seen, and ``tokens`` the other three
-    for each ``token``. All four are structs with a field for each of the ``classes``.
+    for each ``token``. All four are structs with a field for each of the ``classes``. Where the
+    tables hold several separate sets of models, the columns ``by`` tell them apart.
     """
 
     classes: Sequence[str]
     tokens: Measured
     pairs: Measured
+    by: Sequence[str] = ()
 
     def with_log_probabilities(self, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
         """Give rows with a ``first`` and a ``second`` token a struct ``log_p``, by joins."""
-        contexts = self.tokens.select(F.col("token").alias("first"), "total", "backoff")
-        followers = self.tokens.select(F.col("token").alias("second"), "lower")
+        contexts = self.tokens.select(*self.by, F.col("token").alias("first"), "total", "backoff")
+        followers = self.tokens.select(*self.by, F.col("token").alias("second"), "lower")
         joined = rows
         for table, keys in ((contexts, ["first"]), (followers, ["second"]), (self.pairs, PAIR)):
-            joined = lookup(joined, table, keys, spread_by=spread_by)
+            joined = lookup(joined, table, [*self.by, *keys], spread_by=spread_by)
         formula = "ln(zeroifnull(kept.{0}) / total.{0} + backoff.{0} * lower.{0}) AS {0}"
         log_p = F.struct(*(F.expr(formula.format(name)) for name in self.classes))
         return joined.select(*rows.columns, log_p.alias("log_p"))
@@ -102,9 +104,11 @@ def class_models(counts: DataFrame, tokens: DataFrame, discount: float) -> Class
 
     ``counts`` has each distinct ``first`` and ``second`` once, and a column named after each class
     that says how often the class has that pair. Where tokens stand for several words, it must have
-    the sums of all their :func:`tallies`.
+    the sums of all their :func:`tallies`. Further columns of ``tokens``, which ``counts`` must have
+    too, divide both into sets that are estimated separately.
     """
-    classes = [name for name in counts.drop(*PAIR).columns if not name.startswith("distinct")]
+    by = tokens.drop("token").columns
+    classes = [name for name in counts.drop(*by, *PAIR).columns if not name.startswith("distinct")]
     if "distinct" not in counts.columns:
         counts = counts.withColumns(tallies({name: F.col(name) for name in classes}))
 
@@ -116,7 +120,7 @@ def class_models(counts: DataFrame, tokens: DataFrame, discount: float) -> Class
     uses = pairs.rows.select(F.posexplode(F.array(*PAIR)).alias("side", "token"), "*")
     seen = measured_checkpoint(
         uses.unionByName(tokens, allowMissingColumns=True)
-        .groupBy("token")
+        .groupBy(*by, "token")
         .agg(
             by_class("sum(if(side = 0, {c}, 0))", "total"),
             by_class("sum(if(side = 0, distinct_{c}, 0))", "n_after"),
@@ -133,7 +137,9 @@ def class_models(counts: DataFrame, tokens: DataFrame, discount: float) -> Class
         "greatest(n_before.{c} - {d}, 0) / greatest(whole.n_pairs.{c}, 1) + n_shared"
         " / whole.n_shared * coalesce({d} * try_divide(whole.n_tokens.{c}, whole.n_pairs.{c}), 1)"
     )
-    estimates = seen.rows.withColumn("whole", seen.rows.select(sums).scalar()).select(
+    wholes = seen.rows.groupBy(*by).agg(sums.alias("whole"))
+    estimates = seen.rows.join(F.broadcast(wholes), by or None).select(
+        *by,
         "token",
         by_class("greatest(total.{c}, 1)", "total"),
         by_class("coalesce({d} * try_divide(n_after.{c}, total.{c}), 1)", "backoff"),
@@ -141,4 +147,4 @@ def class_models(counts: DataFrame, tokens: DataFrame, discount: float) -> Class
     )
     # The estimates take the place of as many counts, so the same bounds hold.
     measured = Measured(estimates, seen.n_rows, seen.n_bytes)
-    return ClassModels(classes, measured, pairs.select(*PAIR, "kept"))
+    return ClassModels(classes, measured, pairs.select(*by, *PAIR, "kept"), by)

@@ -4,6 +4,8 @@ A text's evidence is the difference of the two Kneser-Ney log-likelihoods per wo
 words in many, and chance differences between the models on all the other words would drown it. So
 only words whose use differs both significantly and widely between the classes are tokens of their
 own. The rest share one token, which amounts to giving them one distribution in both models.
+Too strict a test loses rare insults, such as those of a small language, and too lax a one admits
+chance, so cross-validation on the training texts chooses how significant a word must be.
 
 Training counts every labelled text and keeps every such word and every pair of tokens, so the model
 grows with the corpus. While its measured size is within the broadcast limit it goes to the tasks
@@ -12,7 +14,7 @@ A sieve of bounded size then tells the tasks most of the words that share one to
 pairs around the others become rows.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -50,9 +52,19 @@ _BEGIN, _COMMON = range(len(_MARKERS))
 # Calibration sees the evidence rounded to so many digits, which bounds what it collects.
 _EVIDENCE_DIGITS = 3
 
+# The G-statistics among which cross-validation chooses. Chance takes one word in 40 past the first,
+# and one in 130,000 past the last.
+_THRESHOLDS = [5.0, 10.0, 15.0, 20.0]
+
+# Counts are kept under the ``fold`` that they leave out. One more number leaves out no text.
+_N_FOLDS = 5
+_NO_FOLD = _N_FOLDS
+
 _CLASSES = ["toxic", "ordinary"]
-_WORD_COUNTS = "token binary, toxic long, ordinary long"
-_PAIR_COUNTS = "first binary, second binary, toxic long, ordinary long"
+_GROUPS = [f"{name}{fold}" for name in _CLASSES for fold in range(_N_FOLDS)]
+_GROUP_COUNTS = ", ".join(f"{group} long" for group in _GROUPS)
+_WORD_COUNTS = f"token binary, {_GROUP_COUNTS}"
+_PAIR_COUNTS = f"first binary, second binary, {_GROUP_COUNTS}"
 _TEXT_PAIRS = "digest binary, first binary, second binary, n long"
 
 
@@ -79,7 +91,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
 def train_toxicity(
     labelled: DataFrame,
     *,
-    min_significance: float = 20.0,
+    min_significance: float | None = None,
     min_odds_ratio: float = 2.0,
     discount: float = 0.75,
 ) -> ToxicityModel:
@@ -88,44 +100,143 @@ def train_toxicity(
     The vocabulary is every word whose G-statistic between the classes, counted by texts, reaches
     ``min_significance``, and whose odds of being in a text are ``min_odds_ratio`` times as high in
     one class as in the other. Among enough texts the slightest difference is significant, so the
-    first test alone would in the end admit every frequent word.
+    first test alone would in the end admit every frequent word. Unless ``min_significance`` is
+    given, five-fold cross-validation on these rows chooses it.
 
     Repeated rows each count. If no word qualifies, all texts with words score the share of toxic
     labels, or one half if there are no labels either.
     """
-    spark = labelled.sparkSession
-    markers = spark.range(1, numPartitions=1).select(F.explode(F.array(*map(F.lit, _MARKERS))))
-    with saved_steps(spark) as save:
-        examples = labelled.select(readable("text").alias("text"), "is_toxic")
+    lowest = min(_THRESHOLDS) if min_significance is None else min_significance
+    with saved_steps(labelled.sparkSession) as save:
+        fold = _fold(text_digest("text"))
+        examples = labelled.select(readable("text").alias("text"), "is_toxic", fold)
         examples = save(examples.where("is_toxic IS NOT NULL"))
-        vocabulary = measured_checkpoint(_telling_words(examples, min_significance, min_odds_ratio))
-        counts = save(_pair_tallies(examples, vocabulary))
-        language = class_models(counts, vocabulary.rows.union(markers), discount)
+        words = save(_telling_words(examples, lowest, min_odds_ratio))
+        candidates = measured_checkpoint(words.select("token").distinct())
+        counts = save(_pair_tallies(examples, candidates))
+        if min_significance is None:
+            min_significance = _best_threshold(examples, words, candidates, counts, discount)
+
+        of_all_texts = F.col("fold") == _NO_FOLD
+        chosen = words.where(of_all_texts & (F.col("significance") >= min_significance))
+        vocabulary = measured_checkpoint(chosen.select("token"))
+        markers = labelled.sparkSession.range(1, numPartitions=1).select(_marker_tokens())
+        language = _language(counts.where(of_all_texts).drop("fold"), vocabulary, markers, discount)
         model = ToxicityModel(vocabulary, language, Calibration(slope=1, intercept=0))
         return replace(model, calibration=_calibration(examples, model))
 
 
+def _best_threshold(
+    examples: DataFrame, words: DataFrame, candidates: Measured, counts: DataFrame, discount: float
+) -> float:
+    """The strictest threshold whose log loss is within one standard error of the least.
+
+    Among few texts a lax threshold can have the least loss by chance. Each text is scored by models
+    that never saw its fold, and those of all folds and thresholds share one set of tables.
+    """
+
+    def trials(rows: DataFrame) -> DataFrame:
+        threshold = F.explode(F.lit(_THRESHOLDS))
+        return rows.where(F.col("fold") != _NO_FOLD).withColumn("threshold", threshold)
+
+    spark = examples.sparkSession
+    chosen = trials(words).where("significance >= threshold").drop("significance")
+    vocabulary = measured_checkpoint(chosen)
+    markers = spark.range(_N_FOLDS, numPartitions=1).selectExpr("int(id) AS fold")
+    markers = trials(markers.select("fold", _marker_tokens()))
+    language = _language(trials(counts), vocabulary, markers, discount)
+
+    with saved_steps(spark) as save:
+        texts = examples.select(text_digest("text"), "text", "is_toxic")
+        word_pairs = save(texts.mapInArrow(partial(_text_pairs, _sieve(candidates)), _TEXT_PAIRS))
+        pairs = save(_as_tokens(trials(word_pairs.select("*", _fold("digest"))), ["n"], vocabulary))
+        labels = texts.groupBy("digest", "is_toxic").count()
+        scored = _evidence_by_joins(pairs, language).join(labels.hint("shuffle_hash"), "digest")
+        evidence = F.round("evidence", _EVIDENCE_DIGITS).alias("evidence")
+        histogram = scored.groupBy("threshold", evidence, "is_toxic").sum("count").toArrow()
+
+    def loss_and_error(threshold: float) -> tuple[float, float]:
+        own = histogram.filter(pc.field("threshold") == threshold).drop_columns("threshold")
+        scores, is_toxic, n = _in_order(own)
+        losses = calibrate(scores, is_toxic, n).log_losses(scores, is_toxic)
+        total = n @ losses
+        return total, np.sqrt(n @ (losses - total / max(n.sum(), 1)) ** 2)
+
+    found = {threshold: loss_and_error(threshold) for threshold in _THRESHOLDS}
+    least, error = min(found.values())
+    return max(threshold for threshold, (loss, _) in found.items() if loss <= least + error)
+
+
+def _fold(digest: Column | str) -> Column:
+    """Copies of a text share a fold, so that none vouches for another."""
+    return F.pmod(F.hash(digest), F.lit(_N_FOLDS)).alias("fold")
+
+
+def _outside(fold: int) -> dict[str, Column]:
+    """Each class's count in all other folds."""
+    others = [other for other in range(_N_FOLDS) if other != fold]
+    return {name: F.expr(" + ".join(f"{name}{other}" for other in others)) for name in _CLASSES}
+
+
+def _row_per_fold(folds: Iterable[dict[str, Column]]) -> Column:
+    rows = ({"fold": F.lit(fold), **columns} for fold, columns in enumerate(folds))
+    return F.inline(F.array(*(F.struct(*(row[name].alias(name) for name in row)) for row in rows)))
+
+
+def _summed(counts: DataFrame, *keys: str) -> DataFrame:
+    return counts.groupBy(*keys).agg(*(F.sum(group).alias(group) for group in _GROUPS))
+
+
+def _marker_tokens() -> Column:
+    return F.explode(F.array(*map(F.lit, _MARKERS))).alias("token")
+
+
+def _language(
+    counts: DataFrame, vocabulary: Measured, markers: DataFrame, discount: float
+) -> ClassModels:
+    summed = _as_tokens(counts, counts.drop(*PAIR, *markers.columns).columns, vocabulary)
+    return class_models(summed, vocabulary.rows.unionByName(markers), discount)
+
+
 def _telling_words(examples: DataFrame, min_significance: float, min_ratio: float) -> DataFrame:
-    all_toxic, all_texts = examples.select(F.count_if("is_toxic"), F.count("*")).first()
-    counts = examples.mapInArrow(_word_counts, _WORD_COUNTS).groupBy("token")
-    toxic, ordinary = map(F.sum, _CLASSES)
-    toxic_without, ordinary_without = all_toxic - toxic, all_texts - all_toxic - ordinary
+    """Each ``token`` that passes both tests without a ``fold``, and its ``significance`` there."""
+    sizes = examples.groupBy("is_toxic", "fold").count().collect()
+
+    def texts_outside(fold: int) -> dict[str, Column]:
+        return {
+            f"all_{name}": F.lit(sum(n for label, at, n in sizes if label == own and at != fold))
+            for name, own in zip(_CLASSES, (True, False))
+        }
+
+    by_fold = _row_per_fold(_outside(fold) | texts_outside(fold) for fold in range(_NO_FOLD + 1))
+    counts = _summed(examples.mapInArrow(_word_counts, _WORD_COUNTS), "token")
+    toxic, ordinary = map(F.col, _CLASSES)
+    all_toxic, all_ordinary = (F.col(f"all_{name}").cast("long") for name in _CLASSES)
+    toxic_without, ordinary_without = all_toxic - toxic, all_ordinary - ordinary
     statistic = 2 * (
         _log_likelihood(toxic, ordinary)
         + _log_likelihood(toxic_without, ordinary_without)
-        - _log_likelihood(F.lit(all_toxic), F.lit(all_texts - all_toxic))
+        - _log_likelihood(all_toxic, all_ordinary)
     )
     ratio = _odds(toxic, toxic_without) / _odds(ordinary, ordinary_without)
     is_telling = (statistic >= min_significance) & (F.greatest(ratio, 1 / ratio) >= min_ratio)
-    return counts.agg(is_telling.alias("is_telling")).where("is_telling").select("token")
+    telling = counts.select("token", by_fold).where(is_telling)
+    return telling.select("fold", "token", statistic.alias("significance"))
 
 
 def _pair_tallies(examples: DataFrame, vocabulary: Measured) -> DataFrame:
-    """The tallies of all distinct pairs of words, summed for each pair of tokens."""
-    counted = examples.mapInArrow(_pair_counts, _PAIR_COUNTS).groupBy(*PAIR)
-    columns = tallies({name: F.sum(name) for name in _CLASSES})
-    word_pairs = counted.agg(*(column.alias(name) for name, column in columns.items()))
-    return _as_tokens(word_pairs, list(columns), vocabulary)
+    """The tallies of all distinct pairs of words outside each ``fold``, summed by their tokens."""
+    # No word has a space, and one key takes a fifth less room in the shuffle than two.
+    key = F.concat("first", F.lit(b" "), "second")
+    counted = examples.mapInArrow(_pair_counts, _PAIR_COUNTS).withColumn("key", key)
+    ends = (F.substring_index(F.col("key").cast("string"), " ", n).cast("binary") for n in (1, -1))
+    word_pairs = _summed(counted, "key").withColumns(dict(zip(PAIR, ends))).drop("key")
+    # The folds stay side by side until the many pairs of words have become few pairs of tokens.
+    folds = {fold: tallies(_outside(fold)) for fold in range(_NO_FOLD + 1)}
+    wide = {f"{name}_{fold}": folds[fold][name] for fold in folds for name in folds[fold]}
+    summed = _as_tokens(word_pairs.withColumns(wide).drop(*_GROUPS), list(wide), vocabulary)
+    apart = ({name: F.col(f"{name}_{fold}") for name in folds[fold]} for fold in folds)
+    return summed.select(*PAIR, _row_per_fold(apart))
 
 
 def _odds(n_with: Column, n_without: Column) -> Column:
@@ -155,9 +266,12 @@ def _with_evidence(documents: DataFrame, model: ToxicityModel, text: str) -> Dat
         sifted_pairs = partial(_text_pairs, _sieve(model.vocabulary))
         word_pairs = save(texts.mapInArrow(sifted_pairs, _TEXT_PAIRS))
         pairs = save(_as_tokens(word_pairs, ["n"], model.vocabulary))
-        weighed = language.with_log_probabilities(pairs, ["digest"]).groupBy("digest")
-        evidence = F.expr("sum(n * (log_p.toxic - log_p.ordinary)) / sum(n) AS evidence")
-        return with_results(documents, text, weighed.agg(evidence))
+        return with_results(documents, text, _evidence_by_joins(pairs, language))
+
+
+def _evidence_by_joins(pairs: DataFrame, language: ClassModels) -> DataFrame:
+    weighed = language.with_log_probabilities(pairs, ["digest"]).groupBy(*language.by, "digest")
+    return weighed.agg(F.expr("sum(n * (log_p.toxic - log_p.ordinary)) / sum(n) AS evidence"))
 
 
 def _sieve(vocabulary: Measured) -> np.ndarray:
@@ -185,9 +299,10 @@ def _sieve_places(words: Words, n_slots: int) -> np.ndarray:
 
 def _as_tokens(pairs: DataFrame, counts: Sequence[str], vocabulary: Measured) -> DataFrame:
     """Counts of word pairs as counts of token pairs, by joins that spread the frequent words."""
+    by = vocabulary.rows.drop("token").columns
     for end in PAIR:
-        known = vocabulary.select(F.col("token").alias(end), F.lit(True).alias("is_known"))
-        joined = lookup(pairs, known, [end], spread_by=pairs.columns)
+        known = vocabulary.select(*by, F.col("token").alias(end), F.lit(True).alias("is_known"))
+        joined = lookup(pairs, known, [*by, end], spread_by=pairs.columns)
         stays = F.col("is_known") | (F.col(end) == F.lit(_MARKERS[_BEGIN]))
         token = F.when(stays, F.col(end)).otherwise(F.lit(_MARKERS[_COMMON]))
         pairs = joined.withColumn(end, token).select(pairs.columns)
@@ -198,9 +313,12 @@ def _as_tokens(pairs: DataFrame, counts: Sequence[str], vocabulary: Measured) ->
 def _calibration(examples: DataFrame, model: ToxicityModel) -> Calibration:
     evidence = F.round("evidence", _EVIDENCE_DIGITS).alias("evidence")
     scored = _with_evidence(examples, model, "text").select(evidence, "row.is_toxic").dropna()
-    histogram = scored.groupBy("evidence", "is_toxic").count().toArrow()
+    return calibrate(*_in_order(scored.groupBy("evidence", "is_toxic").count().toArrow()))
+
+
+def _in_order(histogram: pa.Table) -> list[np.ndarray]:
     histogram = histogram.sort_by([("evidence", "ascending"), ("is_toxic", "ascending")])
-    return calibrate(*(column.to_numpy() for column in histogram.columns))
+    return [column.to_numpy() for column in histogram.columns]
 
 
 def _numbered(vocabulary: Measured) -> pa.Array:
@@ -246,30 +364,29 @@ def _worded_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Recor
         yield block, _words(block["text"])
 
 
-def _by_class(
+def _by_group(
     block: pa.RecordBatch, texts: np.ndarray, codes: np.ndarray, n_codes: int
 ) -> dict[str, np.ndarray]:
-    is_toxic = block["is_toxic"].to_numpy(zero_copy_only=False)[texts]
-    return {
-        "toxic": np.bincount(codes[is_toxic], minlength=n_codes),
-        "ordinary": np.bincount(codes[~is_toxic], minlength=n_codes),
-    }
+    is_toxic = block["is_toxic"].to_numpy(zero_copy_only=False)
+    groups = np.where(is_toxic, 0, _N_FOLDS) + block["fold"].to_numpy()
+    counts = np.bincount(groups[texts] * n_codes + codes, minlength=len(_GROUPS) * n_codes)
+    return dict(zip(_GROUPS, counts.reshape(len(_GROUPS), n_codes)))
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each class a block has each word."""
+    """In how many texts of each class and fold a block has each word."""
     for block, words in _worded_blocks(batches):
         coded = words.strings().dictionary_encode()
         distinct = pd.unique((words.owners() << 32) + coded.indices.to_numpy())
-        counts = _by_class(block, *np.divmod(distinct, 2**32), len(coded.dictionary))
+        counts = _by_group(block, *np.divmod(distinct, 2**32), len(coded.dictionary))
         yield _batch(token=coded.dictionary, **counts)
 
 
 def _pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each class has each pair of words in a block."""
+    """How often each class and fold has each pair of words in a block."""
     for block, words in _worded_blocks(batches):
         codes, pairs = _word_pairs(words, words.strings())
-        yield _batch(**pairs, **_by_class(block, words.owners(), codes, len(pairs["first"])))
+        yield _batch(**pairs, **_by_group(block, words.owners(), codes, len(pairs["first"])))
 
 
 def _text_pairs(sieve: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -89,6 +89,41 @@ def test_each_distinct_pair_of_words_is_discounted_once_however_many_tasks_meet_
     assert pair.kept.toxic == pytest.approx(80 - 0.75 * 10)
 
 
+def test_rare_insults_of_a_small_language_count_but_chance_words_do_not(spark):
+    # Made-up insults, each of which is in only four toxic texts.
+    rare = [f"zoquete{number}" for number in range(12)] * 2
+    rows = [(abusive(seed, 100), True) for seed in range(40)]
+    rows += [(" ".join([prose(50 + n, 100), *rare[n : n + 4]]), True) for n in range(12)]
+    rows += [(prose(seed, 100), False) for seed in range(100, 400)]
+    model = train_toxicity(labelled(spark, rows))
+    vocabulary = {row.token.decode() for row in model.vocabulary.rows.collect()}
+    unseen = " ".join(f"{prose(1000 + n, 20)} {rare[n]}" for n in range(0, 12, 2))
+    toxic, *ordinary = scores_of(spark, [unseen, *(prose(2000 + n, 100) for n in range(20))], model)
+    assert toxic >= 0.7 and max(ordinary) < 0.3
+    # Even the laxest threshold admits only one in 40 of the 5000 neutral words by chance.
+    assert {*rare, *INSULTS} <= vocabulary and len(vocabulary) < 5000 / 40
+
+
+def test_few_labels_do_not_make_the_threshold_lax_by_chance(spark, sample_dir, monkeypatch):
+    toxic = {label["doc_id"] for label in table_rows(sample_dir, "labels") if label["toxic"]}
+
+    def found():
+        report = toxicity_report(spark, sample_dir).where("held_out AND predicted = 1")
+        return toxic & set(by_id(report))
+
+    validated = found()
+    monkeypatch.setattr(toxicity, "_THRESHOLDS", [max(toxicity._THRESHOLDS)])
+    assert validated >= found()
+
+
+def test_a_given_threshold_is_used_as_it_is(spark):
+    rows = [("snarf", True)] * 20 + [("grobble", True)] * 4 + [("hello", False)] * 100
+    for threshold, rare in ((10, {"grobble"}), (20, set())):
+        vocabulary = train_toxicity(labelled(spark, rows), min_significance=threshold).vocabulary
+        tokens = {row.token.decode() for row in vocabulary.rows.collect()}
+        assert tokens == {"snarf", "hello", *rare}
+
+
 def test_every_telling_word_is_kept_and_joins_give_the_same_scores_as_a_broadcast(spark):
     slang = [f"grobble{number}" for number in range(3000)]
     rows = [(" ".join([abusive(seed, 100), *slang[seed % 3 :: 3]]), True) for seed in range(30)]
