@@ -67,14 +67,14 @@ def likely_delimiter(header: Column) -> Column:
 
 def first_record(text: Column, delimiter: Column) -> Column:
     """The first non-empty record of a text, as written. Line breaks inside quotes don't end it."""
-    return _by_delimiter(delimiter, lambda each: F.regexp_extract(text, _record_pattern(each), 0))
+    return _by_delimiter(delimiter, lambda each: F.regexp_extract(text, record_pattern(each), 0))
 
 
 def split_records(text: Column, delimiter: Column) -> Column:
     """All non-empty records of a text, as written."""
 
     def records(separator: str) -> Column:
-        return F.regexp_extract_all(text, F.lit(_record_pattern(separator)), 0)
+        return F.regexp_extract_all(text, F.lit(record_pattern(separator)), 0)
 
     return _by_delimiter(delimiter, records)
 
@@ -90,7 +90,7 @@ def split_blocks(text: Column, delimiter: Column, n_records: int) -> Column:
 
 def block_pattern(separator: str, n_records: int) -> str:
     """Up to ``n_records`` records with their line breaks. It means the same in Java and Python."""
-    return rf"(?:{_record_pattern(separator)}[\r\n]*){{1,{n_records}}}+"
+    return rf"(?:{record_pattern(separator)}[\r\n]*){{1,{n_records}}}+"
 
 
 def split_fields(record: Column, delimiter: Column) -> Column:
@@ -114,7 +114,7 @@ def _by_delimiter(delimiter: Column, build: Callable[[str], Column]) -> Column:
     return F.coalesce(*[F.when(delimiter == each, build(each)) for each in DELIMITERS])
 
 
-def _record_pattern(separator: str) -> str:
+def record_pattern(separator: str) -> str:
     """Plain text, a quoted stretch where a field starts, or a stray quote anywhere else."""
     field_start = rf"(?<![^{re.escape(separator)}\r\n])"
     return rf'(?:[^"\r\n]+|{field_start}"{_QUOTED_TEXT}"?|")++'

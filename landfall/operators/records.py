@@ -1,33 +1,54 @@
 """From delimited files to what they are like, and to one row per record.
 
-Quotes may hide line breaks, so one task has to find where a file can be cut. For a large file it
-does only that, and all tasks share the parsing of its *blocks*. A file that is stored in several
-chunks is cut as they pass by, and so may be of any size.
+Quotes may hide line breaks, so where a file can be cut depends on all the bytes before. A large
+file in one row is cut by one task, and all tasks share the parsing of its *blocks*. The chunks of a
+longer file are scanned and cut where they lie, so it may be of any size.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from landfall.functions import delimited
 from landfall.operators.joins import lookup
 from landfall.runtime.workspace import checkpoint
 from landfall.schemas import BYTES, LONG, STRING, TIME, schema
-from landfall.tasks.record_blocks import cut_files
+from landfall.tasks.record_blocks import cut_chunks, scan_chunks, settle_starts
 
 _RECORDS_PER_BLOCK = 1000
 
 _BLOCKS = schema(
     object_key=STRING, modified_at=TIME, delimiter=STRING, block_no=LONG, content=BYTES
 )
+_PIECES = schema(*_BLOCKS, chunk_no=LONG, at_edge=T.BooleanType())
+_CHUNK = schema(object_key=STRING, chunk_no=LONG, delimiter=STRING)
+_SCANS = schema(*_CHUNK, end_states=T.ArrayType(LONG), n_begun=T.ArrayType(LONG))
+_STARTS = schema(*_CHUNK, state=LONG, n_before=LONG)
 
 
 def cut_into_blocks(chunks: DataFrame) -> DataFrame:
-    """The chunks of long files as blocks of whole records, stored and spread over the tasks."""
-    in_order = chunks.repartition("object_key").sortWithinPartitions("object_key", "chunk_no")
-    blocks = in_order.mapInArrow(partial(cut_files, _RECORDS_PER_BLOCK), _BLOCKS)
-    return checkpoint(blocks.repartition("object_key", "block_no"))
+    """The chunks of long files as blocks of whole records, stored and spread over the tasks.
+
+    Each chunk is scanned for every state of quoting that it may start in, and the true states are
+    settled on one narrow row per chunk. Only the block at each chunk boundary is shuffled.
+    """
+    first_line = F.substring_index(F.col("content").cast("string"), "\n", 1).cast("binary")
+    sniffed = delimited.likely_delimiter(F.decode(first_line, "ISO-8859-1"))
+    delimiter = F.coalesce(sniffed, F.lit(delimited.DELIMITERS[0])).alias("delimiter")
+    delimiters = chunks.where("chunk_no = 0").select("object_key", delimiter)
+
+    chunk, chunks_with = ["object_key", "chunk_no"], partial(lookup, chunks, spread_by=["chunk_no"])
+    scans = chunks_with(delimiters, ["object_key"]).mapInArrow(scan_chunks, _SCANS)
+    in_order = scans.repartition("object_key").sortWithinPartitions(*chunk)
+    settled = chunks_with(in_order.mapInArrow(settle_starts, _STARTS), chunk)
+    pieces = checkpoint(settled.mapInArrow(partial(cut_chunks, _RECORDS_PER_BLOCK), _PIECES))
+
+    parts = F.sort_array(F.collect_list(F.struct("chunk_no", "content")))["content"]
+    content = F.array_join(parts.cast("array<string>"), "").cast("binary").alias("content")
+    edges = pieces.where("at_edge").groupBy("object_key", "modified_at", "delimiter", "block_no")
+    return pieces.where("NOT at_edge").select(_BLOCKS.names).union(checkpoint(edges.agg(content)))
 
 
 def describe_texts(objects: DataFrame) -> DataFrame:

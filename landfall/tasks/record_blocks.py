@@ -1,38 +1,100 @@
-"""Cutting a long delimited file, as its chunks pass by, where records end."""
+"""Cutting a long delimited file where records end, each chunk on its own.
+
+All that a chunk must know of the bytes before it is one of four states, and a number of records.
+"""
 
 import codecs
 import re
 from collections.abc import Iterator
-from itertools import chain, groupby
+from functools import cache, partial
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
 import pyarrow as pa
 
-from landfall.functions.delimited import DELIMITERS, block_pattern
-
-
-def cut_files(n_records: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From each file's chunks in order, its numbered blocks of ``n_records`` and its delimiter."""
-    rows = (row for batch in batches for row in batch.to_pylist())
-    for (key, modified_at), own in groupby(rows, itemgetter("object_key", "modified_at")):
-        chunks = map(itemgetter("content"), own)
-        first = next(chunks)
-        delimiter = max(DELIMITERS, key=first.partition(b"\n")[0].decode("latin-1").count)
-        file = {"object_key": key, "modified_at": modified_at, "delimiter": delimiter}
-        for number, block in enumerate(_blocks(chain([first], chunks), delimiter, n_records)):
-            yield pa.RecordBatch.from_pylist([file | {"block_no": number, "content": block}])
-
-
-def _blocks(chunks: Iterator[bytes], delimiter: str, n_records: int) -> Iterator[bytes]:
-    """Pieces that add up to the file. A block is known to be whole once something follows it."""
-    block = re.compile(rf"[\r\n]*+{block_pattern(delimiter, n_records)}".encode())
-    first = next(chunks)
-    held = first.removeprefix(codecs.BOM_UTF8)
-    mark = first[: len(first) - len(held)]
-    for chunk in chain([b""], chunks):
-        held, start = held + chunk, 0
-        while (found := block.match(held, start)) and found.end() < len(held):
-            yield mark + found[0]
-            mark, start = b"", found.end()
-        held = held[start:]
-    yield mark + held
+from landfall.functions.delimited import record_pattern
+
+# Between records; where a quote would open or reopen quotes; where it would not; and in quotes.
+_STATES = _BETWEEN, _MAY_OPEN, _PLAIN, _QUOTED = range(4)
+
+
+def scan_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each state that a chunk may start in, the one it ends in and how many records begin."""
+    for chunk in _rows(batches):
+        body, delimiter = _body(chunk), chunk["delimiter"]
+        # Most states agree after one byte, and then share the scan of the rest.
+        scan_rest = cache(partial(_scan, body[1:], delimiter))
+        end_states, n_begun = [], []
+        for start in _STATES:
+            state, n_first = _scan(body[:1], delimiter, start)
+            state, n_rest = scan_rest(state)
+            end_states.append(state)
+            n_begun.append(n_first + n_rest)
+        yield pa.RecordBatch.from_pylist([_about(chunk, end_states=end_states, n_begun=n_begun)])
+
+
+def settle_starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From each file's scans in order, each chunk's true state and the records begun before it."""
+    for _, scans in groupby(_rows(batches), itemgetter("object_key")):
+        state, n_before = _BETWEEN, 0
+        for scan in scans:
+            yield pa.RecordBatch.from_pylist([_about(scan, state=state, n_before=n_before)])
+            state, n_before = scan["end_states"][state], n_before + scan["n_begun"][state]
+
+
+def cut_chunks(n_records: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each settled chunk's pieces of the file's blocks of ``n_records``.
+
+    Only the pieces ``at_edge`` of a chunk can be less than a whole block.
+    """
+    for chunk in _rows(batches):
+        content, n_before = chunk["content"], chunk["n_before"]
+        lead = _lead(chunk["delimiter"], chunk["state"])
+        text = lead + _body(chunk)
+        begun = islice(_record(chunk["delimiter"]).finditer(text), bool(lead), None)
+        first_block = max(n_before - 1, 0) // n_records
+        openers = islice(begun, (first_block + 1) * n_records - n_before, None, n_records)
+        cuts = [found.start() + len(content) - len(text) for found in openers]
+        file = {name: chunk[name] for name in ("object_key", "modified_at", "delimiter")}
+        pieces = [
+            file
+            | {"block_no": first_block + place, "content": content[start:end]}
+            | {"chunk_no": chunk["chunk_no"], "at_edge": place in (0, len(cuts))}
+            for place, (start, end) in enumerate(pairwise([0, *cuts, len(content)]))
+        ]
+        yield pa.RecordBatch.from_pylist(pieces)
+
+
+def _scan(body: bytes, delimiter: str, state: int) -> tuple[int, int]:
+    """The state after the bytes, and how many records begin in them."""
+    record, lead = _record(delimiter), _lead(delimiter, state)
+    n_begun, last = -bool(lead), None
+    for found in record.finditer(lead + body):
+        n_begun, last = n_begun + 1, found
+    if last is None or last.end() < len(lead) + len(body):
+        return _BETWEEN, n_begun
+    # Only in quotes does a record go on past a line break.
+    if record.fullmatch(last[0] + b"\n"):
+        return _QUOTED, n_begun
+    return _MAY_OPEN if record.fullmatch(last[0] + b'"\n') else _PLAIN, n_begun
+
+
+def _lead(delimiter: str, state: int) -> bytes:
+    """The shortest start of a record that ends in the state."""
+    return (b"", delimiter.encode(), b"x", b'"')[state]
+
+
+def _record(delimiter: str) -> re.Pattern[bytes]:
+    return re.compile(record_pattern(delimiter).encode())
+
+
+def _body(chunk: dict) -> bytes:
+    return chunk["content"].removeprefix(b"" if chunk["chunk_no"] else codecs.BOM_UTF8)
+
+
+def _about(chunk: dict, **facts: int | list[int]) -> dict:
+    return {name: chunk[name] for name in ("object_key", "chunk_no", "delimiter")} | facts
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())

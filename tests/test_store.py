@@ -181,6 +181,23 @@ def test_a_large_file_is_parsed_by_many_tasks(spark, tables, as_if_large):
     assert parsed.selectExpr("spark_partition_id()").distinct().count() > 4
 
 
+def test_a_long_file_is_cut_where_its_chunks_lie(spark, monkeypatch):
+    monkeypatch.setattr(records, "_RECORDS_PER_BLOCK", 2)
+    block, size = b'a;"b\n""c"\r\n' * 2, 221
+    [file] = objects({"a.csv": block * 120})
+    chunks = [
+        file | {"chunk_no": n, "content": file["content"][n * size : (n + 1) * size]}
+        for n in range(12)
+    ]
+    one_per_task = spark.sparkContext.parallelize(chunks, len(chunks))
+    stored = spark.createDataFrame(one_per_task, schema(*BRONZE_OBJECTS, chunk_no=INT))
+    blocks = records.cut_into_blocks(stored)
+    found = sorted(blocks.selectExpr("block_no", "content", "spark_partition_id()").collect())
+    assert [row[:2] for row in found] == [(n, block) for n in range(120)]
+    moved = [n for n, _, task in found if task != n * len(block) // size]
+    assert len(moved) <= len(chunks) + 1
+
+
 def test_files_that_pass_by_in_chunks_read_like_whole_ones(spark, monkeypatch):
     monkeypatch.setattr(records, "_RECORDS_PER_BLOCK", 2)
     starts = [b"a;b\n", b'\xef\xbb\xbf"a\n",b\r\n', b"\n\na|b"]
