@@ -8,6 +8,7 @@ from landfall.functions.names import is_usable_path, key_datasource
 from landfall.operators.joins import hashed_side
 from landfall.operators.merge import merge_unique
 from landfall.operators.rejects import with_reason
+from landfall.runtime.batches import small_batches
 from landfall.runtime.folders import Folder
 from landfall.runtime.sizes import measure
 from landfall.runtime.workspace import checkpoint
@@ -46,7 +47,8 @@ def export_store(lake: Lake, folder: str, datasource: str | None = None) -> Data
     changed = measure(files.where(~is_kept).select(key, "action"))
     if changed.n_rows:
         written = _pieces(lake, hashed_side(changed)).mapInArrow(target.write, _MANIFEST)
-        files = files.where(is_kept).union(checkpoint(written))
+        with small_batches(objects.sparkSession):
+            files = files.where(is_kept).union(checkpoint(written))
     commit = manifest.rewrite(lambda _: merge_unique(before, files, ["object_key"]))
     return manifest.read(commit).drop("modified_ns")
 

@@ -4,7 +4,7 @@ import hashlib
 from collections.abc import Iterator
 from functools import cache
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -26,6 +26,12 @@ class ExportedFile(NamedTuple):
     modified_ns: int | None = None
 
 
+class _Piece(NamedTuple):
+    object_key: str
+    action: str
+    content: pa.Buffer
+
+
 class ExportFolder:
     """The folder of an export, as one task sees it."""
 
@@ -46,14 +52,13 @@ class ExportFolder:
         system, root = self._files.locate(self._location)
         make_folder, drafts = cache(system.create_dir), f"{root}/_drafts"
 
-        def written(key: str, action: str, rows: Iterator[dict]) -> dict:
+        def written(key: str, action: str, pieces: Iterator[_Piece]) -> dict:
             make_folder(drafts)
             make_folder(f"{root}/{key}".rpartition("/")[0])
-            write_file(system, f"{root}/{key}", map(itemgetter("content"), rows), drafts)
+            write_file(system, f"{root}/{key}", map(attrgetter("content"), pieces), drafts)
             return self._found(key, action)._asdict()
 
-        rows = (row for batch in batches for row in batch.to_pylist())
-        files = groupby(rows, itemgetter("object_key", "action"))
+        files = groupby(_pieces(batches), attrgetter("object_key", "action"))
         for entries in batched((written(*names, own) for names, own in files), _FILES_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(entries))
 
@@ -69,3 +74,10 @@ class ExportFolder:
         with self._files.open(f"{self._location}/{key}") as stream:
             digest = hashlib.file_digest(stream, "sha256").hexdigest()
         return ExportedFile(key, action, file.size, digest, file.mtime_ns)
+
+
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[_Piece]:
+    """The rows one by one, so that no batch is ever copied whole."""
+    for batch in batches:
+        for key, action, content in zip(batch["object_key"], batch["action"], batch["content"]):
+            yield _Piece(key.as_py(), action.as_py(), content.as_buffer())
